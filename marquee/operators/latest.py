@@ -21,6 +21,8 @@ ORDER = "_write_order"
 STAGE_STORED = 0
 STAGE_FILES = 1
 STAGE_MESSAGES = 2
+# Results recomputed per micro-batch; ordered by the micro-batch id.
+STAGE_BATCHES = 3
 
 
 def write_order(stage: int, t: Column | None = None, name: Column | None = None,
@@ -49,6 +51,11 @@ def message_order(arrival: str = "arrival", topic: str = "topic",
                        part=F.col(partition), pos=F.col(offset))
 
 
+def batch_order(batch_id: int) -> Column:
+    """Write order of a result recomputed by micro-batch ``batch_id``."""
+    return write_order(STAGE_BATCHES, t=F.lit(batch_id))
+
+
 def keep_last(df: DataFrame, key: Sequence[str], order: str = ORDER,
               extra_partition: Sequence[str] = ()) -> DataFrame:
     """One row per key: the row with the highest write order.

@@ -92,3 +92,39 @@ DECODED_MESSAGES = _struct(
 )
 
 TOPICS = ("ratings", "ratings-replay")
+
+CATEGORY_AVERAGE = TableSpec("category_average_rating", _struct(
+    ("category", StringType()), ("timestamp", LongType()),
+    ("average_rating", DoubleType()), ("n", LongType()),
+), ("category", "timestamp"))
+
+WINDOW_COUNTS = TableSpec("window_counts", _struct(
+    ("timestamp", LongType()), ("n_ratings", LongType()), ("n_movies", LongType()),
+), ("timestamp",))
+
+MOVIE_MINUTE_COUNTS = TableSpec("movie_minute_counts", _struct(
+    ("movie_id", LongType()), ("timestamp", LongType()), ("n", LongType()),
+), ("timestamp", "movie_id"))
+
+TOP_MOVIES = TableSpec("top_movies_per_minute", _struct(
+    ("timestamp", LongType()), ("rank", IntegerType()), ("movie_id", LongType()), ("n", LongType()),
+), ("timestamp", "rank"))
+
+TOPIC_MINUTE_ROWS = TableSpec("topic_minute_rows", _struct(
+    ("topic", StringType()), ("timestamp", LongType()), ("n_rows", LongType()),
+), ("topic", "timestamp"))
+
+TOPIC_MINUTE_POSITIONS = TableSpec("topic_minute_positions", _struct(
+    ("topic", StringType()), ("timestamp", LongType()),
+    ("n_messages", LongType()), ("n_rejected", LongType()),
+), ("topic", "timestamp"))
+
+WINDOW_USERS = TableSpec("window_distinct_users", _struct(
+    ("timestamp", LongType()), ("n_users_est", LongType()),
+), ("timestamp",))
+
+UNMATCHED_RATINGS = TableSpec("unmatched_ratings", _struct(
+    ("topic", StringType()), ("partition", IntegerType()), ("offset", LongType()),
+    ("user_id", LongType()), ("movie_id", LongType()), ("rating", FloatType()),
+    ("timestamp", LongType()),
+), ("topic", "partition", "offset"))
