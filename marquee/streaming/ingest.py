@@ -54,12 +54,8 @@ def write_preview(batch: DataFrame, n: int, path: str | None, batch_id: int) ->
 
 def _decoded_rows(batch: DataFrame, quarantine: str | None, batch_id: int) -> DataFrame:
     classified = parsing.classify_messages(batch)
-    write_quarantine(classified.where(F.col("reason").isNotNull())
-                     .select("topic", "partition", "offset", F.col("timestamp").alias("arrival"),
-                             "key", "value", "reason"), quarantine, batch_id)
-    return (classified.where(F.col("reason").isNull())
-            .select("topic", "partition", "offset", F.col("timestamp").alias("arrival"),
-                    *[F.col(f"_{k}").alias(k) for k in parsing.RATING_FIELDS]))
+    write_quarantine(parsing.rejected(classified, parsing.rejected_message_columns()), quarantine, batch_id)
+    return parsing.valid(classified, parsing.decoded_columns())
 
 
 def ingest_ratings(messages: DataFrame, table: KeyedTable, checkpoint: str,
@@ -102,11 +98,12 @@ def ingest_enriched(spark: SparkSession, messages: DataFrame, movies: DataFrame,
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            decoded = _decoded_rows(batch, quarantine, batch_id).withColumn(ORDER, message_order())
+            decoded = _decoded_rows(batch, quarantine, batch_id).withColumn(ORDER, message_order()).persist()
             matched = decoded.join(catalogue_side, "movie_id", "inner")
             table.upsert(matched.select(*table.spec.columns, ORDER))
             missing = decoded.join(ids_side, "movie_id", "left_anti")
             unmatched.upsert(missing.select(*UNMATCHED_COLUMNS, ORDER))
+            decoded.unpersist()
         finally:
             batch.unpersist()
 
