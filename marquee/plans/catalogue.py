@@ -86,7 +86,7 @@ def page_movies(spark: SparkSession, data_dir: str, after: int | None = None,
     return lookup.page(_movies(spark, data_dir), "movie_id", after, size).select(*lookup.MOVIE_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) stating what each job above returns.
+# Expected-result SQL (DuckDB dialect) stating what each job above returns.
 
 SEARCH_CATEGORY_SQL = """
 SELECT movie_id, title, categories FROM movies WHERE list_contains(categories, 'Drama')

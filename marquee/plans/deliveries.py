@@ -32,7 +32,7 @@ def catalogue_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
                               read_table(spark, data_dir, "movies"))
 
 
-# Reference SQL (DuckDB dialect) for the parsing rules: trim characters up to
+# Expected-result SQL (DuckDB dialect) for the parsing rules: trim characters up to
 # U+0020, drop trailing empty fields, then require the field count and numbers.
 
 _TRIMMED_FIELDS = """

@@ -147,7 +147,7 @@ def nightly_summary_refresh(spark: SparkSession, data_dir: str, buckets: int = 1
     return summary.read()
 
 
-# Reference SQL (DuckDB dialect) stating what the loads return.
+# Expected-result SQL (DuckDB dialect) stating what the loads return.
 
 from marquee.plans.deliveries import _MOVIE_LINES, _RATING_LINES  # noqa: E402
 from marquee.plans.messages import _DECODE  # noqa: E402

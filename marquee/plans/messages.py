@@ -57,7 +57,7 @@ def approx_median_rating_per_movie(spark: SparkSession, data_dir: str) -> DataFr
     return sketches.median_rating(read_table(spark, data_dir, "rating_by_movie"))
 
 
-# Reference SQL (DuckDB dialect). A message decodes when its trimmed '::'
+# Expected-result SQL (DuckDB dialect). A message decodes when its trimmed '::'
 # fields number at least four and the first four are numbers.
 
 _DECODE = """

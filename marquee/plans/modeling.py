@@ -30,7 +30,7 @@ def rating_prediction_error(spark: SparkSession, data_dir: str, cutoff_ms: int |
     return recommend.prediction_error(read_table(spark, data_dir, "rating_by_movie"), cutoff_ms)
 
 
-# Reference SQL (DuckDB dialect): the brute-force similarity by self-join on
+# Expected-result SQL (DuckDB dialect): the brute-force similarity by self-join on
 # users, used only to check the blocked computation.
 SIMILAR_MOVIES_SQL = """
 WITH r AS (SELECT movie_id, user_id, rating::DOUBLE AS rating FROM rating_by_movie WHERE rating IS NOT NULL),

@@ -42,7 +42,7 @@ def profile_ratings_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
                                            read_table(spark, data_dir, "rating_by_movie"))
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 
 _PROFILES = """
 WITH t AS (

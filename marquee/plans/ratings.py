@@ -112,7 +112,7 @@ def unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.unrated(_movies(spark, data_dir), _ratings(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect, tables registered under their names) stating
+# Expected-result SQL (DuckDB dialect, tables registered under their names) stating
 # what each job above returns; the tests compare the jobs with it.
 
 SCAN_RATING_TABLE_SQL = "SELECT movie_id, user_id, rating, timestamp FROM rating_by_movie"

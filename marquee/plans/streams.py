@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marquee import schemas
 from marquee.operators import parsing
 from marquee.operators.joins import broadcast_if_small
-from marquee.session import new_run_folder
+from marquee.session import new_run_folder, prepare_session
 from marquee.sources.keyed import KeyedTable, seed_rows
 from marquee.sources.messages import MessageSource, stream_messages, table_source
 from marquee.sources.tables import read_table
@@ -26,6 +26,11 @@ def _source(data_dir: str, **kwargs) -> MessageSource:
     return table_source(data_dir, **kwargs)
 
 
+def _run_folder(spark: SparkSession, name: str) -> str:
+    prepare_session(spark)
+    return new_run_folder(spark, name)
+
+
 def _table(spark: SparkSession, run: str, spec: schemas.TableSpec, buckets: int = 8) -> KeyedTable:
     return KeyedTable(spark, f"{run}/{spec.name}", spec, buckets)
 
@@ -43,7 +48,7 @@ def _decoded_stream(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
 def stream_read_messages(spark: SparkSession, data_dir: str, topics=schemas.TOPICS,
                          starting_offsets="earliest", max_per_trigger: int | None = None) -> DataFrame:
     """The subscribed topics as a stream, landed in a folder and read back."""
-    run = new_run_folder(spark, "stream_read_messages")
+    run = _run_folder(spark, "stream_read_messages")
     stream = stream_messages(spark, _source(data_dir, topics=tuple(topics), starting_offsets=starting_offsets,
                                             max_per_trigger=max_per_trigger))
     run_to_end(start_files(stream, f"{run}/messages", f"{run}/checkpoint", trigger=AVAILABLE_NOW))
@@ -52,7 +57,7 @@ def stream_read_messages(spark: SparkSession, data_dir: str, topics=schemas.TOPI
 
 def stream_ingest_ratings(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
     """Stored ratings kept current from the message stream."""
-    run = new_run_folder(spark, "stream_ingest_ratings")
+    run = _run_folder(spark, "stream_ingest_ratings")
     table = _seeded_ratings(spark, run, data_dir, buckets)
     query = ingest.ingest_ratings(stream_messages(spark, _source(data_dir)), table, f"{run}/checkpoint",
                                   quarantine=f"{run}/quarantine", trigger=AVAILABLE_NOW)
@@ -63,7 +68,7 @@ def stream_ingest_ratings(spark: SparkSession, data_dir: str, buckets: int = 16)
 def stream_ingest_restartable(spark: SparkSession, data_dir: str, buckets: int = 16,
                               restarts: int = 2) -> DataFrame:
     """Checkpointed ingest into an empty table, stopped and started again on one checkpoint."""
-    run = new_run_folder(spark, "stream_ingest_restartable")
+    run = _run_folder(spark, "stream_ingest_restartable")
     table = _table(spark, run, schemas.RATING_BY_MOVIE, buckets)
     for _ in range(1 + restarts):
         query = ingest.ingest_ratings(stream_messages(spark, _source(data_dir)), table, f"{run}/checkpoint",
@@ -74,7 +79,7 @@ def stream_ingest_restartable(spark: SparkSession, data_dir: str, buckets: int =
 
 def stream_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first rows of every micro-batch, kept beside the ingest write."""
-    run = new_run_folder(spark, "stream_preview")
+    run = _run_folder(spark, "stream_preview")
     table = _table(spark, run, schemas.RATING_BY_MOVIE)
     query = ingest.ingest_ratings(stream_messages(spark, _source(data_dir)), table, f"{run}/checkpoint",
                                   trigger=AVAILABLE_NOW, preview=n, preview_path=f"{run}/preview")
@@ -83,7 +88,7 @@ def stream_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def _enriched_run(spark: SparkSession, data_dir: str, buckets: int):
-    run = new_run_folder(spark, "stream_ingest_enriched")
+    run = _run_folder(spark, "stream_ingest_enriched")
     table = _table(spark, run, schemas.MOVIES_WITH_RATINGS, buckets)
     unmatched = _table(spark, run, schemas.UNMATCHED_RATINGS, buckets)
     query = ingest.ingest_enriched(spark, stream_messages(spark, _source(data_dir)),
@@ -107,7 +112,7 @@ def stream_unmatched_ratings(spark: SparkSession, data_dir: str, buckets: int =
 
 def stream_movie_summary_upkeep(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
     """The movie summary kept current while the stream updates the stored ratings."""
-    run = new_run_folder(spark, "stream_movie_summary_upkeep")
+    run = _run_folder(spark, "stream_movie_summary_upkeep")
     ratings = _seeded_ratings(spark, run, data_dir, buckets)
     summary_table = _table(spark, run, schemas.MOVIE_SUMMARY, max(1, buckets // 4))
     upkeep = ingest.SummaryUpkeep(ratings, read_table(spark, data_dir, "movies"), summary_table)
@@ -121,7 +126,7 @@ def stream_movie_summary_upkeep(spark: SparkSession, data_dir: str, buckets: int
 def _averages(spark: SparkSession, data_dir: str, name: str, length: str, slide: str,
               time_col: str = "arrival", watermark: str = windows.ARRIVAL_WATERMARK,
               topics=schemas.TOPICS, with_counts: bool = False):
-    run = new_run_folder(spark, name)
+    run = _run_folder(spark, name)
     decoded = _decoded_stream(spark, data_dir, topics=tuple(topics))
     if time_col != "arrival":
         decoded = decoded.withColumn(time_col, windows.event_time("timestamp"))
@@ -161,7 +166,7 @@ def stream_sliding_average_event_time(spark: SparkSession, data_dir: str,
 
 def stream_category_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding 60 s mean rating per category of the enriched stream."""
-    run = new_run_folder(spark, "stream_category_sliding_average")
+    run = _run_folder(spark, "stream_category_sliding_average")
     catalogue = read_table(spark, data_dir, "movies").select(
         "movie_id", F.array_distinct("categories").alias("categories")).persist()
     once = windows.exactly_once(_decoded_stream(spark, data_dir), "arrival", windows.ARRIVAL_WATERMARK)
@@ -175,7 +180,7 @@ def stream_category_sliding_average(spark: SparkSession, data_dir: str) -> DataF
 
 def stream_top_movies_per_minute(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most rated movies of each minute of arrivals."""
-    run = new_run_folder(spark, "stream_top_movies_per_minute")
+    run = _run_folder(spark, "stream_top_movies_per_minute")
     once = windows.exactly_once(_decoded_stream(spark, data_dir), "arrival", windows.ARRIVAL_WATERMARK)
     counts_stream = (once.groupBy(F.window("arrival", "60 seconds"), "movie_id")
                      .agg(F.count("*").alias("n"))
@@ -190,7 +195,7 @@ def stream_top_movies_per_minute(spark: SparkSession, data_dir: str, k: int = 10
 def stream_topic_minute_counts(spark: SparkSession, data_dir: str,
                                watermark: str = windows.ARRIVAL_WATERMARK) -> DataFrame:
     """Per topic and minute of arrival: messages, repeated deliveries and undecodable ones."""
-    run = new_run_folder(spark, "stream_topic_minute_counts")
+    run = _run_folder(spark, "stream_topic_minute_counts")
     raw = stream_messages(spark, _source(data_dir)).withWatermark("timestamp", watermark)
     rows_stream = (raw.groupBy(F.window("timestamp", "60 seconds"), "topic")
                    .agg(F.count("*").alias("n_rows"))
@@ -212,7 +217,7 @@ def stream_topic_minute_counts(spark: SparkSession, data_dir: str,
 
 def approx_distinct_users_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per sliding 60 s window of arrivals."""
-    run = new_run_folder(spark, "approx_distinct_users_per_window")
+    run = _run_folder(spark, "approx_distinct_users_per_window")
     stream = windows.distinct_users_by_window(_decoded_stream(spark, data_dir))
     table = _table(spark, run, schemas.WINDOW_USERS)
     run_to_end(windows.upsert_windows(stream, table, f"{run}/checkpoint", AVAILABLE_NOW))
@@ -221,7 +226,7 @@ def approx_distinct_users_per_window(spark: SparkSession, data_dir: str) -> Data
 
 def stream_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log with copies of a position removed, written as a stream."""
-    run = new_run_folder(spark, "stream_distinct_messages")
+    run = _run_folder(spark, "stream_distinct_messages")
     run_to_end(log.start_distinct_log(stream_messages(spark, _source(data_dir)), f"{run}/messages",
                                       f"{run}/checkpoint", trigger=AVAILABLE_NOW))
     return spark.read.schema(schemas.MESSAGES).parquet(f"{run}/messages")
@@ -229,14 +234,14 @@ def stream_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded messages landed by arrival date and hour, each position once."""
-    run = new_run_folder(spark, "archive_decoded_messages")
+    run = _run_folder(spark, "archive_decoded_messages")
     run_to_end(*log.start_archive(stream_messages(spark, _source(data_dir)), f"{run}/archive",
                                   f"{run}/checkpoint", quarantine=f"{run}/quarantine", trigger=AVAILABLE_NOW))
     return spark.read.parquet(f"{run}/archive").select(
         *schemas.DECODED_MESSAGES.fieldNames(), "arrival_date", F.col("arrival_hour").cast("int"))
 
 
-# Reference SQL (DuckDB dialect): what each stream holds once the whole log
+# Expected-result SQL (DuckDB dialect): what each stream holds once the whole log
 # has been processed. ``d`` is the decoded log (see plans.messages).
 
 from marquee.plans.messages import _DECODE  # noqa: E402

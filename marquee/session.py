@@ -15,6 +15,11 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+# Streaming state (windows, deduplication) kept in RocksDB on local disk rather
+# than on the JVM heap, so that large window state spills instead of failing.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -22,6 +27,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    STATE_STORE_CONF: ROCKSDB_STATE_STORE,
 }
 
 
@@ -41,10 +47,21 @@ def build_session(app_name: str = "marquee", master: str | None = None,
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Pin the settings the jobs depend on in an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    use_disk_state(spark)
     work_root(spark)
     return spark
 
 
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a store.
+
+    The choice is recorded in a query's checkpoint when it first starts.
+    """
+    current = spark.conf.get(STATE_STORE_CONF, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables, quarantine output and checkpoints.
 

@@ -104,17 +104,17 @@ class KeyedTable:
         return df.select(*self.spec.columns)
 
     # -- writing ------------------------------------------------------------
-    def _write_buckets(self, df: DataFrame) -> None:
-        (df.sortWithinPartitions(BUCKET, *self.key)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+    def _write_buckets(self, df: DataFrame, whole_table: bool = False) -> None:
+        writer = df.sortWithinPartitions(BUCKET, *self.key).write.mode("overwrite")
+        if not whole_table:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(BUCKET).parquet(self.path)
 
     def overwrite(self, df: DataFrame) -> "KeyedTable":
         """Replace the whole table with ``df``, whose keys must already be unique."""
         rows = df.select(*self.spec.columns, stored_order().alias(ORDER))
-        rows = rows.withColumn(BUCKET, self.bucket_of()).repartition(F.col(BUCKET))
-        (rows.sortWithinPartitions(BUCKET, *self.key)
-         .write.mode("overwrite").partitionBy(BUCKET).parquet(self.path))
+        self._write_buckets(rows.withColumn(BUCKET, self.bucket_of()).repartition(F.col(BUCKET)),
+                            whole_table=True)
         return self
 
     def upsert(self, incoming: DataFrame, order: Column | None = None) -> int:
@@ -156,7 +156,7 @@ class KeyedTable:
         ranked = both.withColumn("_rank", F.row_number().over(
             per_key.orderBy(contends.desc(), F.col(ORDER).desc(), F.col(_SRC).desc())))
         merged = ranked.where(F.col("_rank") == 1).select(*self.spec.columns, ORDER, BUCKET)
-        self._write_buckets(merged)
+        self._write_buckets(merged, whole_table=fresh)
         if fresh:
             self.ensure()
             return self.buckets

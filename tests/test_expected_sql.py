@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows and columns the SQL states."""
+"""Every job with expected-result SQL returns exactly the rows and columns the SQL states."""
 
 from __future__ import annotations
 
