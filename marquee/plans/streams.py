@@ -115,7 +115,8 @@ def stream_movie_summary_upkeep(spark: SparkSession, data_dir: str, buckets: int
     run = _run_folder(spark, "stream_movie_summary_upkeep")
     ratings = _seeded_ratings(spark, run, data_dir, buckets)
     summary_table = _table(spark, run, schemas.MOVIE_SUMMARY, max(1, buckets // 4))
-    upkeep = ingest.SummaryUpkeep(ratings, read_table(spark, data_dir, "movies"), summary_table)
+    partials = _table(spark, run, schemas.MOVIE_BUCKET_STATS, buckets)
+    upkeep = ingest.SummaryUpkeep(ratings, read_table(spark, data_dir, "movies"), summary_table, partials)
     upkeep.rebuild()
     query = ingest.ingest_ratings(stream_messages(spark, _source(data_dir)), ratings, f"{run}/checkpoint",
                                   quarantine=f"{run}/quarantine", trigger=AVAILABLE_NOW, summary=upkeep)

@@ -128,3 +128,8 @@ UNMATCHED_RATINGS = TableSpec("unmatched_ratings", _struct(
     ("user_id", LongType()), ("movie_id", LongType()), ("rating", FloatType()),
     ("timestamp", LongType()),
 ), ("topic", "partition", "offset"))
+
+MOVIE_BUCKET_STATS = TableSpec("movie_bucket_stats", _struct(
+    ("movie_id", LongType()), ("part", IntegerType()), ("n_rows", LongType()),
+    ("n_ratings", LongType()), ("rating_sum", DoubleType()), ("max_rating", FloatType()),
+), ("movie_id", "part"))

@@ -91,6 +91,13 @@ class KeyedTable:
         """The rows of the table with its declared columns."""
         return self._read_stored().select(*self.spec.columns)
 
+    def read_buckets(self, buckets: list[int] | None) -> DataFrame:
+        """Rows of the given buckets (all when None) with their ``_bucket`` column."""
+        df = self._read_stored()
+        if buckets is not None:
+            df = df.where(F.col(BUCKET).isin(list(buckets)))
+        return df.select(*self.spec.columns, BUCKET)
+
     def lookup(self, **key_values) -> DataFrame:
         """Rows matching a key prefix; a full key also prunes to one bucket."""
         unknown = set(key_values) - set(self.key)
@@ -117,7 +124,7 @@ class KeyedTable:
                             whole_table=True)
         return self
 
-    def upsert(self, incoming: DataFrame, order: Column | None = None) -> int:
+    def upsert(self, incoming: DataFrame, order: Column | None = None) -> list[int]:
         """Merge ``incoming`` rows into the table by key; later writes win.
 
         ``incoming`` holds the declared columns and either a ``_write_order``
@@ -125,7 +132,7 @@ class KeyedTable:
         highest order wins. Against a stored row, an incoming row wins unless
         both come from the same stage and the stored one is later, which
         makes replays and any split of an ordered input into batches give the
-        same table. Returns the number of buckets rewritten.
+        same table. Returns the buckets rewritten.
         """
         fresh = not self.exists()
         if order is not None:
@@ -141,9 +148,9 @@ class KeyedTable:
             both = rows.withColumn(_SRC, F.lit(1)).repartition(F.col(BUCKET))
             touched = None
         else:
-            touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+            touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
             if not touched:
-                return 0
+                return []
             stored = self._read_stored().where(F.col(BUCKET).isin(touched))
             both = (stored.withColumn(_SRC, F.lit(0))
                     .unionByName(rows.withColumn(_SRC, F.lit(1)))
@@ -159,8 +166,8 @@ class KeyedTable:
         self._write_buckets(merged, whole_table=fresh)
         if fresh:
             self.ensure()
-            return self.buckets
-        return len(touched)
+            return list(range(self.buckets))
+        return touched
 
 
 def keyed_table(spark: SparkSession, path: str, spec: TableSpec, buckets: int = 16) -> KeyedTable:

@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators import parsing
-from marquee.operators import ratings as rating_ops
 from marquee.operators.joins import broadcast_if_small
 from marquee.operators.latest import ORDER, STAGE_BATCHES, message_order, write_order
 from marquee.schemas import RATING_BY_MOVIE
-from marquee.sources.keyed import KeyedTable
+from marquee.sources.keyed import BUCKET, KeyedTable
 from marquee.streaming.runner import EVERY_SECOND, skip_empty, start_batches
 
 log = logging.getLogger(__name__)
@@ -69,9 +68,9 @@ def ingest_ratings(messages: DataFrame, table: KeyedTable, checkpoint: str,
         try:
             write_preview(batch, preview, preview_path, batch_id)
             decoded = _decoded_rows(batch, quarantine, batch_id).persist()
-            table.upsert(decoded.select(*RATING_COLUMNS, message_order().alias(ORDER)))
+            touched = table.upsert(decoded.select(*RATING_COLUMNS, message_order().alias(ORDER)))
             if summary is not None:
-                summary.refresh(decoded.select("movie_id").distinct(), batch_id)
+                summary.refresh(touched, decoded.select("movie_id").distinct(), batch_id)
             decoded.unpersist()
         finally:
             batch.unpersist()
@@ -113,21 +112,44 @@ def ingest_enriched(spark: SparkSession, messages: DataFrame, movies: DataFrame,
 class SummaryUpkeep:
     """Keeps the movie summary table equal to the summary of the rating table.
 
-    After each micro-batch, the movies it touched are summarised again from the
-    rating table (a filter on the first key column, so Parquet statistics skip
-    unrelated row groups) and upserted into the summary table.
+    The rating table is bucketed by a hash of (movie, user), and an upsert
+    rewrites whole buckets. For every bucket a micro-batch rewrote, the
+    per-(movie, bucket) partial statistics (rows, ratings, sum, max) are
+    recomputed from that bucket alone and upserted into a partials table; the
+    summary rows of the movies the batch touched are then re-totalled from
+    their partials. The work per batch follows the buckets the upsert already
+    rewrote, never the whole history of a popular movie, and recomputing from
+    table contents keeps it idempotent when a batch is replayed.
     """
 
-    def __init__(self, ratings: KeyedTable, movies: DataFrame, summary: KeyedTable):
+    def __init__(self, ratings: KeyedTable, movies: DataFrame, summary: KeyedTable, partials: KeyedTable):
         self.ratings = ratings
-        self.movies = movies
+        self.movies = movies.select("movie_id", "title", "categories")
         self.summary = summary
+        self.partials = partials
+
+    def _partials(self, buckets: list[int] | None) -> DataFrame:
+        return (self.ratings.read_buckets(buckets)
+                .groupBy("movie_id", F.col(BUCKET).alias("part"))
+                .agg(F.count("*").alias("n_rows"), F.count("rating").alias("n_ratings"),
+                     F.sum("rating").alias("rating_sum"), F.max("rating").alias("max_rating")))
+
+    def _summary_rows(self, partials: DataFrame) -> DataFrame:
+        totals = partials.groupBy("movie_id").agg(
+            F.sum("n_ratings").alias("n"), F.sum("rating_sum").alias("s"), F.max("max_rating").alias("max_rating"))
+        return (totals.join(self.movies, "movie_id", "inner")
+                .select("movie_id", "title", "categories",
+                        (F.col("s") / F.when(F.col("n") > 0, F.col("n"))).cast("double").alias("avg_rating"),
+                        "max_rating"))
 
     def rebuild(self) -> None:
-        self.summary.overwrite(rating_ops.movie_summary(self.ratings.read(), self.movies))
-
-    def refresh(self, touched_movies: DataFrame, batch_id: int) -> None:
-        touched = broadcast_if_small(touched_movies)
-        current = self.ratings.read().join(touched, "movie_id", "left_semi")
-        rows = rating_ops.movie_summary(current, self.movies.join(touched, "movie_id", "left_semi"))
-        self.summary.upsert(rows, order=write_order(STAGE_BATCHES, t=F.lit(batch_id)))
+        """Recompute partials and summary from the whole rating table."""
+        self.partials.overwrite(self._partials(None))
+        self.summary.overwrite(self._summary_rows(self.partials.read()))
+
+    def refresh(self, touched_buckets: list[int], touched_movies: DataFrame, batch_id: int) -> None:
+        order = write_order(STAGE_BATCHES, t=F.lit(batch_id))
+        self.partials.upsert(self._partials(touched_buckets), order=order)
+        movies = broadcast_if_small(touched_movies)
+        current = self.partials.read().join(movies, "movie_id", "left_semi")
+        self.summary.upsert(self._summary_rows(current), order=order)

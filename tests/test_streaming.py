@@ -60,7 +60,7 @@ class _FailOnce:
     def __init__(self, batch_id):
         self.batch_id, self.failed = batch_id, False
 
-    def refresh(self, touched, batch_id):
+    def refresh(self, buckets, touched, batch_id):
         if batch_id == self.batch_id and not self.failed:
             self.failed = True
             raise RuntimeError("injected failure after the write")
