@@ -25,6 +25,7 @@ from marquee.schemas import MOVIE_SUMMARY, MOVIES, RATING_BY_MOVIE
 from marquee.session import new_run_folder
 from marquee.sources.keyed import KeyedTable, seed_rows
 from marquee.sources.tables import read_table
+from marquee.sources.text_files import read_text_lines
 
 log = logging.getLogger(__name__)
 
@@ -79,6 +80,24 @@ def load_rating_lines(table: KeyedTable, lines: DataFrame, quarantine_path: str
     return table
 
 
+def load_rating_files(spark: SparkSession, files: str, table: KeyedTable,
+                      quarantine_path: str | None = None, strict: bool = False) -> KeyedTable:
+    """Upsert raw rating text files (``user::movie::rating::time`` lines) into ``table``.
+
+    Lines are numbered per file across input splits (see
+    ``sources.text_files``), so a later line replaces an earlier one exactly
+    as with the line table.
+    """
+    return load_rating_lines(table, read_text_lines(spark, files), quarantine_path, strict)
+
+
+def load_movie_files(spark: SparkSession, files: str, table: KeyedTable,
+                     quarantine_path: str | None = None) -> KeyedTable:
+    """Upsert raw catalogue text files (``id::title::cat|cat`` lines) into ``table``."""
+    table.upsert(movie_line_rows(read_text_lines(spark, files), quarantine_path))
+    return table
+
+
 # -- jobs over a data folder ------------------------------------------------
 
 def _rating_store(spark: SparkSession, name: str, data_dir: str, buckets: int) -> tuple[KeyedTable, str]:

@@ -60,3 +60,32 @@ def test_golden_profile_queries(spark, scratch):
     counts = sorted((r["age"] if r["age"] is not None else -1, r["count"])
                     for r in people.groupBy("age").count().collect())
     assert counts == [(-1, 1), (19, 1), (30, 1)]
+
+
+def _write_files(spark, lines_df, folder):
+    files: dict[str, list] = {}
+    for row in lines_df.collect():
+        files.setdefault(row["file"], []).append((row["line_no"], row["line"]))
+    for name, numbered in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            for _, text in sorted(numbered):
+                fh.write(text + "\n")
+
+
+def test_raw_files_load_like_the_line_table(spark, small_dir, scratch):
+    from marquee.plans.loads import load_movie_files, load_rating_files, movie_line_rows, rating_line_rows
+    from marquee.schemas import MOVIES, RATING_BY_MOVIE
+    from marquee.sources.keyed import KeyedTable
+
+    os.makedirs(f"{scratch}/ratings")
+    os.makedirs(f"{scratch}/movies")
+    _write_files(spark, read_table(spark, small_dir, "rating_lines"), f"{scratch}/ratings")
+    _write_files(spark, read_table(spark, small_dir, "movie_lines"), f"{scratch}/movies")
+    from_files = load_rating_files(spark, f"{scratch}/ratings", KeyedTable(spark, f"{scratch}/t1", RATING_BY_MOVIE))
+    from_table = KeyedTable(spark, f"{scratch}/t2", RATING_BY_MOVIE)
+    from_table.upsert(rating_line_rows(read_table(spark, small_dir, "rating_lines")))
+    assert rows_of(from_files.read()) == rows_of(from_table.read())
+    movies_files = load_movie_files(spark, f"{scratch}/movies", KeyedTable(spark, f"{scratch}/m1", MOVIES))
+    movies_table = KeyedTable(spark, f"{scratch}/m2", MOVIES)
+    movies_table.upsert(movie_line_rows(read_table(spark, small_dir, "movie_lines")))
+    assert rows_of(movies_files.read()) == rows_of(movies_table.read())
