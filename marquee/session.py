@@ -19,6 +19,12 @@ STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 # Streaming state (windows, deduplication) kept in RocksDB on local disk rather
 # than on the JVM heap, so that large window state spills instead of failing.
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# With RocksDB: commit by changelog rather than full snapshots, and skip the
+# read-before-write that only serves a row-count metric.
+ROCKSDB_TUNING = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -28,6 +34,7 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     STATE_STORE_CONF: ROCKSDB_STATE_STORE,
+    **ROCKSDB_TUNING,
 }
 
 
@@ -60,6 +67,8 @@ def use_disk_state(spark: SparkSession) -> None:
     current = spark.conf.get(STATE_STORE_CONF, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+        for key, value in ROCKSDB_TUNING.items():
+            spark.conf.set(key, value)
 
 
 def work_root(spark: SparkSession) -> str:
