@@ -50,7 +50,7 @@ def movies_by_category(spark: SparkSession, data_dir: str, buckets: int = 8) ->
     """Write and return the table of (category, movie_id, title) keyed by category and movie."""
     table = KeyedTable(spark, f"{new_run_folder(spark, 'movies_by_category')}/movies_by_category",
                        MOVIES_BY_CATEGORY, buckets)
-    table.overwrite(search.by_category(_movies(spark, data_dir)))
+    table.create(search.by_category(_movies(spark, data_dir)))
     return table.read()
 
 

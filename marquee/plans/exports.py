@@ -39,7 +39,7 @@ def publish_ratings(spark: SparkSession, data_dir: str, topic: str = "ratings")
 
 def export_csv(ratings: DataFrame, path: str) -> None:
     """Write ratings as header-less CSV: user_id, rating, movie_id."""
-    ratings.select("user_id", "rating", "movie_id").write.mode("overwrite").csv(path)
+    ratings.select("user_id", "rating", "movie_id").write.mode("errorifexists").csv(path)
 
 
 def export_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,7 +162,7 @@ def nightly_summary_refresh(spark: SparkSession, data_dir: str, buckets: int = 1
     movies = bulk_load_movies(spark, data_dir)
     run = new_run_folder(spark, "nightly_summary_refresh")
     summary = KeyedTable(spark, f"{run}/movies_average_ratings", MOVIE_SUMMARY, max(1, buckets // 4))
-    summary.overwrite(rating_ops.movie_summary(ratings, movies))
+    summary.create(rating_ops.movie_summary(ratings, movies))
     return summary.read()
 
 

@@ -24,7 +24,7 @@ def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write(spark: SparkSession, spec, df: DataFrame, buckets: int) -> DataFrame:
     table = KeyedTable(spark, f"{new_run_folder(spark, spec.name)}/{spec.name}", spec, buckets)
-    table.overwrite(df)
+    table.create(df)
     return table.read()
 
 

@@ -117,7 +117,7 @@ def stream_movie_summary_upkeep(spark: SparkSession, data_dir: str, buckets: int
     summary_table = _table(spark, run, schemas.MOVIE_SUMMARY, max(1, buckets // 4))
     partials = _table(spark, run, schemas.MOVIE_BUCKET_STATS, buckets)
     upkeep = ingest.SummaryUpkeep(ratings, read_table(spark, data_dir, "movies"), summary_table, partials)
-    upkeep.rebuild()
+    upkeep.initialize()
     query = ingest.ingest_ratings(stream_messages(spark, _source(data_dir)), ratings, f"{run}/checkpoint",
                                   quarantine=f"{run}/quarantine", trigger=AVAILABLE_NOW, summary=upkeep)
     run_to_end(query)

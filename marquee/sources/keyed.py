@@ -111,17 +111,23 @@ class KeyedTable:
         return df.select(*self.spec.columns)
 
     # -- writing ------------------------------------------------------------
-    def _write_buckets(self, df: DataFrame, whole_table: bool = False) -> None:
-        writer = df.sortWithinPartitions(BUCKET, *self.key).write.mode("overwrite")
-        if not whole_table:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(BUCKET).parquet(self.path)
-
-    def overwrite(self, df: DataFrame) -> "KeyedTable":
-        """Replace the whole table with ``df``, whose keys must already be unique."""
+    def _write_buckets(self, df: DataFrame, new_table: bool = False) -> None:
+        """Write bucket folders: a new table must not exist yet; otherwise only the
+        buckets present in ``df`` are replaced (dynamic partition overwrite)."""
+        writer = df.sortWithinPartitions(BUCKET, *self.key).write.partitionBy(BUCKET)
+        if new_table:
+            writer.mode("errorifexists").parquet(self.path)
+        else:
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+    def create(self, df: DataFrame) -> "KeyedTable":
+        """Create the table from ``df``, whose keys must already be unique.
+
+        Fails if the table already exists; use ``upsert`` to change a table.
+        """
         rows = df.select(*self.spec.columns, stored_order().alias(ORDER))
         self._write_buckets(rows.withColumn(BUCKET, self.bucket_of()).repartition(F.col(BUCKET)),
-                            whole_table=True)
+                            new_table=True)
         return self
 
     def upsert(self, incoming: DataFrame, order: Column | None = None) -> list[int]:
@@ -148,8 +154,11 @@ class KeyedTable:
             both = rows.withColumn(_SRC, F.lit(1)).repartition(F.col(BUCKET))
             touched = None
         else:
+            # computed twice (touched buckets, then the merge), so kept once
+            rows = rows.persist()
             touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
             if not touched:
+                rows.unpersist()
                 return []
             stored = self._read_stored().where(F.col(BUCKET).isin(touched))
             both = (stored.withColumn(_SRC, F.lit(0))
@@ -163,10 +172,11 @@ class KeyedTable:
         ranked = both.withColumn("_rank", F.row_number().over(
             per_key.orderBy(contends.desc(), F.col(ORDER).desc(), F.col(_SRC).desc())))
         merged = ranked.where(F.col("_rank") == 1).select(*self.spec.columns, ORDER, BUCKET)
-        self._write_buckets(merged, whole_table=fresh)
+        self._write_buckets(merged, new_table=fresh)
         if fresh:
             self.ensure()
             return list(range(self.buckets))
+        rows.unpersist()
         return touched
 
 

@@ -34,21 +34,24 @@ UNMATCHED_COLUMNS = ["topic", "partition", "offset", "user_id", "movie_id", "rat
 
 
 def write_quarantine(rejected: DataFrame, path: str | None, batch_id: int) -> None:
-    """Write a micro-batch's rejected messages; a replay overwrites its own folder."""
+    """Append a micro-batch's rejected messages, tagged with the batch id.
+
+    The quarantine is append-only: a micro-batch replayed after a failure may
+    add its rejected messages again under the same batch id.
+    """
     if path:
-        rejected.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
 
 
 def write_preview(batch: DataFrame, n: int, path: str | None, batch_id: int) -> None:
-    """Log the first ``n`` rows of a micro-batch and keep them beside the main write."""
+    """Log the first ``n`` rows of a micro-batch and append them beside the main write."""
     if n <= 0:
         return
     sample = batch.limit(n)
     for row in sample.collect():
         log.info("batch %s: %s", batch_id, row.asDict())
     if path:
-        sample.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{path}/batch_id={batch_id}")
+        sample.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
 
 
 def _decoded_rows(batch: DataFrame, quarantine: str | None, batch_id: int) -> DataFrame:
@@ -142,10 +145,10 @@ class SummaryUpkeep:
                         (F.col("s") / F.when(F.col("n") > 0, F.col("n"))).cast("double").alias("avg_rating"),
                         "max_rating"))
 
-    def rebuild(self) -> None:
-        """Recompute partials and summary from the whole rating table."""
-        self.partials.overwrite(self._partials(None))
-        self.summary.overwrite(self._summary_rows(self.partials.read()))
+    def initialize(self) -> None:
+        """Build the partials and the summary, both new, from the whole rating table."""
+        self.partials.create(self._partials(None))
+        self.summary.create(self._summary_rows(self.partials.read()))
 
     def refresh(self, touched_buckets: list[int], touched_movies: DataFrame, batch_id: int) -> None:
         order = write_order(STAGE_BATCHES, t=F.lit(batch_id))
