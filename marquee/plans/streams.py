@@ -19,7 +19,7 @@ from marquee.sources.keyed import KeyedTable, seed_rows
 from marquee.sources.messages import MessageSource, stream_messages, table_source
 from marquee.sources.tables import read_table
 from marquee.streaming import ingest, log, windows
-from marquee.streaming.runner import AVAILABLE_NOW, run_to_end, start_files
+from marquee.streaming.runner import AVAILABLE_NOW, EVERY_SECOND, drain, run_to_end, start_files
 
 
 def _source(data_dir: str, **kwargs) -> MessageSource:
@@ -60,8 +60,8 @@ def stream_ingest_ratings(spark: SparkSession, data_dir: str, buckets: int = 16)
     run = _run_folder(spark, "stream_ingest_ratings")
     table = _seeded_ratings(spark, run, data_dir, buckets)
     query = ingest.ingest_ratings(stream_messages(spark, _source(data_dir)), table, f"{run}/checkpoint",
-                                  quarantine=f"{run}/quarantine", trigger=AVAILABLE_NOW)
-    run_to_end(query)
+                                  quarantine=f"{run}/quarantine", trigger=EVERY_SECOND)
+    drain(query)
     return table.read()
 
 
@@ -72,8 +72,8 @@ def stream_ingest_restartable(spark: SparkSession, data_dir: str, buckets: int =
     table = _table(spark, run, schemas.RATING_BY_MOVIE, buckets)
     for _ in range(1 + restarts):
         query = ingest.ingest_ratings(stream_messages(spark, _source(data_dir)), table, f"{run}/checkpoint",
-                                      quarantine=f"{run}/quarantine", trigger=AVAILABLE_NOW)
-        run_to_end(query)
+                                      quarantine=f"{run}/quarantine", trigger=EVERY_SECOND)
+        drain(query)
     return table.read()
 
 
@@ -93,8 +93,8 @@ def _enriched_run(spark: SparkSession, data_dir: str, buckets: int):
     unmatched = _table(spark, run, schemas.UNMATCHED_RATINGS, buckets)
     query = ingest.ingest_enriched(spark, stream_messages(spark, _source(data_dir)),
                                    read_table(spark, data_dir, "movies"), table, unmatched,
-                                   f"{run}/checkpoint", quarantine=f"{run}/quarantine", trigger=AVAILABLE_NOW)
-    run_to_end(query)
+                                   f"{run}/checkpoint", quarantine=f"{run}/quarantine", trigger=EVERY_SECOND)
+    drain(query)
     return table, unmatched
 
 
@@ -119,8 +119,8 @@ def stream_movie_summary_upkeep(spark: SparkSession, data_dir: str, buckets: int
     upkeep = ingest.SummaryUpkeep(ratings, read_table(spark, data_dir, "movies"), summary_table, partials)
     upkeep.initialize()
     query = ingest.ingest_ratings(stream_messages(spark, _source(data_dir)), ratings, f"{run}/checkpoint",
-                                  quarantine=f"{run}/quarantine", trigger=AVAILABLE_NOW, summary=upkeep)
-    run_to_end(query)
+                                  quarantine=f"{run}/quarantine", trigger=EVERY_SECOND, summary=upkeep)
+    drain(query)
     return summary_table.read()
 
 

@@ -46,6 +46,19 @@ def run_to_end(*queries: StreamingQuery) -> None:
             raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
+def drain(*queries: StreamingQuery) -> None:
+    """Let running queries (any trigger) process everything available, then stop them."""
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    for query in queries:
+        if query.exception() is not None:
+            raise RuntimeError(f"streaming query failed: {query.exception()}")
+
+
 def skip_empty(process: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Wrap a batch function so that empty micro-batches write nothing."""
     def run(batch: DataFrame, batch_id: int) -> None:

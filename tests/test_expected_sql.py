@@ -14,6 +14,7 @@ from tests.helpers import rows_of, sql_rows
 
 CASES = {
     "movie_rating_summary": (ratings.movie_rating_summary, ratings.MOVIE_RATING_SUMMARY_SQL),
+    "movie_rating_summary_table": (ratings.movie_rating_summary_table, ratings.MOVIE_RATING_SUMMARY_SQL),
     "scan_rating_table": (ratings.scan_rating_table, ratings.SCAN_RATING_TABLE_SQL),
     "rating_avg_max_per_movie": (ratings.rating_avg_max_per_movie, ratings.RATING_AVG_MAX_PER_MOVIE_SQL),
     "movies_with_ratings": (ratings.movies_with_ratings, ratings.MOVIES_WITH_RATINGS_SQL),
