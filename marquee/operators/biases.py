@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import work_root
+
 
 def _user_step(res: DataFrame, movie_bias: DataFrame, lam: float) -> DataFrame:
     joined = res.join(movie_bias, "movie_id", "left")
@@ -38,6 +40,7 @@ def baseline_biases(ratings: DataFrame, lam: float = 10.0, tol: float = 1e-7,
                     max_rounds: int = 500, partitions: int | None = None) -> DataFrame:
     """Rows (kind, id, bias, n): the global mean, then every user's and movie's bias."""
     spark = ratings.sparkSession
+    work_root(spark)  # checkpoints below go to the shared work folder
     rated = ratings.where(F.col("rating").isNotNull()).select(
         "user_id", "movie_id", F.col("rating").cast("double").alias("rating"))
     stats = rated.agg(F.avg("rating").alias("mu"), F.count("*").alias("n")).first()

@@ -12,6 +12,10 @@ dot products form the sparse matrix product RᵀR, computed here by blocks:
    and keeps each movie's top-k partners from the other block.
 4. A final ``row_number() <= k`` per movie merges the K partial lists.
 
+When a block pair holds too many ratings for one task, users are split into
+chunks as well and the per-chunk partial sums (one row per movie pair seen)
+are added up in Spark before the threshold and the top-k.
+
 No rows are ever emitted per co-rating pair, so a user who rated thousands
 of movies adds NumPy work inside one task, not rows to a shuffle. The input
 is replicated K times; ``block_size`` trades that replication against the
@@ -105,22 +109,76 @@ def _block_pair_top_k(k: int, min_common: int):
     return run
 
 
-def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 5,
-                   block_size: int = 2000) -> DataFrame:
-    """For each movie, its k most similar movies: (movie_id, rank, other_movie_id, similarity, n_common)."""
-    rated = ratings.where(F.col("rating").isNotNull()).select(
-        "movie_id", "user_id", F.col("rating").cast("double").alias("rating"))
-    norms = rated.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"))
-    n_movies = norms.count()
-    blocks = max(1, math.ceil(n_movies / block_size))
+PARTIAL_SCHEMA = "movie_id bigint, other_movie_id bigint, dot double, n_common bigint"
+
+
+def _block_pair_partials(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Partial dot products and co-rating counts of one block pair over one user chunk."""
+    bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
+    users, user_codes = np.unique(pdf["user_id"].to_numpy(), return_inverse=True)
+    side_a = (pdf["blk"] == bi).to_numpy()
+    side_b = (pdf["blk"] == bj).to_numpy()
+    ids_a, ma = np.unique(pdf["movie_id"].to_numpy()[side_a], return_inverse=True)
+    ids_b, mb = np.unique(pdf["movie_id"].to_numpy()[side_b], return_inverse=True)
+    vals = pdf["rating"].to_numpy(dtype=np.float64)
+    dots, common = _block_products(user_codes[side_a], ma, vals[side_a], user_codes[side_b], mb,
+                                   vals[side_b], len(users), len(ids_a), len(ids_b))
+    mask = common > 0
+    if bi == bj:
+        np.fill_diagonal(mask, False)
+    rows, cols = np.nonzero(mask)
+    return pd.DataFrame({"movie_id": ids_a[rows], "other_movie_id": ids_b[cols],
+                         "dot": dots[rows, cols], "n_common": common[rows, cols]})
+
+
+def _route(rated: DataFrame, norms: DataFrame, blocks: int, user_chunks: int) -> DataFrame:
+    """Send every rating to the block pairs of its block (and to its user chunk)."""
     with_norm = rated.join(norms, "movie_id").withColumn(
         "blk", F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int"))
     pairs = F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)),
                         lambda j: F.struct(F.least(F.col("blk"), j).alias("bi"),
                                            F.greatest(F.col("blk"), j).alias("bj")))
-    routed = with_norm.select("*", F.explode(pairs).alias("p")).select(
-        "movie_id", "user_id", "rating", "norm", "blk", F.col("p.bi").alias("bi"), F.col("p.bj").alias("bj"))
-    partial = routed.groupBy("bi", "bj").applyInPandas(_block_pair_top_k(k, min_common), PAIR_SCHEMA)
+    return with_norm.select("*", F.explode(pairs).alias("p")).select(
+        "movie_id", "user_id", "rating", "norm", "blk", F.col("p.bi").alias("bi"), F.col("p.bj").alias("bj"),
+        F.pmod(F.xxhash64("user_id"), F.lit(user_chunks)).cast("int").alias("chunk"))
+
+
+def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 5, block_size: int = 2000,
+                   rows_per_task: int = 10_000_000) -> DataFrame:
+    """For each movie, its k most similar movies: (movie_id, rank, other_movie_id, similarity, n_common).
+
+    When one block pair holds more than ``rows_per_task`` ratings, users are
+    also split into chunks: each (block pair, chunk) task emits partial dot
+    products and counts for the pairs it sees (at most one row per movie
+    pair), which are summed per pair before the threshold and the top-k.
+    """
+    rated = ratings.where(F.col("rating").isNotNull()).select(
+        "movie_id", "user_id", F.col("rating").cast("double").alias("rating"))
+    norms = rated.groupBy("movie_id").agg(
+        F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"), F.count("*").alias("n"))
+    sizes = norms.agg(F.count("*").alias("movies"), F.sum("n").alias("ratings")).first()
+    if not sizes["movies"]:
+        return ratings.sparkSession.createDataFrame(
+            [], "movie_id bigint, rank int, other_movie_id bigint, similarity double, n_common bigint")
+    blocks = max(1, math.ceil(sizes["movies"] / block_size))
+    per_pair = 2 * sizes["ratings"] / blocks if blocks > 1 else sizes["ratings"]
+    user_chunks = max(1, math.ceil(per_pair / rows_per_task))
+    routed = _route(rated, norms.select("movie_id", "norm"), blocks, user_chunks)
+    if user_chunks == 1:
+        partial = routed.groupBy("bi", "bj").applyInPandas(_block_pair_top_k(k, min_common), PAIR_SCHEMA)
+    else:
+        sums = (routed.groupBy("bi", "bj", "chunk").applyInPandas(_block_pair_partials, PARTIAL_SCHEMA)
+                .groupBy("movie_id", "other_movie_id")
+                .agg(F.sum("dot").alias("dot"), F.sum("n_common").alias("n_common"))
+                .where(F.col("n_common") >= min_common))
+        both = sums.unionByName(sums.select(F.col("other_movie_id").alias("movie_id"),
+                                            F.col("movie_id").alias("other_movie_id"), "dot", "n_common"))
+        na = norms.select("movie_id", F.col("norm").alias("_na"))
+        nb = norms.select(F.col("movie_id").alias("other_movie_id"), F.col("norm").alias("_nb"))
+        partial = (both.join(na, "movie_id").join(nb, "other_movie_id")
+                   .where((F.col("_na") > 0) & (F.col("_nb") > 0))
+                   .select("movie_id", "other_movie_id",
+                           (F.col("dot") / (F.col("_na") * F.col("_nb"))).alias("similarity"), "n_common"))
     order = Window.partitionBy("movie_id").orderBy(F.col("similarity").desc(), F.col("other_movie_id"))
     return (partial.withColumn("rank", F.row_number().over(order).cast("int"))
             .where(F.col("rank") <= k)

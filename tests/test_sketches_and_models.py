@@ -54,8 +54,9 @@ def test_heavy_hitters_exact_bounds(spark, small_dir):
 def test_similarity_blocks_match_brute_force(spark, small_dir):
     ratings = read_table(spark, small_dir, "rating_by_movie")
     expected, _ = sql_rows(duck(small_dir), SIMILAR_MOVIES_SQL)
-    for block_size in (7, 5000):
-        assert rows_of(similarity.similar_movies(ratings, block_size=block_size)) == expected
+    for block_size, rows_per_task in ((7, 10_000_000), (5000, 10_000_000), (9, 300)):
+        got = similarity.similar_movies(ratings, block_size=block_size, rows_per_task=rows_per_task)
+        assert rows_of(got) == expected
 
 
 def test_biases_reach_the_optimum(spark, small_dir):
@@ -101,3 +102,17 @@ def test_prediction_error_reports_counts_and_errors(spark, small_dir):
     assert out["n_train"] > 0 and out["n_test"] > 0
     assert out["n_scored"] <= out["n_test"]
     assert out["rmse"] is None or out["rmse"] >= 0
+
+
+def test_distinct_users_per_window_within_error(spark, small_dir):
+    from marquee.plans.messages import _DECODE
+    from marquee.plans.streams import approx_distinct_users_per_window
+
+    got = {r["timestamp"]: r["n_users_est"] for r in approx_distinct_users_per_window(spark, small_dir).collect()}
+    exact_sql = _DECODE + """
+        SELECT (epoch_ms(arrival) // 5000 + k) * 5000 AS e, count(DISTINCT user_id) AS n
+        FROM d CROSS JOIN range(1, 13) AS w(k) GROUP BY ALL"""
+    exact = dict(duck(small_dir).sql(exact_sql).fetchall())
+    assert got.keys() == exact.keys()
+    errors = [abs(got[e] - exact[e]) / exact[e] for e in exact]
+    assert max(errors) <= 0.15 and sum(errors) / len(errors) <= 0.05
