@@ -7,11 +7,15 @@ biases fixed, each user bias has the closed form
 and symmetrically for movies; alternating the two (block coordinate
 descent) converges to the unique optimum of this strictly convex problem.
 
-The ratings are partitioned by user once and kept; a user step joins them to
-the (per-movie, small) movie biases and aggregates without a shuffle, and a
-movie step joins them to the co-partitioned user biases and shuffles only
-map-side partial sums per movie. Each round's movie biases are checkpointed
-to cut the lineage, so a lost executor costs one round, not the whole fit.
+The ratings are partitioned once by (user, salt), the salt being a hash of
+the movie, and kept: a user with a large share of all ratings is spread over
+``salts`` partitions. A user step joins them to the (per-movie, small) movie
+biases and aggregates with map-side partial sums, so at most ``salts``
+partial rows per user are shuffled. A movie step joins them to the user
+biases, copied once per salt and partitioned the same way as the ratings, so
+the ratings are never shuffled again; only partial sums per movie are. Each
+round's movie biases are checkpointed to cut the lineage, so a lost executor
+costs one round, not the whole fit.
 """
 
 from __future__ import annotations
@@ -19,25 +23,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import broadcast_if_small
 from marquee.session import work_root
 
 
 def _user_step(res: DataFrame, movie_bias: DataFrame, lam: float) -> DataFrame:
-    joined = res.join(movie_bias, "movie_id", "left")
+    # one row per movie: broadcast when its size allows, so the ratings stay put
+    joined = res.join(broadcast_if_small(movie_bias), "movie_id", "left")
     return joined.groupBy("user_id").agg(
         (F.sum(F.col("res") - F.coalesce(F.col("bm"), F.lit(0.0))) / (F.lit(lam) + F.count("*"))).alias("bu"),
         F.count("*").alias("n"))
 
 
-def _movie_step(res: DataFrame, user_bias: DataFrame, lam: float) -> DataFrame:
-    joined = res.join(user_bias.select("user_id", "bu"), "user_id", "inner")
+def _movie_step(res: DataFrame, user_bias: DataFrame, lam: float, salts: int, parts: int) -> DataFrame:
+    salted = (user_bias.select("user_id", "bu", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+              .repartition(parts, "user_id", "salt"))
+    joined = res.join(salted, ["user_id", "salt"], "inner")
     return joined.groupBy("movie_id").agg(
         (F.sum(F.col("res") - F.col("bu")) / (F.lit(lam) + F.count("*"))).alias("bm"),
         F.count("*").alias("n"))
 
 
 def baseline_biases(ratings: DataFrame, lam: float = 10.0, tol: float = 1e-7,
-                    max_rounds: int = 500, partitions: int | None = None) -> DataFrame:
+                    max_rounds: int = 500, partitions: int | None = None, salts: int = 8) -> DataFrame:
     """Rows (kind, id, bias, n): the global mean, then every user's and movie's bias."""
     spark = ratings.sparkSession
     work_root(spark)  # checkpoints below go to the shared work folder
@@ -48,19 +56,20 @@ def baseline_biases(ratings: DataFrame, lam: float = 10.0, tol: float = 1e-7,
     if not total:
         return spark.createDataFrame([], "kind string, id bigint, bias double, n bigint")
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    res = (rated.select("user_id", "movie_id", (F.col("rating") - F.lit(mu)).alias("res"))
-           .repartition(parts, "user_id").persist())
+    res = (rated.select("user_id", "movie_id", (F.col("rating") - F.lit(mu)).alias("res"),
+                        F.pmod(F.xxhash64("movie_id"), F.lit(salts)).cast("int").alias("salt"))
+           .repartition(parts, "user_id", "salt").persist())
     movie_bias = res.select("movie_id").distinct().withColumn("bm", F.lit(0.0)).checkpoint()
     for _ in range(max_rounds):
         user_bias = _user_step(res, movie_bias, lam)
-        new_bias = _movie_step(res, user_bias, lam).select("movie_id", "bm").checkpoint()
+        new_bias = _movie_step(res, user_bias, lam, salts, parts).select("movie_id", "bm").checkpoint()
         change = (new_bias.join(movie_bias.withColumnRenamed("bm", "old"), "movie_id")
                   .agg(F.max(F.abs(F.col("bm") - F.col("old")))).first()[0])
         movie_bias = new_bias
         if change is None or change < tol:
             break
     user_bias = _user_step(res, movie_bias, lam).checkpoint()
-    movie_rows = _movie_step(res, user_bias, lam)
+    movie_rows = _movie_step(res, user_bias, lam, salts, parts)
     out = (spark.createDataFrame([("global", 0, float(mu), int(total))], "kind string, id bigint, bias double, n bigint")
            .unionByName(user_bias.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"),
                                          F.col("bu").alias("bias"), "n"))
