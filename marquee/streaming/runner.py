@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,25 +18,54 @@ EVERY_SECOND: Mapping[str, object] = {"processingTime": "1 second"}
 AVAILABLE_NOW: Mapping[str, object] = {"availableNow": True}
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def default_state_partitions(spark) -> int:
+    """State partitions for a new stateful query: the session's shuffle partitions,
+    but no more than twice the cores, so that a small cluster or a laptop does not
+    open hundreds of state stores per micro-batch."""
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def state_partitions(spark, n: int | None) -> Iterator[None]:
+    """Start queries inside this block with ``n`` shuffle (and state) partitions.
+
+    The number is fixed in a query's checkpoint when it first starts; a
+    restarted query keeps its recorded number whatever the session says.
+    """
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(n or default_state_partitions(spark)))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
+
+
 def start_batches(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
                   trigger: Mapping[str, object] = EVERY_SECOND, output_mode: str = "update",
-                  name: str | None = None) -> StreamingQuery:
+                  name: str | None = None, partitions: int | None = None) -> StreamingQuery:
     """Start ``stream`` feeding each micro-batch to ``process(batch, batch_id)``."""
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(process)
               .option("checkpointLocation", checkpoint).trigger(**trigger))
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    with state_partitions(stream.sparkSession, partitions):
+        return writer.start()
 
 
 def start_files(stream: DataFrame, path: str, checkpoint: str, partition_by: tuple[str, ...] = (),
-                trigger: Mapping[str, object] = EVERY_SECOND, fmt: str = "parquet") -> StreamingQuery:
+                trigger: Mapping[str, object] = EVERY_SECOND, fmt: str = "parquet",
+                partitions: int | None = None) -> StreamingQuery:
     """Start ``stream`` appending to a file sink (exactly once through its commit log)."""
     writer = (stream.writeStream.format(fmt).outputMode("append").option("path", path)
               .option("checkpointLocation", checkpoint).trigger(**trigger))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return writer.start()
+    with state_partitions(stream.sparkSession, partitions):
+        return writer.start()
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
