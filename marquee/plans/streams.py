@@ -31,8 +31,16 @@ def _run_folder(spark: SparkSession, name: str) -> str:
     return new_run_folder(spark, name)
 
 
+# Window tables are keyed by window end: they get hourly period folders, so
+# an upsert rewrites only the hours whose windows are still open.
+_WINDOW_TABLES = {schemas.AVERAGE_RATING, schemas.CATEGORY_AVERAGE, schemas.WINDOW_COUNTS,
+                  schemas.MOVIE_MINUTE_COUNTS, schemas.TOP_MOVIES, schemas.TOPIC_MINUTE_ROWS,
+                  schemas.TOPIC_MINUTE_POSITIONS, schemas.WINDOW_USERS}
+
+
 def _table(spark: SparkSession, run: str, spec: schemas.TableSpec, buckets: int = 8) -> KeyedTable:
-    return KeyedTable(spark, f"{run}/{spec.name}", spec, buckets)
+    period = "timestamp" if spec in _WINDOW_TABLES else None
+    return KeyedTable(spark, f"{run}/{spec.name}", spec, buckets, period_column=period)
 
 
 def _seeded_ratings(spark: SparkSession, run: str, data_dir: str, buckets: int) -> KeyedTable:

@@ -6,15 +6,20 @@ bucket much larger than the rest. Inside a bucket, files are sorted by the key,
 so a filter on the first key column skips row groups by their statistics and a
 filter on the full key also prunes to a single bucket folder.
 
-An upsert reads only the buckets its rows touch, resolves each key by write
-order (see ``marquee.operators.latest``), and rewrites exactly those buckets
-with dynamic partition overwrite. Rewriting a bucket is staged by Spark's
-commit protocol, so a failed or killed job leaves the previous bucket in
-place; a replayed upsert of the same rows leaves the table unchanged. There
-must be a single writer per table at a time. For very high write rates into a
-very large table a table format with ``MERGE INTO`` (Delta Lake, Iceberg) is
-the better sink; the bucket count ``B`` should be chosen so that a bucket holds
-roughly 0.5-1 GB.
+A table whose key holds a time (the window tables) can add a period level
+above the buckets, ``_period=<time // period_ms>/_bucket=<b>``: windows only
+change until the watermark passes them, so an upsert then touches the latest
+periods only and its cost does not grow with the table's history.
+
+An upsert reads only the partitions its rows touch, resolves each key by write
+order (see ``marquee.operators.latest``), and rewrites exactly those partitions
+with dynamic partition overwrite. Rewriting is staged by Spark's commit
+protocol, so a failed or killed job leaves the previous files in place; a
+replayed upsert of the same rows leaves the table unchanged. There must be a
+single writer per table at a time. For very high write rates into a very large
+table a table format with ``MERGE INTO`` (Delta Lake, Iceberg) is the better
+sink; the bucket count ``B`` should be chosen so that a bucket (per period)
+holds roughly 0.5-1 GB.
 """
 
 from __future__ import annotations
@@ -24,51 +29,73 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from marquee.operators.latest import ORDER, stored_order, write_order
 from marquee.schemas import TableSpec
 
 BUCKET = "_bucket"
+PERIOD = "_period"
 _SRC = "_src"
 
-def _order_struct_type():
-    from pyspark.sql.types import LongType, StringType
-    return StructType([
-        StructField("stage", IntegerType(), False), StructField("t", LongType(), True),
-        StructField("name", StringType(), True), StructField("part", LongType(), True),
-        StructField("pos", LongType(), True),
-    ])
+ORDER_TYPE = StructType([
+    StructField("stage", IntegerType(), False), StructField("t", LongType(), True),
+    StructField("name", StringType(), True), StructField("part", LongType(), True),
+    StructField("pos", LongType(), True),
+])
 
 
 class KeyedTable:
-    """A Parquet table at ``path`` with schema and key from ``spec``."""
+    """A Parquet table at ``path`` with schema and key from ``spec``.
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, buckets: int = 16):
+    ``period_column`` (a key column holding epoch milliseconds) adds a time
+    partition level of ``period_ms`` per folder.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, buckets: int = 16,
+                 period_column: str | None = None, period_ms: int = 3_600_000):
         if buckets < 1:
             raise ValueError("buckets must be positive")
+        if period_column is not None and period_column not in spec.key:
+            raise ValueError("the period column must be part of the key")
         self.spark = spark
         self.path = path
         self.spec = spec
         self.buckets = buckets
+        self.period_column = period_column
+        self.period_ms = period_ms
 
     # -- layout -------------------------------------------------------------
     @property
     def key(self) -> tuple[str, ...]:
         return self.spec.key
 
+    @property
+    def partition_columns(self) -> list[str]:
+        return [PERIOD, BUCKET] if self.period_column else [BUCKET]
+
     @property
     def stored_schema(self) -> StructType:
-        return StructType(list(self.spec.schema.fields) + [
-            StructField(ORDER, _order_struct_type(), True),
-            StructField(BUCKET, IntegerType(), True),
-        ])
+        extra = [StructField(ORDER, ORDER_TYPE, True)]
+        if self.period_column:
+            extra.append(StructField(PERIOD, LongType(), True))
+        extra.append(StructField(BUCKET, IntegerType(), True))
+        return StructType(list(self.spec.schema.fields) + extra)
 
     def bucket_of(self, *key_cols: Column) -> Column:
         cols = key_cols or tuple(F.col(k) for k in self.key)
         typed = [c.cast(self.spec.schema[k].dataType) for c, k in zip(cols, self.key)]
         return F.pmod(F.xxhash64(*typed), F.lit(self.buckets)).cast("int")
 
+    def period_of(self, col: Column | None = None) -> Column:
+        col = col if col is not None else F.col(self.period_column)
+        return F.floor(col / F.lit(self.period_ms)).cast("bigint")
+
+    def _with_partitions(self, df: DataFrame) -> DataFrame:
+        if self.period_column:
+            df = df.withColumn(PERIOD, self.period_of())
+        return df.withColumn(BUCKET, self.bucket_of())
+
     # -- reading ------------------------------------------------------------
     def exists(self) -> bool:
         try:
@@ -81,7 +108,7 @@ class KeyedTable:
         """Create the table, empty, when it does not exist yet."""
         if not self.exists():
             empty = self.spark.createDataFrame([], self.stored_schema)
-            (empty.write.mode("append").partitionBy(BUCKET).parquet(self.path))
+            empty.write.mode("append").partitionBy(*self.partition_columns).parquet(self.path)
         return self
 
     def _read_stored(self) -> DataFrame:
@@ -98,6 +125,18 @@ class KeyedTable:
             df = df.where(F.col(BUCKET).isin(list(buckets)))
         return df.select(*self.spec.columns, BUCKET)
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """Rows whose values in the columns of ``keys`` appear in ``keys``.
+
+        On a table with periods, only the periods those rows can lie in are
+        read (``keys`` must then hold the period column).
+        """
+        df = self._read_stored()
+        if self.period_column:
+            periods = sorted(r[0] for r in keys.select(self.period_of().alias("p")).distinct().collect())
+            df = df.where(F.col(PERIOD).isin(periods))
+        return df.select(*self.spec.columns).join(keys, list(keys.columns), "left_semi")
+
     def lookup(self, **key_values) -> DataFrame:
         """Rows matching a key prefix; a full key also prunes to one bucket."""
         unknown = set(key_values) - set(self.key)
@@ -106,15 +145,18 @@ class KeyedTable:
         df = self._read_stored()
         for name, value in key_values.items():
             df = df.where(F.col(name) == F.lit(value).cast(self.spec.schema[name].dataType))
+        if self.period_column in key_values:
+            df = df.where(F.col(PERIOD) == self.period_of(F.lit(key_values[self.period_column])))
         if set(key_values) == set(self.key):
             df = df.where(F.col(BUCKET) == self.bucket_of(*[F.lit(key_values[k]) for k in self.key]))
         return df.select(*self.spec.columns)
 
     # -- writing ------------------------------------------------------------
-    def _write_buckets(self, df: DataFrame, new_table: bool = False) -> None:
-        """Write bucket folders: a new table must not exist yet; otherwise only the
-        buckets present in ``df`` are replaced (dynamic partition overwrite)."""
-        writer = df.sortWithinPartitions(BUCKET, *self.key).write.partitionBy(BUCKET)
+    def _write(self, df: DataFrame, new_table: bool = False) -> None:
+        """Write partition folders: a new table must not exist yet; otherwise only
+        the partitions present in ``df`` are replaced (dynamic partition overwrite)."""
+        writer = (df.sortWithinPartitions(*self.partition_columns, *self.key).write
+                  .partitionBy(*self.partition_columns))
         if new_table:
             writer.mode("errorifexists").parquet(self.path)
         else:
@@ -125,9 +167,8 @@ class KeyedTable:
 
         Fails if the table already exists; use ``upsert`` to change a table.
         """
-        rows = df.select(*self.spec.columns, stored_order().alias(ORDER))
-        self._write_buckets(rows.withColumn(BUCKET, self.bucket_of()).repartition(F.col(BUCKET)),
-                            new_table=True)
+        rows = self._with_partitions(df.select(*self.spec.columns, stored_order().alias(ORDER)))
+        self._write(rows.repartition(*[F.col(c) for c in self.partition_columns]), new_table=True)
         return self
 
     def upsert(self, incoming: DataFrame, order: Column | None = None) -> list[int]:
@@ -146,42 +187,46 @@ class KeyedTable:
         null_keys = F.lit(False)
         for k in self.key:
             null_keys = null_keys | F.col(k).isNull()
-        rows = (incoming.select(*[F.col(c).cast(self.spec.schema[c].dataType) for c in self.spec.columns],
-                                F.col(ORDER).cast(_order_struct_type()).alias(ORDER))
-                .withColumn(BUCKET, F.when(null_keys, F.raise_error(
-                    F.lit(f"null key in upsert into {self.spec.name}"))).otherwise(self.bucket_of())))
+        rows = incoming.select(*[F.col(c).cast(self.spec.schema[c].dataType) for c in self.spec.columns],
+                               F.col(ORDER).cast(ORDER_TYPE).alias(ORDER))
+        rows = self._with_partitions(rows).withColumn(BUCKET, F.when(null_keys, F.raise_error(
+            F.lit(f"null key in upsert into {self.spec.name}"))).otherwise(F.col(BUCKET)))
+        spread = [F.col(c) for c in self.partition_columns]
         if fresh:
-            both = rows.withColumn(_SRC, F.lit(1)).repartition(F.col(BUCKET))
-            touched = None
+            both = rows.withColumn(_SRC, F.lit(1)).repartition(*spread)
+            touched = list(range(self.buckets))
         else:
-            # computed twice (touched buckets, then the merge), so kept once
+            # computed twice (touched partitions, then the merge), so kept once
             rows = rows.persist()
-            touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
-            if not touched:
+            seen = rows.select(*self.partition_columns).distinct().collect()
+            if not seen:
                 rows.unpersist()
                 return []
+            touched = sorted({r[BUCKET] for r in seen})
             stored = self._read_stored().where(F.col(BUCKET).isin(touched))
+            if self.period_column:
+                stored = stored.where(F.col(PERIOD).isin(sorted({r[PERIOD] for r in seen})))
             both = (stored.withColumn(_SRC, F.lit(0))
                     .unionByName(rows.withColumn(_SRC, F.lit(1)))
-                    .repartition(F.col(BUCKET)))
-        per_key = Window.partitionBy(BUCKET, *self.key)
+                    .repartition(*spread))
+        per_key = Window.partitionBy(*self.partition_columns, *self.key)
         best_in = F.max(F.when(F.col(_SRC) == 1, F.col(ORDER))).over(per_key)
         both = both.withColumn("_best_in", best_in)
         contends = (F.col(_SRC) == 1) | F.coalesce(
             F.col(f"{ORDER}.stage") == F.col("_best_in.stage"), F.lit(False))
         ranked = both.withColumn("_rank", F.row_number().over(
             per_key.orderBy(contends.desc(), F.col(ORDER).desc(), F.col(_SRC).desc())))
-        merged = ranked.where(F.col("_rank") == 1).select(*self.spec.columns, ORDER, BUCKET)
-        self._write_buckets(merged, new_table=fresh)
+        merged = ranked.where(F.col("_rank") == 1).select(*self.spec.columns, ORDER, *self.partition_columns)
+        self._write(merged, new_table=fresh)
         if fresh:
             self.ensure()
-            return list(range(self.buckets))
-        rows.unpersist()
+        else:
+            rows.unpersist()
         return touched
 
 
-def keyed_table(spark: SparkSession, path: str, spec: TableSpec, buckets: int = 16) -> KeyedTable:
-    return KeyedTable(spark, path, spec, buckets)
+def keyed_table(spark: SparkSession, path: str, spec: TableSpec, buckets: int = 16, **kwargs) -> KeyedTable:
+    return KeyedTable(spark, path, spec, buckets, **kwargs)
 
 
 def seed_rows(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -189,4 +234,4 @@ def seed_rows(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.select(*columns, stored_order().alias(ORDER))
 
 
-__all__ = ["BUCKET", "KeyedTable", "keyed_table", "seed_rows", "write_order"]
+__all__ = ["BUCKET", "PERIOD", "KeyedTable", "keyed_table", "seed_rows", "write_order"]

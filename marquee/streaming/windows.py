@@ -100,8 +100,7 @@ def counts_follow(averages: KeyedTable, counts: KeyedTable):
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
         ends = changed.select("timestamp").distinct()
-        current = averages.read().join(ends, "timestamp", "left_semi")
-        counts.upsert(window_counts(current), order=batch_order(batch_id))
+        counts.upsert(window_counts(averages.read_matching(ends)), order=batch_order(batch_id))
     return refresh
 
 
@@ -118,6 +117,5 @@ def top_follow(counts: KeyedTable, top: KeyedTable, k: int = 10):
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
         ends = changed.select("timestamp").distinct()
-        current = counts.read().join(ends, "timestamp", "left_semi")
-        top.upsert(top_k(current, k), order=batch_order(batch_id))
+        top.upsert(top_k(counts.read_matching(ends), k), order=batch_order(batch_id))
     return refresh
