@@ -27,9 +27,9 @@ from marquee.operators.joins import broadcast_if_small
 from marquee.session import work_root
 
 
-def _user_step(res: DataFrame, movie_bias: DataFrame, lam: float) -> DataFrame:
+def _user_step(res: DataFrame, movie_bias: DataFrame, lam: float, broadcast_movies: bool) -> DataFrame:
     # one row per movie: broadcast when its size allows, so the ratings stay put
-    joined = res.join(broadcast_if_small(movie_bias), "movie_id", "left")
+    joined = res.join(F.broadcast(movie_bias) if broadcast_movies else movie_bias, "movie_id", "left")
     return joined.groupBy("user_id").agg(
         (F.sum(F.col("res") - F.coalesce(F.col("bm"), F.lit(0.0))) / (F.lit(lam) + F.count("*"))).alias("bu"),
         F.count("*").alias("n"))
@@ -60,15 +60,16 @@ def baseline_biases(ratings: DataFrame, lam: float = 10.0, tol: float = 1e-7,
                         F.pmod(F.xxhash64("movie_id"), F.lit(salts)).cast("int").alias("salt"))
            .repartition(parts, "user_id", "salt").persist())
     movie_bias = res.select("movie_id").distinct().withColumn("bm", F.lit(0.0)).checkpoint()
+    small = broadcast_if_small(movie_bias) is not movie_bias  # the movie set is fixed: check once
     for _ in range(max_rounds):
-        user_bias = _user_step(res, movie_bias, lam)
+        user_bias = _user_step(res, movie_bias, lam, small)
         new_bias = _movie_step(res, user_bias, lam, salts, parts).select("movie_id", "bm").checkpoint()
         change = (new_bias.join(movie_bias.withColumnRenamed("bm", "old"), "movie_id")
                   .agg(F.max(F.abs(F.col("bm") - F.col("old")))).first()[0])
         movie_bias = new_bias
         if change is None or change < tol:
             break
-    user_bias = _user_step(res, movie_bias, lam).checkpoint()
+    user_bias = _user_step(res, movie_bias, lam, small).checkpoint()
     movie_rows = _movie_step(res, user_bias, lam, salts, parts)
     out = (spark.createDataFrame([("global", 0, float(mu), int(total))], "kind string, id bigint, bias double, n bigint")
            .unionByName(user_bias.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"),
