@@ -64,6 +64,8 @@ class KeyedTable:
         self.buckets = buckets
         self.period_column = period_column
         self.period_ms = period_ms
+        self._exists = False
+        self._layout_checked = False
 
     # -- layout -------------------------------------------------------------
     @property
@@ -96,19 +98,56 @@ class KeyedTable:
             df = df.withColumn(PERIOD, self.period_of())
         return df.withColumn(BUCKET, self.bucket_of())
 
+    # -- layout record --------------------------------------------------------
+    # The bucket count and period size decide where a key lives, so they are
+    # recorded next to the data (``_layout``, hidden from Parquet readers) and
+    # checked before any later write: a table opened with another layout
+    # would otherwise receive a second copy of its keys.
+    @property
+    def _layout_path(self) -> str:
+        return f"{self.path}/_layout"
+
+    def _layout_row(self) -> tuple:
+        return (self.buckets, self.period_column or "", self.period_ms if self.period_column else 0)
+
+    def _record_layout(self) -> None:
+        (self.spark.createDataFrame([self._layout_row()], "buckets int, period_column string, period_ms bigint")
+         .coalesce(1).write.mode("errorifexists").json(self._layout_path))
+        self._layout_checked = True
+
+    def _check_layout(self) -> None:
+        if self._layout_checked:
+            return
+        try:
+            rows = self.spark.read.schema("buckets int, period_column string, period_ms bigint") \
+                .json(self._layout_path).collect()
+        except AnalysisException:
+            rows = []
+        if rows and tuple(rows[0]) != self._layout_row():
+            raise ValueError(f"{self.path} was written with layout {tuple(rows[0])}, "
+                             f"not {self._layout_row()} (buckets, period column, period ms)")
+        self._layout_checked = True
+
     # -- reading ------------------------------------------------------------
     def exists(self) -> bool:
+        if self._exists:
+            return True
         try:
             self.spark.read.schema(self.stored_schema).parquet(self.path)
-            return True
         except AnalysisException:
             return False
+        self._exists = True
+        return True
 
     def ensure(self) -> "KeyedTable":
         """Create the table, empty, when it does not exist yet."""
         if not self.exists():
             empty = self.spark.createDataFrame([], self.stored_schema)
             empty.write.mode("append").partitionBy(*self.partition_columns).parquet(self.path)
+            self._record_layout()
+            self._exists = True
+        else:
+            self._check_layout()
         return self
 
     def _read_stored(self) -> DataFrame:
@@ -169,6 +208,8 @@ class KeyedTable:
         """
         rows = self._with_partitions(df.select(*self.spec.columns, stored_order().alias(ORDER)))
         self._write(rows.repartition(*[F.col(c) for c in self.partition_columns]), new_table=True)
+        self._record_layout()
+        self._exists = True
         return self
 
     def upsert(self, incoming: DataFrame, order: Column | None = None) -> list[int]:
@@ -182,6 +223,8 @@ class KeyedTable:
         same table. Returns the buckets rewritten.
         """
         fresh = not self.exists()
+        if not fresh:
+            self._check_layout()
         if order is not None:
             incoming = incoming.withColumn(ORDER, order)
         null_keys = F.lit(False)
@@ -219,7 +262,8 @@ class KeyedTable:
         merged = ranked.where(F.col("_rank") == 1).select(*self.spec.columns, ORDER, *self.partition_columns)
         self._write(merged, new_table=fresh)
         if fresh:
-            self.ensure()
+            self._record_layout()
+            self._exists = True
         else:
             rows.unpersist()
         return touched

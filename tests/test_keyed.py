@@ -107,3 +107,14 @@ def test_full_key_lookup_prunes_to_one_bucket(spark, scratch):
     assert [x["rating"] for x in df.collect()] == [2.0]
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(_bucket" in plan and "PushedFilters" in plan
+
+
+def test_table_refuses_another_layout(spark, scratch):
+    table = _table(spark, scratch, buckets=4)
+    table.upsert(rating_line_rows(_lines(spark, RATING_LINES)))
+    other = KeyedTable(spark, table.path, RATING_BY_MOVIE, 8)
+    with pytest.raises(ValueError):
+        other.upsert(rating_line_rows(_lines(spark, RATING_LINES)))
+    # the same layout reopened is fine
+    KeyedTable(spark, table.path, RATING_BY_MOVIE, 4).upsert(rating_line_rows(_lines(spark, RATING_LINES)))
+    assert table.read().count() == 4
