@@ -35,8 +35,10 @@ def archive_rows(messages: DataFrame, watermark: str = ARRIVAL_WATERMARK) -> Dat
     """Decoded messages, each position once, with UTC arrival date and hour."""
     decoded = parsing.decode_messages(messages)
     once = decoded.withWatermark("arrival", watermark).dropDuplicates([*POSITION, "arrival"])
-    return once.select(*decoded.columns, F.to_date("arrival").alias("arrival_date"),
-                       F.hour("arrival").alias("arrival_hour"))
+    # UTC date and hour from the epoch value, whatever the session time zone
+    seconds = F.unix_seconds("arrival")
+    return once.select(*decoded.columns, F.date_from_unix_date(F.floor(seconds / 86400).cast("int")).alias("arrival_date"),
+                       F.pmod(F.floor(seconds / 3600), F.lit(24)).cast("int").alias("arrival_hour"))
 
 
 def start_archive(messages: DataFrame, path: str, checkpoint: str, quarantine: str | None = None,
