@@ -72,3 +72,17 @@ SELECT (u.age // 10 * 10)::BIGINT AS age_group, count(DISTINCT u.user_id) AS n_u
 FROM u LEFT JOIN rating_by_movie r USING (user_id)
 GROUP BY ALL
 """
+
+SCAN_PROFILE_JSON_SQL = """
+WITH t AS (
+  SELECT line, TRY(json(line)) AS j FROM profile_lines
+  WHERE NOT regexp_full_match(line, '[\\x00-\\x20]*')),
+o AS (SELECT line, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS j FROM t)
+SELECT TRY_CAST(j->>'age' AS BIGINT) AS age, j->>'bio' AS bio, j->>'name' AS name,
+       CASE WHEN (j->'prefs') IS NULL OR json_type((j->'prefs')) = 'NULL' THEN NULL
+            ELSE struct_pack(categories := from_json((j->'prefs'->'categories'), '["VARCHAR"]'),
+                             newsletter := ((j->'prefs'->>'newsletter'))::BOOLEAN) END AS prefs,
+       TRY_CAST(j->>'user_id' AS BIGINT) AS user_id,
+       CASE WHEN j IS NULL THEN line END AS bad_line
+FROM o
+"""

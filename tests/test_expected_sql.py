@@ -57,6 +57,7 @@ CASES = {
     "message_duplicate_report": (messages.message_duplicate_report, messages.MESSAGE_DUPLICATE_REPORT_SQL),
     "late_arrival_report": (messages.late_arrival_report, messages.LATE_ARRIVAL_REPORT_SQL),
     "rating_mean_stamped": (messages.rating_mean_stamped, messages.RATING_MEAN_STAMPED_SQL),
+    "scan_profile_json": (profiles.scan_profile_json, profiles.SCAN_PROFILE_JSON_SQL),
     "profile_names": (profiles.profile_names, profiles.PROFILE_NAMES_SQL),
     "profile_age_plus_one": (profiles.profile_age_plus_one, profiles.PROFILE_AGE_PLUS_ONE_SQL),
     "profiles_older_than_21": (profiles.profiles_older_than_21, profiles.PROFILES_OLDER_THAN_21_SQL),
@@ -107,7 +108,7 @@ def test_stream_matches_sql(spark, small_dir, name):
     _check(spark, small_dir, fn, sql)
 
 
-@pytest.mark.parametrize("name", ["bulk_load_ratings", "bulk_load_movies", "decode_messages",
+@pytest.mark.parametrize("name", ["bulk_load_ratings", "bulk_load_movies", "decode_messages", "scan_profile_json",
                                   "quarantine_bad_messages", "profile_count_by_age", "movies_list_ratings",
                                   "message_duplicate_report", "category_rating_summary"])
 def test_odd_rows(spark, data_root, name):
