@@ -29,7 +29,8 @@ class MessageSource:
     ``glob``) or ``"kafka"`` (``options`` carry ``kafka.bootstrap.servers``).
     ``starting_offsets`` is ``"earliest"``, ``"latest"`` (Kafka only) or a
     mapping {topic: {partition: first offset}}. ``max_per_trigger`` limits a
-    micro-batch: offsets for Kafka, files for a folder.
+    micro-batch: offsets for Kafka, files for a folder; ``max_bytes_per_trigger``
+    limits a folder's micro-batch by size (whole files are kept together).
     """
 
     format: str = "parquet"
@@ -38,6 +39,7 @@ class MessageSource:
     topics: Sequence[str] = TOPICS
     starting_offsets: str | Mapping[str, Mapping[int, int]] = "earliest"
     max_per_trigger: int | None = None
+    max_bytes_per_trigger: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -96,6 +98,8 @@ def stream_messages(spark: SparkSession, source: MessageSource) -> DataFrame:
         reader = reader.option("pathGlobFilter", source.glob)
     if source.max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", source.max_per_trigger)
+    if source.max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", source.max_bytes_per_trigger)
     return _folder_rows(reader.parquet(source.path), source)
 
 
