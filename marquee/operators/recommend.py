@@ -64,6 +64,7 @@ def recommend(ratings: DataFrame, movies: DataFrame, k: int = 10, rank: int = 10
     unrated = flat.join(data.select("user", "item"), ["user", "item"], "left_anti")
     order = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
     top = unrated.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    data.unpersist()  # the model is fitted; the rated pairs are read again when the result runs
     return (top.join(movies.select(F.col("movie_id").cast("int").alias("item"), "title"), "item")
             .select(F.col("user").cast("bigint").alias("user_id"), "rank",
                     F.col("item").cast("bigint").alias("movie_id"), "title",

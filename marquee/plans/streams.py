@@ -99,10 +99,14 @@ def _enriched_run(spark: SparkSession, data_dir: str, buckets: int):
     run = _run_folder(spark, "stream_ingest_enriched")
     table = _table(spark, run, schemas.MOVIES_WITH_RATINGS, buckets)
     unmatched = _table(spark, run, schemas.UNMATCHED_RATINGS, buckets)
-    query = ingest.ingest_enriched(spark, stream_messages(spark, _source(data_dir)),
-                                   read_table(spark, data_dir, "movies"), table, unmatched,
-                                   f"{run}/checkpoint", quarantine=f"{run}/quarantine", trigger=EVERY_SECOND)
-    drain(query)
+    movies = read_table(spark, data_dir, "movies").persist()
+    try:
+        query = ingest.ingest_enriched(spark, stream_messages(spark, _source(data_dir)), movies, table,
+                                       unmatched, f"{run}/checkpoint", quarantine=f"{run}/quarantine",
+                                       trigger=EVERY_SECOND)
+        drain(query)
+    finally:
+        movies.unpersist()
     return table, unmatched
 
 
@@ -183,7 +187,10 @@ def stream_category_sliding_average(spark: SparkSession, data_dir: str) -> DataF
                 .select("*", F.explode("categories").alias("category")).drop("categories"))
     stream = windows.mean_by_window(exploded, keys=("category",), watermark=None)
     table = _table(spark, run, schemas.CATEGORY_AVERAGE)
-    run_to_end(windows.upsert_windows(stream, table, f"{run}/checkpoint", AVAILABLE_NOW))
+    try:
+        run_to_end(windows.upsert_windows(stream, table, f"{run}/checkpoint", AVAILABLE_NOW))
+    finally:
+        catalogue.unpersist()
     return table.read()
 
 

@@ -86,12 +86,13 @@ def ingest_enriched(spark: SparkSession, messages: DataFrame, movies: DataFrame,
                     trigger=EVERY_SECOND) -> StreamingQuery:
     """Join each micro-batch to the catalogue and upsert it into the enriched table.
 
-    The catalogue is read once, cached and (when its size allows) broadcast
-    for the life of the query; restart the query to pick up catalogue changes.
-    Ratings of movies missing from it are written to ``unmatched`` keyed by
-    log position and are not retried.
+    The catalogue is held for the life of the query: pass ``movies``
+    persisted (and unpersist it once the query has stopped); it is then
+    broadcast to every micro-batch when its size allows. Restart the query to
+    pick up catalogue changes. Ratings of movies missing from it are written
+    to ``unmatched`` keyed by log position and are not retried.
     """
-    catalogue = movies.select("movie_id", "categories", "title").persist()
+    catalogue = movies.select("movie_id", "categories", "title")
     catalogue_side = broadcast_if_small(catalogue)
     ids_side = broadcast_if_small(catalogue.select("movie_id"))
     table.ensure()
