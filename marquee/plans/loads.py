@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from marquee.operators import parsing
 from marquee.operators import ratings as rating_ops
 from marquee.operators.latest import ORDER, line_order, message_order
+from marquee.plans.deliveries import _MOVIE_LINES, _RATING_LINES
+from marquee.plans.messages import _DECODE
 from marquee.schemas import MOVIE_SUMMARY, MOVIES, RATING_BY_MOVIE
 from marquee.session import new_run_folder
 from marquee.sources.keyed import KeyedTable, seed_rows
@@ -168,8 +170,6 @@ def nightly_summary_refresh(spark: SparkSession, data_dir: str, buckets: int = 1
 
 # Expected-result SQL (DuckDB dialect) stating what the loads return.
 
-from marquee.plans.deliveries import _MOVIE_LINES, _RATING_LINES  # noqa: E402
-from marquee.plans.messages import _DECODE  # noqa: E402
 
 _VALID_LINES = _RATING_LINES + """
 , v AS (SELECT file, line_no, user_id, movie_id, rating, timestamp FROM p
@@ -210,7 +210,7 @@ UNION ALL
 SELECT movie_id, title, categories FROM movies m WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.movie_id = m.movie_id)
 """
 
-_REFRESHED = _DECODE.replace("WITH s AS", "WITH msgs AS (SELECT 1), s AS") + """
+_REFRESHED = _DECODE + """
 , lines_fields AS (
   SELECT file, line_no, line, list_transform(string_split(line, '::'),
            lambda x: regexp_replace(x, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS f FROM rating_lines),
