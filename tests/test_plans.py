@@ -63,3 +63,30 @@ def test_loaded_table_has_one_row_per_key(spark, small_dir):
     df = loads.bulk_load_ratings(spark, small_dir)
     assert df.count() == df.select("movie_id", "user_id").distinct().count() > 0
     assert df.where(F.col("movie_id").isNull() | F.col("user_id").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("job", [
+    ratings.movie_rating_summary, ratings.movies_list_ratings, ratings.category_rating_summary,
+    ratings.top_rated_movies, ratings.unrated_movies, catalogue.category_pair_counts,
+    messages.approx_heavy_hitter_movies, messages.message_duplicate_report, deliveries.catalogue_delivery_diff,
+])
+def test_no_cross_products(spark, small_dir, job):
+    df = job(spark, small_dir)
+    df.collect()
+    plan = _plan(df)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_heavy_hitters_read_the_log_once(spark, small_dir):
+    df = messages.approx_heavy_hitter_movies(spark, small_dir)
+    df.collect()
+    assert "ReusedExchange" in _plan(df)
+
+
+def test_rating_lists_sort_in_pieces_before_assembling(spark, small_dir):
+    from marquee.operators.ratings import rating_lists
+    stored = spark.read.parquet(f"{small_dir}/rating_by_movie.parquet")
+    movies = spark.read.parquet(f"{small_dir}/movies.parquet")
+    plan = _plan(rating_lists(stored, movies))
+    # one aggregation per (movie, user range), then one per movie
+    assert plan.count("collect_list") >= 2
