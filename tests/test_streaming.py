@@ -128,3 +128,14 @@ def test_stream_reads_chosen_topics_from_given_offsets(spark, small_dir, scratch
     rows = read_messages(spark, later).collect()
     assert rows and all(r["topic"] == "ratings" and r["offset"] >= first[r["partition"]] for r in rows)
     assert os.path.isdir(f"{scratch}/log")
+
+
+def test_stream_quarantine_holds_every_undecodable_message(spark, small_dir, scratch):
+    source = _split_log(spark, small_dir, scratch, parts=3, by_time=False)
+    table = KeyedTable(spark, f"{scratch}/stream", RATING_BY_MOVIE, 4)
+    run_to_end(ingest.ingest_ratings(stream_messages(spark, source), table, f"{scratch}/cp",
+                                     quarantine=f"{scratch}/quarantine", trigger=AVAILABLE_NOW))
+    position = ["topic", "partition", "offset", "reason"]
+    got = rows_of(spark.read.parquet(f"{scratch}/quarantine").select(*position))
+    expected = rows_of(parsing.quarantine_messages(read_table(spark, small_dir, "rating_messages")).select(*position))
+    assert got == expected
