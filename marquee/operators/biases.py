@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import broadcast_if_small
-from marquee.session import work_root
+from marquee.session import work_root, working_partitions
 
 
 def _user_step(res: DataFrame, movie_bias: DataFrame, lam: float, broadcast_movies: bool) -> DataFrame:
@@ -55,7 +55,7 @@ def baseline_biases(ratings: DataFrame, lam: float = 10.0, tol: float = 1e-7,
     mu, total = stats["mu"], stats["n"]
     if not total:
         return spark.createDataFrame([], "kind string, id bigint, bias double, n bigint")
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions or working_partitions(spark)
     res = (rated.select("user_id", "movie_id", (F.col("rating") - F.lit(mu)).alias("res"),
                         F.pmod(F.xxhash64("movie_id"), F.lit(salts)).cast("int").alias("salt"))
            .repartition(parts, "user_id", "salt").persist())

@@ -86,6 +86,13 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def working_partitions(spark: SparkSession) -> int:
+    """Partitions for data a job keeps partitioned across many steps: the
+    session's shuffle partitions, but no more than twice the cores."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
+
+
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the work root for one run of one job."""
     return f"{work_root(spark)}/marquee/{name}-{uuid.uuid4().hex[:12]}"

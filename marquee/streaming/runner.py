@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from marquee.session import working_partitions
+
 log = logging.getLogger(__name__)
 
 # Production cadence of the ingest jobs: one micro-batch per second.
@@ -25,8 +27,7 @@ def default_state_partitions(spark) -> int:
     """State partitions for a new stateful query: the session's shuffle partitions,
     but no more than twice the cores, so that a small cluster or a laptop does not
     open hundreds of state stores per micro-batch."""
-    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
-    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
+    return working_partitions(spark)
 
 
 @contextmanager
