@@ -118,3 +118,16 @@ def test_table_refuses_another_layout(spark, scratch):
     # the same layout reopened is fine
     KeyedTable(spark, table.path, RATING_BY_MOVIE, 4).upsert(rating_line_rows(_lines(spark, RATING_LINES)))
     assert table.read().count() == 4
+
+
+def test_each_bucket_keeps_one_file_after_upserts(spark, scratch):
+    import glob
+    import os
+
+    table = _table(spark, scratch, buckets=4)
+    table.upsert(rating_line_rows(_lines(spark, RATING_LINES)))
+    table.upsert(rating_line_rows(_lines(spark, ["10::1::1.5::5000", "13::7::2.0::6000"], file="g.dat")))
+    folders = glob.glob(os.path.join(table.path, "_bucket=*"))
+    assert folders
+    for folder in folders:
+        assert len(glob.glob(os.path.join(folder, "*.parquet"))) == 1
