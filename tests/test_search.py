@@ -47,3 +47,23 @@ def test_category_pairs_use_distinct_sorted_names(spark):
     pairs = {(r["category_a"], r["category_b"]): r["n_movies"]
              for r in search.category_pairs(_movies(spark).unionByName(extra)).collect()}
     assert pairs == {("Comedy", "Drama"): 2, ("Drama", "Thriller"): 1}
+
+
+def test_lookups_by_key(spark):
+    from marquee.operators import lookup
+
+    movies = _movies(spark)
+    assert [r["movie_id"] for r in lookup.movie_by_id_text(movies, "2").collect()] == [2]
+    assert [r["movie_id"] for r in lookup.movie_by_id_text(movies, " 7 ").collect()] == [7]
+    assert lookup.movie_by_id_text(movies, "2.0").count() == 0
+    assert lookup.movie_by_id_text(movies, "two").count() == 0
+    assert sorted(r["movie_id"] for r in lookup.lookup_movies(movies, [3, 3, 99, 1]).collect()) == [1, 3]
+    pages, after = [], None
+    while True:
+        page = [r["movie_id"] for r in lookup.page(movies, "movie_id", after, 3).collect()]
+        pages.append(page)
+        if len(page) < 3:
+            break
+        after = page[-1]
+    # every movie once, in id order, ending with a short page
+    assert pages == [[1, 2, 3], [4, 5, 6], [7, 8]]
