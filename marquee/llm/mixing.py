@@ -107,20 +107,37 @@ def fit_rates(documents: DataFrame, weights: dict[str, float], steps: int = 40,
     return best
 
 
+def with_copies(shared: DataFrame, multipliers: np.ndarray) -> DataFrame:
+    """Adds a document's rate, and copies: the rate rounded up or down by a hash, so that totals are kept on average."""
+    chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id", "text_hash"), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    return shared.withColumn("rate", rate(F.col("shares"), multipliers)).withColumn(
+        "copies", F.floor(F.col("rate") + chance).cast("int"))
+
+
+def measured(docs: DataFrame, fitted: DomainModel, *more: str) -> DataFrame:
+    """doc_id, text_hash, tokens (words) and shares of every document, and ``more`` of its columns."""
+    words = F.size(F.filter(words_of(F.col("text")), lambda w: w != ""))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
+    return domain_shares(docs, fitted).select("doc_id", F.xxhash64("text").alias("text_hash"),
+                                              words.cast("long").alias("tokens"), "shares", *more)
+
+
 def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> DataFrame:
     """Rates that bring the documents' tokens to the target weights of the domains.
 
     ``docs`` has doc_id and text, ``labelled`` doc_id and domain, ``weights``
-    maps domains to shares of the tokens. Returns doc_id, text_hash, tokens
-    (words), shares (an array in the order of ``weights``), rate, and copies:
-    the rate as a whole number, rounded up or down by a hash of the document so
-    that totals are kept on average. Null texts are empty and have no tokens.
+    maps domains to shares of the tokens. Returns doc_id, text_hash, tokens,
+    shares (an array in the order of ``weights``), rate and copies. Null texts
+    are empty and have no tokens. An empty table gives an empty result.
     """
+    known = stored(measured(docs, fit_domains(docs, labelled, tuple(weights))), "domain-shares")
+    return with_copies(known, fit_rates(known, weights))
+
+
+def mixed(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """The documents themselves, each as often as its copies say, in all their columns."""
     fitted = fit_domains(docs, labelled, tuple(weights))
-    words = F.size(F.filter(words_of(F.col("text")), lambda w: w != ""))
-    shared = domain_shares(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), fitted)
-    known = stored(shared.select("doc_id", F.xxhash64("text").alias("text_hash"), words.cast("long").alias("tokens"),
-                                 "shares"), "domain-shares")
-    rates = known.withColumn("rate", rate(F.col("shares"), fit_rates(known, weights)))
-    chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id", "text_hash"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    return rates.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    multipliers = fit_rates(stored(measured(docs, fitted).select("tokens", "shares"), "domain-shares"), weights)
+    whole = docs.select(F.struct("*").alias("__row"), "doc_id", "text")
+    copies = with_copies(measured(whole, fitted, "__row"), multipliers).where("copies > 0")
+    return copies.select("__row", F.explode(F.sequence(F.lit(1), "copies"))).select("__row.*")

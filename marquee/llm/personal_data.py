@@ -221,3 +221,13 @@ def redacted(text: Column, spans: Column) -> Column:
         return F.concat(done["out"], F.substring(text, done["at"] + 1, F.char_length(text)))
 
     return F.when(F.size(spans) > 0, F.aggregate(F.array_sort(spans), start, add, finish)).otherwise(text)
+
+
+def redact(docs: DataFrame, selector: Selector | None) -> DataFrame:
+    """The documents with personal data in ``text`` replaced by its kind, and ``n_chars`` (if there) brought up to date."""
+    whole = docs.select(F.struct("*").alias("__row"), F.col("text").cast("string").alias("text"))
+    found = find_personal_data(whole, selector)
+    text = F.when(F.col("text").isNotNull(), redacted(F.col("text"), F.concat("strict", "selected")))
+    found = found.select("__row", text.alias("__text"))
+    columns = {"text": F.col("__text"), "n_chars": F.char_length("__text").cast("long")}
+    return found.select(*(columns.get(c, F.col("__row")[c]).alias(c) for c in docs.columns))

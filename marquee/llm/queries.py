@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import byte_model, fingerprints, mixing, packing, personal_data, repeated_passages, toxicity, url_filter, vector_search
+from marquee.llm import (
+    byte_model, fingerprints, mixing, near_copies, packing, personal_data, repeated_passages, toxicity, url_filter,
+    vector_search,
+)
 from marquee.sources.tables import read_table
 
 #: The labels of a document that the toxicity chain predicts, in its order.
@@ -77,3 +80,8 @@ def documents_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document once passages of earlier documents are removed."""
     return repeated_passages.without_repeats(read_table(spark, data_dir, "documents"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, named by its smallest doc_id."""
+    return near_copies.near_copies(read_table(spark, data_dir, "documents")).drop("text_hash")
