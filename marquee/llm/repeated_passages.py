@@ -221,25 +221,46 @@ def sort_groups(suffixes: Suffixes, group: np.ndarray) -> np.ndarray:
         order, width = merged, 2 * width
 
 
+def equal_entries(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Entries with the same anchor, bytes and windows: one of each kind, every entry's kind, and each kind's least doc_id."""
+    if not len(entries):
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    alike = np.zeros((len(entries), SPAN + 2), np.uint8)
+    alike[:, :SPAN] = entries["bytes"]
+    alike[:, SPAN] = entries["at"] - entries["first"]
+    alike[:, SPAN + 1] = entries["last"] - entries["at"] + AROUND
+    code = ((alike.astype(np.uint64) + np.uint64(1)) * POWERS[:SPAN + 2]).sum(1, dtype=np.uint64)
+    order = np.lexsort((entries["doc"], code))
+    new = np.concatenate([[True], (alike[order[1:]] != alike[order[:-1]]).any(1)])
+    kind = np.empty(len(entries), np.int64)
+    kind[order] = np.cumsum(new) - 1
+    return order[new], kind, np.minimum.reduceat(entries["doc"][order], np.flatnonzero(new))
+
+
 def repeated_windows(table: pa.Table) -> pa.Table:
     """Per text, the stretches of a bucket's windows that a smaller doc_id holds too."""
     entries = np.frombuffer(b"".join(table["entries"].to_pylist()), ENTRY)
     hashes, group = np.unique(entries["hash"], return_inverse=True)
     spread = np.bincount(group, minlength=len(hashes))
     entries, group = entries[spread[group] > 1], group[spread[group] > 1]
-    count = entries["last"] - entries["first"] + 1
-    owner = np.repeat(np.arange(len(entries)), count)
-    window = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + entries["first"][owner]
-    before = entries["at"][owner] - window
-    suffixes = Suffixes(np.ascontiguousarray(entries["bytes"]).ravel(), owner * SPAN + AROUND - before)
+    # Equal surroundings are sorted once, for the smallest doc_id that has them.
+    leader, kind, docs = equal_entries(entries)
+    count = (entries["last"] - entries["first"] + 1)[leader]
+    owner = np.repeat(np.arange(len(leader)), count)
+    begin = np.cumsum(count) - count
+    before = (entries["at"] - entries["first"])[leader][owner] - (np.arange(len(owner)) - begin[owner])
+    suffixes = Suffixes(entries["bytes"][leader].ravel(), owner * SPAN + AROUND - before)
     out = {"text_hash": np.empty(0, np.int64), "doc_id": np.empty(0, np.int64), "stretches": []}
     if len(owner):
-        order = sort_groups(suffixes, group[owner] * (AROUND + 1) + before)
-        differs = np.concatenate([[True], ~suffixes.same(order[:-1], order[1:])])
-        starts = np.flatnonzero(differs)
-        docs = entries["doc"][owner[order]]
-        smallest = np.repeat(np.minimum.reduceat(docs, starts), np.diff(np.append(starts, len(order))))
-        repeated = np.sort(order[docs > smallest])
+        order = sort_groups(suffixes, group[leader][owner] * (AROUND + 1) + before)
+        starts = np.flatnonzero(np.concatenate([[True], ~suffixes.same(order[:-1], order[1:])]))
+        smallest = np.empty(len(order), np.int64)
+        smallest[order] = np.repeat(np.minimum.reduceat(docs[owner[order]], starts), np.diff(np.append(starts, len(order))))
+        # Back to every entry and its windows.
+        every = np.repeat(np.arange(len(entries)), count[kind])
+        step = np.arange(len(every)) - np.repeat(np.cumsum(count[kind]) - count[kind], count[kind])
+        repeated = np.flatnonzero(entries["doc"][every] > smallest[begin[kind[every]] + step])
+        owner, window = every, entries["first"][every] + step
         if len(repeated):
             new = np.concatenate([[True], (np.diff(repeated) != 1) | (np.diff(owner[repeated]) != 0)])
             first = np.flatnonzero(new)
