@@ -69,6 +69,8 @@ def baseline_biases(ratings: DataFrame, lam: float = 10.0, tol: float = 1e-7,
         movie_bias = new_bias
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"the biases still change by {change} after {max_rounds} rounds")
     user_bias = _user_step(res, movie_bias, lam, small).checkpoint()
     movie_rows = _movie_step(res, user_bias, lam, salts, parts)
     out = (spark.createDataFrame([("global", 0, float(mu), int(total))], "kind string, id bigint, bias double, n bigint")

@@ -38,13 +38,14 @@ def duplicate_report(messages: DataFrame) -> DataFrame:
 
 def lateness_by_hour(decoded: DataFrame, late_ms: int = 60_000) -> DataFrame:
     """Per UTC hour of arrival: messages, late ones, early ones and the largest lag."""
-    lag = F.unix_millis("arrival") - F.col("timestamp")
+    # A message may carry any 64-bit time, so the difference needs more room than 64 bits.
+    lag = F.unix_millis("arrival").cast("decimal(20,0)") - F.col("timestamp").cast("decimal(20,0)")
     # UTC hour from the epoch value, whatever the session time zone
     hour_start = F.timestamp_seconds(F.floor(F.unix_seconds("arrival") / 3600) * 3600)
     return (distinct_positions(decoded).select(hour_start.alias("hour_start"), lag.alias("lag_ms"))
             .groupBy("hour_start")
             .agg(F.count("*").alias("n"), F.count_if(F.col("lag_ms") > late_ms).alias("n_late"),
-                 F.count_if(F.col("lag_ms") < 0).alias("n_ahead"), F.max("lag_ms").alias("max_lag_ms")))
+                 F.count_if(F.col("lag_ms") < 0).alias("n_ahead"), F.least(F.max("lag_ms"), F.lit(2 ** 63 - 1)).cast("bigint").alias("max_lag_ms")))
 
 
 def delivery_diff(parsed_lines: DataFrame, movies: DataFrame) -> DataFrame:

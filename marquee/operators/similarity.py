@@ -31,8 +31,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PAIR_SCHEMA = "movie_id bigint, other_movie_id bigint, similarity double, n_common bigint"
-
 # Largest number of (rating, rating) products materialised at once in a task.
 CHUNK_PRODUCTS = 20_000_000
 
@@ -74,46 +72,11 @@ def _block_products(a_user, a_movie, a_val, b_user, b_movie, b_val, n_users, n_a
     return dots.reshape(n_a, n_b), common.reshape(n_a, n_b)
 
 
-def _top_partners(ids_a, ids_b, sims, counts, mask, k):
-    rows, cols = np.nonzero(mask)
-    if len(rows) == 0:
-        return pd.DataFrame(columns=["movie_id", "other_movie_id", "similarity", "n_common"])
-    cand = pd.DataFrame({"movie_id": ids_a[rows], "other_movie_id": ids_b[cols],
-                         "similarity": sims[rows, cols], "n_common": counts[rows, cols]})
-    cand = cand.sort_values(["movie_id", "similarity", "other_movie_id"], ascending=[True, False, True])
-    return cand.groupby("movie_id", sort=False).head(k)
-
-
-def _block_pair_top_k(k: int, min_common: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
-        users, user_codes = np.unique(pdf["user_id"].to_numpy(), return_inverse=True)
-        side_a = (pdf["blk"] == bi).to_numpy()
-        side_b = (pdf["blk"] == bj).to_numpy()
-        ids_a, ma = np.unique(pdf["movie_id"].to_numpy()[side_a], return_inverse=True)
-        ids_b, mb = np.unique(pdf["movie_id"].to_numpy()[side_b], return_inverse=True)
-        norm_of = pdf.groupby("movie_id")["norm"].first()
-        na, nb = norm_of.loc[ids_a].to_numpy(), norm_of.loc[ids_b].to_numpy()
-        vals = pdf["rating"].to_numpy(dtype=np.float64)
-        dots, common = _block_products(user_codes[side_a], ma, vals[side_a], user_codes[side_b], mb,
-                                       vals[side_b], len(users), len(ids_a), len(ids_b))
-        denom = np.outer(na, nb)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            sims = dots / denom
-        mask = (common >= min_common) & (denom > 0)
-        if bi == bj:
-            np.fill_diagonal(mask, False)
-            return _top_partners(ids_a, ids_b, sims, common, mask, k)
-        return pd.concat([_top_partners(ids_a, ids_b, sims, common, mask, k),
-                          _top_partners(ids_b, ids_a, sims.T, common.T, mask.T, k)])
-    return run
-
-
 PARTIAL_SCHEMA = "movie_id bigint, other_movie_id bigint, dot double, n_common bigint"
 
 
 def _block_pair_partials(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Partial dot products and co-rating counts of one block pair over one user chunk."""
+    """Partial dot products and co-rating counts of one block pair over one user chunk, each pair of movies once."""
     bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
     users, user_codes = np.unique(pdf["user_id"].to_numpy(), return_inverse=True)
     side_a = (pdf["blk"] == bi).to_numpy()
@@ -125,7 +88,7 @@ def _block_pair_partials(pdf: pd.DataFrame) -> pd.DataFrame:
                                    vals[side_b], len(users), len(ids_a), len(ids_b))
     mask = common > 0
     if bi == bj:
-        np.fill_diagonal(mask, False)
+        mask = np.triu(mask, 1)
     rows, cols = np.nonzero(mask)
     return pd.DataFrame({"movie_id": ids_a[rows], "other_movie_id": ids_b[cols],
                          "dot": dots[rows, cols], "n_common": common[rows, cols]})
@@ -144,11 +107,11 @@ def _route(rated: DataFrame, norms: DataFrame, blocks: int, user_chunks: int) ->
 
 
 def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 5, block_size: int = 2000,
-                   rows_per_task: int = 10_000_000) -> DataFrame:
+                   rows_per_task: int = 1_000_000) -> DataFrame:
     """For each movie, its k most similar movies: (movie_id, rank, other_movie_id, similarity, n_common).
 
-    When one block pair holds more than ``rows_per_task`` ratings, users are
-    also split into chunks: each (block pair, chunk) task emits partial dot
+    Movies are split into blocks and users into chunks of about
+    ``rows_per_task`` ratings: each (block pair, chunk) task emits partial dot
     products and counts for the pairs it sees (at most one row per movie
     pair), which are summed per pair before the threshold and the top-k.
     """
@@ -164,21 +127,18 @@ def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 5, block_s
     per_pair = 2 * sizes["ratings"] / blocks if blocks > 1 else sizes["ratings"]
     user_chunks = max(1, math.ceil(per_pair / rows_per_task))
     routed = _route(rated, norms.select("movie_id", "norm"), blocks, user_chunks)
-    if user_chunks == 1:
-        partial = routed.groupBy("bi", "bj").applyInPandas(_block_pair_top_k(k, min_common), PAIR_SCHEMA)
-    else:
-        sums = (routed.groupBy("bi", "bj", "chunk").applyInPandas(_block_pair_partials, PARTIAL_SCHEMA)
-                .groupBy("movie_id", "other_movie_id")
-                .agg(F.sum("dot").alias("dot"), F.sum("n_common").alias("n_common"))
-                .where(F.col("n_common") >= min_common))
-        both = sums.unionByName(sums.select(F.col("other_movie_id").alias("movie_id"),
-                                            F.col("movie_id").alias("other_movie_id"), "dot", "n_common"))
-        na = norms.select("movie_id", F.col("norm").alias("_na"))
-        nb = norms.select(F.col("movie_id").alias("other_movie_id"), F.col("norm").alias("_nb"))
-        partial = (both.join(na, "movie_id").join(nb, "other_movie_id")
-                   .where((F.col("_na") > 0) & (F.col("_nb") > 0))
-                   .select("movie_id", "other_movie_id",
-                           (F.col("dot") / (F.col("_na") * F.col("_nb"))).alias("similarity"), "n_common"))
+    sums = (routed.groupBy("bi", "bj", "chunk").applyInPandas(_block_pair_partials, PARTIAL_SCHEMA)
+            .groupBy("movie_id", "other_movie_id")
+            .agg(F.sum("dot").alias("dot"), F.sum("n_common").alias("n_common"))
+            .where(F.col("n_common") >= min_common))
+    both = sums.unionByName(sums.select(F.col("other_movie_id").alias("movie_id"),
+                                        F.col("movie_id").alias("other_movie_id"), "dot", "n_common"))
+    na = norms.select("movie_id", F.col("norm").alias("_na"))
+    nb = norms.select(F.col("movie_id").alias("other_movie_id"), F.col("norm").alias("_nb"))
+    partial = (both.join(na, "movie_id").join(nb, "other_movie_id")
+               .where((F.col("_na") > 0) & (F.col("_nb") > 0))
+               .select("movie_id", "other_movie_id",
+                       (F.col("dot") / (F.col("_na") * F.col("_nb"))).alias("similarity"), "n_common"))
     order = Window.partitionBy("movie_id").orderBy(F.col("similarity").desc(), F.col("other_movie_id"))
     return (partial.withColumn("rank", F.row_number().over(order).cast("int"))
             .where(F.col("rank") <= k)

@@ -137,16 +137,13 @@ def stream_movie_summary_upkeep(spark: SparkSession, data_dir: str, buckets: int
     return summary_table.read()
 
 
-def _averages(spark: SparkSession, data_dir: str, name: str, length: str, slide: str,
-              time_col: str = "arrival", watermark: str = windows.ARRIVAL_WATERMARK,
+def _averages(spark: SparkSession, data_dir: str, name: str, length_s: int, slide_s: int, time_ms=None,
               topics=schemas.TOPICS, with_counts: bool = False):
     run = _run_folder(spark, name)
     decoded = _decoded_stream(spark, data_dir, topics=tuple(topics))
-    if time_col != "arrival":
-        decoded = decoded.withColumn(time_col, windows.event_time("timestamp"))
     table = _table(spark, run, schemas.AVERAGE_RATING)
     counts = _table(spark, run, schemas.WINDOW_COUNTS) if with_counts else None
-    stream = windows.mean_by_window(decoded, time_col=time_col, length=length, slide=slide, watermark=watermark)
+    stream = windows.mean_by_window(decoded, time_ms=time_ms, length_s=length_s, slide_s=slide_s)
     after = windows.counts_follow(table, counts) if with_counts else None
     run_to_end(windows.upsert_windows(stream, table, f"{run}/checkpoint", AVAILABLE_NOW, after=after))
     return table, counts
@@ -154,27 +151,26 @@ def _averages(spark: SparkSession, data_dir: str, name: str, length: str, slide:
 
 def stream_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating per movie over 60 s of arrivals, every 5 s."""
-    table, _ = _averages(spark, data_dir, "stream_sliding_average", "60 seconds", "5 seconds")
+    table, _ = _averages(spark, data_dir, "stream_sliding_average", 60, 5)
     return table.read()
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings and distinct movies per sliding window end."""
-    _, counts = _averages(spark, data_dir, "stream_window_counts", "60 seconds", "5 seconds", with_counts=True)
+    _, counts = _averages(spark, data_dir, "stream_window_counts", 60, 5, with_counts=True)
     return counts.read()
 
 
 def stream_tumbling_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating per movie per minute of arrival."""
-    table, _ = _averages(spark, data_dir, "stream_tumbling_average", "60 seconds", "60 seconds")
+    table, _ = _averages(spark, data_dir, "stream_tumbling_average", 60, 60)
     return table.read()
 
 
-def stream_sliding_average_event_time(spark: SparkSession, data_dir: str,
-                                      watermark: str = windows.EVENT_TIME_WATERMARK) -> DataFrame:
+def stream_sliding_average_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding mean per movie placed by the time carried in live messages."""
-    table, _ = _averages(spark, data_dir, "stream_sliding_average_event_time", "60 seconds", "5 seconds",
-                         time_col="event_time", watermark=watermark, topics=("ratings",))
+    table, _ = _averages(spark, data_dir, "stream_sliding_average_event_time", 60, 5,
+                         time_ms=F.col("timestamp"), topics=("ratings",))
     return table.read()
 
 
@@ -183,10 +179,10 @@ def stream_category_sliding_average(spark: SparkSession, data_dir: str) -> DataF
     run = _run_folder(spark, "stream_category_sliding_average")
     catalogue = read_table(spark, data_dir, "movies").select(
         "movie_id", F.array_distinct("categories").alias("categories")).persist()
-    once = windows.exactly_once(_decoded_stream(spark, data_dir), "arrival", windows.ARRIVAL_WATERMARK)
+    once = windows.exactly_once(_decoded_stream(spark, data_dir))
     exploded = (once.join(broadcast_if_small(catalogue), "movie_id", "inner")
                 .select("*", F.explode("categories").alias("category")).drop("categories"))
-    stream = windows.mean_by_window(exploded, keys=("category",), watermark=None)
+    stream = windows.mean_by_window(exploded, keys=("category",), once=True)
     table = _table(spark, run, schemas.CATEGORY_AVERAGE)
     try:
         run_to_end(windows.upsert_windows(stream, table, f"{run}/checkpoint", AVAILABLE_NOW))
@@ -198,7 +194,7 @@ def stream_category_sliding_average(spark: SparkSession, data_dir: str) -> DataF
 def stream_top_movies_per_minute(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most rated movies of each minute of arrivals."""
     run = _run_folder(spark, "stream_top_movies_per_minute")
-    once = windows.exactly_once(_decoded_stream(spark, data_dir), "arrival", windows.ARRIVAL_WATERMARK)
+    once = windows.exactly_once(_decoded_stream(spark, data_dir))
     counts_stream = (once.groupBy(F.window("arrival", "60 seconds"), "movie_id")
                      .agg(F.count("*").alias("n"))
                      .select("movie_id", windows.window_end_ms().alias("timestamp"), "n"))
@@ -209,16 +205,15 @@ def stream_top_movies_per_minute(spark: SparkSession, data_dir: str, k: int = 10
     return top.read()
 
 
-def stream_topic_minute_counts(spark: SparkSession, data_dir: str,
-                               watermark: str = windows.ARRIVAL_WATERMARK) -> DataFrame:
+def stream_topic_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and minute of arrival: messages, repeated deliveries and undecodable ones."""
     run = _run_folder(spark, "stream_topic_minute_counts")
-    raw = stream_messages(spark, _source(data_dir)).withWatermark("timestamp", watermark)
+    raw = stream_messages(spark, _source(data_dir))
     rows_stream = (raw.groupBy(F.window("timestamp", "60 seconds"), "topic")
                    .agg(F.count("*").alias("n_rows"))
                    .select("topic", windows.window_end_ms().alias("timestamp"), "n_rows"))
     once = (parsing.classify_messages(raw)
-            .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
+            .dropDuplicates(["topic", "partition", "offset"]))
     positions_stream = (once.groupBy(F.window("timestamp", "60 seconds"), "topic")
                         .agg(F.count("*").alias("n_messages"),
                              F.count_if(F.col("reason").isNotNull()).alias("n_rejected"))

@@ -104,8 +104,9 @@ def stream_messages(spark: SparkSession, source: MessageSource) -> DataFrame:
 
 
 def table_source(data_dir: str, table: str = "rating_messages", **kwargs) -> MessageSource:
-    """The message table ``<table>.parquet`` of a data folder as a message source."""
-    return MessageSource(format="parquet", path=data_dir.rstrip("/"), glob=f"{table}.parquet", **kwargs)
+    """The message table ``<table>.parquet`` of a data folder, one file or a folder of files, as a message source."""
+    # Written as a pattern, because a stream takes a plain path for a folder only.
+    return MessageSource(format="parquet", path=f"{data_dir.rstrip('/')}/{table}.parque[t]", **kwargs)
 
 
 def write_messages(messages: DataFrame, sink: str, path_or_options) -> None:

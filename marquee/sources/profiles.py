@@ -23,7 +23,7 @@ def parse_profile_lines(lines: DataFrame, schema: StructType = PROFILE,
     """One row per non-blank line: the object's fields, or nulls and ``bad_line``."""
     with_bad = StructType(list(schema.fields) + [StructField(BAD_LINE, StringType(), True)])
     parsed = F.from_json(F.col(line_col), with_bad,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BAD_LINE})
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BAD_LINE, "allowSingleQuotes": "false"})
     rows = lines.where(~is_blank(F.col(line_col))).select(parsed.alias("p"), F.col(line_col).alias("_line"))
     bad = F.col(f"p.{BAD_LINE}").isNotNull() | F.col("p").isNull()
     return rows.select(

@@ -1,8 +1,8 @@
 """Exactly-once copies of the message log: deduplicated and archived streams.
 
 Both use Spark's file sink, whose commit log makes every micro-batch land
-exactly once across restarts, and a watermarked deduplication on the log
-position, whose state is dropped once the watermark passes.
+exactly once across restarts, and a deduplication on the log position. Its state
+keeps every position, unless a watermark allows older ones to be dropped.
 """
 
 from __future__ import annotations
@@ -14,27 +14,24 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.operators import parsing
 from marquee.sources.messages import MESSAGE_COLUMNS
 from marquee.streaming.runner import EVERY_SECOND, start_files
-from marquee.streaming.windows import ARRIVAL_WATERMARK
+from marquee.streaming.windows import exactly_once
 
-POSITION = ["topic", "partition", "offset"]
 
-
-def distinct_messages(messages: DataFrame, watermark: str = ARRIVAL_WATERMARK) -> DataFrame:
+def distinct_messages(messages: DataFrame, watermark: str | None = None) -> DataFrame:
     """The message stream with copies of a log position removed."""
-    return (messages.withWatermark("timestamp", watermark)
-            .dropDuplicates([*POSITION, "timestamp"]).select(*MESSAGE_COLUMNS))
+    return exactly_once(messages, "timestamp", watermark).select(*MESSAGE_COLUMNS)
 
 
 def start_distinct_log(messages: DataFrame, path: str, checkpoint: str, trigger=EVERY_SECOND,
-                       watermark: str = ARRIVAL_WATERMARK) -> StreamingQuery:
+                       watermark: str | None = None) -> StreamingQuery:
     """Write the deduplicated message log to ``path``."""
     return start_files(distinct_messages(messages, watermark), path, checkpoint, trigger=trigger)
 
 
-def archive_rows(messages: DataFrame, watermark: str = ARRIVAL_WATERMARK) -> DataFrame:
+def archive_rows(messages: DataFrame, watermark: str | None = None) -> DataFrame:
     """Decoded messages, each position once, with UTC arrival date and hour."""
     decoded = parsing.decode_messages(messages)
-    once = decoded.withWatermark("arrival", watermark).dropDuplicates([*POSITION, "arrival"])
+    once = exactly_once(decoded, "arrival", watermark)
     # UTC date and hour from the epoch value, whatever the session time zone
     seconds = F.unix_seconds("arrival")
     return once.select(*decoded.columns, F.date_from_unix_date(F.floor(seconds / 86400).cast("int")).alias("arrival_date"),
@@ -42,7 +39,7 @@ def archive_rows(messages: DataFrame, watermark: str = ARRIVAL_WATERMARK) -> Dat
 
 
 def start_archive(messages: DataFrame, path: str, checkpoint: str, quarantine: str | None = None,
-                  trigger=EVERY_SECOND, watermark: str = ARRIVAL_WATERMARK) -> list[StreamingQuery]:
+                  trigger=EVERY_SECOND, watermark: str | None = None) -> list[StreamingQuery]:
     """Land decoded messages in ``path`` partitioned by arrival date and hour.
 
     Undecodable messages go to ``quarantine`` through a second query with its

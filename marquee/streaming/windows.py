@@ -2,13 +2,13 @@
 
 Windows are ``window(time, length, slide)`` aligned to the epoch: a window
 ending at E holds times in [E - length, E), and E is reported in epoch
-milliseconds. Exact copies of a log position are dropped by a watermarked
-deduplication (resent events at a new position still count). Aggregates run
-in update mode and each micro-batch upserts the windows it changed into a
-keyed table, so the table always holds the current value of every window and
-a window touched by a late message is corrected in place. The watermark
-bounds the state: set it above the largest expected disorder of the time
-column (arrival order is nearly sorted; event time lags arrival by hours).
+milliseconds. Exact copies of a log position are dropped (resent events at a
+new position still count). Aggregates run in update mode and each micro-batch
+upserts the windows it changed into a keyed table, so the table always holds
+the current value of every window, and a window touched by a late message is
+corrected in place. No watermark applies unless one is asked for: parts of a
+log may be read in any order and none of their messages is lost. State then
+grows with the log, on disk.
 """
 
 from __future__ import annotations
@@ -23,17 +23,16 @@ from marquee.operators.latest import batch_order
 from marquee.sources.keyed import KeyedTable
 from marquee.streaming.runner import EVERY_SECOND, start_batches
 
-ARRIVAL_WATERMARK = "10 minutes"
-EVENT_TIME_WATERMARK = "4 hours"
 
+def exactly_once(decoded: DataFrame, time_col: str = "arrival", watermark: str | None = None) -> DataFrame:
+    """Drop copies of a log position.
 
-def event_time(col: str = "timestamp") -> Column:
-    """The epoch-millisecond time carried in a message, as a timestamp."""
-    return F.timestamp_millis(F.col(col))
-
-
-def exactly_once(decoded: DataFrame, time_col: str, watermark: str) -> DataFrame:
-    """Drop copies of a log position, keeping state for ``watermark`` behind the newest time."""
+    Without a watermark every position is remembered and none is lost, however
+    late its part of the log is read. With one, state older than it is dropped,
+    and so are messages that come later still.
+    """
+    if watermark is None:
+        return decoded.dropDuplicates(["topic", "partition", "offset"])
     return (decoded.withWatermark(time_col, watermark)
             .dropDuplicates(["topic", "partition", "offset", time_col]))
 
@@ -42,27 +41,34 @@ def window_end_ms(window_col: str = "window") -> Column:
     return F.unix_millis(F.col(f"{window_col}.end"))
 
 
-def mean_by_window(decoded: DataFrame, keys: Sequence[str] = ("movie_id",), time_col: str = "arrival",
-                   length: str = "60 seconds", slide: str = "5 seconds",
-                   watermark: str | None = ARRIVAL_WATERMARK) -> DataFrame:
+def window_ends(time_ms: Column, length_s: int, slide_s: int) -> Column:
+    """The ends (epoch ms) of all windows that hold a time, which may be any 64-bit number.
+
+    Ends that don't fit 64 bits are null.
+    """
+    first = F.try_subtract(time_ms, F.pmod(time_ms, F.lit(slide_s * 1000)))
+    return F.array(*(F.try_add(first, F.lit(slide_s * 1000 * (i + 1))) for i in range(length_s // slide_s)))
+
+
+def mean_by_window(decoded: DataFrame, keys: Sequence[str] = ("movie_id",), time_ms: Column | None = None,
+                   length_s: int = 60, slide_s: int = 5, once: bool = False) -> DataFrame:
     """Mean rating and count per key and window, copies of a position counted once.
 
-    With ``watermark=None`` the input must already be deduplicated and
-    watermarked (see ``exactly_once``), e.g. when one message fans out to
-    several keys after deduplication.
+    Windows are placed by arrival, or by ``time_ms`` (epoch milliseconds).
+    ``once`` says that copies are gone already, e.g. where one message fans out
+    to several keys afterwards. ``length_s`` is a multiple of ``slide_s``.
     """
-    once = exactly_once(decoded, time_col, watermark) if watermark else decoded
-    return (once.groupBy(F.window(time_col, length, slide), *keys)
-            .agg(F.avg("rating").alias("average_rating"), F.count("*").alias("n"))
-            .select(*keys, window_end_ms().alias("timestamp"), "average_rating", "n"))
+    time_ms = F.unix_millis("arrival") if time_ms is None else time_ms
+    rows = (decoded if once else exactly_once(decoded)).select(
+        *keys, "rating", F.explode(window_ends(time_ms, length_s, slide_s)).alias("_end")).where("_end is not null")
+    return (rows.groupBy("_end", *keys).agg(F.avg("rating").alias("average_rating"), F.count("*").alias("n"))
+            .select(*keys, F.col("_end").alias("timestamp"), "average_rating", "n"))
 
 
 def distinct_users_by_window(decoded: DataFrame, time_col: str = "arrival", length: str = "60 seconds",
-                             slide: str = "5 seconds", watermark: str = ARRIVAL_WATERMARK,
-                             rsd: float = 0.01) -> DataFrame:
+                             slide: str = "5 seconds", rsd: float = 0.01) -> DataFrame:
     """Estimated distinct users per window (HyperLogLog++ state per window)."""
-    return (decoded.withWatermark(time_col, watermark)
-            .groupBy(F.window(time_col, length, slide))
+    return (decoded.groupBy(F.window(time_col, length, slide))
             .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("n_users_est"))
             .select(window_end_ms().alias("timestamp"), "n_users_est"))
 

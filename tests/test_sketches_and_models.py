@@ -54,7 +54,7 @@ def test_heavy_hitters_exact_bounds(spark, small_dir):
 def test_similarity_blocks_match_brute_force(spark, small_dir):
     ratings = read_table(spark, small_dir, "rating_by_movie")
     expected, _ = sql_rows(duck(small_dir), SIMILAR_MOVIES_SQL)
-    for block_size, rows_per_task in ((7, 10_000_000), (5000, 10_000_000), (9, 300)):
+    for block_size, rows_per_task in ((7, 10_000_000), (5000, 10_000_000), (9, 40)):  # the last splits users into several chunks
         got = similarity.similar_movies(ratings, block_size=block_size, rows_per_task=rows_per_task)
         assert rows_of(got) == expected
 

@@ -110,7 +110,7 @@ def test_window_edges(spark, scratch):
         "topic string, partition int, offset bigint, movie_id bigint, user_id bigint, rating float, ms bigint",
     ).withColumn("arrival", F.timestamp_millis("ms"))
     got = {(r["movie_id"], (r["timestamp"] - base) // 1000): (round(r["average_rating"], 6), r["n"])
-           for r in windows.mean_by_window(df, watermark=None).collect()}
+           for r in windows.mean_by_window(df).collect()}
     assert len(got) == 25
     assert got[(1, 5)] == (3.0, 2)
     assert all(got[(1, s)] == (round(11 / 3, 6), 3) for s in range(10, 61, 5))
@@ -139,3 +139,17 @@ def test_stream_quarantine_holds_every_undecodable_message(spark, small_dir, scr
     got = rows_of(spark.read.parquet(f"{scratch}/quarantine").select(*position))
     expected = rows_of(parsing.quarantine_messages(read_table(spark, small_dir, "rating_messages")).select(*position))
     assert got == expected
+
+
+def test_folder_tables_and_one_partition_per_batch_lose_nothing(spark, small_dir, scratch):
+    """The log is a folder of files, read one log partition after the other."""
+    log = read_table(spark, small_dir, "rating_messages")
+    for topic, partition in sorted({(r[0], r[1]) for r in log.select("topic", "partition").distinct().collect()}):
+        part = log.where((F.col("topic") == topic) & (F.col("partition") == partition))
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/rating_messages.parquet")
+    from marquee.sources.messages import stream_messages, table_source
+    from marquee.streaming.log import start_distinct_log
+    stream = stream_messages(spark, table_source(scratch, max_per_trigger=1))
+    run_to_end(start_distinct_log(stream, f"{scratch}/distinct", f"{scratch}/cp", AVAILABLE_NOW))
+    kept = spark.read.parquet(f"{scratch}/distinct").count()
+    assert kept == log.select("topic", "partition", "offset").distinct().count()
