@@ -250,7 +250,7 @@ def repeated_windows(table: pa.Table) -> pa.Table:
     begin = np.cumsum(count) - count
     before = (entries["at"] - entries["first"])[leader][owner] - (np.arange(len(owner)) - begin[owner])
     suffixes = Suffixes(entries["bytes"][leader].ravel(), owner * SPAN + AROUND - before)
-    out = {"text_hash": np.empty(0, np.int64), "doc_id": np.empty(0, np.int64), "stretches": []}
+    out = {"text_hash": np.empty(0, np.int64), "stretches": []}
     if len(owner):
         order = sort_groups(suffixes, group[leader][owner] * (AROUND + 1) + before)
         starts = np.flatnonzero(np.concatenate([[True], ~suffixes.same(order[:-1], order[1:])]))
@@ -267,13 +267,10 @@ def repeated_windows(table: pa.Table) -> pa.Table:
             last = np.append(first[1:], len(repeated)) - 1
             entry = owner[repeated[first]]
             stretch = np.stack([window[repeated[first]], window[repeated[last]] + LENGTH], axis=1).astype("<i4")
-            by = np.lexsort((entries["doc"][entry], entries["text"][entry]))
-            keys = np.stack([entries["text"][entry], entries["doc"][entry]], axis=1)[by]
-            cut = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(1)]))
-            out = {"text_hash": keys[cut, 0], "doc_id": keys[cut, 1],
-                   "stretches": [part.tobytes() for part in np.split(stretch[by], cut[1:])]}
-    return pa.table({"text_hash": pa.array(out["text_hash"], pa.int64()), "doc_id": pa.array(out["doc_id"], pa.int64()),
-                     "stretches": pa.array(out["stretches"], pa.binary())})
+            by = np.argsort(entries["text"][entry], kind="stable")
+            text, cut = np.unique(entries["text"][entry][by], return_index=True)
+            out = {"text_hash": text, "stretches": [part.tobytes() for part in np.split(stretch[by], cut[1:])]}
+    return pa.table({"text_hash": pa.array(out["text_hash"], pa.int64()), "stretches": pa.array(out["stretches"], pa.binary())})
 
 
 def without_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
@@ -282,21 +279,23 @@ def without_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and
     kept_sha256; ``with_text`` adds the remaining bytes as ``kept``. Strings
     are judged on the input and don't cross documents. Null texts are empty.
-    Rows of equal doc_id don't remove each other's text, and rows with a null
+    Whole copies are recognised by a 64-bit hash. Rows of equal doc_id don't remove each other's text, and rows with a null
     doc_id neither lose bytes nor cause others to.
     """
     buckets = 2 * shuffle_partitions(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    docs = docs.withColumn("text_hash", F.xxhash64("text")).withColumn("text_check", F.crc32(F.col("text").cast("binary")))
-    # Copies of a whole text take no further part: the first of them holds the same strings.
-    firsts = docs.groupBy("text_hash", "text_check").agg(F.min("doc_id").alias("first_id"))
-    docs = docs.join(firsts, ["text_hash", "text_check"])
-    different = docs.where((F.col("doc_id") == F.col("first_id")) & (F.octet_length("text") >= LENGTH))
+    docs = docs.withColumn("text_hash", F.xxhash64("text"))
+    # Copies of a whole text take no further part: the first of them holds the same strings. All joins are on
+    # text_hash and read the same columns, so that texts are shuffled once.
+    firsts = docs.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"))
+    docs = docs.join(firsts, "text_hash")
+    # Not written as an equality, which would become part of the join and deal the texts out anew.
+    different = docs.where(F.coalesce(F.col("doc_id") <= F.col("first_id"), F.lit(False)))
     shared = (anchor_hashes(different, buckets).groupBy("bucket").applyInArrow(shared_anchors, "text_hash long, shared binary")
               .groupBy("text_hash").agg(F.collect_list("shared").alias("shared")))
     around = surroundings(different.join(shared, "text_hash"), buckets)
-    stretches = (around.groupBy("bucket").applyInArrow(repeated_windows, "text_hash long, doc_id long, stretches binary")
-                 .groupBy("text_hash", "doc_id").agg(F.collect_list("stretches").alias("stretches")))
+    stretches = (around.groupBy("bucket").applyInArrow(repeated_windows, "text_hash long, stretches binary")
+                 .groupBy("text_hash").agg(F.collect_list("stretches").alias("stretches")))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
 
     def remove(batches):
@@ -318,5 +317,5 @@ def without_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
                     out[name].append(value)
             yield out
 
-    joined = docs.join(stretches, ["text_hash", "doc_id"], "left")
+    joined = docs.join(stretches, "text_hash", "left")
     return map_batches(joined.select("doc_id", "first_id", "text", "stretches"), schema, remove)
