@@ -23,18 +23,14 @@ DEPTH = 5
 COMMON_TOKENS = 1 << 17
 END = b"\0"
 #: Bytes whose contexts are sorted at once.
-CHUNK = 1 << 23
+CHUNK = 1 << 22
 
 
 def token_hashes(documents: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every document's words and of its end, and where each document starts."""
-    words, sizes = [], []
-    for document in documents:
-        found = document.split()
-        words += found
-        words.append(END)
-        sizes.append(len(found) + 1)
-    return hashes.array(words).view(np.int64), np.cumsum(sizes) - sizes
+    parts = [hashes.array([*document.split(), END]) for document in documents]
+    sizes = np.array([len(part) for part in parts], np.int64)
+    return np.concatenate(parts).view(np.int64), np.cumsum(sizes) - sizes
 
 
 def contexts(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
