@@ -65,7 +65,7 @@ def domain_shares(docs: DataFrame, fitted: DomainModel) -> DataFrame:
     model = fitted.model.setFeaturesCol("__features").setProbabilityCol("__probability").setPredictionCol("").setRawPredictionCol("")
     known = vector_to_array("__probability")
     # The classifier ends at the last domain it has seen.
-    shares = F.transform(F.sequence(F.lit(1), F.lit(count)), lambda i: F.coalesce(F.get(known, i - 1), F.lit(0.0)))
+    shares = F.slice(F.concat(known, F.array_repeat(F.lit(0.0), count)), 1, count)
     return model.transform(features(docs)).withColumn("shares", shares).drop("__features", "__probability")
 
 
@@ -116,7 +116,7 @@ def with_copies(shared: DataFrame, multipliers: np.ndarray) -> DataFrame:
 
 def measured(docs: DataFrame, fitted: DomainModel, *more: str) -> DataFrame:
     """doc_id, text_hash, tokens (words) and shares of every document, and ``more`` of its columns."""
-    words = F.size(F.filter(words_of(F.col("text")), lambda w: w != ""))
+    words = F.size(F.array_remove(words_of(F.col("text")), ""))
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
     return domain_shares(docs, fitted).select("doc_id", F.xxhash64("text").alias("text_hash"),
                                               words.cast("long").alias("tokens"), "shares", *more)
