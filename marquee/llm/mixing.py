@@ -137,7 +137,7 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> Data
 def mixed(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> DataFrame:
     """The documents themselves, each as often as its copies say, in all their columns."""
     fitted = fit_domains(docs, labelled, tuple(weights))
-    multipliers = fit_rates(stored(measured(docs, fitted).select("tokens", "shares"), "domain-shares"), weights)
     whole = docs.select(F.struct("*").alias("__row"), "doc_id", "text")
-    copies = with_copies(measured(whole, fitted, "__row"), multipliers).where("copies > 0")
+    known = stored(measured(whole, fitted, "__row"), "domain-shares")
+    copies = with_copies(known, fit_rates(known.select("tokens", "shares"), weights)).where("copies > 0")
     return copies.select("__row", F.explode(F.sequence(F.lit(1), "copies"))).select("__row.*")
