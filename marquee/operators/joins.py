@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest dimension, in bytes of its rows written as JSON, that is broadcast to every task.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(dim: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``dim`` marked for broadcast when its rows take at most ``max_bytes``.
 
-    The check reads at most ``max_rows + 1`` rows once; beyond the bound the
-    plain DataFrame is returned and Spark plans a shuffle join instead.
+    The size is summed up where the rows are; beyond the bound the plain
+    DataFrame is returned and Spark plans a shuffle join instead.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    size = dim.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))).cast("long"))).first()[0] or 0
+    return F.broadcast(dim) if size <= max_bytes else dim

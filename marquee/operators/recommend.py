@@ -12,7 +12,7 @@ for every user, however many movies the user rated.
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,23 +32,37 @@ def _als(rank: int, max_iter: int, reg: float, seed: int) -> ALS:
                checkpointInterval=5)
 
 
-def _indexed(ratings: DataFrame) -> DataFrame:
-    """ALS needs 32-bit ids; rows with larger ids cannot be factorised and are left out."""
-    fits = F.col("user_id").between(0, 2_147_483_647) & F.col("movie_id").between(0, 2_147_483_647)
-    return ratings.where(F.col("rating").isNotNull() & fits).select(
-        F.col("user_id").cast("int").alias("user"), F.col("movie_id").cast("int").alias("item"),
-        F.col("rating").cast("float").alias("rating"))
+def dense_ids(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """The different values of an id column with numbers from 0 on, which ALS needs as 32-bit integers.
+
+    Ids are numbered within hashed parts; each part starts where the sizes of
+    those before it (one row per part) end. The same ids get the same numbers
+    whenever the frame is worked out again.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = rows.select(column).distinct().withColumn("part", F.pmod(F.xxhash64(column), F.lit(parts)))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ids.groupBy("part").agg(F.count("*").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(column)) - 1
+    return ids.withColumn("place", place).join(starts, "part").select(
+        column, (F.col("start") + F.col("place")).cast("int").alias(name))
 
 
-def train(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1,
-          seed: int = 7) -> ALSModel:
-    return _als(rank, max_iter, reg, seed).fit(_indexed(ratings))
+def _numbered(ratings: DataFrame, *more: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Ratings that aren't null as (user, item, rating) in numbers for ALS, and the numbers of users and of movies."""
+    rated = ratings.where(F.col("rating").isNotNull() & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+    users, items = dense_ids(rated, "user_id", "user"), dense_ids(rated, "movie_id", "item")
+    data = rated.join(items, "movie_id").join(users, "user_id").select(
+        "user", "item", F.col("rating").cast("float").alias("rating"), *more)
+    return data, users, items
 
 
 def recommend(ratings: DataFrame, movies: DataFrame, k: int = 10, rank: int = 10,
               max_iter: int = 10, reg: float = 0.1, seed: int = 7) -> DataFrame:
     """Top-k unrated catalogue movies per user: (user_id, rank, movie_id, title, score)."""
-    data = _indexed(ratings.join(movies.select("movie_id"), "movie_id", "left_semi")).persist()
+    data, user_ids, items = _numbered(ratings.join(movies.select("movie_id"), "movie_id", "left_semi"))
+    data = data.persist()
     model = _als(rank, max_iter, reg, seed).fit(data)
     per_user = data.groupBy("user").agg(F.count("*").alias("n_rated"))
     # Tier t holds users who rated fewer than 2**t movies; it asks for k + 2**t.
@@ -61,14 +75,12 @@ def recommend(ratings: DataFrame, movies: DataFrame, k: int = 10, rank: int = 10
         found = recs if found is None else found.unionByName(recs)
     flat = found.select("user", F.explode("recommendations").alias("r")).select(
         "user", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
-    unrated = flat.join(data.select("user", "item"), ["user", "item"], "left_anti")
-    order = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
+    unrated = flat.join(data.select("user", "item"), ["user", "item"], "left_anti").join(items, "item")
+    order = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("movie_id"))
     top = unrated.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
     data.unpersist()  # the model is fitted; the rated pairs are read again when the result runs
-    return (top.join(movies.select(F.col("movie_id").cast("int").alias("item"), "title"), "item")
-            .select(F.col("user").cast("bigint").alias("user_id"), "rank",
-                    F.col("item").cast("bigint").alias("movie_id"), "title",
-                    F.col("score").cast("double").alias("score")))
+    return (top.join(movies.select("movie_id", "title"), "movie_id").join(user_ids, "user")
+            .select("user_id", "rank", "movie_id", "title", F.col("score").cast("double").alias("score")))
 
 
 def prediction_error(ratings: DataFrame, cutoff_ms: int | None = None, rank: int = 10,
@@ -84,9 +96,9 @@ def prediction_error(ratings: DataFrame, cutoff_ms: int | None = None, rank: int
         .withColumn("t_ms", epoch_ms())
     if cutoff_ms is None:
         cutoff_ms = int(timed.agg(F.percentile_approx("t_ms", 0.8, 10_000)).first()[0])
-    train_rows = timed.where(F.col("t_ms") < cutoff_ms)
-    test_rows = _indexed(timed.where(F.col("t_ms") >= cutoff_ms)).persist()
-    model = train(train_rows, rank, max_iter, reg, seed)
+    data = _numbered(timed, "t_ms")[0].persist()
+    train_rows, test_rows = data.where(F.col("t_ms") < cutoff_ms), data.where(F.col("t_ms") >= cutoff_ms)
+    model = _als(rank, max_iter, reg, seed).fit(train_rows)
     scored = model.transform(test_rows)
     mean = train_rows.agg(F.avg("rating")).first()[0]
     metrics = scored.agg(
@@ -97,10 +109,10 @@ def prediction_error(ratings: DataFrame, cutoff_ms: int | None = None, rank: int
     spark = ratings.sparkSession
     row = (int(cutoff_ms), train_rows.count(), test_rows.count(), int(metrics["n_scored"]),
            metrics["rmse"], metrics["mae"], baseline)
-    test_rows.unpersist()
+    data.unpersist()
     return spark.createDataFrame(
         [row], "cutoff_ms bigint, n_train bigint, n_test bigint, n_scored bigint, rmse double, "
                "mae double, baseline_rmse double")
 
 
-__all__ = ["epoch_ms", "prediction_error", "recommend", "train"]
+__all__ = ["epoch_ms", "prediction_error", "recommend"]

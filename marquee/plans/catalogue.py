@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from marquee.operators import lookup, search
 from marquee.schemas import MOVIES_BY_CATEGORY
 from marquee.session import new_run_folder
-from marquee.sources.keyed import KeyedTable
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, write_ordered
 
 
 def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +45,10 @@ def category_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.category_pairs(_movies(spark, data_dir))
 
 
-def movies_by_category(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
-    """Write and return the table of (category, movie_id, title) keyed by category and movie."""
-    table = KeyedTable(spark, f"{new_run_folder(spark, 'movies_by_category')}/movies_by_category",
-                       MOVIES_BY_CATEGORY, buckets)
-    table.create(search.by_category(_movies(spark, data_dir)))
-    return table.read()
+def movies_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the table of (category, movie_id, title), so that a category's movies lie together."""
+    rows = search.by_category(_movies(spark, data_dir)).select(*MOVIES_BY_CATEGORY.columns)
+    return write_ordered(rows, f"{new_run_folder(spark, 'movies_by_category')}/movies_by_category", MOVIES_BY_CATEGORY.key)
 
 
 def movies_id_above(spark: SparkSession, data_dir: str, threshold: int = 9000) -> DataFrame:

@@ -11,7 +11,7 @@ from marquee.schemas import (
 )
 from marquee.session import new_run_folder
 from marquee.sources.keyed import KeyedTable
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, write_ordered
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +22,11 @@ def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movies")
 
 
+def _write_ordered(spark: SparkSession, spec, df: DataFrame) -> DataFrame:
+    typed = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema])
+    return write_ordered(typed, f"{new_run_folder(spark, spec.name)}/{spec.name}", spec.key)
+
+
 def _write(spark: SparkSession, spec, df: DataFrame, buckets: int) -> DataFrame:
     table = KeyedTable(spark, f"{new_run_folder(spark, spec.name)}/{spec.name}", spec, buckets)
     table.create(df)
@@ -48,15 +53,14 @@ def rating_avg_max_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.rating_stats(_ratings(spark, data_dir))
 
 
-def movies_with_ratings(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
-    """Write and return every catalogue rating with title and categories."""
-    return _write(spark, MOVIES_WITH_RATINGS,
-                  ops.enrich(_ratings(spark, data_dir), _movies(spark, data_dir)), buckets)
+def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return every catalogue rating with title and categories, in the order of its key."""
+    return _write_ordered(spark, MOVIES_WITH_RATINGS, ops.enrich(_ratings(spark, data_dir), _movies(spark, data_dir)))
 
 
-def ratings_by_user(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
-    """Write and return the ratings keyed and sorted by user."""
-    return _write(spark, RATINGS_BY_USER, ops.by_user(_ratings(spark, data_dir)), buckets)
+def ratings_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the ratings laid out by user and sorted by movie."""
+    return _write_ordered(spark, RATINGS_BY_USER, ops.by_user(_ratings(spark, data_dir)))
 
 
 def movies_list_ratings(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
@@ -71,10 +75,11 @@ def lookup_movie_ratings(spark: SparkSession, data_dir: str, movie_id: int = 19)
     return ops.enrich(_ratings(spark, data_dir).where(wanted), _movies(spark, data_dir).where(wanted))
 
 
-def user_ratings_lookup(spark: SparkSession, data_dir: str, user_id: int = 15000001) -> DataFrame:
-    """All ratings of one user; the user id is pushed into the scan."""
-    return ops.by_user(_ratings(spark, data_dir).where(
-        F.col("user_id") == F.lit(user_id).cast("bigint")))
+def user_ratings_lookup(spark: SparkSession, data_dir: str, user_id: int = 15000001,
+                        by_user: DataFrame | None = None) -> DataFrame:
+    """All ratings of one user, from ``by_user``, the table that :func:`ratings_by_user` wrote; it is made when not given."""
+    table = ratings_by_user(spark, data_dir) if by_user is None else by_user
+    return table.where(F.col("user_id") == F.lit(user_id).cast("bigint"))
 
 
 def category_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:

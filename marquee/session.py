@@ -89,10 +89,8 @@ def work_root(spark: SparkSession) -> str:
 
 
 def working_partitions(spark: SparkSession) -> int:
-    """Partitions for data a job keeps partitioned across many steps: the
-    session's shuffle partitions, but no more than twice the cores."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
+    """Partitions for data a job keeps partitioned across many steps: the session's shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:

@@ -25,6 +25,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def write_ordered(df: DataFrame, path: str, key: tuple[str, ...]) -> DataFrame:
+    """Write a new table in the order of its key and return it.
+
+    Rows are dealt out by ranges of the whole key, as many as the data need.
+    Rows with one leading value lie together in one or two files, so a lookup
+    skips the others by their statistics; only a very frequent value spans more.
+    """
+    df.repartitionByRange(*key).sortWithinPartitions(*key).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan a table of the folder; known tables get their declared schema."""
     reader = spark.read

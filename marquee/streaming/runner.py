@@ -24,9 +24,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def default_state_partitions(spark) -> int:
-    """State partitions for a new stateful query: the session's shuffle partitions,
-    but no more than twice the cores, so that a small cluster or a laptop does not
-    open hundreds of state stores per micro-batch."""
+    """State partitions for a new stateful query: the session's shuffle partitions.
+    A query keeps them for the life of its checkpoint."""
     return working_partitions(spark)
 
 

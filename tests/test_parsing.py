@@ -100,3 +100,16 @@ def test_profile_lines_keep_invalid_lines(spark):
     assert sorted(r["user_id"] for r in good) == [1, 2]
     assert [r["name"] for r in good if r["user_id"] == 1] == [" Ann "]
     assert [r["prefs"]["categories"] for r in good if r["user_id"] == 2] == [["War"]]
+
+
+def test_profile_lines_are_one_standard_json_object(spark):
+    # Made-up profiles.
+    cases = {
+        '{"user_id":1,"age":"30"}': (1, None, None), '{"user_id":2,"age":30.0}': (2, 30, None),
+        '{"user_id":3,"age":30.5}': (3, None, None), '{"user_id":4,"age":99999999999999999999}': (4, None, None),
+        ' {"user_id":5,"age":null} ': (5, None, None), '{"user_id":6,"prefs":[1]}': (6, None, None),
+    }
+    bad = ["{'user_id':7}", '{"user_id":8} trailing', '{"user_id":9}{}', '{"user_id":10}]', '{"user_id":11},{}', "[1]", "3",
+           '{"user_id":12']
+    rows = parse_profile_lines(spark.createDataFrame([(line,) for line in [*cases, *bad]], "line string")).collect()
+    assert [(r["user_id"], r["age"], r["bad_line"]) for r in rows] == [*cases.values(), *((None, None, line) for line in bad)]

@@ -35,7 +35,7 @@ def test_small_dimension_is_broadcast(spark, small_dir):
     facts = spark.read.parquet(f"{small_dir}/rating_by_movie.parquet")
     assert "BroadcastHashJoin" in _plan(facts.join(broadcast_if_small(movies), "movie_id"))
     # beyond the bound no hint is added and Spark's own size check decides
-    assert broadcast_if_small(movies, max_rows=10) is movies
+    assert broadcast_if_small(movies, max_bytes=10) is movies
 
 
 def test_top_k_is_a_distributed_top_n(spark, small_dir):
@@ -90,3 +90,12 @@ def test_rating_lists_sort_in_pieces_before_assembling(spark, small_dir):
     plan = _plan(rating_lists(stored, movies))
     # one aggregation per (movie, user range), then one per movie
     assert plan.count("collect_list") >= 2
+
+
+def test_a_users_ratings_lie_together(spark, small_dir):
+    table = ratings.ratings_by_user(spark, small_dir)
+    files = table.select("user_id", F.input_file_name().alias("file")).groupBy("user_id").agg(
+        F.countDistinct("file").alias("files"), F.count("*").alias("n"))
+    assert files.where("files > 2").count() == 0
+    user = files.orderBy(F.desc("n"), "user_id").first()
+    assert ratings.user_ratings_lookup(spark, small_dir, user["user_id"], table).count() == user["n"] > 0

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from marquee.operators import biases, parsing, sketches, similarity
-from marquee.operators.recommend import prediction_error, recommend
+from marquee.operators.recommend import dense_ids, prediction_error, recommend
 from marquee.plans.modeling import SIMILAR_MOVIES_SQL
 from marquee.sources.tables import read_table
 from tests.conftest import duck
@@ -116,3 +116,9 @@ def test_distinct_users_per_window_within_error(spark, small_dir):
     assert got.keys() == exact.keys()
     errors = [abs(got[e] - exact[e]) / exact[e] for e in exact]
     assert max(errors) <= 0.15 and sum(errors) / len(errors) <= 0.05
+
+
+def test_ids_beyond_32_bits_are_numbered_densely(spark):
+    ids = [5, -3, 1 << 40, (1 << 62) + 1, 5]
+    numbers = dense_ids(spark.createDataFrame([(i,) for i in ids], "user_id long"), "user_id", "user").collect()
+    assert {r["user_id"] for r in numbers} == set(ids) and sorted(r["user"] for r in numbers) == [0, 1, 2, 3]
