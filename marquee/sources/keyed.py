@@ -13,9 +13,11 @@ periods only and its cost does not grow with the table's history.
 
 An upsert reads only the partitions its rows touch, resolves each key by write
 order (see ``marquee.operators.latest``), and rewrites exactly those partitions
-with dynamic partition overwrite. Rewriting is staged by Spark's commit
-protocol, so a failed or killed job leaves the previous files in place; a
-replayed upsert of the same rows leaves the table unchanged. There must be a
+with dynamic partition overwrite. New files are staged until all are written,
+so a job that fails before then leaves the previous ones in place; one killed
+while the finished folders replace the old ones can lose a partition, which
+must then be loaded again. A replayed upsert of the same rows leaves the table
+unchanged. There must be a
 single writer per table at a time. For very high write rates into a very large
 table a table format with ``MERGE INTO`` (Delta Lake, Iceberg) is the better
 sink; the bucket count ``B`` should be chosen so that a bucket (per period)
@@ -269,13 +271,9 @@ class KeyedTable:
         return touched
 
 
-def keyed_table(spark: SparkSession, path: str, spec: TableSpec, buckets: int = 16, **kwargs) -> KeyedTable:
-    return KeyedTable(spark, path, spec, buckets, **kwargs)
-
-
 def seed_rows(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Rows of a stored table, marked as older than any delivered record."""
     return df.select(*columns, stored_order().alias(ORDER))
 
 
-__all__ = ["BUCKET", "PERIOD", "KeyedTable", "keyed_table", "seed_rows", "write_order"]
+__all__ = ["BUCKET", "PERIOD", "KeyedTable", "seed_rows", "write_order"]
