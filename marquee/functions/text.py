@@ -69,3 +69,8 @@ def category_set(text: Column) -> Column:
                      lambda x: x != F.lit(""))
     names = F.array_sort(F.array_distinct(names))
     return F.when(F.size(names) > 0, names)
+
+
+def category_text(categories: Column) -> Column:
+    """A category set as bar-separated text, the form deliveries use; null stays null."""
+    return F.array_join(categories, "|")

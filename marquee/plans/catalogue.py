@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.text import category_text
 from marquee.operators import lookup, search
 from marquee.schemas import MOVIES_BY_CATEGORY
 from marquee.session import new_run_folder
@@ -51,6 +52,11 @@ def movies_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_ordered(rows, f"{new_run_folder(spark, 'movies_by_category')}/movies_by_category", MOVIES_BY_CATEGORY.key)
 
 
+def movies_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue with each movie's categories as one text, for readers without array columns."""
+    return _movies(spark, data_dir).select("movie_id", "title", category_text(F.col("categories")).alias("categories"))
+
+
 def movies_id_above(spark: SparkSession, data_dir: str, threshold: int = 9000) -> DataFrame:
     """Catalogue movies whose id is strictly greater than ``threshold``."""
     return lookup.filter_greater(_movies(spark, data_dir), "movie_id", threshold).select(
@@ -135,3 +141,5 @@ LOOKUP_MOVIES_SQL = "SELECT movie_id, title, categories FROM movies WHERE movie_
 PREVIEW_MOVIES_SQL = "SELECT movie_id, title, categories FROM movies ORDER BY movie_id LIMIT 20"
 
 PAGE_MOVIES_SQL = "SELECT movie_id, title, categories FROM movies ORDER BY movie_id LIMIT 20"
+
+MOVIES_AS_TEXT_SQL = "SELECT movie_id, title, array_to_string(categories, '|') AS categories FROM movies"

@@ -35,6 +35,7 @@ CASES = {
     "facet_title": (catalogue.facet_title, catalogue.FACET_TITLE_SQL),
     "facet_title_terms": (catalogue.facet_title_terms, catalogue.FACET_TITLE_TERMS_SQL),
     "category_pair_counts": (catalogue.category_pair_counts, catalogue.CATEGORY_PAIR_COUNTS_SQL),
+    "movies_as_text": (catalogue.movies_as_text, catalogue.MOVIES_AS_TEXT_SQL),
     "movies_by_category": (catalogue.movies_by_category, catalogue.MOVIES_BY_CATEGORY_SQL),
     "movies_id_above_9000": (catalogue.movies_id_above, catalogue.MOVIES_ID_ABOVE_9000_SQL),
     "count_movies_filtered": (catalogue.count_movies_filtered, catalogue.COUNT_MOVIES_FILTERED_SQL),
