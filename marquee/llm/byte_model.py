@@ -1,36 +1,49 @@
 """Score texts with a byte model by context-tree weighting, beside a word-frequency baseline.
 
 Every byte is coded as eight binary decisions. Each decision has a
-Krichevsky-Trofimov estimate for the preceding bytes of every length up to
-``DEPTH``, and the estimates of all lengths are mixed with the weights that the
-context tree gives them on the training texts. A text's score is the sum of the
-logarithms of its bytes' probabilities.
+Krichevsky-Trofimov estimate for the preceding bytes of every length from none
+to ``DEPTH``, and the estimates of all lengths are mixed with the weights that
+the context tree gives them on the training texts. A context that training
+never met predicts as the next shorter one does. A text's score is the sum of
+the logarithms of its bytes' probabilities.
 
 Texts are scored as UTF-8 with A-Z in lower case and a zero byte at the end.
+
+Neither the tree nor the word counts are ever held in one place. Documents are
+dealt into chunks; each chunk lists its different tokens and contexts, the
+values of these are worked out in buckets of contexts, and joined back to the
+chunks that asked for them. Only the top of the tree, contexts of no more than
+one byte, is shared by all tasks: at most 2^16 decisions, whatever the corpus.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.shared import WordHashes, map_batches, stored, texts
+from marquee.llm.shared import WordHashes, shuffle_partitions, stored, texts
 
 DEPTH = 5
-#: The commonest tokens, whose counts every task holds; the counts of others are joined.
-COMMON_TOKENS = 1 << 17
+#: Contexts of this many bytes are the roots of the subtrees that tasks work on.
+ROOT = 2
 END = b"\0"
-#: Bytes whose contexts are sorted at once.
-CHUNK = 1 << 22
+#: Bytes of text in a chunk, and bytes whose contexts are sorted at once.
+CHUNK = 1 << 25
+RUN = 1 << 22
+#: Set in the keys of tokens; those of contexts have six bytes.
+TOKEN = np.uint64(1 << 63)
+SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
-def token_hashes(documents: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every document's words and of its end, and where each document starts."""
+def token_keys(documents: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of every document's words and of its end, and where each document starts."""
     parts = [hashes.array([*document.split(), END]) for document in documents]
     sizes = np.array([len(part) for part in parts], np.int64)
-    return np.concatenate(parts).view(np.int64), np.cumsum(sizes) - sizes
+    return np.concatenate(parts) | TOKEN, np.cumsum(sizes) - sizes
 
 
 def contexts(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -47,34 +60,37 @@ def contexts(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return gram[keep], starts
 
 
-def in_chunks(documents: list[bytes]):
-    """Documents in runs of about CHUNK bytes; longer ones stand alone."""
-    run, size = [], 0
-    for document in documents:
-        if run and size + len(document) > CHUNK:
-            yield run
-            run, size = [], 0
-        run.append(document)
+def in_runs(documents: list[bytes]):
+    """Documents in runs of about RUN bytes, each with the place of its first; longer ones stand alone."""
+    begin, size = 0, 0
+    for i, document in enumerate(documents):
+        if i > begin and size + len(document) > RUN:
+            yield begin, documents[begin:i]
+            begin, size = i, 0
         size += len(document)
-    if run:
-        yield run
+    if documents:
+        yield begin, documents[begin:]
 
 
-def corpus_counts(docs: DataFrame) -> DataFrame:
-    """Counts over the training texts: tokens by hash (``kind`` 0) and bytes in context (``kind`` 1)."""
+def chunk_counts(table: pa.Table) -> pa.Table:
+    """The different tokens and contexts of a chunk, with how often its training texts hold them."""
+    documents, held_out = lowered(table), table["held_out"].to_numpy()
+    hashes, keys, counts = WordHashes(), [], []
+    for held in (False, True):
+        chosen = [d for d, h in zip(documents, held_out) if h == held]
+        for _, run in in_runs(chosen):
+            for found in (token_keys(run, hashes)[0], contexts(run)[0]):
+                different, n = np.unique(found, return_counts=True)
+                keys.append(different)
+                counts.append(np.zeros(len(n)) if held else n)
+    different, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return pa.table({"chunk": pa.array(np.full(len(different), table["chunk"][0].as_py()), pa.int64()),
+                     "key": different.view(np.int64),
+                     "n": np.bincount(place, np.concatenate(counts)).astype(np.int64)})
 
-    def count(batches):
-        hashes = WordHashes()
-        for batch in batches:
-            documents = [t.encode().lower() for t in texts(batch["text"])]
-            words, n = np.unique(token_hashes(documents, hashes)[0], return_counts=True)
-            yield {"kind": np.zeros(len(words), np.int32), "key": words, "n": n}
-            for run in in_chunks(documents):
-                grams, n = np.unique(contexts(run)[0], return_counts=True)
-                yield {"kind": np.ones(len(grams), np.int32), "key": grams.view(np.int64), "n": n}
 
-    return map_batches(docs.select("text"), "kind int, key long, n long", count).groupBy("kind", "key").agg(
-        F.sum("n").alias("n"))
+def lowered(table: pa.Table) -> list[bytes]:
+    return [text.encode().lower() for text in texts(table["text"])]
 
 
 def log_gamma_half(n: np.ndarray) -> np.ndarray:
@@ -94,127 +110,150 @@ def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma_half(zeros) + log_gamma_half(ones) - log_factorial - np.log(np.pi)
 
 
-def decisions(grams: np.ndarray, n: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Binary decisions in contexts of ``depth`` bytes: keys, and how often each went to 0 and to 1."""
-    byte = grams & np.uint64(255)
-    context = (grams >> np.uint64(8)) & np.uint64((1 << 8 * depth) - 1)
-    keys, ones = [], []
-    for bit in range(8):
-        keys.append((context << np.uint64(8)) | np.uint64(1 << bit) | (byte >> np.uint64(8 - bit)))
-        ones.append((byte >> np.uint64(7 - bit)) & np.uint64(1))
-    found, place = np.unique(np.concatenate(keys), return_inverse=True)
-    weight, one = np.tile(n, 8), np.concatenate(ones).astype(float)
-    return found, np.bincount(place, weight * (1 - one)), np.bincount(place, weight * one)
+def weigh(zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of what contexts saw, mixed from their own estimate and longer contexts', and the former's share."""
+    own = log_kt(zeros, ones)
+    mixed = np.logaddexp(own, longer) - np.log(2)
+    return mixed, np.exp(own - np.log(2) - mixed)
 
 
-def tree_probabilities(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every decision in every context of 1 to DEPTH bytes, the mixed probability of a 1.
+class Mixture(NamedTuple):
+    """Per decision: the probability of a 1 mixed so far, the weight left for longer contexts, the last estimate."""
 
-    The mixture counts contexts up to this one; what longer ones would add is
-    taken as even. Where a context always continues to the same longer one,
-    the longer one adds nothing and its decisions are left out.
-    """
-    levels = []
-    below = None  # decisions one level down, with the log probability of all they saw
-    for depth in range(DEPTH, 0, -1):
-        keys, zeros, ones = decisions(grams, n, depth)
-        own = log_kt(zeros, ones)
-        if below is None:
-            mixed, share = own, np.ones(len(keys))
-        else:
-            parent = parents(below[0], depth, keys)
-            longer = np.bincount(parent, below[1], len(keys))
-            mixed = np.logaddexp(own, longer) - np.log(2)
-            share = np.exp(own - np.log(2) - mixed)
-        levels.append((depth, keys, (ones + 0.5) / (zeros + ones + 1), share, zeros + ones))
-        below = keys, mixed
-    out_keys, out_values, above = [], [], None
-    for depth, keys, estimate, share, seen in reversed(levels):
-        if above is None:
-            base, rest, kept = np.zeros(len(keys)), np.ones(len(keys)), np.ones(len(keys), bool)
-        else:
-            up = parents(keys, depth - 1, above[0])
-            base, rest, kept = above[1][up], above[2][up], seen != above[3][up]
-        base, rest = base + rest * share * estimate, rest * (1 - share)
-        # A context with one continuation has that continuation's estimate, which is its own.
-        value = base + rest * 0.5
-        if depth < DEPTH:
-            only = np.zeros(len(keys), bool)
-            deeper = next(level for level in levels if level[0] == depth + 1)
-            up = parents(deeper[1], depth, keys)
-            only[up] = deeper[4] == seen[up]
-            value = np.where(only, base + rest * estimate, value)
-        out_keys.append(keys[kept] | np.uint64(depth << 48))
-        out_values.append(value[kept])
-        above = keys, base, rest, seen
-    return np.concatenate(out_keys), np.concatenate(out_values)
-
-
-def parents(keys: np.ndarray, depth: int, shorter: np.ndarray) -> np.ndarray:
-    """Where each decision's counterpart in the context of ``depth`` bytes stands among ``shorter``."""
-    return np.searchsorted(shorter, keys & np.uint64((1 << 8 * (depth + 1)) - 1))
-
-
-def fit_tree(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The context tree as sorted decision keys with the probability of a 1.
-
-    The tree of each last byte is built in a task of its own. Its size follows
-    the different contexts of DEPTH bytes, which text soon exhausts.
-    """
+    chance: np.ndarray
+    rest: np.ndarray
+    estimate: np.ndarray
+
+    def at(self, places: np.ndarray) -> Mixture:
+        return Mixture(*(part[places] for part in self))
+
+    def add(self, zeros: np.ndarray, ones: np.ndarray, share: np.ndarray) -> Mixture:
+        """With the estimates of contexts one byte longer."""
+        seen = zeros + ones
+        estimate = np.where(seen > 0, (ones + 0.5) / (seen + 1), self.estimate)
+        return Mixture(self.chance + self.rest * share * estimate, self.rest * (1 - share), estimate)
+
+
+class Level(NamedTuple):
+    """The different contexts of one length with a byte after them, sorted, and where the next longer ones belong."""
+
+    symbols: np.ndarray
+    counts: np.ndarray
+    up: np.ndarray
+
+    def decisions(self, bit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Decisions on a bit: the first symbol of each, each symbol's decision, and how often it was 0 and 1."""
+        known = self.symbols >> np.uint64(8 - bit)
+        new = np.concatenate([[True], known[1:] != known[:-1]])
+        first = np.flatnonzero(new)
+        ones = np.add.reduceat(self.counts * self.bits(bit), first)
+        return first, np.cumsum(new) - 1, np.add.reduceat(self.counts, first) - ones, ones
 
-    def build(table: pa.Table) -> pa.Table:
-        keys, values = tree_probabilities(table["key"].to_numpy().view(np.uint64), table["n"].to_numpy().astype(float))
-        return pa.table({"key": keys.view(np.int64), "value": values.astype(np.float32)})
+    def bits(self, bit: int) -> np.ndarray:
+        return ((self.symbols >> np.uint64(7 - bit)) & np.uint64(1)).astype(float)
 
-    last = F.shiftright("key", 8).bitwiseAND(255).alias("last")
-    nodes = counts.where("kind = 1").groupBy(last).applyInArrow(build, "key long, value float")
-    table = nodes.toArrow()
-    keys, values = table["key"].to_numpy().view(np.uint64), table["value"].to_numpy()
-    order = np.argsort(keys)
-    return keys[order], values[order]
+    def top(self, bit: int) -> np.ndarray:
+        """Each symbol's decision in the context of one byte, as a number below 2^16."""
+        byte = self.symbols & np.uint64(255)
+        return ((self.symbols & np.uint64(0xFF00)) | np.uint64(1 << bit) | (byte >> np.uint64(8 - bit))).astype(np.int64)
 
 
-def log10_bytes(grams: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Log probability of each byte after its context, from the longest known context of each decision."""
-    total = np.zeros(len(grams))
-    if not len(keys):
-        return total - 8 * np.log10(2)
-    byte = grams & np.uint64(255)
+def tree_levels(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
+    """Levels of the tree from contexts of DEPTH bytes to those of ROOT."""
+    levels, symbols = [], grams
+    for depth in range(DEPTH, ROOT - 1, -1):
+        symbols, up = np.unique(symbols & np.uint64((1 << 8 * (depth + 1)) - 1), return_inverse=True)
+        counts = np.bincount(up, counts, len(symbols))
+        levels.append(Level(symbols, counts, up))
+    return levels
+
+
+def weighted_decisions(levels: list[Level], bit: int) -> tuple[list[tuple], np.ndarray]:
+    """Per level each symbol's decision, its counts and share; and the roots' mixed log probabilities."""
+    found, below, mixed = [], None, None
+    for level in levels:
+        first, decision, zeros, ones = level.decisions(bit)
+        if below is None:
+            mixed, share = log_kt(zeros, ones), np.ones(len(first))
+        else:
+            mixed, share = weigh(zeros, ones, np.bincount(decision[level.up[below]], mixed, len(first)))
+        found.append((decision, zeros, ones, share))
+        below = first
+    return found, mixed
+
+
+def root_sums(grams: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """What subtrees add to the decisions in contexts of one byte."""
+    sums, levels = np.zeros((3, 1 << 16)), tree_levels(grams, counts)
+    for bit in range(8):
+        found, mixed = weighted_decisions(levels, bit)
+        _, zeros, ones, _ = found[-1]
+        at = levels[-1].top(bit)[levels[-1].decisions(bit)[0]]
+        sums += [np.bincount(at, part, 1 << 16) for part in (zeros, ones, mixed)]
+    met = np.flatnonzero(sums[0] + sums[1])
+    return {"decision": met, "zeros": sums[0][met], "ones": sums[1][met], "longer": sums[2][met]}
+
+
+def tree_top(decision: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray) -> Mixture:
+    """The mixture over contexts of no byte and of one byte."""
+    zeros, ones, longer = (np.bincount(decision, part, 1 << 16) for part in (zeros, ones, longer))
+    mixed, share = weigh(zeros, ones, longer)
+    whole = [part.reshape(256, 256).sum(0) for part in (zeros, ones, mixed)]
+    even = Mixture(np.zeros(256), np.ones(256), np.full(256, 0.5))
+    start = even.add(whole[0], whole[1], weigh(*whole)[1])
+    return start.at(np.arange(1 << 16) & 255).add(zeros, ones, share)
+
+
+def log10_bytes(grams: np.ndarray, counts: np.ndarray, top: Mixture) -> np.ndarray:
+    """Log probability of each byte after its context. Whole subtrees must be given, with training counts."""
+    levels, total = tree_levels(grams, counts), np.zeros(len(grams))
     for bit in range(8):
-        node = np.uint64(1 << bit) | (byte >> np.uint64(8 - bit))
-        chance, open_ = np.full(len(grams), 0.5), np.arange(len(grams))
-        for depth in range(DEPTH, 0, -1):
-            context = (grams[open_] >> np.uint64(8)) & np.uint64((1 << 8 * depth) - 1)
-            key = (context << np.uint64(8)) | node[open_] | np.uint64(depth << 48)
-            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-            known = keys[at] == key
-            chance[open_[known]] = values[at[known]]
-            open_ = open_[~known]
-            if not len(open_):
-                break
-        one = ((byte >> np.uint64(7 - bit)) & np.uint64(1)) == 1
-        total += np.log10(np.where(one, chance, 1 - chance))
+        mixture = top.at(levels[-1].top(bit))
+        for level, (decision, zeros, ones, share) in zip(levels[::-1], weighted_decisions(levels, bit)[0][::-1]):
+            mixture = mixture.add(zeros[decision], ones[decision], share[decision]).at(level.up)
+        one = (grams >> np.uint64(7 - bit)) & np.uint64(1) == 1
+        total += np.log10(np.where(one, mixture.chance, 1 - mixture.chance))
     return total
 
 
-def document_scores(documents: list[bytes], keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Log probability of each document. Each different context is worked out once.
+def key_values(counts: DataFrame) -> DataFrame:
+    """Each token's training count and each context's log probability of its byte, by key."""
+    totals = stored(counts.groupBy("key").agg(F.sum("n").alias("n")), "corpus-counts")
+    root = F.shiftright("key", 8).bitwiseAND((1 << 8 * ROOT) - 1)
+    subtrees = totals.where("key >= 0").groupBy(F.pmod(F.xxhash64(root), F.lit(shuffle_partitions(counts.sparkSession))))
 
-    Results are spread over a table by a hash of the context; contexts that
-    share a place there are looked up by search instead.
-    """
-    grams, starts = contexts(documents)
-    different = np.unique(grams)
-    logs = log10_bytes(different, keys, values)
-    bits = max(10, int(np.ceil(np.log2(len(different)))) + 2)
-    spread, shift = np.uint64(0x9E3779B97F4A7C15), np.uint64(64 - bits)
-    place = (different * spread) >> shift
-    table = np.full(1 << bits, np.nan)
-    table[place] = np.where(np.bincount(place.astype(np.int64), minlength=1 << bits)[place] == 1, logs, np.nan)
-    found = table[(grams * spread) >> shift]
-    shared = np.flatnonzero(np.isnan(found))
-    found[shared] = logs[np.searchsorted(different, grams[shared])]
-    return np.add.reduceat(found, starts)
+    def columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return table["key"].to_numpy().view(np.uint64), table["n"].to_numpy().astype(float)
+
+    sums = subtrees.applyInArrow(lambda table: pa.table(root_sums(*columns(table))),
+                                 "decision long, zeros double, ones double, longer double")
+    sums = sums.groupBy("decision").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "longer"))).toArrow()
+    top = tree_top(*(sums[c].to_numpy() for c in ("decision", "zeros", "ones", "longer")))
+    values = subtrees.applyInArrow(
+        lambda table: pa.table({"key": table["key"], "value": log10_bytes(*columns(table), top)}), "key long, value double")
+    return values.unionByName(totals.where("key < 0").select("key", F.col("n").cast("double").alias("value")))
+
+
+class Values:
+    """Values by key. Keys are spread over a table by a hash; those that share a place there are found by search."""
+
+    SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+        bits = max(10, int(np.ceil(np.log2(len(keys) + 1))) + 2)
+        self.shift = np.uint64(64 - bits)
+        place = (self.keys * self.SPREAD) >> self.shift
+        alone = np.bincount(place.astype(np.int64), minlength=1 << bits)[place] == 1
+        self.table = np.full(1 << bits, np.nan)
+        self.table[place] = np.where(alone, self.values, np.nan)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        found = self.table[(keys * self.SPREAD) >> self.shift]
+        shared = np.flatnonzero(np.isnan(found))
+        found[shared] = self.values[np.searchsorted(self.keys, keys[shared])]
+        return found
 
 
 def in_training(doc_id: Column) -> Column:
@@ -231,42 +270,32 @@ def score_texts(docs: DataFrame) -> DataFrame:
     one by one. With no training documents every token is unknown and every
     byte even.
     """
-    spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), (~in_training(F.col("doc_id"))).alias("held_out"))
-    counts = stored(corpus_counts(docs.where(~F.col("held_out"))), "corpus-counts")
-    token_counts = counts.where("kind = 0").select("key", "n")
-    size = token_counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    common = token_counts.orderBy(F.desc("n"), "key").limit(COMMON_TOKENS).toArrow()
-    order = np.argsort(common["key"].to_numpy())
-    common_keys, common_counts = (common[c].to_numpy()[order] for c in ("key", "n"))
-    model = spark.sparkContext.broadcast((*fit_tree(counts), common_keys, common_counts))
-    schema = ("doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, "
-              "rare array<long>")
-
-    def score(batches):
-        keys, values, known_keys, known_counts = model.value
-        hashes = WordHashes()
-        for batch in batches:
-            documents = [t.encode().lower() for t in texts(batch["text"])]
-            key, starts = token_hashes(documents, hashes)
-            at = np.minimum(np.searchsorted(known_keys, key), max(len(known_keys) - 1, 0))
-            common_ = known_keys[at] == key if len(known_keys) else np.zeros(len(key), bool)
-            logs = np.zeros(len(key))
-            logs[common_] = np.log10(known_counts[at[common_]] + 0.1)
-            rare = np.add.accumulate(np.concatenate([[0], ~common_]))
-            ends = np.append(starts[1:], len(key))
-            offsets = pa.array(np.append(rare[starts], rare[ends[-1]]), pa.int32())
-            yield {"doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_tokens": ends - starts,
-                   "n_known": np.add.reduceat(common_.astype(np.int64), starts), "logs": np.add.reduceat(logs, starts),
-                   "score": np.concatenate([document_scores(run, keys, values) for run in in_chunks(documents)]),
-                   "rare": pa.ListArray.from_arrays(offsets, pa.array(key[~common_])).to_pylist()}
-
-    scored = stored(map_batches(docs, schema, score).withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    rare = scored.select("row", F.explode("rare").alias("key")).join(token_counts.withColumnRenamed("n", "count"), "key", "left")
-    rare = rare.groupBy("row").agg(
-        F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.1)).alias("rare_logs"), F.count("count").alias("rare_known"))
-    base = (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
-            - F.col("n_tokens") * F.log10(F.lit(size["n"] + 0.1 * (size["v"] + 1))))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(size["n"]).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
+                       (~in_training(F.col("doc_id"))).alias("held_out"))
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    chunks = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // CHUNK + 1))).groupBy("chunk")
+    counts = stored(chunks.applyInArrow(chunk_counts, "chunk long, key long, n long"), "chunk-counts")
+    values = stored(key_values(counts), "model-values")
+    known = values.where("key < 0 and value > 0").agg(F.coalesce(F.sum("value"), F.lit(0.0)), F.count(F.lit(1))).first()
+    train_tokens, base_total = int(known[0]), np.log10(known[0] + 0.1 * (known[1] + 1))
+
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        found = Values(answers["key"].to_numpy().view(np.uint64), answers["value"].to_numpy())
+        hashes, parts = WordHashes(), []
+        for begin, run in in_runs(lowered(table)):
+            keys, starts = token_keys(run, hashes)
+            count = found.of(keys)
+            grams, places = contexts(run)
+            rows = table.slice(begin, len(run))
+            parts.append(pa.table({
+                "doc_id": rows["doc_id"], "held_out": rows["held_out"],
+                "n_tokens": np.diff(np.append(starts, len(keys))),
+                "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
+                "base_score": np.add.reduceat(np.log10(count + 0.1) - base_total, starts),
+                "score": np.add.reduceat(found.of(grams), places)}))
+        return pa.concat_tables(parts)
+
+    answers = counts.select("chunk", "key").join(values, "key").groupBy("chunk")
+    return chunks.cogroup(answers).applyInArrow(score, SCORES).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")

@@ -175,11 +175,58 @@ def test_byte_model_is_a_distribution_and_base_counts_are_exact(spark, odd_texts
         assert (r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) == (
             held[r["doc_id"]], len(own), sum(counts[w] > 0 for w in own), n)
         assert r["base_score"] == pytest.approx(base) and r["score"] < 0
-    grams, _ = byte_model.contexts([b"the cat sat on the mat", b"the dog"])
-    keys, values = byte_model.tree_probabilities(*map(np.asarray, np.unique(grams, return_counts=True)))
-    order = np.argsort(keys)
-    following = (np.uint64(int.from_bytes(b"n the", "big")) << np.uint64(8)) | np.arange(256, dtype=np.uint64)
-    assert (10 ** byte_model.log10_bytes(following, keys[order], values[order])).sum() == pytest.approx(1, abs=1e-4)
+    seen, counts = np.unique(byte_model.contexts([b"the cat sat on the mat", b"the dog"])[0], return_counts=True)
+    for context in (b"n the", b"xxthe", b"xxxxx"):  # known, known in part and never met
+        following = (np.uint64(int.from_bytes(context, "big")) << np.uint64(8)) | np.arange(256, dtype=np.uint64)
+        grams = np.union1d(seen, following)
+        n = np.zeros(len(grams))
+        n[np.searchsorted(grams, seen)] = counts
+        logs = byte_model.log10_bytes(grams, n, byte_model.tree_top(*byte_model.root_sums(grams, n).values()))
+        assert (10 ** logs[np.searchsorted(grams, following)]).sum() == pytest.approx(1, abs=1e-9)
+
+
+def test_byte_model_mixes_contexts_of_all_lengths():
+    """Chances of a bit against the weighting written out as a recursion over one small text."""
+    text = b"abracadabra abracadabra"
+    grams, counts = np.unique(byte_model.contexts([text])[0], return_counts=True)
+    data = bytes(byte_model.DEPTH) + text + b"\0"
+
+    def followers(context: bytes) -> list[int]:
+        return [data[i] for i in range(byte_model.DEPTH, len(data)) if data[:i].endswith(context)]
+
+    def bits(context: bytes, known: str) -> list[int]:
+        return [int(format(b, "08b")[len(known)]) for b in followers(context) if format(b, "08b").startswith(known)]
+
+    def own(seen: list[int]) -> float:
+        chance, n = 1.0, [0, 0]
+        for bit in seen:
+            chance *= (n[bit] + 0.5) / (sum(n) + 1)
+            n[bit] += 1
+        return chance
+
+    def mixed(context: bytes, known: str) -> float:
+        seen = bits(context, known)
+        if len(context) == byte_model.DEPTH or not seen:
+            return own(seen)
+        longer = math.prod(mixed(bytes([b]) + context, known) for b in set(data))
+        return (own(seen) + longer) / 2
+
+    def one(context: bytes, known: str, size: int) -> float:
+        seen = bits(context[len(context) - size:], known)
+        estimate = (sum(seen) + 0.5) / (len(seen) + 1)
+        if size == byte_model.DEPTH:
+            return estimate
+        share = own(seen) / 2 / mixed(context[len(context) - size:], known)
+        return share * estimate + (1 - share) * one(context, known, size + 1)
+
+    logs = byte_model.log10_bytes(grams, counts, byte_model.tree_top(*byte_model.root_sums(grams, counts).values()))
+    for gram, log in list(zip(grams.tolist(), logs))[::4]:
+        context, byte = gram.to_bytes(6, "big")[:5], format(gram & 255, "08b")
+        chance = 1.0
+        for i, bit in enumerate(byte):
+            p = one(context, byte[:i], 0)
+            chance *= p if bit == "1" else 1 - p
+        assert 10 ** log == pytest.approx(chance)
 
 
 def test_fingerprints_of_edited_texts_and_radius_search(spark, odd_texts):
