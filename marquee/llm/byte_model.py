@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ ROOT = 2
 END = b"\0"
 #: Bytes of text in a chunk, and bytes whose contexts are sorted at once.
 CHUNK = 1 << 25
-RUN = 1 << 22
+RUN = 1 << 21
 #: Set in the keys of tokens; those of contexts have six bytes.
 TOKEN = np.uint64(1 << 63)
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
@@ -60,37 +61,31 @@ def contexts(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return gram[keep], starts
 
 
-def in_runs(documents: list[bytes]):
-    """Documents in runs of about RUN bytes, each with the place of its first; longer ones stand alone."""
-    begin, size = 0, 0
-    for i, document in enumerate(documents):
-        if i > begin and size + len(document) > RUN:
-            yield begin, documents[begin:i]
-            begin, size = i, 0
-        size += len(document)
-    if documents:
-        yield begin, documents[begin:]
+def text_runs(table: pa.Table):
+    """Slices of a chunk of about RUN bytes, each with its texts as lower-case bytes."""
+    sizes = pc.fill_null(pc.binary_length(table["text"]), 0).to_numpy()
+    run = np.cumsum(sizes, dtype=np.int64) // RUN
+    edges = np.flatnonzero(np.concatenate([[True], run[1:] != run[:-1], [True]]))
+    for begin, end in zip(edges[:-1], edges[1:]):
+        rows = table.slice(begin, end - begin)
+        yield rows, [text.encode().lower() for text in texts(rows["text"])]
 
 
 def chunk_counts(table: pa.Table) -> pa.Table:
     """The different tokens and contexts of a chunk, with how often its training texts hold them."""
-    documents, held_out = lowered(table), table["held_out"].to_numpy()
-    hashes, keys, counts = WordHashes(), [], []
-    for held in (False, True):
-        chosen = [d for d, h in zip(documents, held_out) if h == held]
-        for _, run in in_runs(chosen):
-            for found in (token_keys(run, hashes)[0], contexts(run)[0]):
-                different, n = np.unique(found, return_counts=True)
-                keys.append(different)
-                counts.append(np.zeros(len(n)) if held else n)
-    different, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return pa.table({"chunk": pa.array(np.full(len(different), table["chunk"][0].as_py()), pa.int64()),
-                     "key": different.view(np.int64),
-                     "n": np.bincount(place, np.concatenate(counts)).astype(np.int64)})
-
-
-def lowered(table: pa.Table) -> list[bytes]:
-    return [text.encode().lower() for text in texts(table["text"])]
+    hashes, keys, counts = WordHashes(), np.empty(0, np.uint64), np.empty(0)
+    for rows, documents in text_runs(table):
+        all_keys, all_counts = [keys], [counts]
+        for held in (False, True):
+            chosen = [d for d, h in zip(documents, rows["held_out"].to_pylist()) if h == held]
+            for find in (lambda run: token_keys(run, hashes), contexts) if chosen else ():
+                different, n = np.unique(find(chosen)[0], return_counts=True)
+                all_keys.append(different)
+                all_counts.append(np.zeros(len(n)) if held else n)
+        keys, place = np.unique(np.concatenate(all_keys), return_inverse=True)
+        counts = np.bincount(place, np.concatenate(all_counts))
+    return pa.table({"chunk": pa.array(np.full(len(keys), table["chunk"][0].as_py()), pa.int64()),
+                     "key": keys.view(np.int64), "n": counts.astype(np.int64)})
 
 
 def log_gamma_half(n: np.ndarray) -> np.ndarray:
@@ -282,11 +277,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         found = Values(answers["key"].to_numpy().view(np.uint64), answers["value"].to_numpy())
         hashes, parts = WordHashes(), []
-        for begin, run in in_runs(lowered(table)):
+        for rows, run in text_runs(table):
             keys, starts = token_keys(run, hashes)
             count = found.of(keys)
             grams, places = contexts(run)
-            rows = table.slice(begin, len(run))
             parts.append(pa.table({
                 "doc_id": rows["doc_id"], "held_out": rows["held_out"],
                 "n_tokens": np.diff(np.append(starts, len(keys))),
