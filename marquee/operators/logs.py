@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.latest import ORDER, keep_last, line_order
@@ -70,3 +70,17 @@ def mean_stamped(decoded: DataFrame, at_ms: int) -> DataFrame:
     return (distinct_positions(decoded).groupBy("movie_id")
             .agg(F.avg("rating").alias("average_rating"))
             .select("movie_id", "average_rating", F.lit(at_ms).cast("bigint").alias("timestamp")))
+
+
+def value_versions(decoded: DataFrame) -> DataFrame:
+    """One row per value that a (movie, user) rating took on, in the order of the log.
+
+    A message opens a version if its rating or time differs from the message
+    before it. Copies of a message follow it directly and so open none.
+    """
+    log_order = Window.partitionBy("movie_id", "user_id").orderBy("arrival", "topic", "partition", "offset")
+    value = F.struct("rating", "timestamp")
+    opened = decoded.withColumn("before", F.lag(value).over(log_order)).where(~F.col("before").eqNullSafe(value))
+    return opened.select(
+        "movie_id", "user_id", F.row_number().over(log_order).alias("version"), "rating", "timestamp",
+        F.col("arrival").alias("valid_from"), F.lead("arrival").over(log_order).alias("valid_to"))

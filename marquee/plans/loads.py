@@ -18,12 +18,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.text import category_text
 from marquee.operators import parsing
 from marquee.operators import ratings as rating_ops
-from marquee.operators.latest import ORDER, line_order, message_order
+from marquee.operators.latest import ORDER, STAGE_FILES, batch_order, keep_last, line_order, message_order
 from marquee.plans.deliveries import _MOVIE_LINES, _RATING_LINES
 from marquee.plans.messages import _DECODE
-from marquee.schemas import MOVIE_SUMMARY, MOVIES, RATING_BY_MOVIE
+from marquee.plans.ratings import MOVIE_RATING_SUMMARY_SQL
+from marquee.schemas import MOVIE_SUMMARY, MOVIE_SUMMARY_TEXT, MOVIES, RATING_BY_MOVIE
 from marquee.session import new_run_folder
 from marquee.sources.keyed import KeyedTable, seed_rows
 from marquee.sources.tables import read_table
@@ -168,6 +170,45 @@ def nightly_summary_refresh(spark: SparkSession, data_dir: str, buckets: int = 1
     return summary.read()
 
 
+def rating_store_audit(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    """Delivered ratings that the stored rating table lacks or holds with other values.
+
+    The last delivery of each key is expected in ``stored`` (by default the
+    folder's rating table); every message counts as later than every file line.
+    """
+    stored = read_table(spark, data_dir, "rating_by_movie") if stored is None else stored
+    delivered = rating_line_rows(read_table(spark, data_dir, "rating_lines")).unionByName(
+        message_rows(read_table(spark, data_dir, "rating_messages")))
+    expected = keep_last(delivered, RATING_BY_MOVIE.key).select(
+        *RATING_BY_MOVIE.key, F.when(F.col(f"{ORDER}.stage") == STAGE_FILES, "file").otherwise("message").alias("source"),
+        F.col("rating").alias("expected_rating"), F.col("timestamp").alias("expected_timestamp"))
+    held = stored.select(*RATING_BY_MOVIE.key, F.col("rating").alias("stored_rating"),
+                         F.col("timestamp").alias("stored_timestamp"), F.lit(True).alias("held"))
+    same = (F.col("expected_rating").eqNullSafe(F.col("stored_rating"))
+            & F.col("expected_timestamp").eqNullSafe(F.col("stored_timestamp")))
+    status = F.when(F.col("held").isNull(), "missing").when(~same, "different")
+    return (expected.join(held, list(RATING_BY_MOVIE.key), "left").withColumn("status", status)
+            .where("status is not null")
+            .select(*RATING_BY_MOVIE.key, "status", "source", "expected_rating", "expected_timestamp",
+                    "stored_rating", "stored_timestamp"))
+
+
+def summary_refresh_partial_columns(spark: SparkSession, data_dir: str, buckets: int = 4) -> DataFrame:
+    """Write refreshed summaries into a stored summary table whose column ``genres`` another job fills.
+
+    The refresh doesn't write ``genres``: stored movies keep theirs, new ones have none.
+    """
+    def as_text(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("categories", category_text(F.col("categories")))
+
+    run = new_run_folder(spark, "summary_refresh_partial_columns")
+    table = KeyedTable(spark, f"{run}/{MOVIE_SUMMARY_TEXT.name}", MOVIE_SUMMARY_TEXT, buckets)
+    before = rating_ops.movie_summary(read_table(spark, data_dir, "rating_by_movie"), read_table(spark, data_dir, "movies"))
+    table.create(as_text(before).withColumn("genres", F.col("categories")))
+    table.upsert(as_text(nightly_summary_refresh(spark, data_dir)), order=batch_order(1))
+    return table.read()
+
+
 # Expected-result SQL (DuckDB dialect) stating what the loads return.
 
 
@@ -265,3 +306,19 @@ SELECT r.movie_id, c.title, c.categories, avg(r.rating) AS avg_rating, max(r.rat
 FROM refreshed r JOIN cat c USING (movie_id)
 GROUP BY r.movie_id, c.title, c.categories
 """
+
+RATING_STORE_AUDIT_SQL = _REFRESHED + """
+SELECT l.movie_id, l.user_id, CASE WHEN r.movie_id IS NULL THEN 'missing' ELSE 'different' END AS status,
+       CASE l.stage WHEN 1 THEN 'file' ELSE 'message' END AS source,
+       l.rating AS expected_rating, l.timestamp AS expected_timestamp,
+       r.rating AS stored_rating, r.timestamp AS stored_timestamp
+FROM l LEFT JOIN rating_by_movie r ON l.movie_id = r.movie_id AND l.user_id = r.user_id
+WHERE r.movie_id IS NULL OR l.rating IS DISTINCT FROM r.rating OR l.timestamp IS DISTINCT FROM r.timestamp
+"""
+
+SUMMARY_REFRESH_PARTIAL_COLUMNS_SQL = f"""
+WITH fresh AS ({NIGHTLY_SUMMARY_REFRESH_SQL}), old AS ({MOVIE_RATING_SUMMARY_SQL})
+SELECT f.movie_id, f.title, array_to_string(f.categories, '|') AS categories,
+       array_to_string(o.categories, '|') AS genres, f.avg_rating, f.max_rating
+FROM fresh f LEFT JOIN old o ON f.movie_id = o.movie_id
+"""

@@ -42,6 +42,11 @@ def rating_mean_stamped(spark: SparkSession, data_dir: str, at_ms: int = 1773532
     return logs.mean_stamped(parsing.decode_messages(_messages(spark, data_dir)), at_ms)
 
 
+def rating_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value a user's rating of a movie has had in the log, with the time span in which it was current."""
+    return logs.value_versions(parsing.decode_messages(_messages(spark, data_dir)))
+
+
 def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per movie over the decoded log."""
     return sketches.distinct_raters(parsing.decode_messages(_messages(spark, data_dir)))
@@ -103,6 +108,15 @@ SELECT r.topic, r.partition, r.n_rows, p.n_positions, r.n_rows - p.n_positions A
 FROM r JOIN p USING (topic, partition) LEFT JOIN e USING (topic, partition)
 """
 
+RATING_CHANGE_HISTORY_SQL = _DECODE + """
+, o AS (SELECT *, lag(rating) OVER w AS r0, lag("timestamp") OVER w AS t0 FROM (SELECT DISTINCT * FROM d)
+        WINDOW w AS (PARTITION BY movie_id, user_id ORDER BY arrival, topic, partition, "offset"))
+SELECT movie_id, user_id, row_number() OVER w::INTEGER AS version, rating, "timestamp",
+       arrival AS valid_from, lead(arrival) OVER w AS valid_to
+FROM o WHERE t0 IS NULL OR rating <> r0 OR "timestamp" <> t0
+WINDOW w AS (PARTITION BY movie_id, user_id ORDER BY arrival, topic, partition, "offset")
+"""
+
 LATE_ARRIVAL_REPORT_SQL = _DECODE + """
 SELECT date_trunc('hour', arrival)::TIMESTAMP AS hour_start, count(*) AS n,
        count(*) FILTER (WHERE lag_ms > 60000) AS n_late, count(*) FILTER (WHERE lag_ms < 0) AS n_ahead,

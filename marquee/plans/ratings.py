@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +77,19 @@ def lookup_movie_ratings(spark: SparkSession, data_dir: str, movie_id: int = 19)
     return ops.enrich(_ratings(spark, data_dir).where(wanted), _movies(spark, data_dir).where(wanted))
 
 
+def lookup_movie_details(spark: SparkSession, data_dir: str, movie_ids: Sequence[int] = (19, 4111),
+                         summary: DataFrame | None = None, lists: DataFrame | None = None) -> DataFrame:
+    """Summary and full rating list of the given movies; unknown and unrated ids give no row.
+
+    Reads the tables that :func:`movie_rating_summary_table` and
+    :func:`movies_list_ratings` wrote; they are made when not given.
+    """
+    summary = movie_rating_summary_table(spark, data_dir) if summary is None else summary
+    lists = movies_list_ratings(spark, data_dir) if lists is None else lists
+    wanted = F.col("movie_id").isin(list(movie_ids))
+    return summary.where(wanted).join(lists.where(wanted).select("movie_id", "ratings"), "movie_id", "left")
+
+
 def user_ratings_lookup(spark: SparkSession, data_dir: str, user_id: int = 15000001,
                         by_user: DataFrame | None = None) -> DataFrame:
     """All ratings of one user, from ``by_user``, the table that :func:`ratings_by_user` wrote; it is made when not given."""
@@ -148,6 +163,11 @@ FROM rating_by_movie r SEMI JOIN movies m USING (movie_id)
 GROUP BY r.movie_id
 """
 
+LOOKUP_MOVIE_DETAILS_SQL = f"""
+SELECT s.*, l.ratings FROM ({MOVIE_RATING_SUMMARY_SQL}) s JOIN ({MOVIES_LIST_RATINGS_SQL}) l USING (movie_id)
+WHERE movie_id IN (19, 4111)
+"""
+
 LOOKUP_MOVIE_RATINGS_SQL = """
 SELECT r.movie_id, m.categories, m.title, r.user_id, r.rating, r.timestamp
 FROM rating_by_movie r JOIN movies m USING (movie_id) WHERE r.movie_id = 19

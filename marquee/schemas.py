@@ -133,3 +133,8 @@ MOVIE_BUCKET_STATS = TableSpec("movie_bucket_stats", _struct(
     ("movie_id", LongType()), ("part", IntegerType()), ("n_rows", LongType()),
     ("n_ratings", LongType()), ("rating_sum", DoubleType()), ("max_rating", FloatType()),
 ), ("movie_id", "part"))
+
+MOVIE_SUMMARY_TEXT = TableSpec("movie_summary_text", _struct(
+    ("movie_id", LongType()), ("title", StringType()), ("categories", StringType()), ("genres", StringType()),
+    ("avg_rating", DoubleType()), ("max_rating", FloatType()),
+), ("movie_id",))

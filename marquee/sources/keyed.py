@@ -218,7 +218,8 @@ class KeyedTable:
         """Merge ``incoming`` rows into the table by key; later writes win.
 
         ``incoming`` holds the declared columns and either a ``_write_order``
-        column or an ``order`` expression. Among incoming rows of one key the
+        column or an ``order`` expression. A column outside the key that it
+        lacks keeps its stored value, and is null for new keys. Among incoming rows of one key the
         highest order wins. Against a stored row, an incoming row wins unless
         both come from the same stage and the stored one is later, which
         makes replays and any split of an ordered input into batches give the
@@ -232,7 +233,9 @@ class KeyedTable:
         null_keys = F.lit(False)
         for k in self.key:
             null_keys = null_keys | F.col(k).isNull()
-        rows = incoming.select(*[F.col(c).cast(self.spec.schema[c].dataType) for c in self.spec.columns],
+        kept = [c for c in self.spec.columns if c not in incoming.columns and c not in self.key]
+        rows = incoming.select(*[(F.lit(None) if c in kept else F.col(c)).cast(self.spec.schema[c].dataType).alias(c)
+                                 for c in self.spec.columns],
                                F.col(ORDER).cast(ORDER_TYPE).alias(ORDER))
         rows = self._with_partitions(rows).withColumn(BUCKET, F.when(null_keys, F.raise_error(
             F.lit(f"null key in upsert into {self.spec.name}"))).otherwise(F.col(BUCKET)))
@@ -257,6 +260,8 @@ class KeyedTable:
         per_key = Window.partitionBy(*self.partition_columns, *self.key)
         best_in = F.max(F.when(F.col(_SRC) == 1, F.col(ORDER))).over(per_key)
         both = both.withColumn("_best_in", best_in)
+        for c in kept:
+            both = both.withColumn(c, F.first(F.when(F.col(_SRC) == 0, F.col(c)), ignorenulls=True).over(per_key))
         contends = (F.col(_SRC) == 1) | F.coalesce(
             F.col(f"{ORDER}.stage") == F.col("_best_in.stage"), F.lit(False))
         ranked = both.withColumn("_rank", F.row_number().over(

@@ -21,6 +21,7 @@ CASES = {
     "ratings_by_user": (ratings.ratings_by_user, ratings.RATINGS_BY_USER_SQL),
     "movies_list_ratings": (ratings.movies_list_ratings, ratings.MOVIES_LIST_RATINGS_SQL),
     "lookup_movie_ratings": (ratings.lookup_movie_ratings, ratings.LOOKUP_MOVIE_RATINGS_SQL),
+    "lookup_movie_details": (ratings.lookup_movie_details, ratings.LOOKUP_MOVIE_DETAILS_SQL),
     "user_ratings_lookup": (ratings.user_ratings_lookup, ratings.USER_RATINGS_LOOKUP_SQL),
     "category_rating_summary": (ratings.category_rating_summary, ratings.CATEGORY_RATING_SUMMARY_SQL),
     "user_rating_summary": (ratings.user_rating_summary, ratings.USER_RATING_SUMMARY_SQL),
@@ -53,10 +54,14 @@ CASES = {
     "bulk_load_movies": (loads.bulk_load_movies, loads.BULK_LOAD_MOVIES_SQL),
     "full_rating_store_refresh": (loads.full_rating_store_refresh, loads.FULL_RATING_STORE_REFRESH_SQL),
     "nightly_summary_refresh": (loads.nightly_summary_refresh, loads.NIGHTLY_SUMMARY_REFRESH_SQL),
+    "summary_refresh_partial_columns": (loads.summary_refresh_partial_columns,
+        loads.SUMMARY_REFRESH_PARTIAL_COLUMNS_SQL),
+    "rating_store_audit": (loads.rating_store_audit, loads.RATING_STORE_AUDIT_SQL),
     "decode_messages": (messages.decode_messages, messages.DECODE_MESSAGES_SQL),
     "quarantine_bad_messages": (messages.quarantine_bad_messages, messages.QUARANTINE_BAD_MESSAGES_SQL),
     "message_duplicate_report": (messages.message_duplicate_report, messages.MESSAGE_DUPLICATE_REPORT_SQL),
     "late_arrival_report": (messages.late_arrival_report, messages.LATE_ARRIVAL_REPORT_SQL),
+    "rating_change_history": (messages.rating_change_history, messages.RATING_CHANGE_HISTORY_SQL),
     "rating_mean_stamped": (messages.rating_mean_stamped, messages.RATING_MEAN_STAMPED_SQL),
     "scan_profile_json": (profiles.scan_profile_json, profiles.SCAN_PROFILE_JSON_SQL),
     "profile_names": (profiles.profile_names, profiles.PROFILE_NAMES_SQL),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marquee.operators import ratings as ops
 from marquee.operators import search
 from marquee.operators.latest import ORDER, STAGE_MESSAGES, line_order, write_order
-from marquee.plans.loads import movie_line_rows, rating_line_rows
+from marquee.plans.loads import full_rating_store_refresh, movie_line_rows, rating_line_rows, rating_store_audit
 from marquee.schemas import MOVIES, RATING_BY_MOVIE
 from marquee.sources.keyed import KeyedTable
 
@@ -131,3 +131,18 @@ def test_each_bucket_keeps_one_file_after_upserts(spark, scratch):
     assert folders
     for folder in folders:
         assert len(glob.glob(os.path.join(folder, "*.parquet"))) == 1
+
+
+def test_columns_that_an_upsert_lacks_keep_their_value(spark, scratch):
+    table = _table(spark, scratch)
+    table.upsert(rating_line_rows(_lines(spark, ["10::1::4.0::1000", "11::1::5.0::2000"])))
+    change = spark.createDataFrame([(1, 10, None), (7, 13, 2.0)], "movie_id long, user_id long, rating float")
+    for _ in range(2):  # writing the same rows again changes nothing
+        table.upsert(change, order=write_order(STAGE_MESSAGES))
+        assert sorted(tuple(r) for r in table.read().collect()) == [
+            (1, 10, None, 1000), (1, 11, 5.0, 2000), (7, 13, 2.0, None)]
+
+
+def test_audit_finds_nothing_in_a_refreshed_store(spark, small_dir):
+    assert rating_store_audit(spark, small_dir).count() > 0
+    assert rating_store_audit(spark, small_dir, full_rating_store_refresh(spark, small_dir)).count() == 0
