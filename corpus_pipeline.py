@@ -38,8 +38,12 @@ def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every piece of a document in training sequences."""
-    return packing.pack_documents(docs)
+    """Every piece of a document with its token ids and its place in training sequences.
+
+    The texts were changed on the way here, so the ids can't be made again from the documents.
+    ``packing.sequences`` joins them.
+    """
+    return packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [

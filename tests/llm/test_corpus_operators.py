@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marquee.llm import (
     byte_model, fingerprints, mixing, near_copies, packing, personal_data, repeated_passages, toxicity, url_filter,
     vector_search,
@@ -57,6 +58,15 @@ def test_packing_keeps_every_token_and_leaves_no_gap(spark, odd_texts):
     assert all(len(r["ids"]) == ends[r["sequence_id"]] for r in packing.sequences(packed).collect())
 
 
+def test_pipeline_ends_in_whole_sequences(spark):
+    texts = ["one two three", "four five", None]
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, texts), "")
+    from tokenizers import Tokenizer
+    full = Tokenizer.from_file(packing.default_tokenizer())
+    ids = [x for r in packing.sequences(packed).collect() for x in r["ids"]]
+    assert sorted(ids) == sorted(x for t in texts for x in [*full.encode(t or "", add_special_tokens=False).ids, 0])
+
+
 def test_plans_place_every_counted_length():
     rng = np.random.default_rng(1)
     for _ in range(20):
