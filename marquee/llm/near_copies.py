@@ -3,9 +3,10 @@
 Documents are compared as weighted sets of shingles (runs of five words); a
 shingle's weight is its count times the inverse document frequency of its
 words. Consistent weighted sampling draws the same sample from two sets with
-the probability of their weighted Jaccard similarity. Samples are banded, texts
-that share a band are compared exactly with the most connected text there, and
-linked texts form groups.
+the probability of their weighted Jaccard similarity. Samples are banded, and
+texts that share a band are compared exactly: first with the most connected
+texts there, then, where that leaves a link open, among each other in blocks.
+Linked texts form groups.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from collections import OrderedDict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,10 @@ WORD_PLACES = 1 << 18
 #: Random draws for the sampling, picked by hashes of shingles.
 DRAWS = 1 << 15
 WORD = r"\w+"
+#: About how many texts of one side a task compares at once.
+BLOCK = 256
+#: What rounding may change in a similarity.
+ROUNDING = 0.001
 
 
 def words_in(text: str) -> list[str]:
@@ -156,24 +163,23 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return shared / (float(a[1].sum()) + float(b[1].sum()) - shared)
 
 
-def verified(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (digest, hub) whose weighted Jaccard similarity reaches the threshold."""
+def compared(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The pairs (digest, hub) with their weighted Jaccard similarity."""
     def compare(batches):
         recent: OrderedDict = OrderedDict()
         for batch in batches:
-            keep = []
+            similarity = []
             for hub, mine, theirs in zip(*(batch[c].to_pylist() for c in ("hub", "shingles", "hub_shingles"))):
                 if hub not in recent:
                     recent[hub] = unpacked(theirs)
                     if len(recent) > 64:
                         recent.popitem(last=False)
-                keep.append(weighted_jaccard(unpacked(mine), recent[hub]) >= threshold)
-            kept = np.flatnonzero(keep)
-            yield {"digest": batch["digest"].take(kept), "hub": batch["hub"].take(kept)}
+                similarity.append(weighted_jaccard(unpacked(mine), recent[hub]))
+            yield {"digest": batch["digest"], "hub": batch["hub"], "similarity": similarity}
 
     hubs = shingles.select(F.col("digest").alias("hub"), F.col("shingles").alias("hub_shingles"))
     return map_batches(pairs.join(shingles, "digest").join(hubs, "hub").select("digest", "hub", "shingles", "hub_shingles"),
-                       "digest binary, hub binary", compare)
+                       "digest binary, hub binary, similarity double", compare)
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -209,13 +215,92 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
     return members.join(hubs, "key").select("key", "digest", "hub")
 
 
+def block_links(table: pa.Table, threshold: float) -> pa.Table:
+    """Links between the left and the right texts of a block, as many as join all groups that are near there."""
+    left, right = (table.filter(pc.equal(table["left"], side)) for side in (True, False))
+    out = {"digest": [], "hub": []}
+    if len(left) and len(right):
+        names = right["digest"].to_pylist()
+        sets = [unpacked(value) for value in right["shingles"].to_pylist()]
+        owner = np.repeat(np.arange(len(sets)), [len(s[0]) for s in sets])
+        codes, weights = (np.concatenate([s[i] for s in sets]) for i in range(2))
+        totals = np.bincount(owner, weights, len(sets))
+        order = np.argsort(codes, kind="stable")
+        codes, weights, owner = codes[order], weights[order], owner[order]
+        known: dict = {}
+        group = np.array([known.setdefault(root, len(known)) for root in right["root"].to_pylist()])
+        for digest, root, value in zip(*(left[c].to_pylist() for c in ("digest", "root", "shingles"))):
+            own, weight = unpacked(value)
+            first, last = np.searchsorted(codes, own), np.searchsorted(codes, own, side="right")
+            times = last - first
+            at = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
+            shared = np.bincount(owner[at], np.minimum(weights[at], np.repeat(weight, times)), len(sets))
+            near = shared >= threshold * (totals + weight.sum(dtype=np.float64) - shared)
+            mine = known.setdefault(root, len(known))
+            found = np.flatnonzero(near & (group != mine))
+            others, one = np.unique(group[found], return_index=True)
+            for i in found[one]:
+                out["digest"].append(digest)
+                out["hub"].append(names[i])
+            if len(others):
+                group[np.isin(group, others)] = mine
+                known = {r: mine if g in others else g for r, g in known.items()}
+    return pa.table({name: pa.array(values, pa.binary()) for name, values in out.items()})
+
+
+def links_in_blocks(sides: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """Links (digest, hub) between the left and the right texts of each job: (job, left, digest, root).
+
+    Both sides are cut into blocks by hash, and every left block meets every
+    right one in a task of its own, so no task grows with the size of a job.
+    """
+    sizes = sides.groupBy("job").agg(*(F.ceil(F.count(F.when(F.col("left") == side, 1)) / BLOCK).cast("int").alias(name)
+                                       for name, side in (("lefts", True), ("rights", False)))).where("lefts > 0 and rights > 0")
+    own = F.pmod(F.xxhash64("digest"), F.when(F.col("left"), F.col("lefts")).otherwise(F.col("rights"))).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.when(F.col("left"), F.col("rights")).otherwise(F.col("lefts")) - 1))
+    cells = sides.join(sizes, "job").select("job", "left", "digest", "root", own.alias("own"), other.alias("other"))
+    cells = cells.select("job", "left", "digest", "root", F.when(F.col("left"), F.col("own")).otherwise(F.col("other")).alias("row"),
+                         F.when(F.col("left"), F.col("other")).otherwise(F.col("own")).alias("column"))
+    return cells.join(shingles, "digest").groupBy("job", "row", "column").applyInArrow(
+        lambda table: block_links(table, threshold), "digest binary, hub binary")
+
+
+def open_comparisons(scored: DataFrame, left_over: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """What hubs leave undecided, as jobs for :func:`links_in_blocks`.
+
+    One minus the similarity is a distance. A text that isn't near to a hub can
+    therefore only be near to the hub's copies if its own distance to the hub is
+    at most twice the limit; such texts are compared with those copies. Texts that
+    no hub of their band took (``left_over``: key, digest) are compared among
+    themselves. Texts that are in one group already need neither.
+    """
+    reach = 1 - threshold + ROUNDING
+
+    def rooted(rows: DataFrame, name: str) -> DataFrame:
+        known = roots.select(F.col("digest").alias(name), F.col("root").alias(f"{name}_root"))
+        return rows.join(known, name, "left").withColumn(f"{name}_root", F.coalesce(f"{name}_root", name))
+
+    border = rooted(rooted(scored.where((F.col("similarity") < threshold) & (F.col("similarity") >= threshold - reach)), "digest"), "hub")
+    border = border.where("digest_root != hub_root")
+    limits = border.groupBy("hub").agg((F.max("similarity") + reach).alias("most"))
+    copies = rooted(scored.where(F.col("similarity") >= threshold).join(limits, "hub").where("similarity <= most"), "digest")
+    jobs = [rows.select(F.col("hub").alias("job"), F.lit(left).alias("left"), "digest", F.col("digest_root").alias("root"))
+            for rows, left in ((border, True), (copies, False))]
+    apart = rooted(left_over, "digest")
+    several = apart.groupBy("key").agg(F.min("digest_root").alias("a"), F.max("digest_root").alias("b")).where("a != b")
+    apart = apart.join(several, "key").select(F.col("key").cast("string").cast("binary").alias("job"), "digest", F.col("digest_root").alias("root"))
+    jobs += [apart.select("job", F.lit(left).alias("left"), "digest", "root") for left in (True, False)]
+    return jobs[0].unionByName(jobs[1]).unionByName(jobs[2]).unionByName(jobs[3]).distinct()
+
+
 def near_copies(docs: DataFrame, threshold: float = 0.8, rounds: int = 2) -> DataFrame:
     """Every document with its group: doc_id, text_hash, class_id (the group's smallest doc_id), and ``first``.
 
     Texts with the same words are one text from the start. Others are linked
     where their weighted Jaccard similarity is ``threshold`` or more. In each
-    round the texts of a band are compared with its most connected text, and
-    those that weren't similar go on among themselves. ``first`` marks the row
+    of the first ``rounds`` the texts of a band are compared with its most
+    connected text, and those that weren't similar go on among themselves; every
+    pair of a band that this doesn't decide is compared afterwards. ``first`` marks the row
     that stands for its group (several, where a row is repeated as a whole).
     Null, empty and wordless texts are groups of their own.
     """
@@ -227,14 +312,19 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, rounds: int = 2) -> Dat
     pairs = stored(candidate_pairs(members), "candidates")
     wanted = different.join(pairs.select("digest").distinct(), "digest")
     shingles = stored(shingle_table(docs, wanted, rarity), "shingles")
-    links = None
-    for left in reversed(range(rounds)):
+    scored = None
+    for _ in range(rounds):
         apart = pairs.where("digest != hub")
-        found = stored(verified(apart.select("digest", "hub").distinct(), shingles, threshold), "near-pairs")
-        links = found if links is None else links.unionByName(found)
-        if left:
-            pairs = stored(candidate_pairs(apart.join(found, ["digest", "hub"], "left_anti").select("digest", "key")), "candidates")
-    groups = connected(links)
+        found = stored(compared(apart.select("digest", "hub").distinct(), shingles), "near-pairs")
+        scored = found if scored is None else scored.unionByName(found)
+        near = found.where(F.col("similarity") >= threshold)
+        left_over = apart.join(near, ["digest", "hub"], "left_anti").select("digest", "key")
+        pairs = stored(candidate_pairs(left_over), "candidates")
+    groups = connected(scored.where(F.col("similarity") >= threshold).select("digest", "hub"))
+    jobs = stored(open_comparisons(scored, pairs.select("key", "digest"), groups, threshold), "open-comparisons")
+    links = stored(links_in_blocks(jobs, shingles, threshold), "links")
+    if not links.isEmpty():
+        groups = connected(links.unionByName(groups.select("digest", F.col("root").alias("hub"))))
     classes = different.join(groups, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
     smallest = classes.groupBy("root").agg(F.min(F.struct("doc_id", "digest")).alias("least"))
     classes = classes.join(smallest, "root").select(

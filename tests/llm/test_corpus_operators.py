@@ -270,6 +270,30 @@ def test_near_copies_share_a_class(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [*range(30), 41, 42, 43, 44]
 
 
+def test_every_near_pair_of_a_band_is_linked(spark, monkeypatch):
+    """All texts share one band, which holds pairs, chains and single texts of one template."""
+    rng = random.Random(12)
+    template, texts = words(rng, 60), []
+    for _ in range(12):
+        own = words(rng, 60).split()
+        for changed in range(rng.randint(1, 4)):  # each step of a chain is near to the one before
+            texts.append(template + " " + " ".join(own))
+            own[5 + 12 * changed] = f"new{changed}"
+    docs = documents(spark, texts)
+    rarity, signatures = near_copies.word_rarity(docs), near_copies.signatures
+    monkeypatch.setattr(near_copies, "signatures", lambda *a: signatures(*a).withColumn("bands", F.array(F.lit(1).cast("long"))))
+    monkeypatch.setattr(near_copies, "BLOCK", 8, raising=False)
+    sets = [near_copies.weighted_shingles(t, near_copies.WordHashes(), rarity)[1:] for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if near_copies.weighted_jaccard(a, b) >= 0.8:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    assert 12 <= len(set(group)) < len(texts) - 5
+    assert {r["doc_id"]: r["class_id"] for r in near_copies.near_copies(docs).collect()} == dict(enumerate(group))
+
+
 def test_toxicity_on_documents_it_has_not_seen(spark):
     rng = random.Random(9)
     bad = ["vile", "nasty", "foul", "awful"]  # stand-ins for insults
