@@ -3,7 +3,10 @@
 Two documents that share ``LENGTH`` bytes also share the place in them where a
 hash of ``ANCHOR`` bytes is smallest. Such anchors are about a thirteenth of all
 positions. Those that occur in one text only are dropped; the others are sent
-to tasks by their hash, with the bytes around them. Each task sorts the suffixes
+to tasks by their hash, with the bytes around them. Of equal ones that meet before
+that, only those of the smallest doc_id are sent, as the others are repeats already.
+Anchors of very many texts are sent window by window, dealt by the windows' bytes, so
+that no task gets a share of all documents. Each task sorts the suffixes
 there: polynomial hashes of prefixes let a binary search find how far two
 suffixes agree, so comparisons take logarithmic time, and suffixes that come out
 equal are compared by their bytes as well. Among equal suffixes the smallest
@@ -16,6 +19,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +32,10 @@ SPAN = 2 * AROUND + ANCHOR
 BASE = 0x5851F42D4C957F2D | 1
 #: Positions hashed at once.
 STRIP = 1 << 19
+#: Anchors that more texts have are dealt window by window.
+COMMON = 20_000
+#: Marks such an anchor, above the bits of its short hash.
+COMMON_BIT = np.uint64(1 << 40)
 
 #: An anchor with its surroundings: the bytes, the owner, its place, and the window starts it stands for.
 ENTRY = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("text", "<i8"), ("at", "<i4"), ("first", "<i4"), ("last", "<i4"),
@@ -107,8 +115,8 @@ def short_hash(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(24)
 
 
-def shared_anchors(table: pa.Table) -> pa.Table:
-    """Per text, the anchors of a bucket that other texts have too."""
+def shared_anchors(table: pa.Table, common: int = COMMON) -> pa.Table:
+    """Per text, the anchors of a bucket that other texts have too, marked where more than ``common`` texts do."""
     column = lambda name: b"".join(table[name].to_pylist())
     packed = np.frombuffer(column("hashes"), np.uint8).reshape(-1, 5)
     hashes = np.zeros((len(packed), 8), np.uint8)
@@ -118,22 +126,57 @@ def shared_anchors(table: pa.Table) -> pa.Table:
     different, count = np.unique(hashes, return_counts=True)  # a text lists an anchor once
     shared = np.isin(hashes, different[count > 1])
     hashes, owners = hashes[shared], owners[shared]
+    hashes = np.where(np.isin(hashes, different[count > common]), hashes | COMMON_BIT, hashes)
     order = np.argsort(owners, kind="stable")
     who, first = np.unique(owners[order], return_index=True)
     lists = [part.tobytes() for part in np.split(hashes[order], first[1:])] if len(who) else []
     return pa.table({"text_hash": pa.array(who, pa.int64()), "shared": pa.array(lists, pa.binary())})
 
 
+def window_entries(entries: np.ndarray) -> np.ndarray:
+    """An entry for each window of the given ones, blank outside it and with a hash of its bytes."""
+    count = entries["last"] - entries["first"] + 1
+    out = np.repeat(entries, count)
+    out["first"] += (np.arange(len(out)) - np.repeat(np.cumsum(count) - count, count)).astype(np.int32)
+    out["last"] = out["first"]
+    begin = (AROUND - (out["at"] - out["first"]))[:, None]
+    place = np.arange(SPAN)
+    out["bytes"] = np.where((place >= begin) & (place < begin + LENGTH), out["bytes"], 0)
+    out["hash"] = mix64(row_codes(out["bytes"]))
+    return out
+
+
+def settled(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Entries that hold the smallest doc_id of their kind, and the others, whose windows are all repeated."""
+    _, kind, docs = equal_entries(entries)
+    least = entries["doc"] == docs[kind]
+    return entries[least], entries[~least]
+
+
+def stretches_by_text(text: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The texts' hashes, and for each its stretches as pairs of 32-bit numbers."""
+    by = np.argsort(text, kind="stable")
+    stretch = np.stack([begin, end], axis=1).astype("<i4")[by]
+    different, cut = np.unique(text[by], return_index=True)
+    return different, [part.tobytes() for part in np.split(stretch, cut[1:])] if len(different) else []
+
+
 def surroundings(docs: DataFrame, buckets: int) -> DataFrame:
-    """The shared anchors with the bytes around them, packed by bucket."""
+    """The shared anchors with the bytes around them, packed by bucket.
+
+    Rows with a text_hash have no entries, but stretches of that text that are
+    known to be repeated; they are spread over the buckets by text.
+    """
     def pack(batches):
         for batch in batches:
-            entries = []
+            entries, common = [], []
             for doc, text_hash, text, lists in zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist(),
                                                    texts(batch["text"]), batch["shared"].to_pylist()):
                 data = as_bytes(text)
                 hashes, at, first, last = anchors(data)
-                keep = np.isin(short_hash(hashes), np.frombuffer(b"".join(lists), "<u8"))
+                wanted = np.frombuffer(b"".join(lists), "<u8")
+                keep = np.isin(short_hash(hashes), wanted & ~COMMON_BIT)
+                common.append(np.isin(short_hash(hashes[keep]) | COMMON_BIT, wanted))
                 entry = np.zeros(int(keep.sum()), ENTRY)
                 for name, values in (("hash", hashes), ("at", at), ("first", first), ("last", last)):
                     entry[name] = values[keep]
@@ -141,14 +184,24 @@ def surroundings(docs: DataFrame, buckets: int) -> DataFrame:
                 padded = np.concatenate([np.zeros(AROUND, np.uint8), data, np.zeros(AROUND, np.uint8)])
                 entry["bytes"] = np.lib.stride_tricks.sliding_window_view(padded, SPAN)[entry["at"]]
                 entries.append(entry)
-            entries = np.concatenate(entries) if entries else np.zeros(0, ENTRY)
+            if not entries:
+                continue
+            entries, common = np.concatenate(entries), np.concatenate(common)
+            rare, repeated = settled(entries[~common])
+            often, more = settled(entries[common])
+            often, most = settled(window_entries(often))
+            entries, repeated = np.concatenate([rare, often]), np.concatenate([repeated, more, most])
             bucket = mix64(entries["hash"]) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
             full = np.flatnonzero(np.diff(edges))
-            yield {"bucket": full, "entries": [entries[order[edges[b]:edges[b + 1]]].tobytes() for b in full]}
+            known, stretches = stretches_by_text(repeated["text"], repeated["first"], repeated["last"] + LENGTH)
+            yield {"bucket": np.concatenate([full, known % buckets]),
+                   "entries": [entries[order[edges[b]:edges[b + 1]]].tobytes() for b in full] + [None] * len(known),
+                   "text_hash": [None] * len(full) + known.tolist(), "stretches": [None] * len(full) + stretches}
 
-    return map_batches(docs.select("doc_id", "text_hash", "text", "shared"), "bucket int, entries binary", pack)
+    return map_batches(docs.select("doc_id", "text_hash", "text", "shared"),
+                       "bucket int, entries binary, text_hash long, stretches binary", pack)
 
 
 class Suffixes:
@@ -221,6 +274,12 @@ def sort_groups(suffixes: Suffixes, group: np.ndarray) -> np.ndarray:
         order, width = merged, 2 * width
 
 
+def row_codes(rows: np.ndarray) -> np.ndarray:
+    """A hash of each row of bytes, worked out in parts, as the products take eight times the rows' memory."""
+    parts = np.array_split(rows, len(rows) // (1 << 16) + 1)
+    return np.concatenate([((part.astype(np.uint64) + np.uint64(1)) * POWERS[:rows.shape[1]]).sum(1, dtype=np.uint64) for part in parts])
+
+
 def equal_entries(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Entries with the same anchor, bytes and windows: one of each kind, every entry's kind, and each kind's least doc_id."""
     if not len(entries):
@@ -229,7 +288,7 @@ def equal_entries(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     alike[:, :SPAN] = entries["bytes"]
     alike[:, SPAN] = entries["at"] - entries["first"]
     alike[:, SPAN + 1] = entries["last"] - entries["at"] + AROUND
-    code = ((alike.astype(np.uint64) + np.uint64(1)) * POWERS[:SPAN + 2]).sum(1, dtype=np.uint64)
+    code = row_codes(alike)
     order = np.lexsort((entries["doc"], code))
     new = np.concatenate([[True], (alike[order[1:]] != alike[order[:-1]]).any(1)])
     kind = np.empty(len(entries), np.int64)
@@ -239,7 +298,8 @@ def equal_entries(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 def repeated_windows(table: pa.Table) -> pa.Table:
     """Per text, the stretches of a bucket's windows that a smaller doc_id holds too."""
-    entries = np.frombuffer(b"".join(table["entries"].to_pylist()), ENTRY)
+    known = table.filter(pc.is_valid(table["text_hash"])).select(["text_hash", "stretches"])
+    entries = np.frombuffer(b"".join(table["entries"].drop_null().to_pylist()), ENTRY)
     hashes, group = np.unique(entries["hash"], return_inverse=True)
     spread = np.bincount(group, minlength=len(hashes))
     entries, group = entries[spread[group] > 1], group[spread[group] > 1]
@@ -266,18 +326,18 @@ def repeated_windows(table: pa.Table) -> pa.Table:
             first = np.flatnonzero(new)
             last = np.append(first[1:], len(repeated)) - 1
             entry = owner[repeated[first]]
-            stretch = np.stack([window[repeated[first]], window[repeated[last]] + LENGTH], axis=1).astype("<i4")
-            by = np.argsort(entries["text"][entry], kind="stable")
-            text, cut = np.unique(entries["text"][entry][by], return_index=True)
-            out = {"text_hash": text, "stretches": [part.tobytes() for part in np.split(stretch[by], cut[1:])]}
-    return pa.table({"text_hash": pa.array(out["text_hash"], pa.int64()), "stretches": pa.array(out["stretches"], pa.binary())})
+            text, stretches = stretches_by_text(entries["text"][entry], window[repeated[first]], window[repeated[last]] + LENGTH)
+            out = {"text_hash": text, "stretches": stretches}
+    found = pa.table({"text_hash": pa.array(out["text_hash"], pa.int64()), "stretches": pa.array(out["stretches"], pa.binary())})
+    return pa.concat_tables([found, known.cast(found.schema)])
 
 
-def without_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
+def without_repeats(docs: DataFrame, with_text: bool = False, common: int = COMMON) -> DataFrame:
     """Documents without the bytes of any 50-byte string that starts in a document of smaller doc_id.
 
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and
-    kept_sha256; ``with_text`` adds the remaining bytes as ``kept``. Strings
+    kept_sha256; ``with_text`` adds the remaining bytes as ``kept``. Anchors of
+    more than ``common`` texts are dealt window by window, with the same result. Strings
     are judged on the input and don't cross documents. Null texts are empty.
     Whole copies are recognised by a 64-bit hash. Rows of equal doc_id don't remove each other's text, and rows with a null
     doc_id neither lose bytes nor cause others to.
@@ -291,7 +351,8 @@ def without_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     docs = docs.join(firsts, "text_hash")
     # Not written as an equality, which would become part of the join and deal the texts out anew.
     different = docs.where(F.coalesce(F.col("doc_id") <= F.col("first_id"), F.lit(False)))
-    shared = (anchor_hashes(different, buckets).groupBy("bucket").applyInArrow(shared_anchors, "text_hash long, shared binary")
+    shared = (anchor_hashes(different, buckets).groupBy("bucket").applyInArrow(
+        lambda table: shared_anchors(table, common), "text_hash long, shared binary")
               .groupBy("text_hash").agg(F.collect_list("shared").alias("shared")))
     around = surroundings(different.join(shared, "text_hash"), buckets)
     stretches = (around.groupBy("bucket").applyInArrow(repeated_windows, "text_hash long, stretches binary")

@@ -171,6 +171,22 @@ def test_repeated_passages_match_brute_force(spark):
         expected.append((i, len(b), sum(gone), len(re.findall(b"\1+", bytes(gone))), hashlib.sha256(kept).hexdigest()))
     assert sorted(tuple(r)[:5] for r in rows) == sorted(expected)
     assert sum(e[2] for e in expected) > 1000
+    by_window = repeated_passages.without_repeats(documents(spark, texts, ids), common=2).collect()
+    assert sorted(map(tuple, by_window)) == sorted(expected)
+
+
+def test_a_common_passage_does_not_gather_all_documents(spark):
+    rng = random.Random(7)
+    passage = words(rng, 40)
+    texts = [f"{words(rng, 15)} {passage} {words(rng, 15)}" for _ in range(400)]
+    docs = documents(spark, texts).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    shared = repeated_passages.anchor_hashes(docs, 4).groupBy("bucket").applyInArrow(
+        lambda table: repeated_passages.shared_anchors(table, 50), "text_hash long, shared binary")
+    shared = shared.groupBy("text_hash").agg(F.collect_list("shared").alias("shared"))
+    around = repeated_passages.surroundings(docs.join(shared, "text_hash").coalesce(1), 16)
+    sent = b"".join(r["entries"] for r in around.where("entries is not null").collect())
+    _, sizes = np.unique(np.frombuffer(sent, repeated_passages.ENTRY)["hash"], return_counts=True)
+    assert len(sizes) and sizes.max() <= 50
 
 
 def test_byte_model_is_a_distribution_and_base_counts_are_exact(spark, odd_texts):
