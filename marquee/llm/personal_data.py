@@ -31,8 +31,12 @@ PATTERNS = {
 }
 #: What a text must hold for a pattern to be tried at all.
 HINTS = {"email": "@", "phone": "+"}
-#: Generators of further candidates: numbers in groups, and identifiers with digits.
-CANDIDATES = r"[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,40}+|[A-Za-z0-9_.+-]++(?:@|\(at\)|\[at\])[A-Za-z0-9.-]++"
+#: The ways to write the sign in an address.
+AT = r"(?:@|\(at\)|\[at\])"
+#: Generators of further candidates: numbers in groups, and addresses.
+CANDIDATES = rf"[+(]?[0-9](?:[ ().-]{{0,2}}[0-9]){{6,40}}+|[A-Za-z0-9_.+-]++{AT}[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+"
+#: What every candidate holds.
+CANDIDATE_HINT = rf"[0-9]|{AT}"
 CONTEXT = 12
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 SAMPLE_ROWS = 20_000
@@ -95,7 +99,7 @@ def format_features(value: Column, before: Column, after: Column) -> dict[str, C
     number = lambda c: c.cast("double")
     return {
         "length": number(F.char_length(value)), "digits": count("0-9"), "letters": count("A-Za-z"), "dots": count("."),
-        "spaces": count(" "), "dashes": count("-"), "brackets": count("()"), "at_signs": count("@"),
+        "spaces": count(" "), "dashes": count("-"), "brackets": count("()"), "at_signs": number(value.rlike(AT)),
         "longest_group": number(F.array_max(F.transform(F.split(value, "[^0-9]+"), lambda p: F.char_length(p)))),
         "joined_before": number(before.rlike("[\\p{L}0-9_]$")), "joined_after": number(after.rlike("^[\\p{L}0-9_]")),
         "labelled": number(F.lower(before).rlike("tel|phone|call|mail|card|ip|fax|mobile")),
@@ -147,7 +151,7 @@ def fit_selector(docs: DataFrame, precision: float = 0.98, sample_rows: int = SA
     Returns None where the sample lacks examples of either sort.
     """
     text = F.col("text")
-    spans = docs.where(text.rlike("[0-9]{3}|@")).select(
+    spans = docs.where(text.rlike(CANDIDATE_HINT)).select(
         F.xxhash64("doc_id", "text").alias("key"), F.concat(*(strict_spans(text, k) for k in KINDS)).alias("strict"),
         F.explode(candidates(text)).alias("c"))
     confirmed = F.exists("strict", lambda o: (o["start"] == F.col("c.start")) & (o["end"] == F.col("c.end")))
@@ -196,7 +200,7 @@ def find_personal_data(docs: DataFrame, selector: Selector | None) -> DataFrame:
     found = docs.withColumn("strict", strict)
     if selector is None:
         return found.withColumn("selected", selected_spans(text, F.col("strict"), None))
-    proposed = F.when(text.rlike("[0-9]{3}|@"), candidates(text))
+    proposed = F.when(text.rlike(CANDIDATE_HINT), candidates(text))
     return (found.withColumn("__candidates", proposed)
             .withColumn("selected", selected_spans(text, F.col("strict"), selector)).drop("__candidates"))
 

@@ -138,6 +138,13 @@ def test_personal_data_matches_the_plain_patterns(spark):
         assert [tuple(s) for s in row["strict"]] == python_spans(texts[row["doc_id"]] or ""), texts[row["doc_id"]]
 
 
+def test_every_candidate_is_looked_at(spark):
+    texts = ["call 06 12 34 56 78 now", "mail jane(at)example.org now"]  # made-up number and address
+    everything = personal_data.Selector(((1.0, "5D"),), 0.5)
+    rows = personal_data.redact(documents(spark, texts), everything).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == ["call <phone> now", "mail <email> now"]
+
+
 def test_redaction_replaces_spans_and_keeps_columns(spark):
     docs = documents(spark, ["mail joe.doe@example.com now", None, "nothing"])  # made-up address
     rows = personal_data.redact(docs, None)
