@@ -4,8 +4,9 @@ All work on documents is made of built-in column functions. Generators with
 high recall propose overlapping spans; their format and surroundings become
 features, and gradient-boosted trees, written out as column expressions, score
 them. The trees learn from the spans that the strict patterns confirm in a
-bounded sample, without seeing what only those patterns check, so that they
-recognise the same kinds of data in other spelling.
+bounded sample, as they stand and rewritten in other spellings, without seeing
+what only those patterns check. What might be personal data in a spelling that
+no pattern confirms is not learnt from.
 """
 
 from __future__ import annotations
@@ -102,6 +103,7 @@ def format_features(value: Column, before: Column, after: Column) -> dict[str, C
         "spaces": count(" "), "dashes": count("-"), "brackets": count("()"), "at_signs": number(value.rlike(AT)),
         "longest_group": number(F.array_max(F.transform(F.split(value, "[^0-9]+"), lambda p: F.char_length(p)))),
         "joined_before": number(before.rlike("[\\p{L}0-9_]$")), "joined_after": number(after.rlike("^[\\p{L}0-9_]")),
+        "dated": number(value.rlike("^(?:19|20)[0-9]{2}[.-][01][0-9][.-][0-3][0-9]")),
         "labelled": number(F.lower(before).rlike("tel|phone|call|mail|card|ip|fax|mobile")),
     }
 
@@ -143,19 +145,67 @@ def overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
 
 
+def respelled(text: Column, strict: Column) -> Column:
+    """Strict spans in other spellings, each inside its real surroundings, as (text, start, end).
+
+    Addresses get another sign, phone numbers lose their plus or country code or
+    have other separators, and cards are written with dots. IP addresses have one spelling.
+    """
+    def rewrite(s: Column) -> Column:
+        value = F.substring(text, s["start"] + 1, s["end"] - s["start"])
+        before = F.substring(text, F.greatest(s["start"] - 2 * CONTEXT + 1, F.lit(1)), F.least(s["start"], F.lit(2 * CONTEXT)))
+        after = F.substring(text, s["end"] + 1, F.lit(CONTEXT))
+        national = F.concat(F.lit("0"), F.right(digits(value), F.lit(9)))
+        forms = {
+            "email": [F.regexp_replace(value, "@", "(at)"), F.regexp_replace(value, "@", "[at]")],
+            "phone": [F.regexp_replace(value, "^\\+", ""), national, F.regexp_replace(national, "([0-9]{2})(?=[0-9])", "$1 "),
+                      F.regexp_replace(F.regexp_replace(value, "^\\+", ""), "[^0-9]+", "-")],
+            "card": [F.regexp_replace(digits(value), "([0-9]{4})(?=[0-9])", "$1.")],
+        }
+        values = F.array().cast("array<string>")
+        for kind, others in forms.items():
+            values = F.when(s["kind"] == KINDS.index(kind), F.array(*others)).otherwise(values)
+        start = F.char_length(before)
+        return F.transform(values, lambda v: F.struct(
+            F.concat(before, v, after).alias("text"), start.alias("start"), (start + F.char_length(v)).alias("end")))
+
+    return F.flatten(F.transform(strict, rewrite))
+
+
+def ruled_out(c: Column, value: Column) -> Column:
+    """Whether a candidate can't be personal data in any spelling.
+
+    That holds for addresses without a domain, for parts of longer identifiers, for
+    dates, and for numbers too short for a phone or too long for it and no card.
+    """
+    number = digits(value)
+    return F.when(c["at_signs"] > 0, ~value.rlike(AT + ".*\\.")).otherwise(
+        (c["joined_before"] + c["joined_after"] > 0) | ~c["digits"].between(9, 19)
+        | (c["dated"] > 0) | ((c["digits"] > 15) & ~passes_luhn(number)))
+
+
 def fit_selector(docs: DataFrame, precision: float = 0.98, sample_rows: int = SAMPLE_ROWS) -> Selector | None:
     """Trees that tell personal data from other numbers, learnt from at most ``sample_rows`` candidates.
 
     A candidate is a positive example where a strict pattern confirms exactly
-    its span. A third of the sample isn't learnt from and sets the threshold.
+    its span, or where it is such a span in another spelling. Negative ones are
+    those that can't be personal data; the rest is left out. A third of the
+    sample isn't learnt from and sets the threshold.
     Returns None where the sample lacks examples of either sort.
     """
     text = F.col("text")
+    nowhere = F.lit(None).cast("int")
+    whole = F.array(F.struct(text.alias("text"), nowhere.alias("start"), nowhere.alias("end")))
     spans = docs.where(text.rlike(CANDIDATE_HINT)).select(
-        F.xxhash64("doc_id", "text").alias("key"), F.concat(*(strict_spans(text, k) for k in KINDS)).alias("strict"),
-        F.explode(candidates(text)).alias("c"))
-    confirmed = F.exists("strict", lambda o: (o["start"] == F.col("c.start")) & (o["end"] == F.col("c.end")))
-    sample = spans.select("key", confirmed.cast("double").alias("label"), "c.*").orderBy("key", "start").limit(sample_rows)
+        F.xxhash64("doc_id", "text").alias("key"), "text", F.concat(*(strict_spans(text, k) for k in KINDS)).alias("strict"))
+    spans = spans.select("key", "strict", F.explode(F.concat(whole, respelled(text, F.col("strict")))).alias("t"))
+    spans = spans.select("key", "strict", "t", F.explode(candidates(F.col("t.text"))).alias("c"))
+    c, t = F.col("c"), F.col("t")
+    confirmed = F.exists("strict", lambda o: (o["start"] == c["start"]) & (o["end"] == c["end"]))
+    value = F.substring(t["text"], c["start"] + 1, c["end"] - c["start"])
+    label = F.when(t["start"].isNotNull(), F.when((c["start"] == t["start"]) & (c["end"] == t["end"]), 1.0)).when(
+        confirmed, 1.0).when(~overlaps(c, F.col("strict")) & ruled_out(c, value), 0.0)
+    sample = spans.select("key", label.alias("label"), "c.*").where("label is not null").orderBy("key", "start").limit(sample_rows)
     sample = stored(sample, "span-sample").coalesce(2)
     names = [c for c in sample.columns if c not in ("key", "label", "start", "end")]
     counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
@@ -164,7 +214,7 @@ def fit_selector(docs: DataFrame, precision: float = 0.98, sample_rows: int = SA
     rows = VectorAssembler(inputCols=names, outputCol="features").transform(sample)
     held = F.pmod("key", F.lit(3)) == 0
     model = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=7).fit(rows.where(~held).cache())
-    score = F.round(vector_to_array("probability")[1], 2)
+    score = F.floor(vector_to_array("probability")[1] * 100) / 100  # rounded up, it would exclude its own candidates
     by_score = model.transform(rows.where(held)).groupBy(score.alias("p")).agg(F.sum("label"), F.count("label")).collect()
     threshold, hits, total = None, 0.0, 0
     for p, right, n in sorted(by_score, reverse=True):  # at most 101 rows
@@ -184,8 +234,8 @@ def selected_spans(text: Column, strict: Column, selector: Selector | None) -> C
         return none
     margin = " + ".join(f"{weight!r}D * ({tree})" for weight, tree in selector.trees)
     scored = F.expr(f"filter(__candidates, c -> 1 / (1 + exp(-2 * ({margin}))) >= {selector.threshold}D)")
-    fresh = F.filter(scored, lambda c: ~overlaps(c, strict))
-    number = lambda c: F.when(c["at_signs"] > 0, 0).when(c["dots"] == 3, 1).when(c["digits"] >= 12, 2).otherwise(3)
+    fresh = F.filter(scored, lambda c: (c["dated"] == 0) & ~overlaps(c, strict))
+    number = lambda c: F.when(c["at_signs"] > 0, 0).when((c["dots"] == 3) & (c["digits"] <= 12), 1).when(c["digits"] >= 12, 2).otherwise(3)
     return F.coalesce(F.transform(fresh, lambda c: span(c["start"], number(c), c["end"])), none)
 
 

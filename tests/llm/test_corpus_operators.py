@@ -145,6 +145,25 @@ def test_every_candidate_is_looked_at(spark):
     assert [r["text"] for r in rows] == ["call <phone> now", "mail <email> now"]
 
 
+def test_other_spellings_of_personal_data_are_selected(spark):
+    rng = random.Random(10)
+    # Made-up addresses, phone numbers and keys, in spellings that the strict patterns know.
+    def known(i: int) -> str:
+        number = "".join(rng.choices("0123456789", k=7))
+        return [f"{words(rng, 1)}.{i % 90}@mail.example.com", f"+1 (202) {number[:3]}-{number[3:]}",
+                f"key{rng.getrandbits(60)}x"][i % 3]
+    texts = [f"{words(rng, 8)} {known(i)} {words(rng, 8)}" for i in range(900)]
+    selector = personal_data.fit_selector(documents(spark, texts))
+    # Made-up data in other spellings, each the only one of its text.
+    others = {"06 12 34 56 78": 3, "jane(at)example.org": 0, "bob[at]example.org": 0, "1 (202) 555-0100": 3}
+    asked = [f"{words(rng, 4)} {value} {words(rng, 4)}" for value in others]
+    found = personal_data.find_personal_data(documents(spark, asked), selector).orderBy("doc_id").collect()
+    got = [[(r["text"][s["start"]:s["end"]], s["kind"]) for s in r["selected"]] for r in found]
+    assert got == [[item] for item in others.items()]
+    keys = documents(spark, [f"{words(rng, 4)} key{rng.getrandbits(60)}x {words(rng, 4)}" for _ in range(20)])
+    assert personal_data.find_personal_data(keys, selector).where("size(selected) > 0").count() == 0
+
+
 def test_redaction_replaces_spans_and_keeps_columns(spark):
     docs = documents(spark, ["mail joe.doe@example.com now", None, "nothing"])  # made-up address
     rows = personal_data.redact(docs, None)
