@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (
-    byte_model, fingerprints, mixing, near_copies, packing, personal_data, repeated_passages, toxicity, url_filter,
-    vector_search,
+    byte_model, fingerprints, lexical_search, line_dedup, manifest, mixing, near_copies, packing, personal_data,
+    repeated_passages, toxicity, url_filter, vector_search,
 )
 from marquee.sources.tables import read_table
 
@@ -85,3 +85,29 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, named by its smallest doc_id."""
     return near_copies.near_copies(read_table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof of membership, tried on a copy of the table that was tampered with.
+
+    In the copy, half of the documents (by a checksum of their id) have lost their line breaks.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    received = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    before = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "source", manifest.row_digest(*before, F.col("text")).alias("leaf"),
+                         manifest.row_digest(*before, received).alias("received"))
+    proofs = manifest.manifest(leaves).withColumn("folded_root", manifest.folded(F.col("received"), F.col("path")))
+    return proofs.select("doc_id", "leaf", "subroot", "root", manifest.siblings_digest(F.col("path")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document once lines of earlier documents are dropped."""
+    kept = line_dedup.without_repeated_lines(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
