@@ -6,9 +6,13 @@ Spark and numbered; a query looks at a window of the order around its own place
 on each curve, and the windows' best are merged by exact inner product.
 
 How wide windows must be depends on the data: neighbours in few effective
-dimensions lie close on a curve, those in isotropic data don't. The width is
-therefore fitted on a bounded sample of rows, as the share of the order that
-keeps the wanted recall there, and applies to the whole table.
+dimensions lie close on a curve, those in isotropic data don't. The number of
+curves and the width are therefore fitted on a bounded sample of rows: the
+cheapest choice that keeps the wanted recall there applies to the whole table.
+
+Windows are searched from the query's own place outwards, in rings that get
+``RING`` times wider. What lies further out only counts if it beats the best so
+far, so few rows leave a ring however wide it is.
 """
 
 from __future__ import annotations
@@ -22,8 +26,19 @@ from pyspark.sql import functions as F
 
 from marquee.llm.shared import map_batches, shuffle_partitions, stored
 
-#: Rows of a curve that one task scores at once.
+#: Vectors of a curve that one task compares with queries, and queries that it takes, about.
 BLOCK_ROWS = 4096
+QUERY_ROWS = 16_384
+#: How much further out each ring of a window goes than the one before.
+RING = 8
+#: Numbers of curves to choose from.
+CURVES = (2, 4, 8)
+#: More curves must save this share of the comparisons, as each holds a copy of the table.
+WORTH = 0.25
+#: What rounding may change in a score, relative to its size.
+ROUNDING = 1e-9
+#: Pairs that are scored exactly at once.
+PAIRS = 100_000
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -88,21 +103,35 @@ def fit_curves(sample: np.ndarray, count: int, axes: int, bits: int, seed: int)
     return Curves(projections, lows, widths, bits)
 
 
-def fit_window(sample: np.ndarray, curves: Curves, k: int, recall: float, queries: int = 500) -> float:
-    """The share of a curve's order, to either side, that holds ``recall`` of the true neighbours in the sample."""
+class Plan(NamedTuple):
+    """Curves and how far a window goes to either side, as a share of the order."""
+
+    curves: Curves
+    share: float
+
+
+def fit_windows(sample: np.ndarray, k: int, recall: float, axes: int, bits: int, seed: int, queries: int = 500) -> Plan:
+    """The curves and windows with the fewest comparisons that hold ``recall`` of the true neighbours in the sample."""
     n = len(sample)
     if n <= k + 1:
-        return 1.0
+        return Plan(fit_curves(sample, CURVES[0], axes, bits, seed), 1.0)
     asked = np.linspace(0, n - 1, min(queries, n)).astype(int)
     scores = sample[asked] @ sample.T
     scores[np.arange(len(asked)), asked] = -np.inf
     nearest = np.argpartition(-scores, k, axis=1)[:, :k]
-    away = np.full(nearest.shape, n)
-    for keys in curves.keys(sample):
-        place = np.empty(n, np.int64)
-        place[np.argsort(keys, kind="stable")] = np.arange(n)
-        away = np.minimum(away, np.abs(place[nearest] - place[asked][:, None]))
-    return float(np.quantile(away, recall) + 1) / n
+    best, least = None, np.inf
+    for count in CURVES:
+        curves = fit_curves(sample, count, axes, bits, seed)
+        away = np.full(nearest.shape, n)
+        for keys in curves.keys(sample):
+            place = np.empty(n, np.int64)
+            place[np.argsort(keys, kind="stable")] = np.arange(n)
+            away = np.minimum(away, np.abs(place[nearest] - place[asked][:, None]))
+        share = float(np.quantile(away, recall) + 1) / n
+        compared = count * (2 * share - share * share)  # windows end where the order does
+        if compared < (1 - WORTH) * least:
+            best, least = Plan(curves, share), compared
+    return best
 
 
 def numbered(df: DataFrame, *order: str) -> DataFrame:
@@ -123,38 +152,79 @@ def numbered(df: DataFrame, *order: str) -> DataFrame:
         "part", "row", "start")
 
 
+def exact_scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products row by row, summed in the order of the components, so that equal pairs score alike anywhere."""
+    return np.cumsum(a * b, axis=1)[:, -1] if len(a) else np.empty(0)
+
+
 def best_of_blocks(k: int):
-    """Scores each block's queries against its vectors and keeps the k best of each query."""
+    """Scores each block's queries against its vectors; keeps the k best of each query that reach its ``least``."""
 
     def score(table: pa.Table) -> pa.Table:
         vectors = np.stack([np.frombuffer(v, "<f8") for v in table["vector"].to_pylist()])
-        ids, is_query = table["vec_id"].to_numpy(), table["is_query"].to_numpy(zero_copy_only=False)
+        ids, least = table["vec_id"].to_numpy(), table["least"].to_numpy()
+        is_query = ~np.isnan(least)
         rows, asked = vectors[~is_query], vectors[is_query]
-        row_ids, query_ids = ids[~is_query], ids[is_query]
-        order = np.argsort(row_ids, kind="stable")
-        rows, row_ids = rows[order], row_ids[order]
+        row_ids, query_ids, least = ids[~is_query], ids[is_query], least[is_query]
         found = {"query_id": [], "vec_id": [], "score": []}
         for at in range(0, len(asked) if len(rows) else 0, 512):
             scores = asked[at:at + 512] @ rows.T
             scores[query_ids[at:at + 512, None] == row_ids[None, :]] = -np.inf
             keep = min(k, len(rows))
-            limit = -np.partition(-scores, keep - 1, axis=1)[:, keep - 1:keep]
-            # A last digit may differ from the exact score, so nearly equal ones are kept for the final ranking.
-            q, r = np.nonzero((scores >= limit - 1e-9 * np.maximum(1, np.abs(limit))) & np.isfinite(scores))
-            place = np.arange(len(q)) - np.searchsorted(q, q)
-            close = scores[q, r] > limit[q, 0] + 1e-9
-            q, r = q[close | (place < 4 * k)], r[close | (place < 4 * k)]
-            found["query_id"].append(query_ids[at + q])
-            found["vec_id"].append(row_ids[r])
-            # Summed in the order of the components, whatever the block, so that equal pairs score alike.
-            found["score"].append(np.cumsum(asked[at + q] * rows[r], axis=1)[:, -1] if len(q) else np.empty(0))
+            limit = np.maximum(-np.partition(-scores, keep - 1, axis=1)[:, keep - 1], least[at:at + 512])
+            # A last digit may differ from the exact score, so all that come close are scored exactly.
+            limit = np.where(np.isfinite(limit), limit - ROUNDING * np.maximum(1, np.abs(limit)), limit)
+            q, r = np.nonzero((scores >= limit[:, None]) & np.isfinite(scores))
+            parts = [slice(i, i + PAIRS) for i in range(0, len(q), PAIRS)]
+            exact = np.concatenate([exact_scores(asked[at + q[p]], rows[r[p]]) for p in parts] or [np.empty(0)])
+            order = np.lexsort((row_ids[r], -exact, q))
+            order = order[np.arange(len(q)) - np.searchsorted(q, q[order]) < k]
+            order = order[exact[order] >= least[at + q[order]]]
+            found["query_id"].append(query_ids[at + q[order]])
+            found["vec_id"].append(row_ids[r[order]])
+            found["score"].append(exact[order])
         return pa.table({c: pa.array(np.concatenate(v) if v else np.empty(0), pa.float64() if c == "score" else pa.int64())
                          for c, v in found.items()})
 
     return score
 
 
-def nearest(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.97, curves: int = 4, axes: int = 10,
+def ranked(found: DataFrame, k: int) -> DataFrame:
+    """The k best of each query, each vector once."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+
+
+def search_windows(ordered: DataFrame, total: int, reach: int, is_query, k: int) -> DataFrame:
+    """Query rows against all vectors up to ``reach`` places away on a curve: query_id, vec_id, score, rank."""
+    block = lambda pos: F.floor(pos / BLOCK_ROWS)
+    queries = ordered.where(is_query(F.col("vec_id")))
+    chunks = -(-queries.select("vec_id").distinct().count() // QUERY_ROWS) or 1
+    vectors = ordered.select("curve", block(F.col("pos")).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"),
+                             "vec_id", "vector", F.lit(float("nan")).alias("least"))
+    first = block(F.greatest(F.col("pos") - reach, F.lit(0)))
+    last = block(F.least(F.col("pos") + reach, F.lit(total - 1)))
+    best, inner, outer = None, -1, 0
+    while inner * BLOCK_ROWS < reach:
+        ring = F.filter(F.sequence(first, last), lambda b: (F.abs(b - block(F.col("pos"))) > inner) & (F.abs(b - block(F.col("pos"))) <= outer))
+        asked = queries.select("curve", F.explode(ring).alias("block"), F.pmod(F.xxhash64("vec_id"), F.lit(chunks)).cast("int").alias("chunk"),
+                               "vec_id", "vector")
+        least = F.lit(float("-inf"))
+        if best is not None:
+            full = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("known"))
+            asked, least = asked.join(full, "vec_id", "left"), F.coalesce("known", least)
+        asked = asked.select("curve", "block", "chunk", "vec_id", "vector", least.alias("least"))
+        found = vectors.unionByName(asked).groupBy("curve", "block", "chunk").applyInArrow(
+            best_of_blocks(k), "query_id long, vec_id long, score double")
+        if best is not None:
+            found = found.unionByName(best.select("query_id", "vec_id", "score"))
+        best = stored(ranked(found, k), "nearest")
+        inner, outer = outer, max(outer, 1) * RING
+    return best
+
+
+def nearest(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.97, axes: int = 10,
             bits: int = 6, sample_rows: int = 20_000, seed: int = 7) -> DataFrame:
     """The k rows of largest inner product for every query row.
 
@@ -185,9 +255,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.97, cur
         """One more coordinate makes all vectors equally long, so that near means a large inner product."""
         return np.hstack([x, np.sqrt(np.maximum(longest - (x * x).sum(1), 0))[:, None]])
 
-    fitted = fit_curves(lifted(sample), curves, axes, bits, seed)
-    share = fit_window(sample_lifted := lifted(sample), fitted, k, recall) if len(sample) > 1 else 1.0
-    del sample_lifted
+    fitted, share = fit_windows(lifted(sample), k, recall, axes, bits, seed)
 
     def place(batches):
         for batch in batches:
@@ -202,15 +270,4 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.97, cur
     total = rows.count()
     reach = min(total, int(np.ceil(share * total)) + k)
     ordered = ordered.withColumn("pos", F.col("pos") % total)
-    block = lambda pos: F.floor(pos / BLOCK_ROWS)
-    own = ordered.select("curve", block(F.col("pos")).alias("block"), "vec_id", "vector", F.lit(False).alias("is_query"))
-    around = F.sequence(block(F.greatest(F.col("pos") - reach, F.lit(0))),
-                        block(F.least(F.col("pos") + reach, F.lit(total - 1))))
-    asked = ordered.where(is_query(F.col("vec_id"))).select(
-        "curve", F.explode(around).alias("block"), "vec_id", "vector", F.lit(True).alias("is_query"))
-    found = own.unionByName(asked).groupBy("curve", "block").applyInArrow(
-        best_of_blocks(k), "query_id long, vec_id long, score double")
-    merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    return search_windows(ordered, total, reach, is_query, k).select("query_id", "rank", "vec_id", "score")
