@@ -41,34 +41,48 @@ def words_in(text: str) -> list[str]:
     return regex.findall(WORD, text.lower())
 
 
-def word_rarity(docs: DataFrame) -> np.ndarray:
+def split_texts(docs: DataFrame) -> DataFrame:
+    """doc_id, text_hash, a digest of the word sequence (null without words), and the words as 32-bit hashes."""
+    def split(batches):
+        hashes = WordHashes()
+        for batch in batches:
+            found = [hashes.array(words_in(text)) for text in texts(batch["text"])]
+            yield {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"],
+                   "digest": [xxhash.xxh3_128_digest(words.tobytes()) if len(words) else None for words in found],
+                   "words": [words.astype("<u4").tobytes() for words in found]}
+
+    return map_batches(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"),
+                       "doc_id long, text_hash long, digest binary, words binary", split)
+
+
+def unpacked_words(value: bytes) -> np.ndarray:
+    return np.frombuffer(value, "<u4").astype(np.uint64)
+
+
+def word_rarity(split: DataFrame) -> np.ndarray:
     """Smoothed inverse document frequency by hashed word, over all documents."""
     def count(batches):
-        hashes, total, n = WordHashes(), np.zeros(WORD_PLACES + 1, np.int64), 0
+        total, n = np.zeros(WORD_PLACES + 1, np.int64), 0
         for batch in batches:
-            for text in texts(batch["text"]):
-                places = hashes.array(words_in(text)) & np.uint64(WORD_PLACES - 1)
-                total[np.unique(places).astype(np.int64)] += 1
+            for value in batch["words"].to_pylist():
+                total[np.unique(np.frombuffer(value, "<u4") & np.uint32(WORD_PLACES - 1))] += 1
                 n += 1
         total[WORD_PLACES] = n
         used = np.flatnonzero(total)
         yield {"place": used, "n": total[used]}
 
-    counts = map_batches(docs.select("text"), "place int, n long", count).groupBy("place").agg(F.sum("n").alias("n"))
+    counts = map_batches(split.select("words"), "place int, n long", count).groupBy("place").agg(F.sum("n").alias("n"))
     table = counts.toArrow()  # WORD_PLACES + 1 rows at most
     frequency = np.zeros(WORD_PLACES + 1)
     frequency[table["place"].to_numpy()] = table["n"].to_numpy()
     return (np.log((frequency[WORD_PLACES] + 1) / (frequency[:WORD_PLACES] + 1)) + 1).astype(np.float32)
 
 
-def weighted_shingles(text: str, hashes: WordHashes, rarity: np.ndarray) -> tuple[bytes | None, np.ndarray, np.ndarray]:
-    """A digest of the word sequence, and the text's different shingles with their weights.
+def weighted_shingles(words: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different shingles of a sequence of word hashes, with their weights.
 
-    Texts of one to four words are one shingle; texts without words have none and no digest.
+    One to four words are one shingle.
     """
-    words = hashes.array(words_in(text))
-    if not len(words):
-        return None, words, np.empty(0, np.float32)
     size = min(SHINGLE, len(words))
     count = len(words) - size + 1
     codes, rare = np.zeros(count, np.uint64), np.zeros(count, np.float32)
@@ -77,7 +91,7 @@ def weighted_shingles(text: str, hashes: WordHashes, rarity: np.ndarray) -> tupl
         codes = codes * np.uint64(0x9E3779B97F4A7C15) + words[i:i + count]
         rare += weights[i:i + count]
     shingles, first, times = np.unique(mix64(codes), return_index=True, return_counts=True)
-    return xxhash.xxh3_128_digest(words.tobytes()), shingles, times.astype(np.float32) * rare[first] / size
+    return shingles, times.astype(np.float32) * rare[first] / size
 
 
 class Sampler:
@@ -115,40 +129,31 @@ class Sampler:
         return mix64(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-def signatures(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """doc_id, text_hash, the digest of the words (null without words), and the band keys of every document."""
+def signatures(split: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """The digest and the band keys of every text with words."""
     def sign(batches):
-        hashes, sampler = WordHashes(), Sampler()
+        sampler = Sampler()
         for batch in batches:
-            digests, bands, known = [], [], {}
-            for text in texts(batch["text"]):
-                digest, shingles, weights = weighted_shingles(text, hashes, rarity)
-                if digest is not None and digest not in known:
-                    known[digest] = sampler.bands(shingles, weights)
-                digests.append(digest)
-                bands.append(known.get(digest))
-            yield {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "digest": digests, "bands": bands}
+            known = {}
+            for digest, words in zip(batch["digest"].to_pylist(), batch["words"].to_pylist()):
+                if digest not in known:
+                    known[digest] = sampler.bands(*weighted_shingles(unpacked_words(words), rarity))
+            yield {"digest": list(known), "bands": list(known.values())}
 
-    return map_batches(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"),
-                       "doc_id long, text_hash long, digest binary, bands array<long>", sign)
+    return map_batches(split.where("digest is not null").select("digest", "words"), "digest binary, bands array<long>", sign)
 
 
-def shingle_table(docs: DataFrame, wanted: DataFrame, rarity: np.ndarray) -> DataFrame:
+def shingle_table(split: DataFrame, wanted: DataFrame, rarity: np.ndarray) -> DataFrame:
     """digest and weighted shingles of each wanted text; ``wanted`` has a digest and one doc_id with that text."""
     def describe(batches):
-        hashes = WordHashes()
         for batch in batches:
-            out = {"digest": [], "shingles": []}
-            for digest, text in zip(batch["digest"].to_pylist(), texts(batch["text"])):
-                own, shingles, weights = weighted_shingles(text, hashes, rarity)
-                if own == digest:  # an id may be repeated with another text
-                    out["digest"].append(digest)
-                    short = (shingles >> np.uint64(32)).astype("<u4")
-                    out["shingles"].append(short.tobytes() + weights.astype("<f4").tobytes())
-            yield out
+            sets = [weighted_shingles(unpacked_words(words), rarity) for words in batch["words"].to_pylist()]
+            yield {"digest": batch["digest"], "shingles": [
+                (shingles >> np.uint64(32)).astype("<u4").tobytes() + weights.astype("<f4").tobytes() for shingles, weights in sets]}
 
-    joined = docs.select("doc_id", "text").join(wanted, "doc_id").select("digest", "text")
-    return map_batches(joined, "digest binary, shingles binary", describe).dropDuplicates(["digest"])
+    same = split["doc_id"].eqNullSafe(wanted["doc_id"]) & (split["digest"] == wanted["digest"])
+    return map_batches(split.join(wanted, same, "left_semi").select("digest", "words"),
+                       "digest binary, shingles binary", describe).dropDuplicates(["digest"])
 
 
 def unpacked(value: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -305,13 +310,14 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, rounds: int = 2) -> Dat
     Null, empty and wordless texts are groups of their own.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rarity = word_rarity(docs)
-    signed = stored(signatures(docs, rarity), "signatures")
+    split = stored(split_texts(docs), "words")
+    rarity = word_rarity(split)
+    signed = split.select("doc_id", "text_hash", "digest")
     different = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    members = signed.where("digest is not null").select("digest", F.explode("bands").alias("key")).distinct()
+    members = stored(signatures(split, rarity), "signatures").select("digest", F.explode("bands").alias("key")).distinct()
     pairs = stored(candidate_pairs(members), "candidates")
     wanted = different.join(pairs.select("digest").distinct(), "digest")
-    shingles = stored(shingle_table(docs, wanted, rarity), "shingles")
+    shingles = stored(shingle_table(split, wanted, rarity), "shingles")
     scored = None
     for _ in range(rounds):
         apart = pairs.where("digest != hub")
