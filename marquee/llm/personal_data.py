@@ -12,6 +12,7 @@ no pattern confirms is not learnt from.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassifier
@@ -39,6 +40,10 @@ CANDIDATES = rf"[+(]?[0-9](?:[ ().-]{{0,2}}[0-9]){{6,40}}+|[A-Za-z0-9_.+-]++{AT}
 #: What every candidate holds.
 CANDIDATE_HINT = rf"[0-9]|{AT}"
 CONTEXT = 12
+#: Longer texts are searched part by part, as a match costs a look at what lies before it. A part ends after a
+#: line, or after a space before a sign that neither numbers nor addresses go on with, so no match is cut.
+PART = 4000
+PARTS = rf"(?s).{{{PART},}}?(?:\n|\x20(?=[^0-9().\x20-]))|.+"
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 SAMPLE_ROWS = 20_000
 
@@ -108,32 +113,53 @@ def format_features(value: Column, before: Column, after: Column) -> dict[str, C
     }
 
 
+class Branch(NamedTuple):
+    """A node of a regression tree: the value of a feature decides between two further nodes or results."""
+
+    feature: str
+    limit: float
+    low: Branch | float
+    high: Branch | float
+
+
 class Selector(NamedTuple):
-    """Boosted trees as a function of features by name, and the score from which a candidate is selected."""
+    """Boosted trees with their weights, and the score from which a candidate is selected."""
 
-    trees: tuple[tuple[float, str], ...]
+    trees: tuple[tuple[float, Branch | float], ...]
     threshold: float
 
+    def selects(self, row: Column) -> Column:
+        def value(node: Branch | float) -> Column:
+            if isinstance(node, Branch):
+                return F.when(row[node.feature] <= node.limit, value(node.low)).otherwise(value(node.high))
+            return F.lit(float(node))
+
+        margin = sum((value(tree) * weight for weight, tree in self.trees), F.lit(0.0))
+        return 1 / (1 + F.exp(-2 * margin)) >= self.threshold
+
 
-def tree_expression(description: str, names: list[str], row: str) -> str:
-    """A regression tree's printed form as a SQL expression over the fields of ``row``."""
+def read_tree(description: str, names: list[str]) -> Branch | float:
+    """A regression tree from its printed form."""
     lines = [line.strip() for line in description.splitlines()[1:] if line.strip()]
 
-    def read(at: int) -> tuple[str, int]:
+    def read(at: int) -> tuple[Branch | float, int]:
         if leaf := re.match(r"Predict: (\S+)", lines[at]):
-            return f"{float(leaf[1])!r}D", at + 1
+            return float(leaf[1]), at + 1
         feature, limit = re.match(r"If \(feature (\d+) <= (\S+)\)", lines[at]).groups()
         low, at = read(at + 1)
         high, at = read(at + 1)  # past the Else line
-        return f"CASE WHEN {row}.{names[int(feature)]} <= {float(limit)!r}D THEN {low} ELSE {high} END", at
+        return Branch(names[int(feature)], float(limit), low, high), at
 
     return read(0)[0]
 
 
-def candidates(text: Column) -> Column:
-    """Proposed spans with their features, as an array of structs."""
+def candidates(text: Column, lead: Column | None = None) -> Column:
+    """Proposed spans with their features, as an array of structs. ``lead`` is what precedes the text, if anything."""
+    lead = F.lit("") if lead is None else lead
+
     def describe(s: Column) -> Column:
-        before = F.substring(text, F.greatest(s["start"] - CONTEXT + 1, F.lit(1)), F.least(s["start"], F.lit(CONTEXT)))
+        near = F.substring(text, F.greatest(s["start"] - CONTEXT + 1, F.lit(1)), F.least(s["start"], F.lit(CONTEXT)))
+        before = F.right(F.concat(lead, near), F.lit(CONTEXT))
         after = F.substring(text, s["end"] + 1, F.lit(1))
         fields = format_features(s["value"], before, after)
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), *(c.alias(n) for n, c in fields.items()))
@@ -223,42 +249,32 @@ def fit_selector(docs: DataFrame, precision: float = 0.98, sample_rows: int = SA
             threshold = p
     if threshold is None:
         return None
-    trees = tuple((float(w), tree_expression(t.toDebugString, names, "c")) for w, t in zip(model.treeWeights, model.trees))
+    trees = tuple((float(w), read_tree(t.toDebugString, names)) for w, t in zip(model.treeWeights, model.trees))
     return Selector(trees, threshold)
 
 
-def selected_spans(text: Column, strict: Column, selector: Selector | None) -> Column:
+def selected_spans(strict: Column, proposed: Column, selector: Selector | None) -> Column:
     """Candidates that the trees select and no strict span overlaps, as (start, kind number, end)."""
     none = F.array().cast(SPANS)
     if selector is None:
         return none
-    margin = " + ".join(f"{weight!r}D * ({tree})" for weight, tree in selector.trees)
-    scored = F.expr(f"filter(__candidates, c -> 1 / (1 + exp(-2 * ({margin}))) >= {selector.threshold}D)")
+    scored = F.filter(proposed, selector.selects)
     fresh = F.filter(scored, lambda c: (c["dated"] == 0) & ~overlaps(c, strict))
     number = lambda c: F.when(c["at_signs"] > 0, 0).when((c["dots"] == 3) & (c["digits"] <= 12), 1).when(c["digits"] >= 12, 2).otherwise(3)
     return F.coalesce(F.transform(fresh, lambda c: span(c["start"], number(c), c["end"])), none)
 
 
-def find_personal_data(docs: DataFrame, selector: Selector | None) -> DataFrame:
-    """Adds ``strict`` and ``selected``: arrays of (start, kind, end), by start and then kind.
+def all_strict_spans(text: Column) -> Column:
+    return F.array_sort(F.concat(*(strict_spans(text, k) for k in KINDS)))
 
-    Places count code points, ends are exclusive, and kinds number ``KINDS``.
-    Null texts are empty and have no spans.
-    """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    strict = F.array_sort(F.concat(*(strict_spans(text, k) for k in KINDS)))
-    found = docs.withColumn("strict", strict)
-    if selector is None:
-        return found.withColumn("selected", selected_spans(text, F.col("strict"), None))
-    proposed = F.when(text.rlike(CANDIDATE_HINT), candidates(text))
-    return (found.withColumn("__candidates", proposed)
-            .withColumn("selected", selected_spans(text, F.col("strict"), selector)).drop("__candidates"))
 
+def proposed_spans(text: Column, selector: Selector | None, lead: Column | None = None) -> Column:
+    return F.lit(None) if selector is None else F.when(text.rlike(CANDIDATE_HINT), candidates(text, lead))
 
-def span_list(spans: Column) -> Column:
-    """Spans as text: kind:start:end, joined by commas."""
-    names = F.array(*map(F.lit, KINDS))
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of a value that is worked out once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def redacted(text: Column, spans: Column) -> Column:
@@ -277,11 +293,65 @@ def redacted(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, F.aggregate(F.array_sort(spans), start, add, finish)).otherwise(text)
 
 
+def searched_part(part: Column, selector: Selector | None, redacting: bool) -> Column:
+    """The strict and the selected spans of a part, with their places in the whole text, and its redacted text if wanted."""
+    def shifted(spans: Column) -> Column:
+        return F.transform(spans, lambda s: span(s["start"] + part["start"], s["kind"], s["end"] + part["start"]))
+
+    def finish(strict: Column, selected: Column) -> Column:
+        text = redacted(part["text"], F.concat(strict, selected)) if redacting else F.lit(None).cast("string")
+        return F.struct(shifted(strict).alias("strict"), shifted(selected).alias("selected"), text.alias("text"))
+
+    text = part["text"]
+    found = F.struct(all_strict_spans(text).alias("strict"), proposed_spans(text, selector, part["lead"]).alias("proposed"))
+    return let(found, lambda f: let(selected_spans(f["strict"], f["proposed"], selector), lambda s: finish(f["strict"], s)))
+
+
+def parts_of(text: Column) -> Column:
+    """A long text in parts: (start, lead, text), where ``lead`` is the end of the part before."""
+    texts = F.regexp_extract_all(text, F.lit(PARTS), F.lit(0))
+    starts = F.aggregate(texts, F.array(F.lit(0)), lambda at, t: F.concat(at, F.array(F.element_at(at, -1) + F.char_length(t))))
+    leads = F.concat(F.array(F.lit("")), F.transform(texts, lambda t: F.right(t, F.lit(CONTEXT))))
+    zipped = F.arrays_zip(starts.alias("start"), leads.alias("lead"), texts.alias("text"))
+    return F.filter(zipped, lambda p: p["text"].isNotNull())
+
+
+def find_personal_data(docs: DataFrame, selector: Selector | None, redacting: bool = False) -> DataFrame:
+    """Adds ``strict`` and ``selected``: arrays of (start, kind, end), by start and then kind.
+
+    With ``redacting`` also adds ``redacted``, the text with every span replaced by its kind.
+
+    Places count code points, ends are exclusive, and kinds number ``KINDS``.
+    Null texts are empty and have no spans. The time a text takes grows with its
+    length, except for long runs of numbers that only spaces separate.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    long = F.char_length(text) > 2 * PART
+    short = F.when(long, "").otherwise(text)
+    found = docs.select("*", F.when(long, F.transform(parts_of(text), lambda p: searched_part(p, selector, redacting))).alias("__parts"),
+                        all_strict_spans(short).alias("__strict"), proposed_spans(short, selector).alias("__proposed"))
+    found = found.select("*", selected_spans(F.col("__strict"), F.col("__proposed"), selector).alias("__selected"))
+    whole = [F.coalesce(F.flatten(F.col("__parts")[name]), f"__{name}").alias(name) for name in ("strict", "selected")]
+    if redacting:
+        own = redacted(F.coalesce(F.col("text").cast("string"), F.lit("")), F.concat("__strict", "__selected"))
+        whole.append(F.when(F.col("__parts").isNull(), own).otherwise(F.array_join(F.col("__parts")["text"], "")).alias("redacted"))
+    return found.select("*", *whole).drop("__parts", "__strict", "__proposed", "__selected")
+
+
+def span_list(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    names = F.array(*map(F.lit, KINDS))
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+
 def redact(docs: DataFrame, selector: Selector | None) -> DataFrame:
-    """The documents with personal data in ``text`` replaced by its kind, and ``n_chars`` (if there) brought up to date."""
+    """The documents with personal data in ``text`` replaced by its kind, and ``n_chars`` (if there) brought up to date.
+
+    Null texts stay null, and empty ones empty.
+    """
     whole = docs.select(F.struct("*").alias("__row"), F.col("text").cast("string").alias("text"))
-    found = find_personal_data(whole, selector)
-    text = F.when(F.col("text").isNotNull(), redacted(F.col("text"), F.concat("strict", "selected")))
+    found = find_personal_data(whole, selector, redacting=True)
+    text = F.when(F.col("text").isNotNull(), F.col("redacted"))
     found = found.select("__row", text.alias("__text"))
     columns = {"text": F.col("__text"), "n_chars": F.char_length("__text").cast("long")}
     return found.select(*(columns.get(c, F.col("__row")[c]).alias(c) for c in docs.columns))
