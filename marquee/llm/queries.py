@@ -35,7 +35,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category probabilities and the toxicity verdict of every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     chain = toxicity.fit_chain(docs, label_categories(read_table(spark, data_dir, "labels")), LABEL_CATEGORIES)
-    return toxicity.score_toxicity(docs, chain, LABEL_CATEGORIES).drop("text")
+    return toxicity.score_toxicity(docs, chain, LABEL_CATEGORIES)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.shared import WordHashes, map_batches, texts
+from marquee.llm.shared import WordHashes, map_batches, stored, texts
 
 #: Labelled documents to learn from, at most.
 SAMPLE_ROWS = 6_000
@@ -161,12 +161,17 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...],
 def score_toxicity(docs: DataFrame, chain: Chain | None, categories: tuple[str, ...]) -> DataFrame:
     """Adds ``p_<category>`` for each category and ``toxic_text``, whether the last one passes its threshold.
 
+    The text itself is left out of the result. All other columns go through
+    Python, so select those that are needed.
     Null and empty texts are scored as texts without words. Without a chain
     (no usable labels) probabilities are null and nothing is toxic.
     """
     added = [f"p_{c}" for c in categories]
     if chain is None:
-        return docs.select("*", *(F.lit(None).cast("double").alias(c) for c in added), F.lit(False).alias("toxic_text"))
+        return docs.drop("text").select("*", *(F.lit(None).cast("double").alias(c) for c in added), F.lit(False).alias("toxic_text"))
+
+    def rest_of(batch):
+        return {name: column for name, column in batch.items() if name != "text"}
 
     def score(batches):
         hashes = WordHashes()
@@ -175,7 +180,21 @@ def score_toxicity(docs: DataFrame, chain: Chain | None, categories: tuple[str,
             earlier = np.empty((rows.count, 0))
             for model in chain.models:
                 earlier = np.column_stack([earlier, chances(rows, model, earlier)])
-            yield {**batch, **dict(zip(added, earlier.T)), "toxic_text": earlier[:, -1] >= chain.threshold}
+            yield {**rest_of(batch), **dict(zip(added, earlier.T)), "toxic_text": earlier[:, -1] >= chain.threshold}
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
     return map_batches(docs, f"{fields}, {', '.join(f'{c} double' for c in added)}, toxic_text boolean", score)
+
+
+def without_toxic(docs: DataFrame, chain: Chain | None, categories: tuple[str, ...]) -> DataFrame:
+    """The documents that the chain doesn't reject, in all their columns.
+
+    Only ids and texts are sent to Python, and only the rejected rows come back.
+    Rows with the same doc_id are judged by their own texts. Rows with null or
+    empty texts stay.
+    """
+    text = F.col("text").cast("string")
+    judged = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("hash"), text.alias("text"))
+    toxic = stored(score_toxicity(judged, chain, categories).where("toxic_text").select("doc_id", "hash").distinct(), "toxic")
+    same = docs["doc_id"].cast("long").eqNullSafe(toxic["doc_id"]) & (F.xxhash64(docs["text"].cast("string")) == toxic["hash"])
+    return docs.join(toxic, same, "left_anti")

@@ -140,11 +140,27 @@ def test_personal_data_matches_the_plain_patterns(spark):
 
 def test_every_candidate_is_looked_at(spark):
     texts = ["call 06 12 34 56 78 now", "mail jane(at)example.org now"]  # made-up number and address
-    everything = personal_data.Selector(((1.0, "5D"),), 0.5)
+    everything = personal_data.Selector(((1.0, 5.0),), 0.5)
     rows = personal_data.redact(documents(spark, texts), everything).orderBy("doc_id").collect()
     assert [r["text"] for r in rows] == ["call <phone> now", "mail <email> now"]
 
 
+def test_parts_of_long_texts_hold_the_spans_of_the_whole(spark, monkeypatch):
+    """The same texts, whole and in short parts; the data in them are made up."""
+    rng = random.Random(5)
+    pieces = ["+33 6 12 34 56 78", "mail:", "jane.doe+x@example.org", "phone 06 12 34 56 78", "10.0.0.255", "4111 1111 1111 1111", "\n", ",",
+              "jane(at)example.org", "été", "a", "(0) 12-34-56-78-90", "+", "2024-01-02", "."]
+    texts = [" ".join(rng.choices(pieces, k=400)) for _ in range(8)] + ["1 2 3 " * 900, "x" * 9000, "a b" * 3000]
+    everything = personal_data.Selector(((1.0, personal_data.Branch("labelled", 0.5, -5.0, 5.0)),), 0.5)
+    found = []
+    for size in (1_000_000, 40):
+        monkeypatch.setattr(personal_data, "PARTS", personal_data.PARTS.replace(str(personal_data.PART), str(size)))
+        monkeypatch.setattr(personal_data, "PART", size)
+        rows = personal_data.find_personal_data(documents(spark, texts), everything, redacting=True).orderBy("doc_id")
+        found.append([(r["strict"], r["selected"], r["redacted"]) for r in rows.collect()])
+    assert found[0] == found[1] and all(strict and selected for strict, selected, _ in found[0][:8])
+
+
 def test_other_spellings_of_personal_data_are_selected(spark):
     rng = random.Random(10)
     # Made-up addresses, phone numbers and keys, in spellings that the strict patterns know.
@@ -322,10 +338,12 @@ def test_every_near_pair_of_a_band_is_linked(spark, monkeypatch):
             texts.append(template + " " + " ".join(own))
             own[5 + 12 * changed] = f"new{changed}"
     docs = documents(spark, texts)
-    rarity, signatures = near_copies.word_rarity(docs), near_copies.signatures
+    rarity, signatures = near_copies.word_rarity(near_copies.split_texts(docs)), near_copies.signatures
     monkeypatch.setattr(near_copies, "signatures", lambda *a: signatures(*a).withColumn("bands", F.array(F.lit(1).cast("long"))))
     monkeypatch.setattr(near_copies, "BLOCK", 8, raising=False)
-    sets = [near_copies.weighted_shingles(t, near_copies.WordHashes(), rarity)[1:] for t in texts]
+    hashes = near_copies.WordHashes()
+    split = [hashes.array(near_copies.words_in(t)).astype(np.uint32).astype(np.uint64) for t in texts]
+    sets = [near_copies.weighted_shingles(s, rarity) for s in split]
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
@@ -351,21 +369,29 @@ def test_toxicity_on_documents_it_has_not_seen(spark):
     assert not got[900] and not got[901]
 
 
-def test_vector_search_finds_most_neighbours(spark):
+@pytest.mark.parametrize("spread", [1.0, 0.1])
+def test_vector_search_finds_most_neighbours(spark, monkeypatch, spread):
+    """Blocks are much smaller than the table, so what isn't in a window is never seen."""
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 32)
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 20)
+    monkeypatch.setattr(vector_search, "PAIRS", 50)
     rng = np.random.default_rng(3)
-    vectors = rng.standard_normal((1500, 16))
+    vectors = rng.standard_normal((1500, 16)) * spread + rng.standard_normal((30, 16))[rng.integers(0, 30, 1500)]
+    vectors[100:400] = vectors[100]  # many ties
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [
         (1500, None), (1501, [0.0] * 16), (1502, [float("nan")] * 16), (1503, [None] * 16)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got: dict = {}
-    for r in vector_search.nearest(table, lambda i: i % 20 == 0, k=10).collect():
+    for r in vector_search.nearest(table, lambda i: i % 20 == 0, k=10).orderBy("query_id", "rank").collect():
         assert r["score"] == pytest.approx(float(vectors[r["query_id"]] @ vectors[r["vec_id"]]))
-        got.setdefault(r["query_id"], set()).add(r["vec_id"])
+        got.setdefault(r["query_id"], []).append(r["vec_id"])
     right = 0
     for i in range(0, 1500, 20):
-        scores = vectors @ vectors[i]
+        scores = np.cumsum(vectors * vectors[i], axis=1)[:, -1]
         scores[i] = -np.inf
-        right += len(got[i] & set(np.argsort(-scores)[:10].tolist()))
+        assert len(got[i]) == 10 and i not in got[i]
+        assert got[i] == sorted(got[i], key=lambda j: (-scores[j], j))
+        right += len(set(got[i]) & set(np.lexsort((np.arange(1500), -scores))[:10].tolist()))
     assert right >= 0.9 * 75 * 10
 
 
@@ -380,3 +406,33 @@ def test_empty_tables_give_empty_results(spark):
     assert near_copies.near_copies(docs).count() == 0
     assert personal_data.redact(docs, personal_data.fit_selector(docs)).count() == 0
     assert vector_search.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), lambda i: i > 0).count() == 0
+
+
+def test_whole_pipeline_on_odd_documents(spark, tmp_path):
+    """All stages over a small folder with repeated rows, null, empty and long texts; the insults are made up."""
+    rng = random.Random(8)
+    rows = [(i, f"{words(rng, 40)} {'zorg blat' if i % 5 == 0 else ''}", "en", "s", 1) for i in range(200)]
+    rows += [rows[1], (300, rows[2][1], "en", "s", 1), (301, None, None, None, None), (302, "", "en", "s", 0),
+             (303, words(rng, 20_000), "fr", "s", 1), (304, "write to someone@example.org now", "en", "s", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(150)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    stages, kept = dict(corpus_pipeline.STAGES), {}
+    for name in ("toxicity", "near copies", "personal data"):
+        docs = stages[name](spark, docs, str(tmp_path)).persist()
+        kept[name] = docs.collect()
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+    assert sorted(r["doc_id"] for r in kept["toxicity"]) == sorted(r[0] for r in rows if r[0] % 5 or r[0] >= 200)
+    assert sorted(r["doc_id"] for r in kept["near copies"]) == sorted({r[0] for r in rows if r[0] % 5 or r[0] > 300} - {300})
+    assert not any("@" in (r["text"] or "") for r in kept["personal data"])
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r["doc_id"] for r in packed.collect()} <= {r["doc_id"] for r in kept["personal data"]}
+    assert packed.where("ids is null").count() == 0
+
+
+def test_pipeline_of_no_documents(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
