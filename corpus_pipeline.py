@@ -7,7 +7,6 @@ Run it with ``run(spark, data_dir)``, where the folder holds the tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.llm import mixing, near_copies, packing, personal_data, toxicity
 from marquee.llm.queries import DOMAIN_WEIGHTS, LABEL_CATEGORIES, label_categories, labelled_domains
@@ -16,19 +15,18 @@ from marquee.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the toxicity chain doesn't reject."""
+    """Documents that the toxicity chain doesn't reject; null and empty texts stay."""
     chain = toxicity.fit_chain(docs, label_categories(read_table(spark, data_dir, "labels")), LABEL_CATEGORIES)
-    whole = docs.select(F.struct("*").alias("__row"), "text")
-    return toxicity.score_toxicity(whole, chain, LABEL_CATEGORIES).where("not toxic_text").select("__row.*")
+    return toxicity.without_toxic(docs, chain, LABEL_CATEGORIES)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies; every null or empty text is a group of its own."""
     return near_copies.without_near_copies(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with personal data in their texts replaced by its kind."""
+    """All documents, with personal data in their texts replaced by its kind; null texts stay null."""
     return personal_data.redact(docs, personal_data.fit_selector(docs))
 
 
