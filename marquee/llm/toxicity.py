@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.shared import WordHashes, map_batches, stored, texts
+from marquee.llm.shared import WordHashes, map_batches, texts
 
 #: Labelled documents to learn from, at most.
 SAMPLE_ROWS = 6_000
@@ -158,6 +158,15 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...],
     return Chain(hashes[common][used], models, best_threshold(earlier[:, -1], label[:, -1]))
 
 
+def probabilities(batch_texts: list[str], hashes: WordHashes, chain: Chain) -> np.ndarray:
+    """Probabilities of every category (columns, in order) for each text."""
+    rows = presence(batch_texts, hashes, chain.vocabulary)
+    earlier = np.empty((rows.count, 0))
+    for model in chain.models:
+        earlier = np.column_stack([earlier, chances(rows, model, earlier)])
+    return earlier
+
+
 def score_toxicity(docs: DataFrame, chain: Chain | None, categories: tuple[str, ...]) -> DataFrame:
     """Adds ``p_<category>`` for each category and ``toxic_text``, whether the last one passes its threshold.
 
@@ -176,25 +185,26 @@ def score_toxicity(docs: DataFrame, chain: Chain | None, categories: tuple[str,
     def score(batches):
         hashes = WordHashes()
         for batch in batches:
-            rows = presence(texts(batch["text"]), hashes, chain.vocabulary)
-            earlier = np.empty((rows.count, 0))
-            for model in chain.models:
-                earlier = np.column_stack([earlier, chances(rows, model, earlier)])
-            yield {**rest_of(batch), **dict(zip(added, earlier.T)), "toxic_text": earlier[:, -1] >= chain.threshold}
+            found = probabilities(texts(batch["text"]), hashes, chain)
+            yield {**rest_of(batch), **dict(zip(added, found.T)), "toxic_text": found[:, -1] >= chain.threshold}
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
     return map_batches(docs, f"{fields}, {', '.join(f'{c} double' for c in added)}, toxic_text boolean", score)
 
 
-def without_toxic(docs: DataFrame, chain: Chain | None, categories: tuple[str, ...]) -> DataFrame:
+def without_toxic(docs: DataFrame, chain: Chain | None) -> DataFrame:
     """The documents that the chain doesn't reject, in all their columns.
 
-    Only ids and texts are sent to Python, and only the rejected rows come back.
-    Rows with the same doc_id are judged by their own texts. Rows with null or
-    empty texts stay.
+    Every row is judged by its own text, so rows may repeat an id. Rows with null
+    or empty texts stay.
     """
-    text = F.col("text").cast("string")
-    judged = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("hash"), text.alias("text"))
-    toxic = stored(score_toxicity(judged, chain, categories).where("toxic_text").select("doc_id", "hash").distinct(), "toxic")
-    same = docs["doc_id"].cast("long").eqNullSafe(toxic["doc_id"]) & (F.xxhash64(docs["text"].cast("string")) == toxic["hash"])
-    return docs.join(toxic, same, "left_anti")
+    if chain is None:
+        return docs
+    place = docs.columns.index("text")
+
+    def keep(batches):
+        hashes = WordHashes()
+        for batch in batches:
+            yield batch.filter(pa.array(probabilities(texts(batch.column(place)), hashes, chain)[:, -1] < chain.threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
