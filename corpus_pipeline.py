@@ -17,7 +17,7 @@ from marquee.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity chain doesn't reject; null and empty texts stay."""
     chain = toxicity.fit_chain(docs, label_categories(read_table(spark, data_dir, "labels")), LABEL_CATEGORIES)
-    return toxicity.without_toxic(docs, chain, LABEL_CATEGORIES)
+    return toxicity.without_toxic(docs, chain)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
