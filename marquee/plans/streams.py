@@ -10,17 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType, StringType, StructField
 
 from marquee import schemas
 from marquee.operators import parsing
 from marquee.operators.joins import broadcast_if_small
+from marquee.operators.latest import batch_order
 from marquee.plans.messages import _DECODE
 from marquee.session import new_run_folder, prepare_session
+from marquee.sources.changes import ChangeTable
 from marquee.sources.keyed import KeyedTable, seed_rows
 from marquee.sources.messages import MessageSource, stream_messages, table_source
 from marquee.sources.tables import read_table
 from marquee.streaming import ingest, log, windows
-from marquee.streaming.runner import AVAILABLE_NOW, EVERY_SECOND, drain, run_to_end, start_files
+from marquee.streaming.positions import SeenPositions
+from marquee.streaming.runner import (
+    AVAILABLE_NOW, EVERY_SECOND, drain, run_to_end, skip_empty, start_batches, start_files, stop_after_batch,
+)
 
 
 def _source(data_dir: str, **kwargs) -> MessageSource:
@@ -32,22 +38,12 @@ def _run_folder(spark: SparkSession, name: str) -> str:
     return new_run_folder(spark, name)
 
 
-# Window tables are keyed by window end: they get hourly period folders, so
-# an upsert rewrites only the hours whose windows are still open.
-_WINDOW_TABLES = {schemas.AVERAGE_RATING, schemas.CATEGORY_AVERAGE, schemas.WINDOW_COUNTS,
-                  schemas.MOVIE_MINUTE_COUNTS, schemas.TOP_MOVIES, schemas.TOPIC_MINUTE_ROWS,
-                  schemas.TOPIC_MINUTE_POSITIONS, schemas.WINDOW_USERS}
+def _changes(spark: SparkSession, run: str, spec: schemas.TableSpec) -> ChangeTable:
+    return ChangeTable(spark, f"{run}/{spec.name}", spec)
 
 
-def _table(spark: SparkSession, run: str, spec: schemas.TableSpec, buckets: int = 8) -> KeyedTable:
-    period = "timestamp" if spec in _WINDOW_TABLES else None
-    return KeyedTable(spark, f"{run}/{spec.name}", spec, buckets, period_column=period)
-
-
-def _seeded_ratings(spark: SparkSession, run: str, data_dir: str, buckets: int) -> KeyedTable:
-    table = _table(spark, run, schemas.RATING_BY_MOVIE, buckets)
-    table.upsert(seed_rows(read_table(spark, data_dir, "rating_by_movie"), schemas.RATING_BY_MOVIE.columns))
-    return table
+def _stored_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seed_rows(read_table(spark, data_dir, "rating_by_movie"), schemas.RATING_BY_MOVIE.columns)
 
 
 def _decoded_stream(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
@@ -64,42 +60,56 @@ def stream_read_messages(spark: SparkSession, data_dir: str, topics=schemas.TOPI
     return spark.read.schema(schemas.MESSAGES).parquet(f"{run}/messages")
 
 
-def stream_ingest_ratings(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored ratings kept current from the message stream."""
     run = _run_folder(spark, "stream_ingest_ratings")
-    table = _seeded_ratings(spark, run, data_dir, buckets)
+    table = _changes(spark, run, schemas.RATING_BY_MOVIE)
+    table.upsert(_stored_ratings(spark, data_dir))
     query = ingest.ingest_ratings(stream_messages(spark, _source(data_dir)), table, f"{run}/checkpoint",
                                   quarantine=f"{run}/quarantine", trigger=EVERY_SECOND)
     drain(query)
     return table.read()
 
 
-def stream_ingest_restartable(spark: SparkSession, data_dir: str, buckets: int = 16,
-                              restarts: int = 2) -> DataFrame:
-    """Checkpointed ingest into an empty table, stopped and started again on one checkpoint."""
+def stream_ingest_restartable(spark: SparkSession, data_dir: str, restarts: int = 2) -> DataFrame:
+    """Checkpointed ingest into an empty table, stopped while messages are left and started again."""
     run = _run_folder(spark, "stream_ingest_restartable")
-    table = _table(spark, run, schemas.RATING_BY_MOVIE, buckets)
-    for _ in range(1 + restarts):
-        query = ingest.ingest_ratings(stream_messages(spark, _source(data_dir)), table, f"{run}/checkpoint",
-                                      quarantine=f"{run}/quarantine", trigger=EVERY_SECOND)
-        drain(query)
+    table = _changes(spark, run, schemas.RATING_BY_MOVIE)
+    source = split_log(spark, data_dir, f"{run}/log", 1 + restarts)
+
+    def start():
+        return ingest.ingest_ratings(stream_messages(spark, source), table, f"{run}/checkpoint",
+                                     quarantine=f"{run}/quarantine", trigger=EVERY_SECOND)
+
+    for _ in range(restarts):
+        stop_after_batch(start())
+    drain(start())
     return table.read()
 
 
+def split_log(spark: SparkSession, data_dir: str, path: str, parts: int) -> MessageSource:
+    """The message table as several files, of which a micro-batch reads one."""
+    piece = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(parts))
+    messages = read_table(spark, data_dir, "rating_messages")
+    for part in range(parts):
+        messages.where(piece == part).coalesce(1).write.mode("append").parquet(path)
+    return MessageSource(path=path, max_per_trigger=1)
+
+
 def stream_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first rows of every micro-batch, kept beside the ingest write."""
     run = _run_folder(spark, "stream_preview")
-    table = _table(spark, run, schemas.RATING_BY_MOVIE)
+    table = _changes(spark, run, schemas.RATING_BY_MOVIE)
     query = ingest.ingest_ratings(stream_messages(spark, _source(data_dir)), table, f"{run}/checkpoint",
                                   trigger=AVAILABLE_NOW, preview=n, preview_path=f"{run}/preview")
     run_to_end(query)
     return spark.read.parquet(f"{run}/preview")
 
 
-def _enriched_run(spark: SparkSession, data_dir: str, buckets: int):
+def _enriched_run(spark: SparkSession, data_dir: str):
     run = _run_folder(spark, "stream_ingest_enriched")
-    table = _table(spark, run, schemas.MOVIES_WITH_RATINGS, buckets)
-    unmatched = _table(spark, run, schemas.UNMATCHED_RATINGS, buckets)
+    table = _changes(spark, run, schemas.MOVIES_WITH_RATINGS)
+    unmatched = _changes(spark, run, schemas.UNMATCHED_RATINGS)
     movies = read_table(spark, data_dir, "movies").persist()
     try:
         query = ingest.ingest_enriched(spark, stream_messages(spark, _source(data_dir)), movies, table,
@@ -111,24 +121,24 @@ def _enriched_run(spark: SparkSession, data_dir: str, buckets: int):
     return table, unmatched
 
 
-def stream_ingest_enriched(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+def stream_ingest_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings joined to the catalogue, kept current from the stream."""
-    table, _ = _enriched_run(spark, data_dir, buckets)
+    table, _ = _enriched_run(spark, data_dir)
     return table.read()
 
 
-def stream_unmatched_ratings(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+def stream_unmatched_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side output of the enriched stream: ratings of unknown movies."""
-    _, unmatched = _enriched_run(spark, data_dir, buckets)
+    _, unmatched = _enriched_run(spark, data_dir)
     return unmatched.read()
 
 
 def stream_movie_summary_upkeep(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
     """The movie summary kept current while the stream updates the stored ratings."""
     run = _run_folder(spark, "stream_movie_summary_upkeep")
-    ratings = _seeded_ratings(spark, run, data_dir, buckets)
-    summary_table = _table(spark, run, schemas.MOVIE_SUMMARY, max(1, buckets // 4))
-    partials = _table(spark, run, schemas.MOVIE_BUCKET_STATS, buckets)
+    ratings, summary_table, partials = (KeyedTable(spark, f"{run}/{spec.name}", spec, n) for spec, n in (
+        (schemas.RATING_BY_MOVIE, buckets), (schemas.MOVIE_SUMMARY, max(1, buckets // 4)), (schemas.MOVIE_BUCKET_STATS, buckets)))
+    ratings.upsert(_stored_ratings(spark, data_dir))
     upkeep = ingest.SummaryUpkeep(ratings, read_table(spark, data_dir, "movies"), summary_table, partials)
     upkeep.initialize()
     query = ingest.ingest_ratings(stream_messages(spark, _source(data_dir)), ratings, f"{run}/checkpoint",
@@ -137,101 +147,85 @@ def stream_movie_summary_upkeep(spark: SparkSession, data_dir: str, buckets: int
     return summary_table.read()
 
 
-def _averages(spark: SparkSession, data_dir: str, name: str, length_s: int, slide_s: int, time_ms=None,
-              topics=schemas.TOPICS, with_counts: bool = False):
+def _window_means(spark: SparkSession, data_dir: str, name: str, length_s: int, slide_s: int, time_ms=None,
+                  topics=schemas.TOPICS, keys=("movie_id",), key_type: DataType = LongType(), prepare=lambda decoded: decoded) -> DataFrame:
+    """Means per window, added up from the sums that the stream left. ``prepare`` gives decoded messages their keys."""
     run = _run_folder(spark, name)
-    decoded = _decoded_stream(spark, data_dir, topics=tuple(topics))
-    table = _table(spark, run, schemas.AVERAGE_RATING)
-    counts = _table(spark, run, schemas.WINDOW_COUNTS) if with_counts else None
-    stream = windows.mean_by_window(decoded, time_ms=time_ms, length_s=length_s, slide_s=slide_s)
-    after = windows.counts_follow(table, counts) if with_counts else None
-    run_to_end(windows.upsert_windows(stream, table, f"{run}/checkpoint", AVAILABLE_NOW, after=after))
-    return table, counts
+    spec = windows.batch_sums_spec([StructField(k, key_type) for k in keys])
+    sums, seen = _changes(spark, run, spec), SeenPositions(spark, f"{run}/seen")
+    time_ms = F.unix_millis("arrival") if time_ms is None else time_ms
+    run_to_end(windows.add_up_slots(
+        stream_messages(spark, _source(data_dir, topics=tuple(topics))), sums, seen, f"{run}/checkpoint",
+        lambda fresh: windows.slot_sums(prepare(parsing.decode_messages(fresh)), keys, time_ms, slide_s), AVAILABLE_NOW))
+    return windows.means_from_slots(sums.read(), keys, length_s, slide_s)
 
 
 def stream_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating per movie over 60 s of arrivals, every 5 s."""
-    table, _ = _averages(spark, data_dir, "stream_sliding_average", 60, 5)
-    return table.read()
+    return _window_means(spark, data_dir, "stream_sliding_average", 60, 5)
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings and distinct movies per sliding window end."""
-    _, counts = _averages(spark, data_dir, "stream_window_counts", 60, 5, with_counts=True)
-    return counts.read()
+    return windows.window_counts(_window_means(spark, data_dir, "stream_window_counts", 60, 5))
 
 
 def stream_tumbling_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating per movie per minute of arrival."""
-    table, _ = _averages(spark, data_dir, "stream_tumbling_average", 60, 60)
-    return table.read()
+    return _window_means(spark, data_dir, "stream_tumbling_average", 60, 60)
 
 
 def stream_sliding_average_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding mean per movie placed by the time carried in live messages."""
-    table, _ = _averages(spark, data_dir, "stream_sliding_average_event_time", 60, 5,
-                         time_ms=F.col("timestamp"), topics=("ratings",))
-    return table.read()
+    return _window_means(spark, data_dir, "stream_sliding_average_event_time", 60, 5, time_ms=F.col("timestamp"),
+                         topics=("ratings",))
 
 
 def stream_category_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding 60 s mean rating per category of the enriched stream."""
-    run = _run_folder(spark, "stream_category_sliding_average")
     catalogue = read_table(spark, data_dir, "movies").select(
-        "movie_id", F.array_distinct("categories").alias("categories")).persist()
-    once = windows.exactly_once(_decoded_stream(spark, data_dir))
-    exploded = (once.join(broadcast_if_small(catalogue), "movie_id", "inner")
-                .select("*", F.explode("categories").alias("category")).drop("categories"))
-    stream = windows.mean_by_window(exploded, keys=("category",), once=True)
-    table = _table(spark, run, schemas.CATEGORY_AVERAGE)
+        "movie_id", F.explode(F.array_distinct("categories")).alias("category")).persist()
+    side = broadcast_if_small(catalogue)
     try:
-        run_to_end(windows.upsert_windows(stream, table, f"{run}/checkpoint", AVAILABLE_NOW))
+        return _window_means(spark, data_dir, "stream_category_sliding_average", 60, 5, keys=("category",), key_type=StringType(),
+                             prepare=lambda decoded: decoded.join(side, "movie_id").where("category is not null"))
     finally:
         catalogue.unpersist()
-    return table.read()
 
 
 def stream_top_movies_per_minute(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most rated movies of each minute of arrivals."""
-    run = _run_folder(spark, "stream_top_movies_per_minute")
-    once = windows.exactly_once(_decoded_stream(spark, data_dir))
-    counts_stream = (once.groupBy(F.window("arrival", "60 seconds"), "movie_id")
-                     .agg(F.count("*").alias("n"))
-                     .select("movie_id", windows.window_end_ms().alias("timestamp"), "n"))
-    counts = _table(spark, run, schemas.MOVIE_MINUTE_COUNTS)
-    top = _table(spark, run, schemas.TOP_MOVIES)
-    run_to_end(windows.upsert_windows(counts_stream, counts, f"{run}/checkpoint", AVAILABLE_NOW,
-                                      after=windows.top_follow(counts, top, k)))
-    return top.read()
+    return windows.top_k(_window_means(spark, data_dir, "stream_top_movies_per_minute", 60, 60), k)
 
 
 def stream_topic_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and minute of arrival: messages, repeated deliveries and undecodable ones."""
     run = _run_folder(spark, "stream_topic_minute_counts")
-    raw = stream_messages(spark, _source(data_dir))
-    rows_stream = (raw.groupBy(F.window("timestamp", "60 seconds"), "topic")
-                   .agg(F.count("*").alias("n_rows"))
-                   .select("topic", windows.window_end_ms().alias("timestamp"), "n_rows"))
-    once = (parsing.classify_messages(raw)
-            .dropDuplicates(["topic", "partition", "offset"]))
-    positions_stream = (once.groupBy(F.window("timestamp", "60 seconds"), "topic")
-                        .agg(F.count("*").alias("n_messages"),
-                             F.count_if(F.col("reason").isNotNull()).alias("n_rejected"))
-                        .select("topic", windows.window_end_ms().alias("timestamp"), "n_messages", "n_rejected"))
-    rows = _table(spark, run, schemas.TOPIC_MINUTE_ROWS)
-    positions = _table(spark, run, schemas.TOPIC_MINUTE_POSITIONS)
-    run_to_end(windows.upsert_windows(rows_stream, rows, f"{run}/checkpoint-rows", AVAILABLE_NOW),
-               windows.upsert_windows(positions_stream, positions, f"{run}/checkpoint-positions", AVAILABLE_NOW))
-    return (rows.read().join(positions.read(), ["topic", "timestamp"])
-            .select("topic", "timestamp", "n_messages", (F.col("n_rows") - F.col("n_messages")).alias("n_copies"),
-                    "n_rejected"))
+    counts, seen = _changes(spark, run, schemas.TOPIC_SLOT_COUNTS).ensure(), SeenPositions(spark, f"{run}/seen")
+    slot = windows.slot_of(F.unix_millis("timestamp"), 60)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with seen.unseen(batch, batch_id) as fresh:
+            kinds = batch.select("topic", slot.alias("slot"), F.lit("row").alias("kind")).unionByName(
+                parsing.classify_messages(fresh).select("topic", slot.alias("slot"), F.when(
+                    F.col("reason").isNull(), "message").otherwise("rejected").alias("kind")))
+            summed = kinds.groupBy("topic", "slot").agg(
+                F.count_if(F.col("kind") == "row").alias("n_rows"), F.count_if(F.col("kind") != "row").alias("n_messages"),
+                F.count_if(F.col("kind") == "rejected").alias("n_rejected"))
+            counts.upsert(summed.withColumn("batch_id", F.lit(batch_id)), order=batch_order(batch_id))
+
+    run_to_end(start_batches(stream_messages(spark, _source(data_dir)), skip_empty(process), f"{run}/checkpoint",
+                             AVAILABLE_NOW, "append"))
+    total = counts.read().groupBy("topic", (F.col("slot") + 60_000).alias("timestamp")).agg(
+        *(F.sum(c).alias(c) for c in ("n_rows", "n_messages", "n_rejected")))
+    return total.select("topic", "timestamp", "n_messages", (F.col("n_rows") - F.col("n_messages")).alias("n_copies"), "n_rejected")
 
 
 def approx_distinct_users_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per sliding 60 s window of arrivals."""
     run = _run_folder(spark, "approx_distinct_users_per_window")
     stream = windows.distinct_users_by_window(_decoded_stream(spark, data_dir))
-    table = _table(spark, run, schemas.WINDOW_USERS)
+    table = KeyedTable(spark, f"{run}/{schemas.WINDOW_USERS.name}", schemas.WINDOW_USERS, 8, period_column="timestamp")
     run_to_end(windows.upsert_windows(stream, table, f"{run}/checkpoint", AVAILABLE_NOW))
     return table.read()
 
@@ -241,7 +235,7 @@ def stream_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_folder(spark, "stream_distinct_messages")
     run_to_end(log.start_distinct_log(stream_messages(spark, _source(data_dir)), f"{run}/messages",
                                       f"{run}/checkpoint", trigger=AVAILABLE_NOW))
-    return spark.read.schema(schemas.MESSAGES).parquet(f"{run}/messages")
+    return ChangeTable(spark, f"{run}/messages", schemas.DISTINCT_MESSAGES).read()
 
 
 def archive_decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,22 +102,10 @@ WINDOW_COUNTS = TableSpec("window_counts", _struct(
     ("timestamp", LongType()), ("n_ratings", LongType()), ("n_movies", LongType()),
 ), ("timestamp",))
 
-MOVIE_MINUTE_COUNTS = TableSpec("movie_minute_counts", _struct(
-    ("movie_id", LongType()), ("timestamp", LongType()), ("n", LongType()),
-), ("timestamp", "movie_id"))
-
-TOP_MOVIES = TableSpec("top_movies_per_minute", _struct(
-    ("timestamp", LongType()), ("rank", IntegerType()), ("movie_id", LongType()), ("n", LongType()),
-), ("timestamp", "rank"))
-
-TOPIC_MINUTE_ROWS = TableSpec("topic_minute_rows", _struct(
-    ("topic", StringType()), ("timestamp", LongType()), ("n_rows", LongType()),
-), ("topic", "timestamp"))
-
-TOPIC_MINUTE_POSITIONS = TableSpec("topic_minute_positions", _struct(
-    ("topic", StringType()), ("timestamp", LongType()),
-    ("n_messages", LongType()), ("n_rejected", LongType()),
-), ("topic", "timestamp"))
+TOPIC_SLOT_COUNTS = TableSpec("topic_slot_counts", _struct(
+    ("batch_id", LongType()), ("slot", LongType()), ("topic", StringType()),
+    ("n_rows", LongType()), ("n_messages", LongType()), ("n_rejected", LongType()),
+), ("batch_id", "slot", "topic"))
 
 WINDOW_USERS = TableSpec("window_distinct_users", _struct(
     ("timestamp", LongType()), ("n_users_est", LongType()),
@@ -129,6 +117,13 @@ UNMATCHED_RATINGS = TableSpec("unmatched_ratings", _struct(
     ("timestamp", LongType()),
 ), ("topic", "partition", "offset"))
 
+REJECTED_MESSAGES = TableSpec("rejected_messages", _struct(
+    ("topic", StringType()), ("partition", IntegerType()), ("offset", LongType()), ("arrival", TimestampType()),
+    ("key", StringType()), ("value", StringType()), ("reason", StringType()),
+), ("topic", "partition", "offset"))
+
+DISTINCT_MESSAGES = TableSpec("distinct_messages", MESSAGES, ("topic", "partition", "offset"))
+
 MOVIE_BUCKET_STATS = TableSpec("movie_bucket_stats", _struct(
     ("movie_id", LongType()), ("part", IntegerType()), ("n_rows", LongType()),
     ("n_ratings", LongType()), ("rating_sum", DoubleType()), ("max_rating", FloatType()),

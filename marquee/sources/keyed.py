@@ -18,9 +18,8 @@ so a job that fails before then leaves the previous ones in place; one killed
 while the finished folders replace the old ones can lose a partition, which
 must then be loaded again. A replayed upsert of the same rows leaves the table
 unchanged. There must be a
-single writer per table at a time. For very high write rates into a very large
-table a table format with ``MERGE INTO`` (Delta Lake, Iceberg) is the better
-sink; the bucket count ``B`` should be chosen so that a bucket (per period)
+single writer per table at a time. For frequent small writes take a
+``ChangeTable`` (``marquee.sources.changes``). The bucket count ``B`` should be chosen so that a bucket (per period)
 holds roughly 0.5-1 GB.
 """
 
@@ -166,18 +165,6 @@ class KeyedTable:
             df = df.where(F.col(BUCKET).isin(list(buckets)))
         return df.select(*self.spec.columns, BUCKET)
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """Rows whose values in the columns of ``keys`` appear in ``keys``.
-
-        On a table with periods, only the periods those rows can lie in are
-        read (``keys`` must then hold the period column).
-        """
-        df = self._read_stored()
-        if self.period_column:
-            periods = sorted(r[0] for r in keys.select(self.period_of().alias("p")).distinct().collect())
-            df = df.where(F.col(PERIOD).isin(periods))
-        return df.select(*self.spec.columns).join(keys, list(keys.columns), "left_semi")
-
     def lookup(self, **key_values) -> DataFrame:
         """Rows matching a key prefix; a full key also prunes to one bucket."""
         unknown = set(key_values) - set(self.key)

@@ -21,8 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators import parsing
 from marquee.operators.joins import broadcast_if_small
-from marquee.operators.latest import ORDER, STAGE_BATCHES, message_order, write_order
-from marquee.schemas import RATING_BY_MOVIE
+from marquee.operators.latest import ORDER, STAGE_BATCHES, batch_order, message_order, write_order
+from marquee.schemas import RATING_BY_MOVIE, REJECTED_MESSAGES
+from marquee.sources.changes import ChangeTable
 from marquee.sources.keyed import BUCKET, KeyedTable
 from marquee.streaming.runner import EVERY_SECOND, skip_empty, start_batches
 
@@ -34,13 +35,14 @@ UNMATCHED_COLUMNS = ["topic", "partition", "offset", "user_id", "movie_id", "rat
 
 
 def write_quarantine(rejected: DataFrame, path: str | None, batch_id: int) -> None:
-    """Append a micro-batch's rejected messages, tagged with the batch id.
-
-    The quarantine is append-only: a micro-batch replayed after a failure may
-    add its rejected messages again under the same batch id.
-    """
+    """Append a micro-batch's rejected messages to the quarantine table at ``path``."""
     if path:
-        rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
+        quarantined(rejected.sparkSession, path).upsert(rejected, order=batch_order(batch_id))
+
+
+def quarantined(spark: SparkSession, path: str) -> ChangeTable:
+    """The rejected messages at ``path``, each log position once, however often its micro-batch was repeated."""
+    return ChangeTable(spark, path, REJECTED_MESSAGES)
 
 
 def write_preview(batch: DataFrame, n: int, path: str | None, batch_id: int) -> None:
@@ -60,10 +62,14 @@ def _decoded_rows(batch: DataFrame, quarantine: str | None, batch_id: int) -> Da
     return parsing.valid(classified, parsing.decoded_columns())
 
 
-def ingest_ratings(messages: DataFrame, table: KeyedTable, checkpoint: str,
+def ingest_ratings(messages: DataFrame, table: KeyedTable | ChangeTable, checkpoint: str,
                    quarantine: str | None = None, trigger=EVERY_SECOND, preview: int = 0,
                    preview_path: str | None = None, summary: "SummaryUpkeep | None" = None) -> StreamingQuery:
-    """Decode the message stream and upsert every micro-batch into ``table``."""
+    """Decode the message stream and upsert every micro-batch into ``table``.
+
+    A ``ChangeTable`` takes small batches at a cost that doesn't grow with the
+    table. ``summary`` needs a ``KeyedTable``, whose buckets it follows.
+    """
     table.ensure()
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -81,8 +87,8 @@ def ingest_ratings(messages: DataFrame, table: KeyedTable, checkpoint: str,
     return start_batches(messages, skip_empty(process), checkpoint, trigger, "append")
 
 
-def ingest_enriched(spark: SparkSession, messages: DataFrame, movies: DataFrame, table: KeyedTable,
-                    unmatched: KeyedTable, checkpoint: str, quarantine: str | None = None,
+def ingest_enriched(spark: SparkSession, messages: DataFrame, movies: DataFrame, table: ChangeTable,
+                    unmatched: ChangeTable, checkpoint: str, quarantine: str | None = None,
                     trigger=EVERY_SECOND) -> StreamingQuery:
     """Join each micro-batch to the catalogue and upsert it into the enriched table.
 

@@ -1,8 +1,9 @@
 """Exactly-once copies of the message log: deduplicated and archived streams.
 
-Both use Spark's file sink, whose commit log makes every micro-batch land
-exactly once across restarts, and a deduplication on the log position. Its state
-keeps every position, unless a watermark allows older ones to be dropped.
+The deduplicated log is a change table. The archive uses Spark's file sink,
+whose commit log makes every micro-batch land exactly once across restarts, and
+Spark's deduplication, whose state keeps every position unless a watermark
+allows older ones to be dropped.
 """
 
 from __future__ import annotations
@@ -12,20 +13,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators import parsing
-from marquee.sources.messages import MESSAGE_COLUMNS
-from marquee.streaming.runner import EVERY_SECOND, start_files
+from marquee.operators.latest import batch_order
+from marquee.schemas import DISTINCT_MESSAGES
+from marquee.sources.changes import ChangeTable
+from marquee.streaming.positions import SeenPositions
+from marquee.streaming.runner import EVERY_SECOND, skip_empty, start_batches, start_files
 from marquee.streaming.windows import exactly_once
 
 
-def distinct_messages(messages: DataFrame, watermark: str | None = None) -> DataFrame:
-    """The message stream with copies of a log position removed."""
-    return exactly_once(messages, "timestamp", watermark).select(*MESSAGE_COLUMNS)
+def start_distinct_log(messages: DataFrame, path: str, checkpoint: str, trigger=EVERY_SECOND) -> StreamingQuery:
+    """Write the message log without copies of a position to the change table at ``path``.
 
+    Positions already written are remembered as intervals in ``<path>-seen``.
+    """
+    spark = messages.sparkSession
+    table = ChangeTable(spark, path, DISTINCT_MESSAGES).ensure()
+    seen = SeenPositions(spark, f"{path}-seen")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with seen.unseen(batch, batch_id) as fresh:
+            table.upsert(fresh, order=batch_order(batch_id))
 
-def start_distinct_log(messages: DataFrame, path: str, checkpoint: str, trigger=EVERY_SECOND,
-                       watermark: str | None = None) -> StreamingQuery:
-    """Write the deduplicated message log to ``path``."""
-    return start_files(distinct_messages(messages, watermark), path, checkpoint, trigger=trigger)
+    return start_batches(messages, skip_empty(process), checkpoint, trigger, "append")
 
 
 def archive_rows(messages: DataFrame, watermark: str | None = None) -> DataFrame:

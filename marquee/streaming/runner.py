@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -89,6 +90,17 @@ def drain(*queries: StreamingQuery) -> None:
             raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
+def stop_after_batch(query: StreamingQuery) -> None:
+    """Stop a query as soon as it has finished a micro-batch, whatever is left to read."""
+    try:
+        while query.isActive and query.lastProgress is None:
+            time.sleep(0.05)
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {query.exception()}")
+
+
 def skip_empty(process: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Wrap a batch function so that empty micro-batches write nothing."""
     def run(batch: DataFrame, batch_id: int) -> None:

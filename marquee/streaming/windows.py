@@ -1,27 +1,32 @@
-"""Windowed aggregates over the decoded rating stream.
+"""Windowed aggregates over the rating log.
 
-Windows are ``window(time, length, slide)`` aligned to the epoch: a window
+Windows have a length and a slide and are aligned to the epoch: a window
 ending at E holds times in [E - length, E), and E is reported in epoch
 milliseconds. Exact copies of a log position are dropped (resent events at a
-new position still count). Aggregates run in update mode and each micro-batch
-upserts the windows it changed into a keyed table, so the table always holds
-the current value of every window, and a window touched by a late message is
-corrected in place. No watermark applies unless one is asked for: parts of a
-log may be read in any order and none of their messages is lost. State then
-grows with the log, on disk.
+new position still count).
+
+A micro-batch adds up its new messages per slot, a stretch of time as long as
+the slide, and appends the sums. Windows are added up from slots when they are
+read. So a late message just adds to its slot, no message is lost in whatever
+order the log is read, and nothing but the intervals of seen positions is kept
+between batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from marquee.operators.latest import batch_order
+from marquee.schemas import TableSpec
+from marquee.sources.changes import ChangeTable
 from marquee.sources.keyed import KeyedTable
-from marquee.streaming.runner import EVERY_SECOND, start_batches
+from marquee.streaming.positions import SeenPositions
+from marquee.streaming.runner import EVERY_SECOND, skip_empty, start_batches
 
 
 def exactly_once(decoded: DataFrame, time_col: str = "arrival", watermark: str | None = None) -> DataFrame:
@@ -41,28 +46,53 @@ def window_end_ms(window_col: str = "window") -> Column:
     return F.unix_millis(F.col(f"{window_col}.end"))
 
 
-def window_ends(time_ms: Column, length_s: int, slide_s: int) -> Column:
-    """The ends (epoch ms) of all windows that hold a time, which may be any 64-bit number.
+def slot_of(time_ms: Column, slide_s: int) -> Column:
+    """The start (epoch ms) of the slot that holds a time, which may be any 64-bit number; null where it doesn't fit."""
+    return F.try_subtract(time_ms, F.pmod(time_ms, F.lit(slide_s * 1000)))
 
-    Ends that don't fit 64 bits are null.
-    """
-    first = F.try_subtract(time_ms, F.pmod(time_ms, F.lit(slide_s * 1000)))
-    return F.array(*(F.try_add(first, F.lit(slide_s * 1000 * (i + 1))) for i in range(length_s // slide_s)))
+
+def slot_sums(rows: DataFrame, keys: Sequence[str], time_ms: Column, slide_s: int) -> DataFrame:
+    """Per key and slot: sum and number of ratings."""
+    return (rows.select(*keys, "rating", slot_of(time_ms, slide_s).alias("slot")).where("slot is not null")
+            .groupBy("slot", *keys).agg(F.sum("rating").alias("rating_sum"), F.count("*").alias("n")))
+
+
+def means_from_slots(sums: DataFrame, keys: Sequence[str], length_s: int, slide_s: int) -> DataFrame:
+    """Mean rating and count per key and window. ``length_s`` is a multiple of ``slide_s``."""
+    slots = sums.groupBy("slot", *keys).agg(F.sum("rating_sum").alias("rating_sum"), F.sum("n").alias("n"))
+    ends = F.array(*(F.try_add("slot", F.lit(slide_s * 1000 * (i + 1))) for i in range(length_s // slide_s)))
+    return (slots.select(*keys, "rating_sum", "n", F.explode(ends).alias("timestamp")).where("timestamp is not null")
+            .groupBy("timestamp", *keys).agg((F.sum("rating_sum") / F.sum("n")).alias("average_rating"), F.sum("n").alias("n"))
+            .select(*keys, "timestamp", "average_rating", "n"))
 
 
 def mean_by_window(decoded: DataFrame, keys: Sequence[str] = ("movie_id",), time_ms: Column | None = None,
-                   length_s: int = 60, slide_s: int = 5, once: bool = False) -> DataFrame:
-    """Mean rating and count per key and window, copies of a position counted once.
+                   length_s: int = 60, slide_s: int = 5) -> DataFrame:
+    """Mean rating and count per key and window of a decoded log, copies of a position counted once.
 
     Windows are placed by arrival, or by ``time_ms`` (epoch milliseconds).
-    ``once`` says that copies are gone already, e.g. where one message fans out
-    to several keys afterwards. ``length_s`` is a multiple of ``slide_s``.
     """
     time_ms = F.unix_millis("arrival") if time_ms is None else time_ms
-    rows = (decoded if once else exactly_once(decoded)).select(
-        *keys, "rating", F.explode(window_ends(time_ms, length_s, slide_s)).alias("_end")).where("_end is not null")
-    return (rows.groupBy("_end", *keys).agg(F.avg("rating").alias("average_rating"), F.count("*").alias("n"))
-            .select(*keys, F.col("_end").alias("timestamp"), "average_rating", "n"))
+    return means_from_slots(slot_sums(exactly_once(decoded), keys, time_ms, slide_s), keys, length_s, slide_s)
+
+
+def batch_sums_spec(keys: Sequence[StructField]) -> TableSpec:
+    """Sums of one micro-batch per key and slot. The batch is part of the key, so a repeated one doesn't count twice."""
+    fields = [StructField("batch_id", LongType()), StructField("slot", LongType()), *keys,
+              StructField("rating_sum", DoubleType()), StructField("n", LongType())]
+    return TableSpec("slot_sums", StructType(fields), ("batch_id", "slot", *(k.name for k in keys)))
+
+
+def add_up_slots(messages: DataFrame, sums: ChangeTable, seen: SeenPositions, checkpoint: str,
+                 summed: Callable[[DataFrame], DataFrame], trigger=EVERY_SECOND) -> StreamingQuery:
+    """Append what ``summed`` makes of the new messages of each micro-batch to ``sums``."""
+    sums.ensure()
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with seen.unseen(batch, batch_id) as fresh:
+            sums.upsert(summed(fresh).withColumn("batch_id", F.lit(batch_id)), order=batch_order(batch_id))
+
+    return start_batches(messages, skip_empty(process), checkpoint, trigger, "append")
 
 
 def distinct_users_by_window(decoded: DataFrame, time_col: str = "arrival", length: str = "60 seconds",
@@ -73,23 +103,12 @@ def distinct_users_by_window(decoded: DataFrame, time_col: str = "arrival", leng
             .select(window_end_ms().alias("timestamp"), "n_users_est"))
 
 
-def upsert_windows(stream: DataFrame, table: KeyedTable, checkpoint: str, trigger=EVERY_SECOND,
-                   after=None) -> StreamingQuery:
-    """Run a windowed aggregate in update mode, upserting changed windows into ``table``.
-
-    ``after(changed, batch_id)`` runs after each upsert with the changed rows,
-    for tables derived from this one.
-    """
+def upsert_windows(stream: DataFrame, table: KeyedTable, checkpoint: str, trigger=EVERY_SECOND) -> StreamingQuery:
+    """Run a windowed aggregate in update mode, upserting changed windows into ``table``."""
     table.ensure()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            table.upsert(batch, order=batch_order(batch_id))
-            if after is not None:
-                after(batch, batch_id)
-        finally:
-            batch.unpersist()
+        table.upsert(batch, order=batch_order(batch_id))
 
     return start_batches(stream, process, checkpoint, trigger, "update")
 
@@ -100,28 +119,8 @@ def window_counts(averages: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("n_ratings"), F.count("*").alias("n_movies"))
 
 
-def counts_follow(averages: KeyedTable, counts: KeyedTable):
-    """An ``after`` hook keeping a window-count table in step with the average table."""
-    counts.ensure()
-
-    def refresh(changed: DataFrame, batch_id: int) -> None:
-        ends = changed.select("timestamp").distinct()
-        counts.upsert(window_counts(averages.read_matching(ends)), order=batch_order(batch_id))
-    return refresh
-
-
 def top_k(counts: DataFrame, k: int = 10) -> DataFrame:
     """Per window end, the k movies with most messages (ties by movie id), ranked from 1."""
     rank = F.row_number().over(Window.partitionBy("timestamp").orderBy(F.col("n").desc(), F.col("movie_id")))
     return (counts.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
             .select("timestamp", "rank", "movie_id", "n"))
-
-
-def top_follow(counts: KeyedTable, top: KeyedTable, k: int = 10):
-    """An ``after`` hook keeping a per-window top-k table in step with a count table."""
-    top.ensure()
-
-    def refresh(changed: DataFrame, batch_id: int) -> None:
-        ends = changed.select("timestamp").distinct()
-        top.upsert(top_k(counts.read_matching(ends), k), order=batch_order(batch_id))
-    return refresh

@@ -5,19 +5,22 @@ from __future__ import annotations
 import glob
 import os
 import shutil
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marquee.operators.latest import ORDER, message_order
+from marquee.operators.latest import ORDER, STAGE_MESSAGES, message_order, write_order
 from marquee.operators import parsing
 from marquee.plans.streams import STREAM_SLIDING_AVERAGE_SQL
-from marquee.schemas import AVERAGE_RATING, RATING_BY_MOVIE, WINDOW_COUNTS
+from marquee.schemas import RATING_BY_MOVIE
+from marquee.sources.changes import ChangeTable
 from marquee.sources.keyed import KeyedTable
 from marquee.sources.messages import MessageSource, stream_messages
 from marquee.sources.tables import read_table
-from marquee.streaming import ingest, windows
+from marquee.streaming import ingest, positions, windows
+from marquee.streaming.positions import SeenPositions
 from marquee.streaming.runner import AVAILABLE_NOW, run_to_end
 from tests.conftest import duck
 from tests.helpers import rows_of, sql_rows
@@ -69,7 +72,7 @@ class _FailOnce:
 def test_ingest_is_independent_of_batch_cuts_and_restarts(spark, small_dir, scratch):
     source = _split_log(spark, small_dir, scratch, parts=5, by_time=False)
     expected = _batch_ingest(spark, small_dir, f"{scratch}/batch")
-    table = KeyedTable(spark, f"{scratch}/stream", RATING_BY_MOVIE, 4)
+    table = ChangeTable(spark, f"{scratch}/stream", RATING_BY_MOVIE)
     failing = _FailOnce(batch_id=2)
     query = ingest.ingest_ratings(stream_messages(spark, source), table, f"{scratch}/cp",
                                   trigger=AVAILABLE_NOW, summary=failing)
@@ -88,17 +91,84 @@ def test_ingest_is_independent_of_batch_cuts_and_restarts(spark, small_dir, scra
     assert rows_of(table.read()) == expected
 
 
-def test_sliding_average_over_many_batches(spark, small_dir, scratch):
-    source = _split_log(spark, small_dir, scratch, parts=4, by_time=True)
-    decoded = parsing.decode_messages(stream_messages(spark, source))
-    table = KeyedTable(spark, f"{scratch}/avg", AVERAGE_RATING, 4)
-    counts = KeyedTable(spark, f"{scratch}/counts", WINDOW_COUNTS, 2)
-    query = windows.upsert_windows(windows.mean_by_window(decoded), table, f"{scratch}/cp", AVAILABLE_NOW,
-                                   after=windows.counts_follow(table, counts))
-    run_to_end(query)
+@pytest.mark.parametrize("by_time", [True, False])
+def test_sliding_average_over_many_batches(spark, small_dir, scratch, by_time):
+    """In any order of the log; one micro-batch fails after its write and is repeated."""
+    source = _split_log(spark, small_dir, scratch, parts=4, by_time=by_time)
+    spec = windows.batch_sums_spec([RATING_BY_MOVIE.schema["movie_id"]])
+    sums, seen, runs = ChangeTable(spark, f"{scratch}/sums", spec), SeenPositions(spark, f"{scratch}/seen"), []
+
+    def summed(fresh):
+        runs.append(1)
+        return windows.slot_sums(parsing.decode_messages(fresh), ["movie_id"], F.unix_millis("arrival"), 5)
+
+    def start(seen):
+        return windows.add_up_slots(stream_messages(spark, source), sums, seen, f"{scratch}/cp", summed, AVAILABLE_NOW)
+
+    class Failing(SeenPositions):
+        @contextmanager
+        def unseen(self, messages, batch_id):
+            with super().unseen(messages, batch_id) as fresh:
+                yield fresh
+            if batch_id == 2:
+                raise RuntimeError("injected failure after the write")
+
+    with pytest.raises(Exception):
+        run_to_end(start(Failing(spark, f"{scratch}/seen")))
+    run_to_end(start(seen))
+    assert len(runs) == 5
     expected, _ = sql_rows(duck(small_dir), STREAM_SLIDING_AVERAGE_SQL)
-    assert rows_of(table.read()) == expected
-    assert rows_of(counts.read()) == rows_of(windows.window_counts(table.read()))
+    assert rows_of(windows.means_from_slots(sums.read(), ["movie_id"], 60, 5)) == expected
+    positions = read_table(spark, small_dir, "rating_messages").select("topic", "partition", "offset").distinct()
+    last = seen.before(99)
+    assert last.agg(F.sum(F.col("last") - F.col("first") + 1)).first()[0] == positions.count()
+    in_a_row = positions.withColumn("gap", F.col("offset") - F.row_number().over(
+        Window.partitionBy("topic", "partition").orderBy("offset"))).select("topic", "partition", "gap").distinct().count()
+    assert last.count() == in_a_row  # as many intervals as runs without a gap
+
+
+def test_positions_are_new_once_and_intervals_end_with_their_span(spark, scratch, monkeypatch):
+    monkeypatch.setattr(positions, "SPAN", 10)
+    seen = SeenPositions(spark, scratch + "/seen")
+    batches = [[3, 4, 4, 9], [5, 4, 12, 10, 9, -1], [6, 7, 8, 11]]
+
+    def new_in(offsets, batch_id, seen):
+        rows = spark.createDataFrame([("t", 0, o, "x") for o in offsets], "topic string, partition int, offset long, value string")
+        with seen.unseen(rows, batch_id) as fresh:
+            return sorted(r["offset"] for r in fresh.collect())
+
+    assert [new_in(b, i, seen) for i, b in enumerate(batches)] == [[3, 4, 9], [-1, 5, 10, 12], [6, 7, 8, 11]]
+    assert sorted((r["first"], r["last"]) for r in seen.before(3).collect()) == [(-1, -1), (3, 9), (10, 12)]
+    # A repeated batch, in a new process, finds what it found before.
+    assert new_in(batches[1], 1, SeenPositions(spark, scratch + "/seen")) == [-1, 5, 10, 12]
+
+
+def test_small_writes_leave_earlier_files_alone(spark, scratch):
+    table = ChangeTable(spark, f"{scratch}/ratings", RATING_BY_MOVIE).ensure()
+    rows = spark.range(2000).selectExpr("id % 100 movie_id", "id user_id", "1.0f rating", "id timestamp")
+    table.upsert(rows, order=write_order(STAGE_MESSAGES, t=F.lit(1)))
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{table.path}/*")}
+    change = rows.limit(200).withColumn("rating", F.lit(2.0))
+    for order in (5, 5, 0):  # the same batch again, and an older one
+        table.upsert(change if order else change.withColumn("rating", F.lit(9.0)), order=write_order(STAGE_MESSAGES, t=F.lit(order)))
+    assert before.items() <= {f: os.path.getmtime(f) for f in glob.glob(f"{table.path}/*")}.items() | {
+        (f, t) for f, t in before.items() if "_SUCCESS" in f}
+    assert table.read().groupBy("rating").count().orderBy("rating").collect() == [(1.0, 1800), (2.0, 200)]
+    compacted = table.compacted(f"{scratch}/compacted")
+    assert compacted.changes().count() == 2000 and rows_of(compacted.read()) == rows_of(table.read())
+    with pytest.raises(Exception):
+        table.upsert(rows.withColumn("user_id", F.lit(None)), order=write_order(STAGE_MESSAGES))
+
+
+def test_preview_shows_rows_of_each_batch(spark, small_dir, scratch):
+    source = _split_log(spark, small_dir, scratch, parts=3, by_time=True)
+    table = ChangeTable(spark, f"{scratch}/stream", RATING_BY_MOVIE)
+    run_to_end(ingest.ingest_ratings(stream_messages(spark, source), table, f"{scratch}/cp", trigger=AVAILABLE_NOW,
+                                     preview=4, preview_path=f"{scratch}/preview"))
+    shown = spark.read.parquet(f"{scratch}/preview")
+    assert {r["batch_id"]: r["count"] for r in shown.groupBy("batch_id").count().collect()} == {0: 4, 1: 4, 2: 4}
+    log = read_table(spark, small_dir, "rating_messages")
+    assert shown.join(log, ["topic", "partition", "offset"], "left_anti").count() == 0
 
 
 def test_window_edges(spark, scratch):
@@ -136,8 +206,8 @@ def test_stream_quarantine_holds_every_undecodable_message(spark, small_dir, scr
     run_to_end(ingest.ingest_ratings(stream_messages(spark, source), table, f"{scratch}/cp",
                                      quarantine=f"{scratch}/quarantine", trigger=AVAILABLE_NOW))
     position = ["topic", "partition", "offset", "reason"]
-    got = rows_of(spark.read.parquet(f"{scratch}/quarantine").select(*position))
-    expected = rows_of(parsing.quarantine_messages(read_table(spark, small_dir, "rating_messages")).select(*position))
+    got = rows_of(ingest.quarantined(spark, f"{scratch}/quarantine").read().select(*position))
+    expected = rows_of(parsing.quarantine_messages(read_table(spark, small_dir, "rating_messages")).select(*position).distinct())
     assert got == expected
 
 
