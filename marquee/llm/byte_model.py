@@ -32,6 +32,8 @@ DEPTH = 5
 #: Contexts of this many bytes are the roots of the subtrees that tasks work on.
 ROOT = 2
 END = b"\0"
+#: Stands for the end of a text among its words, none of which can hold a space.
+LAST_WORD = b" "
 #: Bytes of text in a chunk, and bytes whose contexts are sorted at once.
 CHUNK = 1 << 25
 RUN = 1 << 21
@@ -42,7 +44,7 @@ SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score
 
 def token_keys(documents: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
     """Keys of every document's words and of its end, and where each document starts."""
-    parts = [hashes.array([*document.split(), END]) for document in documents]
+    parts = [hashes.array([*document.split(), LAST_WORD]) for document in documents]
     sizes = np.array([len(part) for part in parts], np.int64)
     return np.concatenate(parts) | TOKEN, np.cumsum(sizes) - sizes
 

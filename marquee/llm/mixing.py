@@ -9,6 +9,7 @@ made of built-in column functions; only the domain totals reach the driver.
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from marquee.llm.shared import stored
 
+log = logging.getLogger(__name__)
+
 #: Labelled documents to learn from, at most.
 SAMPLE_ROWS = 6_000
 FEATURES = 1 << 12
@@ -104,6 +107,9 @@ def fit_rates(documents: DataFrame, weights: dict[str, float], steps: int = 40,
             break
         overlap = np.array(row[count:], float).reshape(count, count)
         multipliers = multipliers + np.linalg.lstsq(overlap + 1e-9 * tokens * np.eye(count), miss, rcond=None)[0]
+    else:
+        if tokens:
+            log.warning("after %s steps the mix still misses its targets by %.3g of all tokens", steps, least / tokens)
     return best
 
 
