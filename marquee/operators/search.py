@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 MOVIE_COLUMNS = ("movie_id", "title", "categories")
 
-# A title term: a maximal run of Unicode letters and digits.
-TERM_PATTERN = r"[\p{L}\p{N}]+"
+# A title term: a maximal run of Unicode letters and decimal digits.
+TERM_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
 def search_category(movies: DataFrame, category: str) -> DataFrame:

@@ -94,15 +94,14 @@ def _block_pair_partials(pdf: pd.DataFrame) -> pd.DataFrame:
                          "dot": dots[rows, cols], "n_common": common[rows, cols]})
 
 
-def _route(rated: DataFrame, norms: DataFrame, blocks: int, user_chunks: int) -> DataFrame:
+def _route(rated: DataFrame, blocks: int, user_chunks: int) -> DataFrame:
     """Send every rating to the block pairs of its block (and to its user chunk)."""
-    with_norm = rated.join(norms, "movie_id").withColumn(
-        "blk", F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int"))
+    placed = rated.withColumn("blk", F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int"))
     pairs = F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)),
                         lambda j: F.struct(F.least(F.col("blk"), j).alias("bi"),
                                            F.greatest(F.col("blk"), j).alias("bj")))
-    return with_norm.select("*", F.explode(pairs).alias("p")).select(
-        "movie_id", "user_id", "rating", "norm", "blk", F.col("p.bi").alias("bi"), F.col("p.bj").alias("bj"),
+    return placed.select("*", F.explode(pairs).alias("p")).select(
+        "movie_id", "user_id", "rating", "blk", F.col("p.bi").alias("bi"), F.col("p.bj").alias("bj"),
         F.pmod(F.xxhash64("user_id"), F.lit(user_chunks)).cast("int").alias("chunk"))
 
 
@@ -126,7 +125,7 @@ def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 5, block_s
     blocks = max(1, math.ceil(sizes["movies"] / block_size))
     per_pair = 2 * sizes["ratings"] / blocks if blocks > 1 else sizes["ratings"]
     user_chunks = max(1, math.ceil(per_pair / rows_per_task))
-    routed = _route(rated, norms.select("movie_id", "norm"), blocks, user_chunks)
+    routed = _route(rated, blocks, user_chunks)
     sums = (routed.groupBy("bi", "bj", "chunk").applyInPandas(_block_pair_partials, PARTIAL_SCHEMA)
             .groupBy("movie_id", "other_movie_id")
             .agg(F.sum("dot").alias("dot"), F.sum("n_common").alias("n_common"))

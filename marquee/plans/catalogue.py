@@ -112,7 +112,7 @@ WHERE list_contains(categories, 'Drama') AND title IS NOT NULL GROUP BY title
 
 FACET_TITLE_TERMS_SQL = """
 SELECT term, count(*) AS movie_count FROM (
-  SELECT DISTINCT movie_id, lower(unnest(regexp_extract_all(title, '[\\p{L}\\p{N}]+'))) AS term
+  SELECT DISTINCT movie_id, lower(unnest(regexp_extract_all(title, '[\\p{L}\\p{Nd}]+'))) AS term
   FROM movies WHERE list_contains(categories, 'Drama') AND title IS NOT NULL
 ) GROUP BY term
 """

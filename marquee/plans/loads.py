@@ -6,8 +6,8 @@
 * Full refresh: stored ratings, then rating files, then the message log, in
   one merge where every file line is older than every message.
 
-Each load is a single scan of the deliveries, one shuffle by key and one write
-of the touched buckets. Rejected rows are written next to the table, never
+Each load is one shuffle by key and one write, in as many tasks as the data
+need. Rejected rows are written next to the table, never
 dropped silently.
 """
 
@@ -25,16 +25,18 @@ from marquee.operators.latest import ORDER, STAGE_FILES, batch_order, keep_last,
 from marquee.plans.deliveries import _MOVIE_LINES, _RATING_LINES
 from marquee.plans.messages import _DECODE
 from marquee.plans.ratings import MOVIE_RATING_SUMMARY_SQL
-from marquee.schemas import MOVIE_SUMMARY, MOVIE_SUMMARY_TEXT, MOVIES, RATING_BY_MOVIE
+from marquee.schemas import MOVIE_SUMMARY, MOVIE_SUMMARY_TEXT, MOVIES, RATING_BY_MOVIE, TableSpec
 from marquee.session import new_run_folder
+from marquee.sources.changes import ChangeTable
 from marquee.sources.keyed import KeyedTable, seed_rows
-from marquee.sources.tables import read_table
-from marquee.sources.text_files import read_text_lines
+from marquee.sources.tables import read_table, write_ordered
+from marquee.sources.text_files import read_text_lines, write_text_lines
 
 log = logging.getLogger(__name__)
 
 RATING_COLUMNS = RATING_BY_MOVIE.columns
 MOVIE_COLUMNS = MOVIES.columns
+Store = KeyedTable | ChangeTable
 
 
 class RatingLoadError(ValueError):
@@ -75,8 +77,8 @@ def check_rating_lines(lines: DataFrame) -> None:
             f"bad number in {row['file']} line {row['line_no']}: {row['line']!r}; nothing was loaded")
 
 
-def load_rating_lines(table: KeyedTable, lines: DataFrame, quarantine_path: str | None = None,
-                      strict: bool = False) -> KeyedTable:
+def load_rating_lines(table: Store, lines: DataFrame, quarantine_path: str | None = None,
+                      strict: bool = False) -> Store:
     """Upsert rating file lines into ``table``; with ``strict`` validate everything first."""
     if strict:
         check_rating_lines(lines)
@@ -84,51 +86,51 @@ def load_rating_lines(table: KeyedTable, lines: DataFrame, quarantine_path: str
     return table
 
 
-def load_rating_files(spark: SparkSession, files: str, table: KeyedTable,
-                      quarantine_path: str | None = None, strict: bool = False) -> KeyedTable:
+def load_rating_files(spark: SparkSession, files: str, table: Store,
+                      quarantine_path: str | None = None, strict: bool = False,
+                      named_by_folder: bool = False) -> Store:
     """Upsert raw rating text files (``user::movie::rating::time`` lines) into ``table``.
 
     Lines are numbered per file across input splits (see
     ``sources.text_files``), so a later line replaces an earlier one exactly
     as with the line table.
     """
-    return load_rating_lines(table, read_text_lines(spark, files), quarantine_path, strict)
+    return load_rating_lines(table, read_text_lines(spark, files, named_by_folder), quarantine_path, strict)
 
 
-def load_movie_files(spark: SparkSession, files: str, table: KeyedTable,
-                     quarantine_path: str | None = None) -> KeyedTable:
+def load_movie_files(spark: SparkSession, files: str, table: Store,
+                     quarantine_path: str | None = None, named_by_folder: bool = False) -> Store:
     """Upsert raw catalogue text files (``id::title::cat|cat`` lines) into ``table``."""
-    table.upsert(movie_line_rows(read_text_lines(spark, files), quarantine_path))
+    table.upsert(movie_line_rows(read_text_lines(spark, files, named_by_folder), quarantine_path))
     return table
 
 
 # -- jobs over a data folder ------------------------------------------------
 
-def _rating_store(spark: SparkSession, name: str, data_dir: str, buckets: int) -> tuple[KeyedTable, str]:
-    run = new_run_folder(spark, name)
-    return KeyedTable(spark, f"{run}/rating_by_movie", RATING_BY_MOVIE, buckets), run
-
-
 def _stored_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return seed_rows(read_table(spark, data_dir, "rating_by_movie"), RATING_COLUMNS)
 
 
-def bulk_load_ratings(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+def _merged(run: str, spec: TableSpec, incoming: DataFrame) -> DataFrame:
+    """A new table with the last of the incoming rows of each key, in as many files as the data need."""
+    return write_ordered(keep_last(incoming, spec.key).select(*spec.columns), f"{run}/{spec.name}", spec.key)
+
+
+def bulk_load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored ratings updated from the rating files; later lines win."""
-    table, run = _rating_store(spark, "bulk_load_ratings", data_dir, buckets)
+    run = new_run_folder(spark, "bulk_load_ratings")
     lines = read_table(spark, data_dir, "rating_lines")
-    incoming = _stored_ratings(spark, data_dir).unionByName(
-        rating_line_rows(lines, f"{run}/quarantine/rating_lines"))
-    table.upsert(incoming)
-    return table.read()
+    return _merged(run, RATING_BY_MOVIE, _stored_ratings(spark, data_dir).unionByName(
+        rating_line_rows(lines, f"{run}/quarantine/rating_lines")))
 
 
-def bulk_load_ratings_strict(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+def bulk_load_ratings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``bulk_load_ratings`` but any line with a bad number aborts the load.
 
     On abort the stored table is left as it was and its rows are returned.
     """
-    table, run = _rating_store(spark, "bulk_load_ratings_strict", data_dir, buckets)
+    run = new_run_folder(spark, "bulk_load_ratings_strict")
+    table = ChangeTable(spark, f"{run}/rating_by_movie", RATING_BY_MOVIE)
     table.upsert(_stored_ratings(spark, data_dir))
     lines = read_table(spark, data_dir, "rating_lines")
     try:
@@ -138,36 +140,48 @@ def bulk_load_ratings_strict(spark: SparkSession, data_dir: str, buckets: int =
     return table.read()
 
 
-def bulk_load_movies(spark: SparkSession, data_dir: str, buckets: int = 4) -> DataFrame:
+def bulk_load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored catalogue updated from the catalogue files; later lines win."""
     run = new_run_folder(spark, "bulk_load_movies")
-    table = KeyedTable(spark, f"{run}/movies", MOVIES, buckets)
     stored = seed_rows(read_table(spark, data_dir, "movies"), MOVIE_COLUMNS)
     lines = read_table(spark, data_dir, "movie_lines")
-    table.upsert(stored.unionByName(movie_line_rows(lines, f"{run}/quarantine/movie_lines")))
-    return table.read()
+    return _merged(run, MOVIES, stored.unionByName(movie_line_rows(lines, f"{run}/quarantine/movie_lines")))
 
 
-def full_rating_store_refresh(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+def load_rating_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored ratings updated from a folder of text files, made of the rating lines; later lines win."""
+    run = new_run_folder(spark, "load_rating_folder")
+    write_text_lines(read_table(spark, data_dir, "rating_lines"), f"{run}/files")
+    table = ChangeTable(spark, f"{run}/rating_by_movie", RATING_BY_MOVIE)
+    table.upsert(_stored_ratings(spark, data_dir))
+    return load_rating_files(spark, f"{run}/files", table, f"{run}/quarantine", named_by_folder=True).read()
+
+
+def load_movie_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored catalogue updated from a folder of text files, made of the catalogue lines; later lines win."""
+    run = new_run_folder(spark, "load_movie_folder")
+    write_text_lines(read_table(spark, data_dir, "movie_lines"), f"{run}/files")
+    table = ChangeTable(spark, f"{run}/movies", MOVIES)
+    table.upsert(seed_rows(read_table(spark, data_dir, "movies"), MOVIE_COLUMNS))
+    return load_movie_files(spark, f"{run}/files", table, f"{run}/quarantine", named_by_folder=True).read()
+
+
+def full_rating_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored ratings updated from the rating files and then from the message log."""
-    table, run = _rating_store(spark, "full_rating_store_refresh", data_dir, buckets)
+    run = new_run_folder(spark, "full_rating_store_refresh")
     lines = read_table(spark, data_dir, "rating_lines")
     messages = read_table(spark, data_dir, "rating_messages")
-    incoming = (_stored_ratings(spark, data_dir)
-                .unionByName(rating_line_rows(lines, f"{run}/quarantine/rating_lines"))
-                .unionByName(message_rows(messages, f"{run}/quarantine/rating_messages")))
-    table.upsert(incoming)
-    return table.read()
+    return _merged(run, RATING_BY_MOVIE, _stored_ratings(spark, data_dir)
+                   .unionByName(rating_line_rows(lines, f"{run}/quarantine/rating_lines"))
+                   .unionByName(message_rows(messages, f"{run}/quarantine/rating_messages")))
 
 
-def nightly_summary_refresh(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+def nightly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh ratings and catalogue from their deliveries, then rebuild the movie summary."""
-    ratings = full_rating_store_refresh(spark, data_dir, buckets)
+    ratings = full_rating_store_refresh(spark, data_dir)
     movies = bulk_load_movies(spark, data_dir)
     run = new_run_folder(spark, "nightly_summary_refresh")
-    summary = KeyedTable(spark, f"{run}/movies_average_ratings", MOVIE_SUMMARY, max(1, buckets // 4))
-    summary.create(rating_ops.movie_summary(ratings, movies))
-    return summary.read()
+    return write_ordered(rating_ops.movie_summary(ratings, movies), f"{run}/{MOVIE_SUMMARY.name}", MOVIE_SUMMARY.key)
 
 
 def rating_store_audit(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:

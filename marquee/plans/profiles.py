@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators import newsletter
 from marquee.operators import ratings as rating_ops
 from marquee.sources.profiles import parse_profile_lines
 from marquee.sources.tables import read_table
@@ -42,6 +43,12 @@ def profile_ratings_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
                                            read_table(spark, data_dir, "rating_by_movie"))
 
 
+def newsletter_picks(spark: SparkSession, data_dir: str, k: int = 10, min_ratings: int = 50) -> DataFrame:
+    """For each newsletter subscriber, the best-rated movies in their favourite categories that they haven't rated."""
+    return newsletter.picks(scan_profile_json(spark, data_dir), read_table(spark, data_dir, "rating_by_movie"),
+                            read_table(spark, data_dir, "movies"), k, min_ratings)
+
+
 # Expected-result SQL (DuckDB dialect).
 
 _PROFILES = """
@@ -86,3 +93,18 @@ SELECT TRY_CAST(j->>'age' AS BIGINT) AS age, j->>'bio' AS bio, j->>'name' AS nam
        CASE WHEN j IS NULL THEN line END AS bad_line
 FROM o
 """
+
+NEWSLETTER_PICKS_SQL = f"""
+WITH p AS ({SCAN_PROFILE_JSON_SQL}),
+asked AS (SELECT user_id FROM p WHERE user_id IS NOT NULL GROUP BY user_id
+          HAVING bool_or(prefs.newsletter) AND bool_and(prefs.newsletter)),
+favourites AS (SELECT DISTINCT user_id, unnest(prefs.categories) AS category FROM p SEMI JOIN asked USING (user_id)),
+means AS (SELECT movie_id, avg(rating) AS avg_rating FROM rating_by_movie GROUP BY movie_id HAVING count(rating) >= 50),
+listed AS (SELECT DISTINCT movie_id, title, unnest(categories) AS category FROM movies),
+offered AS (SELECT DISTINCT f.user_id, l.movie_id, l.title, m.avg_rating
+            FROM favourites f JOIN listed l USING (category) JOIN means m ON m.movie_id = l.movie_id
+            WHERE NOT EXISTS (SELECT 1 FROM rating_by_movie r WHERE r.user_id = f.user_id AND r.movie_id = l.movie_id))
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY avg_rating DESC, movie_id)::INT AS rank,
+       movie_id, title, avg_rating
+FROM offered QUALIFY rank <= 10
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructField
 
+from marquee import ingest as command
 from marquee import schemas
 from marquee.operators import parsing
 from marquee.operators.joins import broadcast_if_small
@@ -22,7 +23,7 @@ from marquee.sources.changes import ChangeTable
 from marquee.sources.keyed import KeyedTable, seed_rows
 from marquee.sources.messages import MessageSource, stream_messages, table_source
 from marquee.sources.tables import read_table
-from marquee.streaming import ingest, log, windows
+from marquee.streaming import ingest, log, sessions, windows
 from marquee.streaming.positions import SeenPositions
 from marquee.streaming.runner import (
     AVAILABLE_NOW, EVERY_SECOND, drain, run_to_end, skip_empty, start_batches, start_files, stop_after_batch,
@@ -221,6 +222,24 @@ def stream_topic_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return total.select("topic", "timestamp", "n_messages", (F.col("n_rows") - F.col("n_messages")).alias("n_copies"), "n_rejected")
 
 
+def stream_user_sessions(spark: SparkSession, data_dir: str, pause_s: int = 600) -> DataFrame:
+    """Each user's live ratings in sessions that a pause ends."""
+    run = _run_folder(spark, "stream_user_sessions")
+    slots, seen = _changes(spark, run, schemas.SESSION_SLOTS), SeenPositions(spark, f"{run}/seen")
+    run_to_end(sessions.start_sessions(stream_messages(spark, _source(data_dir, topics=("ratings",))), slots, seen,
+                                       f"{run}/checkpoint", pause_s, AVAILABLE_NOW))
+    return sessions.sessions_from_slots(slots.read(), pause_s)
+
+
+def run_rating_ingest(spark: SparkSession, data_dir: str, topics: str = "ratings", debug: str = "false") -> DataFrame:
+    """What the ingest command leaves in its table once it has read the whole message log."""
+    run = _run_folder(spark, "run_rating_ingest")
+    args = command.arguments([_source(data_dir).path, f"{run}/checkpoint", debug, "--topics", topics])
+    query, table = command.start(spark, args)
+    drain(query)
+    return table.read()
+
+
 def approx_distinct_users_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per sliding 60 s window of arrivals."""
     run = _run_folder(spark, "approx_distinct_users_per_window")
@@ -262,6 +281,21 @@ _LAST_MESSAGE = _DECODE + """
           PARTITION BY movie_id, user_id ORDER BY arrival DESC, topic DESC, partition DESC, "offset" DESC) = 1)
 """
 
+RUN_RATING_INGEST_SQL = _DECODE + """
+SELECT movie_id, user_id, rating, "timestamp" FROM d WHERE topic = 'ratings' QUALIFY row_number() OVER (
+  PARTITION BY movie_id, user_id ORDER BY arrival DESC, partition DESC, "offset" DESC) = 1
+"""
+
+STREAM_USER_SESSIONS_SQL = _DECODE + """
+, u AS (SELECT DISTINCT partition, "offset", arrival, user_id, movie_id FROM d WHERE topic = 'ratings'),
+b AS (SELECT *, coalesce(epoch_us(arrival) - epoch_us(lag(arrival) OVER w) > 600000000, true) AS begins
+      FROM u WINDOW w AS (PARTITION BY user_id ORDER BY arrival, partition, "offset")),
+placed AS (SELECT *, sum(begins::INT) OVER (PARTITION BY user_id ORDER BY arrival, partition, "offset") AS session FROM b)
+SELECT user_id, min(arrival) AS session_start, max(arrival) AS session_end, count(*) AS n_ratings,
+       count(DISTINCT movie_id) AS n_movies
+FROM placed GROUP BY user_id, session
+"""
+
 STREAM_INGEST_RESTARTABLE_SQL = _LAST_MESSAGE + """
 SELECT movie_id, user_id, rating, "timestamp" FROM l
 """

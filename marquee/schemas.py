@@ -122,6 +122,13 @@ REJECTED_MESSAGES = TableSpec("rejected_messages", _struct(
     ("key", StringType()), ("value", StringType()), ("reason", StringType()),
 ), ("topic", "partition", "offset"))
 
+PUBLISHED_SETS = TableSpec("published_sets", _struct(("name", StringType()), ("folder", StringType())), ("name",))
+
+SESSION_SLOTS = TableSpec("session_slots", _struct(
+    ("batch_id", LongType()), ("user_id", LongType()), ("slot", LongType()), ("movie_id", LongType()),
+    ("first", TimestampType()), ("last", TimestampType()), ("n", LongType()),
+), ("batch_id", "user_id", "slot", "movie_id"))
+
 DISTINCT_MESSAGES = TableSpec("distinct_messages", MESSAGES, ("topic", "partition", "offset"))
 
 MOVIE_BUCKET_STATS = TableSpec("movie_bucket_stats", _struct(

@@ -35,11 +35,16 @@ class ChangeTable:
         """All rows as they were written."""
         return self.spark.read.schema(self.stored_schema).parquet(self.path)
 
-    def ensure(self) -> "ChangeTable":
-        """Create the table, empty, when it does not exist yet."""
+    def exists(self) -> bool:
         try:
             self.changes()
         except AnalysisException:
+            return False
+        return True
+
+    def ensure(self) -> "ChangeTable":
+        """Create the table, empty, when it does not exist yet."""
+        if not self.exists():
             self.spark.createDataFrame([], self.stored_schema).write.mode("append").parquet(self.path)
         return self
 

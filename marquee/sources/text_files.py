@@ -13,11 +13,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_text_lines(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Text files under ``path`` as (file, line_no, line), line_no 1-based per file."""
-    raw = (spark.read.options(**options).text(path)
+def write_text_lines(lines: DataFrame, path: str) -> None:
+    """Write (file, line_no, line) as text, one file in the folder ``file=<name>`` for each name, lines in order."""
+    (lines.repartition("file").sortWithinPartitions("file", "line_no")
+     .select(F.col("line").alias("value"), "file").write.partitionBy("file").text(path))
+
+
+def read_text_lines(spark: SparkSession, path: str, named_by_folder: bool = False, **options) -> DataFrame:
+    """Text files under ``path`` as (file, line_no, line), line_no 1-based per file.
+
+    ``named_by_folder`` takes the names that :func:`write_text_lines` gave the
+    folders, rather than the names of the files on disk.
+    """
+    reader = spark.read.options(**options)
+    if named_by_folder:
+        reader = reader.schema("value string, file string")
+    raw = (reader.text(path)
            .select(F.col("_metadata.file_path").alias("_path"),
-                   F.col("_metadata.file_name").alias("file"),
+                   F.col("file" if named_by_folder else "_metadata.file_name").alias("file"),
                    F.col("_metadata.file_block_start").alias("_split"),
                    F.monotonically_increasing_id().alias("_row"),
                    F.col("value").alias("line")))

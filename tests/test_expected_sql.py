@@ -7,7 +7,7 @@ import os
 import pytest
 
 from marquee.plans import (
-    catalogue, deliveries, exports, loads, messages, modeling, profiles, ratings, streams,
+    catalogue, deliveries, derived, exports, loads, messages, modeling, profiles, ratings, streams,
 )
 from tests.conftest import duck
 from tests.helpers import rows_of, sql_rows
@@ -73,6 +73,16 @@ CASES = {
     "similar_movies": (modeling.similar_movies, modeling.SIMILAR_MOVIES_SQL),
 }
 
+DERIVED_CASES = {
+    "erase_user_ratings": (derived.erase_user_ratings, derived.ERASE_USER_RATINGS_SQL),
+    "rebuild_derived_tables": (derived.rebuild_derived_tables, derived.REBUILD_DERIVED_TABLES_SQL),
+    "newsletter_picks": (profiles.newsletter_picks, profiles.NEWSLETTER_PICKS_SQL),
+    "load_rating_folder": (loads.load_rating_folder, loads.BULK_LOAD_RATINGS_SQL),
+    "load_movie_folder": (loads.load_movie_folder, loads.BULK_LOAD_MOVIES_SQL),
+    "run_rating_ingest": (streams.run_rating_ingest, streams.RUN_RATING_INGEST_SQL),
+    "stream_user_sessions": (streams.stream_user_sessions, streams.STREAM_USER_SESSIONS_SQL),
+}
+
 STREAM_CASES = {
     "stream_read_messages": (streams.stream_read_messages, streams.STREAM_READ_MESSAGES_SQL),
     "stream_ingest_ratings": (streams.stream_ingest_ratings, streams.STREAM_INGEST_RATINGS_SQL),
@@ -108,6 +118,15 @@ def test_job_matches_sql(spark, small_dir, name):
     _check(spark, small_dir, fn, sql)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(DERIVED_CASES))
+def test_derived_table_matches_sql(spark, data_root, name, folder):
+    if not os.path.isdir(os.path.join(data_root, folder)):
+        pytest.skip("no such tables")
+    fn, sql = DERIVED_CASES[name]
+    _check(spark, os.path.join(data_root, folder), fn, sql)
+
+
 @pytest.mark.parametrize("name", sorted(STREAM_CASES))
 def test_stream_matches_sql(spark, small_dir, name):
     fn, sql = STREAM_CASES[name]
