@@ -63,13 +63,18 @@ def stream_read_messages(spark: SparkSession, data_dir: str, topics=schemas.TOPI
 
 def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored ratings kept current from the message stream."""
-    run = _run_folder(spark, "stream_ingest_ratings")
+    return ingested_ratings(spark, data_dir, "stream_ingest_ratings")[0].read()
+
+
+def ingested_ratings(spark: SparkSession, data_dir: str, name: str) -> tuple[ChangeTable, ChangeTable]:
+    """The stored ratings after the whole stream, and the messages it rejected, under a new folder of job ``name``."""
+    run = _run_folder(spark, name)
     table = _changes(spark, run, schemas.RATING_BY_MOVIE)
     table.upsert(_stored_ratings(spark, data_dir))
     query = ingest.ingest_ratings(stream_messages(spark, _source(data_dir)), table, f"{run}/checkpoint",
                                   quarantine=f"{run}/quarantine", trigger=EVERY_SECOND)
     drain(query)
-    return table.read()
+    return table, ingest.quarantined(spark, f"{run}/quarantine")
 
 
 def stream_ingest_restartable(spark: SparkSession, data_dir: str, restarts: int = 2) -> DataFrame:

@@ -122,6 +122,12 @@ REJECTED_MESSAGES = TableSpec("rejected_messages", _struct(
     ("key", StringType()), ("value", StringType()), ("reason", StringType()),
 ), ("topic", "partition", "offset"))
 
+ACCOUNT_RECORDS = _struct(
+    ("user_id", LongType()), ("source", StringType()), ("record", StringType()), ("file", StringType()),
+    ("line_no", LongType()), ("topic", StringType()), ("partition", IntegerType()), ("offset", LongType()),
+    ("movie_id", LongType()), ("rating", FloatType()), ("timestamp", LongType()),
+)
+
 PUBLISHED_SETS = TableSpec("published_sets", _struct(("name", StringType()), ("folder", StringType())), ("name",))
 
 SESSION_SLOTS = TableSpec("session_slots", _struct(

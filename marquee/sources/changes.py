@@ -70,6 +70,14 @@ class ChangeTable:
         rows.repartition(*self.spec.key).sortWithinPartitions(*self.spec.key).write.mode("append").parquet(self.path)
         return []
 
+    def without(self, unwanted: Column, path: str) -> "ChangeTable":
+        """A new table at ``path`` with all changes but the unwanted, so that the rows they replaced count again.
+
+        A compaction drops replaced rows, so only changes made since the last one can be taken back.
+        """
+        self.changes().where(~unwanted).write.parquet(path)
+        return ChangeTable(self.spark, path, self.spec)
+
     def compacted(self, path: str) -> "ChangeTable":
         """A new table at ``path`` with one row per key; write to it from then on.
 

@@ -35,9 +35,11 @@ def field_value(value: Column, kind: DataType) -> Column:
 
 
 def parse_profile_lines(lines: DataFrame, schema: StructType = PROFILE,
-                        line_col: str = "line") -> DataFrame:
+                        line_col: str = "line", raw_col: str | None = None) -> DataFrame:
     """One row per non-blank line: the object's fields, or nulls and ``bad_line``.
 
+    ``raw_col`` names a last column that holds every line as it was.
+
     A line must be one standard JSON object with nothing after it. The parser
     stops at the end of the first value, so the line is parsed as the only item
     of a list and as a field before another one: text after the object spoils
@@ -53,7 +55,7 @@ def parse_profile_lines(lines: DataFrame, schema: StructType = PROFILE,
     return rows.select(
         *[F.when(valid, field_value(F.try_variant_get("_value", f"$.{f.name}", "variant"), f.dataType)).alias(f.name)
           for f in schema.fields],
-        F.when(~valid, F.col("_line")).alias(BAD_LINE))
+        F.when(~valid, F.col("_line")).alias(BAD_LINE), *([F.col("_line").alias(raw_col)] if raw_col else []))
 
 
 def read_profile_files(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from marquee.plans import (
-    catalogue, deliveries, derived, exports, loads, messages, modeling, profiles, ratings, streams,
+    accounts, catalogue, corrections, deliveries, derived, exports, loads, messages, modeling, profiles, ratings, streams,
 )
 from tests.conftest import duck
 from tests.helpers import rows_of, sql_rows
@@ -74,6 +74,12 @@ CASES = {
 }
 
 DERIVED_CASES = {
+    "automated_rating_impact": (accounts.automated_rating_impact, accounts.AUTOMATED_RATING_IMPACT_SQL),
+    "user_retention_by_month": (accounts.user_retention_by_month, accounts.USER_RETENTION_BY_MONTH_SQL),
+    "export_account_data": (accounts.export_account_data, accounts.EXPORT_ACCOUNT_DATA_SQL),
+    "roll_back_replay": (corrections.roll_back_replay, corrections.ROLL_BACK_REPLAY_SQL),
+    "recover_rejected_messages": (corrections.recover_rejected_messages, corrections.RECOVER_REJECTED_MESSAGES_SQL),
+    "merge_duplicate_movies": (corrections.merge_duplicate_movies, corrections.MERGE_DUPLICATE_MOVIES_SQL),
     "erase_user_ratings": (derived.erase_user_ratings, derived.ERASE_USER_RATINGS_SQL),
     "rebuild_derived_tables": (derived.rebuild_derived_tables, derived.REBUILD_DERIVED_TABLES_SQL),
     "newsletter_picks": (profiles.newsletter_picks, profiles.NEWSLETTER_PICKS_SQL),
