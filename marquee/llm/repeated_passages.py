@@ -34,6 +34,8 @@ BASE = 0x5851F42D4C957F2D | 1
 STRIP = 1 << 19
 #: Anchors that more texts have are dealt window by window.
 COMMON = 20_000
+#: Bytes of text for each group of anchors.
+GROUP_BYTES = 64 << 20
 #: Marks such an anchor, above the bits of its short hash.
 COMMON_BIT = np.uint64(1 << 40)
 
@@ -84,6 +86,13 @@ def as_bytes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode(), np.uint8)
 
 
+def dealt(bucket: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Each bucket that occurs, with the places where it does. Costs nothing for buckets that don't."""
+    order = np.argsort(bucket, kind="stable")
+    found, start = np.unique(bucket[order], return_index=True)
+    return list(zip(found.tolist(), np.split(order, start[1:])))
+
+
 def anchor_hashes(docs: DataFrame, buckets: int) -> DataFrame:
     """All anchors' hashes, packed by bucket: a row holds those of many texts."""
     def pack(batches):
@@ -94,12 +103,8 @@ def anchor_hashes(docs: DataFrame, buckets: int) -> DataFrame:
                 hashes.append(found)
                 owners.append(np.full(len(found), i))
             hashes, owners = np.concatenate(hashes), np.concatenate(owners)
-            bucket = hashes % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
             out = {"bucket": [], "hashes": [], "sizes": [], "texts": []}
-            for b in np.flatnonzero(np.diff(edges)):
-                chosen = order[edges[b]:edges[b + 1]]
+            for b, chosen in dealt(hashes % np.uint64(buckets)):
                 who, sizes = np.unique(owners[chosen], return_counts=True)
                 out["bucket"].append(b)
                 out["hashes"].append(short_hash(hashes[chosen]).view("u1").reshape(-1, 8)[:, :5].tobytes())
@@ -191,14 +196,11 @@ def surroundings(docs: DataFrame, buckets: int) -> DataFrame:
             often, more = settled(entries[common])
             often, most = settled(window_entries(often))
             entries, repeated = np.concatenate([rare, often]), np.concatenate([repeated, more, most])
-            bucket = mix64(entries["hash"]) % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-            full = np.flatnonzero(np.diff(edges))
+            parts = dealt(mix64(entries["hash"]) % np.uint64(buckets))
             known, stretches = stretches_by_text(repeated["text"], repeated["first"], repeated["last"] + LENGTH)
-            yield {"bucket": np.concatenate([full, known % buckets]),
-                   "entries": [entries[order[edges[b]:edges[b + 1]]].tobytes() for b in full] + [None] * len(known),
-                   "text_hash": [None] * len(full) + known.tolist(), "stretches": [None] * len(full) + stretches}
+            yield {"bucket": [b for b, _ in parts] + (known % buckets).tolist(),
+                   "entries": [entries[chosen].tobytes() for _, chosen in parts] + [None] * len(known),
+                   "text_hash": [None] * len(parts) + known.tolist(), "stretches": [None] * len(parts) + stretches}
 
     return map_batches(docs.select("doc_id", "text_hash", "text", "shared"),
                        "bucket int, entries binary, text_hash long, stretches binary", pack)
@@ -332,6 +334,12 @@ def repeated_windows(table: pa.Table) -> pa.Table:
     return pa.concat_tables([found, known.cast(found.schema)])
 
 
+def group_count(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> int:
+    """Groups that anchors are dealt to: their number follows the bytes of text, so that a group's size doesn't."""
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    return max(2 * shuffle_partitions(docs.sparkSession), -(-size // group_bytes))
+
+
 def without_repeats(docs: DataFrame, with_text: bool = False, common: int = COMMON) -> DataFrame:
     """Documents without the bytes of any 50-byte string that starts in a document of smaller doc_id.
 
@@ -342,7 +350,7 @@ def without_repeats(docs: DataFrame, with_text: bool = False, common: int = COMM
     Whole copies are recognised by a 64-bit hash. Rows of equal doc_id don't remove each other's text, and rows with a null
     doc_id neither lose bytes nor cause others to.
     """
-    buckets = 2 * shuffle_partitions(docs.sparkSession)
+    buckets = group_count(docs)
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
     # Copies of a whole text take no further part: the first of them holds the same strings. All joins are on

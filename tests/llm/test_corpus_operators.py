@@ -217,6 +217,12 @@ def test_repeated_passages_match_brute_force(spark):
     assert sorted(map(tuple, by_window)) == sorted(expected)
 
 
+def test_groups_of_passages_follow_the_bytes_of_text(spark):
+    docs = spark.createDataFrame([(i, "é" * 500) for i in range(100)] + [(100, None)], "doc_id long, text string")
+    assert repeated_passages.group_count(docs, 1000) == 100
+    assert repeated_passages.group_count(docs) == repeated_passages.group_count(docs.limit(0)) > 0
+
+
 def test_a_common_passage_does_not_gather_all_documents(spark):
     rng = random.Random(7)
     passage = words(rng, 40)
