@@ -47,10 +47,6 @@ def _stored_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return seed_rows(read_table(spark, data_dir, "rating_by_movie"), schemas.RATING_BY_MOVIE.columns)
 
 
-def _decoded_stream(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
-    return parsing.decode_messages(stream_messages(spark, _source(data_dir, **kwargs)))
-
-
 def stream_read_messages(spark: SparkSession, data_dir: str, topics=schemas.TOPICS,
                          starting_offsets="earliest", max_per_trigger: int | None = None) -> DataFrame:
     """The subscribed topics as a stream, landed in a folder and read back."""
@@ -248,10 +244,10 @@ def run_rating_ingest(spark: SparkSession, data_dir: str, topics: str = "ratings
 def approx_distinct_users_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per sliding 60 s window of arrivals."""
     run = _run_folder(spark, "approx_distinct_users_per_window")
-    stream = windows.distinct_users_by_window(_decoded_stream(spark, data_dir))
-    table = KeyedTable(spark, f"{run}/{schemas.WINDOW_USERS.name}", schemas.WINDOW_USERS, 8, period_column="timestamp")
-    run_to_end(windows.upsert_windows(stream, table, f"{run}/checkpoint", AVAILABLE_NOW))
-    return table.read()
+    sketches = _changes(spark, run, schemas.SLOT_USERS)
+    run_to_end(windows.start_user_sketches(stream_messages(spark, _source(data_dir)), sketches, f"{run}/checkpoint",
+                                           trigger=AVAILABLE_NOW))
+    return windows.distinct_users_by_window(sketches.read())
 
 
 def stream_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,10 +261,9 @@ def stream_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded messages landed by arrival date and hour, each position once."""
     run = _run_folder(spark, "archive_decoded_messages")
-    run_to_end(*log.start_archive(stream_messages(spark, _source(data_dir)), f"{run}/archive",
-                                  f"{run}/checkpoint", quarantine=f"{run}/quarantine", trigger=AVAILABLE_NOW))
-    return spark.read.parquet(f"{run}/archive").select(
-        *schemas.DECODED_MESSAGES.fieldNames(), "arrival_date", F.col("arrival_hour").cast("int"))
+    run_to_end(log.start_archive(stream_messages(spark, _source(data_dir)), f"{run}/archive",
+                                 f"{run}/checkpoint", quarantine=f"{run}/quarantine", trigger=AVAILABLE_NOW))
+    return log.archived(spark, f"{run}/archive")
 
 
 # Expected-result SQL (DuckDB dialect): what each stream holds once the whole log

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DoubleType, FloatType, IntegerType, LongType,
+    ArrayType, BinaryType, BooleanType, DateType, DoubleType, FloatType, IntegerType, LongType,
     StringType, StructField, StructType, TimestampType,
 )
 
@@ -91,6 +91,10 @@ DECODED_MESSAGES = _struct(
     ("rating", FloatType()), ("timestamp", LongType()),
 )
 
+#: Decoded messages with their UTC arrival date and hour.
+ARCHIVED_MESSAGES = StructType([
+    *DECODED_MESSAGES.fields, StructField("arrival_date", DateType()), StructField("arrival_hour", IntegerType())])
+
 TOPICS = ("ratings", "ratings-replay")
 
 CATEGORY_AVERAGE = TableSpec("category_average_rating", _struct(
@@ -107,9 +111,10 @@ TOPIC_SLOT_COUNTS = TableSpec("topic_slot_counts", _struct(
     ("n_rows", LongType()), ("n_messages", LongType()), ("n_rejected", LongType()),
 ), ("batch_id", "slot", "topic"))
 
-WINDOW_USERS = TableSpec("window_distinct_users", _struct(
-    ("timestamp", LongType()), ("n_users_est", LongType()),
-), ("timestamp",))
+#: Sketches of the users that one micro-batch brought to each slot of time.
+SLOT_USERS = TableSpec("slot_users", _struct(
+    ("batch_id", LongType()), ("slot", LongType()), ("users", BinaryType()),
+), ("batch_id", "slot"))
 
 UNMATCHED_RATINGS = TableSpec("unmatched_ratings", _struct(
     ("topic", StringType()), ("partition", IntegerType()), ("offset", LongType()),

@@ -56,7 +56,8 @@ def write_preview(batch: DataFrame, n: int, path: str | None, batch_id: int) ->
         sample.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
 
 
-def _decoded_rows(batch: DataFrame, quarantine: str | None, batch_id: int) -> DataFrame:
+def decode_batch(batch: DataFrame, quarantine: str | None, batch_id: int) -> DataFrame:
+    """The decoded messages of a micro-batch; the others go to the quarantine table at ``quarantine``, if given."""
     classified = parsing.classify_messages(batch)
     write_quarantine(parsing.rejected(classified, parsing.rejected_message_columns()), quarantine, batch_id)
     return parsing.valid(classified, parsing.decoded_columns())
@@ -76,7 +77,7 @@ def ingest_ratings(messages: DataFrame, table: KeyedTable | ChangeTable, checkpo
         batch = batch.persist()
         try:
             write_preview(batch, preview, preview_path, batch_id)
-            decoded = _decoded_rows(batch, quarantine, batch_id).persist()
+            decoded = decode_batch(batch, quarantine, batch_id).persist()
             touched = table.upsert(decoded.select(*RATING_COLUMNS, message_order().alias(ORDER)))
             if summary is not None:
                 summary.refresh(touched, decoded.select("movie_id").distinct(), batch_id)
@@ -107,7 +108,7 @@ def ingest_enriched(spark: SparkSession, messages: DataFrame, movies: DataFrame,
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            decoded = _decoded_rows(batch, quarantine, batch_id).withColumn(ORDER, message_order()).persist()
+            decoded = decode_batch(batch, quarantine, batch_id).withColumn(ORDER, message_order()).persist()
             matched = decoded.join(catalogue_side, "movie_id", "inner")
             table.upsert(matched.select(*table.spec.columns, ORDER))
             missing = decoded.join(ids_side, "movie_id", "left_anti")

@@ -21,29 +21,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from marquee.operators import parsing
 from marquee.operators.latest import batch_order
 from marquee.schemas import TableSpec
 from marquee.sources.changes import ChangeTable
-from marquee.sources.keyed import KeyedTable
 from marquee.streaming.positions import SeenPositions
 from marquee.streaming.runner import EVERY_SECOND, skip_empty, start_batches
 
+#: Sketches of users have 2 to this power of registers, for a standard error of about 1.1 %.
+SKETCH_BITS = 13
 
-def exactly_once(decoded: DataFrame, time_col: str = "arrival", watermark: str | None = None) -> DataFrame:
-    """Drop copies of a log position.
 
-    Without a watermark every position is remembered and none is lost, however
-    late its part of the log is read. With one, state older than it is dropped,
-    and so are messages that come later still.
-    """
-    if watermark is None:
-        return decoded.dropDuplicates(["topic", "partition", "offset"])
-    return (decoded.withWatermark(time_col, watermark)
-            .dropDuplicates(["topic", "partition", "offset", time_col]))
-
-
-def window_end_ms(window_col: str = "window") -> Column:
-    return F.unix_millis(F.col(f"{window_col}.end"))
+def exactly_once(decoded: DataFrame) -> DataFrame:
+    """A decoded log without copies of a position."""
+    return decoded.dropDuplicates(["topic", "partition", "offset"])
 
 
 def slot_of(time_ms: Column, slide_s: int) -> Column:
@@ -51,6 +42,11 @@ def slot_of(time_ms: Column, slide_s: int) -> Column:
     return F.try_subtract(time_ms, F.pmod(time_ms, F.lit(slide_s * 1000)))
 
 
+def window_ends(length_s: int, slide_s: int) -> Column:
+    """The ends of all windows that hold a slot; null where one doesn't fit."""
+    return F.array(*(F.try_add("slot", F.lit(slide_s * 1000 * (i + 1))) for i in range(length_s // slide_s)))
+
+
 def slot_sums(rows: DataFrame, keys: Sequence[str], time_ms: Column, slide_s: int) -> DataFrame:
     """Per key and slot: sum and number of ratings."""
     return (rows.select(*keys, "rating", slot_of(time_ms, slide_s).alias("slot")).where("slot is not null")
@@ -60,8 +56,7 @@ def slot_sums(rows: DataFrame, keys: Sequence[str], time_ms: Column, slide_s: in
 def means_from_slots(sums: DataFrame, keys: Sequence[str], length_s: int, slide_s: int) -> DataFrame:
     """Mean rating and count per key and window. ``length_s`` is a multiple of ``slide_s``."""
     slots = sums.groupBy("slot", *keys).agg(F.sum("rating_sum").alias("rating_sum"), F.sum("n").alias("n"))
-    ends = F.array(*(F.try_add("slot", F.lit(slide_s * 1000 * (i + 1))) for i in range(length_s // slide_s)))
-    return (slots.select(*keys, "rating_sum", "n", F.explode(ends).alias("timestamp")).where("timestamp is not null")
+    return (slots.select(*keys, "rating_sum", "n", F.explode(window_ends(length_s, slide_s)).alias("timestamp")).where("timestamp is not null")
             .groupBy("timestamp", *keys).agg((F.sum("rating_sum") / F.sum("n")).alias("average_rating"), F.sum("n").alias("n"))
             .select(*keys, "timestamp", "average_rating", "n"))
 
@@ -95,22 +90,28 @@ def add_up_slots(messages: DataFrame, sums: ChangeTable, seen: SeenPositions, ch
     return start_batches(messages, skip_empty(process), checkpoint, trigger, "append")
 
 
-def distinct_users_by_window(decoded: DataFrame, time_col: str = "arrival", length: str = "60 seconds",
-                             slide: str = "5 seconds", rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per window (HyperLogLog++ state per window)."""
-    return (decoded.groupBy(F.window(time_col, length, slide))
-            .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("n_users_est"))
-            .select(window_end_ms().alias("timestamp"), "n_users_est"))
+def start_user_sketches(messages: DataFrame, sketches: ChangeTable, checkpoint: str, slide_s: int = 5,
+                        trigger=EVERY_SECOND) -> StreamingQuery:
+    """Append a sketch of the users in each slot of every micro-batch to ``sketches``.
 
-
-def upsert_windows(stream: DataFrame, table: KeyedTable, checkpoint: str, trigger=EVERY_SECOND) -> StreamingQuery:
-    """Run a windowed aggregate in update mode, upserting changed windows into ``table``."""
-    table.ensure()
+    Copies of a message don't change a sketch, so no positions are remembered.
+    """
+    sketches.ensure()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, order=batch_order(batch_id))
+        decoded = parsing.decode_messages(batch)
+        rows = decoded.groupBy(slot_of(F.unix_millis("arrival"), slide_s).alias("slot")).agg(
+            F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS)).alias("users"))
+        sketches.upsert(rows.withColumn("batch_id", F.lit(batch_id)), order=batch_order(batch_id))
+
+    return start_batches(messages, skip_empty(process), checkpoint, trigger, "append")
+
 
-    return start_batches(stream, process, checkpoint, trigger, "update")
+def distinct_users_by_window(sketches: DataFrame, length_s: int = 60, slide_s: int = 5) -> DataFrame:
+    """Estimated distinct users per window, from the sketches of its slots."""
+    slots = sketches.groupBy("slot").agg(F.hll_union_agg("users").alias("users"))
+    return (slots.select("users", F.explode(window_ends(length_s, slide_s)).alias("timestamp"))
+            .groupBy("timestamp").agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("n_users_est")))
 
 
 def window_counts(averages: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from marquee.operators.latest import ORDER, STAGE_MESSAGES, message_order, write_order
 from marquee.operators import parsing
-from marquee.plans.streams import STREAM_SLIDING_AVERAGE_SQL
-from marquee.schemas import RATING_BY_MOVIE
+from marquee.plans.streams import ARCHIVE_DECODED_MESSAGES_SQL, STREAM_SLIDING_AVERAGE_SQL
+from marquee.schemas import RATING_BY_MOVIE, SLOT_USERS
 from marquee.sources.changes import ChangeTable
 from marquee.sources.keyed import KeyedTable
 from marquee.sources.messages import MessageSource, stream_messages
 from marquee.sources.tables import read_table
-from marquee.streaming import ingest, positions, windows
+from marquee.streaming import ingest, log, positions, windows
 from marquee.streaming.positions import SeenPositions
 from marquee.streaming.runner import AVAILABLE_NOW, run_to_end
 from tests.conftest import duck
@@ -223,3 +223,27 @@ def test_folder_tables_and_one_partition_per_batch_lose_nothing(spark, small_dir
     run_to_end(start_distinct_log(stream, f"{scratch}/distinct", f"{scratch}/cp", AVAILABLE_NOW))
     kept = spark.read.parquet(f"{scratch}/distinct").count()
     assert kept == log.select("topic", "partition", "offset").distinct().count()
+
+
+def test_archive_holds_each_position_once_when_batches_are_repeated(spark, small_dir, scratch):
+    source = _split_log(spark, small_dir, scratch, parts=3, by_time=False)
+    for checkpoint in ("first", "lost"):  # without its checkpoint the query reads everything again
+        run_to_end(log.start_archive(stream_messages(spark, source), f"{scratch}/archive", f"{scratch}/{checkpoint}",
+                                     f"{scratch}/quarantine", AVAILABLE_NOW))
+    expected, _ = sql_rows(duck(small_dir), ARCHIVE_DECODED_MESSAGES_SQL)
+    assert rows_of(log.archived(spark, f"{scratch}/archive")) == expected
+    plan = log.archived(spark, f"{scratch}/archive").where("arrival_hour = 3")._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(arrival_hour" in plan
+
+
+def test_users_are_counted_once_over_batches(spark, scratch):
+    made_up = [("u", "ratings", 0, o, f"{o % 40}::7::3.5::{o}", 1_700_000_000 + o % 9) for o in range(400)]
+    rows = spark.createDataFrame(made_up, "key string, topic string, partition int, offset long, value string, s long")
+    rows = rows.select("key", "value", "topic", "partition", "offset", F.timestamp_seconds("s").alias("timestamp"))
+    for _ in range(2):  # every message twice, in two micro-batches
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+    sketches = ChangeTable(spark, f"{scratch}/sketches", SLOT_USERS)
+    source = MessageSource(format="parquet", path=f"{scratch}/log", max_per_trigger=1)
+    run_to_end(windows.start_user_sketches(stream_messages(spark, source), sketches, f"{scratch}/cp", trigger=AVAILABLE_NOW))
+    found = {r[0]: r[1] for r in windows.distinct_users_by_window(sketches.read()).collect()}
+    assert len(found) == 13 and found[1_700_000_010_000] == 40
