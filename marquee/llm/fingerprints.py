@@ -94,17 +94,31 @@ def within_radius(asked: DataFrame, fingerprints: DataFrame, radius: int = 3, bl
     return pairs.select("asked", "fingerprint", distance).where(F.col("distance") <= radius).distinct()
 
 
+def bounds_reached(ids: Column, bounds: list[int]) -> Column:
+    """How many of the ascending bounds an id reaches, found in halving steps; none for null."""
+    if not bounds:
+        return F.lit(0)
+    known = F.array(*(F.lit(b).cast("long") for b in bounds))
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) <= ids, at + step).otherwise(at))
+
+
+def in_ranges(docs: DataFrame, ranges: int) -> DataFrame:
+    """Adds ``range``: consecutive doc_ids in up to ``ranges`` ranges of about as many documents each."""
+    shares = [i / ranges for i in range(1, ranges)]
+    found = docs.agg(F.percentile_approx("doc_id", shares, max(10_000, 10 * ranges)).alias("bounds")).first()["bounds"]
+    return docs.withColumn("range", bounds_reached(F.col("doc_id"), sorted(set(found or []))))
+
+
 def with_next(docs: DataFrame, column: str, name: str) -> DataFrame:
     """Documents with a column of the next one by doc_id, the first one's after the last.
 
     Ids are cut into ranges that are ordered on their own; the last document
-    of a range takes the value from the first of the next range. Null ids come
+    of a range takes the value from the first of the next range. Ranges follow the
+    ids' distribution, so far-off or clustered ids don't fill one of them. Null ids come
     first, and documents that share an id are ordered by ``text_hash``.
     """
-    ids = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
-    low, ranges = ids["low"] or 0, 4 * shuffle_partitions(docs.sparkSession)
-    width = max(1.0, ((ids["high"] or 0) - low + 1) / ranges)
-    docs = docs.withColumn("range", F.coalesce(F.floor((F.col("doc_id").cast("double") - low) / width), F.lit(-1)))
+    docs = in_ranges(docs, 4 * shuffle_partitions(docs.sparkSession))
     heads = docs.groupBy("range").agg(F.min(F.struct("doc_id", "text_hash", column)).alias("head"))  # a row per range
     by_range = Window.orderBy("range")
     first = F.first("head").over(by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -96,6 +97,21 @@ def test_url_rules_and_terms(spark):
     assert got == {i: c[1:] for i, c in enumerate(cases)}
 
 
+def test_terms_count_only_between_other_signs():
+    import ahocorasick
+
+    terms = {"sex": False, "hot": False, "hot-sex": True, "xxx": True, "free-hot": False}
+    automaton = ahocorasick.Automaton()
+    for term, strict in terms.items():
+        automaton.add_word(term, (strict, term))
+    automaton.make_automaton()
+    rng = random.Random(8)
+    for _ in range(2000):
+        url = "".join(rng.choices(["sex", "hot", "xxx", "free", "-", "/", ".", "_", "1", "é", "a"], k=rng.randint(0, 9)))
+        found = [strict for term, strict in terms.items() if re.search(rf"(?<![^\W_]){term}(?![^\W_])", url)]
+        assert url_filter.term_hits(automaton, url) == (found.count(True), found.count(False)), url
+
+
 def test_mixing_meets_the_target_weights(spark):
     rng = random.Random(5)
     kinds = {"a": "alpha beta gamma delta", "b": "uno dos tres cuatro", "c": "eins zwei drei vier"}
@@ -320,6 +336,26 @@ def test_fingerprints_of_edited_texts_and_radius_search(spark, odd_texts):
     assert got == {(a, b) for a in codes for b in codes if (a ^ b).bit_count() <= 3}
 
 
+def test_fingerprints_follow_the_votes_of_word_pairs(spark, odd_texts):
+    def fingerprint(text: str) -> int:
+        words = text.lower().replace("\n", " ").split(" ")
+        codes = [xxhash.xxh64_intdigest(a.encode(), 42) for a in words]
+        codes = [xxhash.xxh64_intdigest(b.encode(), code) for code, b in zip(codes, words[1:])] + codes[-1:]
+        return sum(1 << bit for bit in range(64) if 2 * sum(code >> bit & 1 for code in codes) > len(codes))
+
+    got = fingerprints.simhash(documents(spark, [t or "" for t in odd_texts]), "text", "doc_id").collect()
+    assert {r["doc_id"]: r["fingerprint"] % (1 << 64) for r in got} == {i: fingerprint(t or "") for i, t in enumerate(odd_texts)}
+
+
+def test_ranges_of_ids_follow_their_distribution(spark):
+    ids = [*range(1000), *range(10 ** 9, 10 ** 9 + 1000), 10 ** 17, -5, None]
+    placed = fingerprints.in_ranges(documents(spark, ["a"] * len(ids), ids), 16).select("doc_id", "range").collect()
+    sizes = Counter(r["range"] for r in placed)
+    assert len(sizes) == 16 and max(sizes.values()) <= 2 * len(ids) / 16
+    by_id = [r["range"] for r in sorted(placed, key=lambda r: -math.inf if r["doc_id"] is None else r["doc_id"])]
+    assert by_id == sorted(by_id)
+
+
 def test_near_copies_share_a_class(spark):
     rng = random.Random(6)
     base = [words(rng, 200) for _ in range(30)]
