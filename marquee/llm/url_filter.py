@@ -26,12 +26,19 @@ RULES = (
     Rule("block", "net", "/fr/"),
 )
 #: One of these rejects an address.
-STRICT_TERMS = ("camgirl", "cheap-pills", "escorts", "hentai", "porn", "porno", "pornography", "sexcam", "viagra",
-                "warez", "xxx")
+STRICT_TERMS = (
+    "camgirl", "camgirls", "camsex", "cheap-pills", "cialis", "cumshot", "escorts", "gangbang", "hentai", "levitra",
+    "milf", "nudes", "online-casino", "onlinecasino", "payday-loans", "porn", "porno", "pornography", "pornstar",
+    "pornstars", "replica-watches", "sexcam", "sexcams", "sexshop", "sextoys", "striptease", "viagra", "warez", "xxx",
+)
 #: Several different ones of these reject an address.
-SOFT_TERMS = ("adult", "adults", "bet", "betting", "bonus", "casino", "cheap", "crack", "dating", "erotic", "escort",
-              "gambling", "hot", "jackpot", "keygen", "nude", "pharmacy", "pills", "poker", "sex", "sexy", "slots",
-              "torrent", "webcam")
+SOFT_TERMS = (
+    "adult", "adults", "bet", "bets", "betting", "bingo", "blackjack", "bonus", "bookmaker", "casino", "casinos", "cheap",
+    "crack", "cracked", "dating", "erotic", "erotica", "escort", "fetish", "free-spins", "gambling", "hookup", "hot",
+    "jackpot", "keygen", "lottery", "naked", "nude", "payday", "pharmacy", "pills", "poker", "replica", "roulette", "sex",
+    "sexual", "sexy", "slots", "steroids", "sugar-daddy", "swingers", "torrent", "torrents", "wager", "webcam", "webcams",
+    "without-prescription",
+)
 
 
 def ascii_lower(column: Column) -> Column:
