@@ -6,14 +6,16 @@
 * Full refresh: stored ratings, then rating files, then the message log, in
   one merge where every file line is older than every message.
 
-Each load is one shuffle by key and one write, in as many tasks as the data
-need. Rejected rows are written next to the table, never
+Each delivery is parsed once, and each load is one shuffle by key and one write, in
+as many tasks as the data need. Rejected rows are written next to the table, never
 dropped silently.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,7 @@ log = logging.getLogger(__name__)
 
 RATING_COLUMNS = RATING_BY_MOVIE.columns
 MOVIE_COLUMNS = MOVIES.columns
+REJECTED_LINE = ["file", "line_no", "line", "reason"]
 Store = KeyedTable | ChangeTable
 
 
@@ -43,46 +46,80 @@ class RatingLoadError(ValueError):
     """A rating file line has four fields but a value that is not a number."""
 
 
-def _write_quarantine(rejected: DataFrame, path: str | None) -> None:
-    if path:
-        rejected.write.mode("append").parquet(path)
-
-
-def rating_line_rows(lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
-    """Valid rating lines with their write order; rejected lines go to quarantine."""
-    _write_quarantine(parsing.quarantine_rating_lines(lines), quarantine_path)
+def rating_line_rows(lines: DataFrame) -> DataFrame:
+    """Valid rating lines with their write order."""
     return parsing.parse_rating_lines(lines).select(*RATING_COLUMNS, line_order().alias(ORDER))
 
 
-def message_rows(messages: DataFrame, quarantine_path: str | None = None) -> DataFrame:
-    """Decoded messages with their write order; undecodable ones go to quarantine."""
-    _write_quarantine(parsing.quarantine_messages(messages), quarantine_path)
+def message_rows(messages: DataFrame) -> DataFrame:
+    """Decoded messages with their write order."""
     return parsing.decode_messages(messages).select(*RATING_COLUMNS, message_order().alias(ORDER))
 
 
-def movie_line_rows(lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
-    """Valid catalogue lines with their write order; rejected lines go to quarantine."""
-    _write_quarantine(parsing.quarantine_movie_lines(lines), quarantine_path)
+def movie_line_rows(lines: DataFrame) -> DataFrame:
+    """Valid catalogue lines with their write order."""
     return parsing.parse_movie_lines(lines).select(*MOVIE_COLUMNS, line_order().alias(ORDER))
 
 
-def check_rating_lines(lines: DataFrame) -> None:
+@contextmanager
+def _parsed_once(classified: DataFrame, raw: Sequence[str], rejected: list, quarantine_path: str | None,
+                 strict: bool = False) -> Iterator[DataFrame]:
+    """A classified delivery whose rejected rows have gone to quarantine.
+
+    The parsed rows are held until the block ends, so the quarantine, the strict
+    check and the load share one parse. ``raw`` columns are only needed of rejected rows.
+    """
+    if not (quarantine_path or strict):
+        yield classified
+        return
+    unwanted = F.col("reason").isNotNull()
+    held = classified.withColumns({name: F.when(unwanted, F.col(name)) for name in raw}).persist()
+    try:
+        if strict:
+            _refuse_bad_numbers(held)
+        if quarantine_path:
+            parsing.rejected(held, rejected).write.mode("append").parquet(quarantine_path)
+        yield held
+    finally:
+        held.unpersist()
+
+
+def _refuse_bad_numbers(classified: DataFrame) -> None:
     """Raise ``RatingLoadError`` naming a line that has four fields but a bad number."""
-    bad = (parsing.quarantine_rating_lines(lines)
-           .where(F.col("reason") == parsing.BAD_NUMBER)
-           .select("file", "line_no", "line").limit(1).collect())
+    bad = classified.where(F.col("reason") == parsing.BAD_NUMBER).select("file", "line_no", "line").limit(1).collect()
     if bad:
         row = bad[0]
         raise RatingLoadError(
             f"bad number in {row['file']} line {row['line_no']}: {row['line']!r}; nothing was loaded")
 
 
+@contextmanager
+def delivered_ratings(lines: DataFrame, quarantine_path: str | None = None, strict: bool = False) -> Iterator[DataFrame]:
+    """The rows of :func:`rating_line_rows`, to be written within the block; rejected lines go to quarantine."""
+    with _parsed_once(parsing.classify_rating_lines(lines), ["line"], REJECTED_LINE, quarantine_path, strict) as parsed:
+        yield parsing.valid(parsed, [*RATING_COLUMNS, line_order().alias(ORDER)])
+
+
+@contextmanager
+def delivered_movies(lines: DataFrame, quarantine_path: str | None = None) -> Iterator[DataFrame]:
+    """The rows of :func:`movie_line_rows`, to be written within the block; rejected lines go to quarantine."""
+    with _parsed_once(parsing.classify_movie_lines(lines), ["line"], REJECTED_LINE, quarantine_path) as parsed:
+        yield parsing.valid(parsed, [*MOVIE_COLUMNS, line_order().alias(ORDER)])
+
+
+@contextmanager
+def delivered_messages(messages: DataFrame, quarantine_path: str | None = None) -> Iterator[DataFrame]:
+    """The rows of :func:`message_rows`, to be written within the block; undecodable messages go to quarantine."""
+    with _parsed_once(parsing.classify_messages(messages), ["key", "value"], parsing.rejected_message_columns(),
+                      quarantine_path) as parsed:
+        yield parsing.valid(parsed, parsing.decoded_columns()).select(*RATING_COLUMNS, message_order().alias(ORDER))
+
+
 def load_rating_lines(table: Store, lines: DataFrame, quarantine_path: str | None = None,
                       strict: bool = False) -> Store:
     """Upsert rating file lines into ``table``; with ``strict`` validate everything first."""
-    if strict:
-        check_rating_lines(lines)
-    table.upsert(rating_line_rows(lines, quarantine_path))
+    with delivered_ratings(lines, quarantine_path, strict) as rows:
+        table.upsert(rows)
     return table
 
 
@@ -101,7 +138,8 @@ def load_rating_files(spark: SparkSession, files: str, table: Store,
 def load_movie_files(spark: SparkSession, files: str, table: Store,
                      quarantine_path: str | None = None, named_by_folder: bool = False) -> Store:
     """Upsert raw catalogue text files (``id::title::cat|cat`` lines) into ``table``."""
-    table.upsert(movie_line_rows(read_text_lines(spark, files, named_by_folder), quarantine_path))
+    with delivered_movies(read_text_lines(spark, files, named_by_folder), quarantine_path) as rows:
+        table.upsert(rows)
     return table
 
 
@@ -120,8 +158,8 @@ def bulk_load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored ratings updated from the rating files; later lines win."""
     run = new_run_folder(spark, "bulk_load_ratings")
     lines = read_table(spark, data_dir, "rating_lines")
-    return _merged(run, RATING_BY_MOVIE, _stored_ratings(spark, data_dir).unionByName(
-        rating_line_rows(lines, f"{run}/quarantine/rating_lines")))
+    with delivered_ratings(lines, f"{run}/quarantine/rating_lines") as rows:
+        return _merged(run, RATING_BY_MOVIE, _stored_ratings(spark, data_dir).unionByName(rows))
 
 
 def bulk_load_ratings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +183,8 @@ def bulk_load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "bulk_load_movies")
     stored = seed_rows(read_table(spark, data_dir, "movies"), MOVIE_COLUMNS)
     lines = read_table(spark, data_dir, "movie_lines")
-    return _merged(run, MOVIES, stored.unionByName(movie_line_rows(lines, f"{run}/quarantine/movie_lines")))
+    with delivered_movies(lines, f"{run}/quarantine/movie_lines") as rows:
+        return _merged(run, MOVIES, stored.unionByName(rows))
 
 
 def load_rating_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,9 +210,9 @@ def full_rating_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "full_rating_store_refresh")
     lines = read_table(spark, data_dir, "rating_lines")
     messages = read_table(spark, data_dir, "rating_messages")
-    return _merged(run, RATING_BY_MOVIE, _stored_ratings(spark, data_dir)
-                   .unionByName(rating_line_rows(lines, f"{run}/quarantine/rating_lines"))
-                   .unionByName(message_rows(messages, f"{run}/quarantine/rating_messages")))
+    with (delivered_ratings(lines, f"{run}/quarantine/rating_lines") as from_files,
+          delivered_messages(messages, f"{run}/quarantine/rating_messages") as from_log):
+        return _merged(run, RATING_BY_MOVIE, _stored_ratings(spark, data_dir).unionByName(from_files).unionByName(from_log))
 
 
 def nightly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

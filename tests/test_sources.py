@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import parsing
@@ -89,3 +90,20 @@ def test_raw_files_load_like_the_line_table(spark, small_dir, scratch):
     movies_table = KeyedTable(spark, f"{scratch}/m2", MOVIES)
     movies_table.upsert(movie_line_rows(read_table(spark, small_dir, "movie_lines")))
     assert rows_of(movies_files.read()) == rows_of(movies_table.read())
+
+
+def test_a_delivery_is_parsed_once_and_released(spark, scratch):
+    from marquee.plans.loads import RatingLoadError, delivered_ratings
+
+    lines = spark.createDataFrame(
+        [("a.dat", 1, "1::2::3.5::10"), ("a.dat", 2, "1::2"), ("a.dat", 3, "1::x::3.5::10")], "file string, line_no long, line string")
+    held = spark.sparkContext._jsc.getPersistentRDDs
+    before = held().size()
+    with delivered_ratings(lines, f"{scratch}/quarantine") as rows:
+        assert "InMemoryTableScan" in rows._jdf.queryExecution().toString()
+        assert [tuple(r)[:4] for r in rows.collect()] == [(2, 1, 3.5, 10)]
+    rejected = spark.read.parquet(f"{scratch}/quarantine")
+    assert {(r["line_no"], r["line"]) for r in rejected.collect()} == {(2, "1::2"), (3, "1::x::3.5::10")}
+    with pytest.raises(RatingLoadError, match="line 3"), delivered_ratings(lines, f"{scratch}/strict", strict=True):
+        pass
+    assert held().size() == before and not os.path.exists(f"{scratch}/strict")
