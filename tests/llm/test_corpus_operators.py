@@ -253,6 +253,22 @@ def test_a_common_passage_does_not_gather_all_documents(spark):
     assert len(sizes) and sizes.max() <= 50
 
 
+def test_passages_travel_in_less_than_half_their_bytes(spark):
+    rng = random.Random(8)
+    passage = words(rng, 40)
+    docs = documents(spark, [f"{words(rng, 15)} {passage} {words(rng, 15)}" for _ in range(400)])
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    shared = repeated_passages.anchor_hashes(docs, 4).groupBy("bucket").applyInArrow(
+        repeated_passages.shared_anchors, "text_hash long, shared binary")
+    docs = docs.join(shared.groupBy("text_hash").agg(F.collect_list("shared").alias("shared")), "text_hash").coalesce(1)
+    plain, small = ([r["entries"] for r in repeated_passages.surroundings(docs, 4, *packed).where("entries is not null").orderBy(
+        "bucket").collect()] for packed in ((), (repeated_passages.compressed,)))
+    assert plain and sum(map(len, small)) < sum(map(len, plain)) / 2
+    for one, other in zip(plain, small, strict=True):
+        one, other = np.frombuffer(one, repeated_passages.ENTRY), repeated_passages.restored(other)
+        assert all((one[name] == other[name]).all() for name in ("doc", "text", "at", "first", "last", "bytes"))
+
+
 def test_byte_model_is_a_distribution_and_base_counts_are_exact(spark, odd_texts):
     rows = byte_model.score_texts(documents(spark, odd_texts)).collect()
     held = {i: zlib.crc32(str(i).encode()) % 10 == 0 for i in range(len(odd_texts))}
