@@ -16,6 +16,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import new_run_folder
+
 # Times below this are epoch seconds, at or above it epoch milliseconds.
 MILLISECOND_TIMES_FROM = 100_000_000_000
 
@@ -45,15 +47,23 @@ def dense_ids(rows: DataFrame, column: str, name: str) -> DataFrame:
     starts = ids.groupBy("part").agg(F.count("*").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     place = F.row_number().over(Window.partitionBy("part").orderBy(column)) - 1
-    return ids.withColumn("place", place).join(starts, "part").select(
+    return ids.withColumn("place", place).join(F.broadcast(starts), "part").select(
         column, (F.col("start") + F.col("place")).cast("int").alias(name))
 
 
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """The frame written to the shared work folder and read back."""
+    path = new_run_folder(df.sparkSession, f"recommend-{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _numbered(ratings: DataFrame, *more: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Ratings that aren't null as (user, item, rating) in numbers for ALS, and the numbers of users and of movies."""
     rated = ratings.where(F.col("rating").isNotNull() & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
     users, items = dense_ids(rated, "user_id", "user"), dense_ids(rated, "movie_id", "item")
-    data = rated.join(items, "movie_id").join(users, "user_id").select(
+    # Files of ratings and of numbers look small enough to broadcast, but their rows aren't.
+    data = rated.hint("merge").join(items, "movie_id").join(users.hint("merge"), "user_id").select(
         "user", "item", F.col("rating").cast("float").alias("rating"), *more)
     return data, users, items
 
@@ -62,24 +72,24 @@ def recommend(ratings: DataFrame, movies: DataFrame, k: int = 10, rank: int = 10
               max_iter: int = 10, reg: float = 0.1, seed: int = 7) -> DataFrame:
     """Top-k unrated catalogue movies per user: (user_id, rank, movie_id, title, score)."""
     data, user_ids, items = _numbered(ratings.join(movies.select("movie_id"), "movie_id", "left_semi"))
-    data = data.persist()
+    # Written once: each tier below would otherwise work out the numbers, and send them through the driver, again.
+    data, user_ids, items = _kept(data, "rated"), _kept(user_ids, "users"), _kept(items, "items")
     model = _als(rank, max_iter, reg, seed).fit(data)
     per_user = data.groupBy("user").agg(F.count("*").alias("n_rated"))
     # Tier t holds users who rated fewer than 2**t movies; it asks for k + 2**t.
-    tiers = per_user.withColumn("tier", F.ceil(F.log2(F.col("n_rated") + 1)).cast("int"))
+    tiers = _kept(per_user.withColumn("tier", F.ceil(F.log2(F.col("n_rated") + 1)).cast("int")), "tiers")
     tier_ids = sorted(r["tier"] for r in tiers.select("tier").distinct().collect())
     found = None
     for tier in tier_ids:
-        users = tiers.where(F.col("tier") == tier).select("user")
+        users = tiers.where(F.col("tier") == tier).select("user").hint("merge")
         recs = model.recommendForUserSubset(users, k + 2 ** tier)
         found = recs if found is None else found.unionByName(recs)
     flat = found.select("user", F.explode("recommendations").alias("r")).select(
         "user", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
-    unrated = flat.join(data.select("user", "item"), ["user", "item"], "left_anti").join(items, "item")
+    unrated = flat.join(data.select("user", "item").hint("merge"), ["user", "item"], "left_anti").join(items.hint("merge"), "item")
     order = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("movie_id"))
     top = unrated.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
-    data.unpersist()  # the model is fitted; the rated pairs are read again when the result runs
-    return (top.join(movies.select("movie_id", "title"), "movie_id").join(user_ids, "user")
+    return (top.join(movies.select("movie_id", "title"), "movie_id").join(user_ids.hint("merge"), "user")
             .select("user_id", "rank", "movie_id", "title", F.col("score").cast("double").alias("score")))
 
 
