@@ -31,8 +31,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of (rating, rating) products materialised at once in a task.
-CHUNK_PRODUCTS = 20_000_000
+# Largest number of (rating, rating) products materialised at once in a task; each takes about 70 bytes.
+CHUNK_PRODUCTS = 2_000_000
 
 
 def _group_bounds(codes: np.ndarray, n_users: int) -> tuple[np.ndarray, np.ndarray]:

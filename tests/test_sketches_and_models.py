@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -59,6 +60,20 @@ def test_similarity_blocks_match_brute_force(spark, small_dir):
         assert rows_of(got) == expected
 
 
+def test_similarity_needs_little_memory_for_many_common_ratings():
+    rng = np.random.default_rng(3)
+    movies, users = 60, 4000
+    user, movie = np.repeat(np.arange(users), movies), np.tile(np.arange(movies), users)
+    value = rng.integers(1, 6, len(user)).astype(float)
+    tracemalloc.start()
+    dots, common = similarity._block_products(user, movie, value, user, movie, value, users, movies, movies)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    table = value.reshape(users, movies)
+    assert (common == users).all() and np.allclose(dots, table.T @ table)
+    assert peak < 250 << 20
+
+
 def test_biases_reach_the_optimum(spark, small_dir):
     ratings = read_table(spark, small_dir, "rating_by_movie")
     got = biases.baseline_biases(ratings).collect()
