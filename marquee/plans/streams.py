@@ -90,12 +90,16 @@ def stream_ingest_restartable(spark: SparkSession, data_dir: str, restarts: int
 
 
 def split_log(spark: SparkSession, data_dir: str, path: str, parts: int) -> MessageSource:
-    """The message table as several files, of which a micro-batch reads one."""
+    """The message table as files that a stream reads in ``parts`` micro-batches.
+
+    Every task that reads the table writes a file of each part, so that none handles a whole part.
+    """
     piece = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(parts))
     messages = read_table(spark, data_dir, "rating_messages")
     for part in range(parts):
-        messages.where(piece == part).coalesce(1).write.mode("append").parquet(path)
-    return MessageSource(path=path, max_per_trigger=1)
+        messages.where(piece == part).write.mode("append").parquet(path)
+    files = len(spark.read.schema(schemas.MESSAGES).parquet(path).inputFiles())
+    return MessageSource(path=path, max_per_trigger=-(-files // parts))
 
 
 def stream_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

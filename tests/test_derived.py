@@ -117,6 +117,14 @@ def test_sessions_merge_across_batches(spark, scratch, parts):
     assert got == {(u, a, b, n, len(m)) for u, a, b, n, m in expected}
 
 
+def test_no_task_writes_a_whole_part_of_the_log(spark, scratch):
+    rows = [("k", f"{i}::1::4.0::1", "ratings", 0, i, datetime(2026, 3, 14)) for i in range(400)]
+    spark.createDataFrame(rows, MESSAGES).repartition(4).write.parquet(f"{scratch}/rating_messages.parquet")
+    source = split_log(spark, scratch, f"{scratch}/log", 2)
+    files = spark.read.schema(MESSAGES).parquet(source.path).groupBy(F.input_file_name()).count().collect()
+    assert len(files) == 8 and source.max_per_trigger == 4 and sum(r["count"] for r in files) == 400
+
+
 def test_ingest_command_stops_and_goes_on(spark, small_dir, scratch):
     split_log(spark, small_dir, f"{scratch}/log", 3)
     args = command.arguments([f"{scratch}/log", f"{scratch}/cp", "true", "--topics", " ratings, ratings-replay,ratings"])
