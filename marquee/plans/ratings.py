@@ -12,7 +12,7 @@ from marquee.schemas import (
     MOVIE_SUMMARY, MOVIES_LIST_RATINGS, MOVIES_WITH_RATINGS, RATING_BY_MOVIE, RATINGS_BY_USER,
 )
 from marquee.session import new_run_folder
-from marquee.sources.keyed import KeyedTable
+from marquee.sources.keyed import KeyedTable, bucket_count
 from marquee.sources.tables import read_table, write_ordered
 
 
@@ -29,7 +29,9 @@ def _write_ordered(spark: SparkSession, spec, df: DataFrame) -> DataFrame:
     return write_ordered(typed, f"{new_run_folder(spark, spec.name)}/{spec.name}", spec.key)
 
 
-def _write(spark: SparkSession, spec, df: DataFrame, buckets: int) -> DataFrame:
+def _write(spark: SparkSession, spec, df: DataFrame, buckets: int | None, rows: DataFrame) -> DataFrame:
+    """Write ``df`` as a keyed table; unless given, the number of buckets follows the ``rows`` it is made of."""
+    buckets = buckets or bucket_count(rows.count(), least=8)
     table = KeyedTable(spark, f"{new_run_folder(spark, spec.name)}/{spec.name}", spec, buckets)
     table.create(df)
     return table.read()
@@ -45,9 +47,9 @@ def movie_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.movie_summary(_ratings(spark, data_dir), _movies(spark, data_dir))
 
 
-def movie_rating_summary_table(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
+def movie_rating_summary_table(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """Write the movie summary table keyed by movie and return it."""
-    return _write(spark, MOVIE_SUMMARY, movie_rating_summary(spark, data_dir), buckets)
+    return _write(spark, MOVIE_SUMMARY, movie_rating_summary(spark, data_dir), buckets, _movies(spark, data_dir))
 
 
 def rating_avg_max_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +67,10 @@ def ratings_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_ordered(spark, RATINGS_BY_USER, ops.by_user(_ratings(spark, data_dir)))
 
 
-def movies_list_ratings(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
+def movies_list_ratings(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """Write and return each catalogue movie's ratings as one list ordered by user."""
     return _write(spark, MOVIES_LIST_RATINGS,
-                  ops.rating_lists(_ratings(spark, data_dir), _movies(spark, data_dir)), buckets)
+                  ops.rating_lists(_ratings(spark, data_dir), _movies(spark, data_dir)), buckets, _ratings(spark, data_dir))
 
 
 def lookup_movie_ratings(spark: SparkSession, data_dir: str, movie_id: int = 19) -> DataFrame:

@@ -20,7 +20,7 @@ from marquee.operators.latest import batch_order
 from marquee.plans.messages import _DECODE
 from marquee.session import new_run_folder, prepare_session
 from marquee.sources.changes import ChangeTable
-from marquee.sources.keyed import KeyedTable, seed_rows
+from marquee.sources.keyed import KeyedTable, bucket_count, seed_rows
 from marquee.sources.messages import MessageSource, stream_messages, table_source
 from marquee.sources.tables import read_table
 from marquee.streaming import ingest, log, sessions, windows
@@ -139,9 +139,14 @@ def stream_unmatched_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched.read()
 
 
-def stream_movie_summary_upkeep(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
-    """The movie summary kept current while the stream updates the stored ratings."""
+def stream_movie_summary_upkeep(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """The movie summary kept current while the stream updates the stored ratings.
+
+    Unless given, the number of buckets follows the ratings and messages.
+    """
     run = _run_folder(spark, "stream_movie_summary_upkeep")
+    if buckets is None:
+        buckets = bucket_count(sum(read_table(spark, data_dir, t).count() for t in ("rating_by_movie", "rating_messages")))
     ratings, summary_table, partials = (KeyedTable(spark, f"{run}/{spec.name}", spec, n) for spec, n in (
         (schemas.RATING_BY_MOVIE, buckets), (schemas.MOVIE_SUMMARY, max(1, buckets // 4)), (schemas.MOVIE_BUCKET_STATS, buckets)))
     ratings.upsert(_stored_ratings(spark, data_dir))

@@ -19,8 +19,8 @@ while the finished folders replace the old ones can lose a partition, which
 must then be loaded again. A replayed upsert of the same rows leaves the table
 unchanged. There must be a
 single writer per table at a time. For frequent small writes take a
-``ChangeTable`` (``marquee.sources.changes``). The bucket count ``B`` should be chosen so that a bucket (per period)
-holds roughly 0.5-1 GB.
+``ChangeTable`` (``marquee.sources.changes``). The bucket count ``B`` should follow the rows (per
+period), which :func:`bucket_count` works out.
 """
 
 from __future__ import annotations
@@ -46,6 +46,15 @@ ORDER_TYPE = StructType([
 ])
 
 
+#: Rows that a bucket should hold, as a task that rewrites one sorts all of it.
+BUCKET_ROWS = 1_000_000
+
+
+def bucket_count(rows: int, least: int = 16) -> int:
+    """Buckets for a table that will hold up to ``rows`` rows."""
+    return max(least, -(-rows // BUCKET_ROWS))
+
+
 class KeyedTable:
     """A Parquet table at ``path`` with schema and key from ``spec``.
 
@@ -94,6 +103,12 @@ class KeyedTable:
         col = col if col is not None else F.col(self.period_column)
         return F.floor(col / F.lit(self.period_ms)).cast("bigint")
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows with each folder's in one task; without periods, a task never gets two buckets."""
+        if self.period_column:
+            return rows.repartition(*self.partition_columns)
+        return rows.repartitionById(self.buckets, F.col(BUCKET))
+
     def _with_partitions(self, df: DataFrame) -> DataFrame:
         if self.period_column:
             df = df.withColumn(PERIOD, self.period_of())
@@ -196,7 +211,7 @@ class KeyedTable:
         Fails if the table already exists; use ``upsert`` to change a table.
         """
         rows = self._with_partitions(df.select(*self.spec.columns, stored_order().alias(ORDER)))
-        self._write(rows.repartition(*[F.col(c) for c in self.partition_columns]), new_table=True)
+        self._write(self._dealt(rows), new_table=True)
         self._record_layout()
         self._exists = True
         return self
@@ -226,9 +241,8 @@ class KeyedTable:
                                F.col(ORDER).cast(ORDER_TYPE).alias(ORDER))
         rows = self._with_partitions(rows).withColumn(BUCKET, F.when(null_keys, F.raise_error(
             F.lit(f"null key in upsert into {self.spec.name}"))).otherwise(F.col(BUCKET)))
-        spread = [F.col(c) for c in self.partition_columns]
         if fresh:
-            both = rows.withColumn(_SRC, F.lit(1)).repartition(*spread)
+            both = self._dealt(rows.withColumn(_SRC, F.lit(1)))
             touched = list(range(self.buckets))
         else:
             # computed twice (touched partitions, then the merge), so kept once
@@ -241,9 +255,7 @@ class KeyedTable:
             stored = self._read_stored().where(F.col(BUCKET).isin(touched))
             if self.period_column:
                 stored = stored.where(F.col(PERIOD).isin(sorted({r[PERIOD] for r in seen})))
-            both = (stored.withColumn(_SRC, F.lit(0))
-                    .unionByName(rows.withColumn(_SRC, F.lit(1)))
-                    .repartition(*spread))
+            both = self._dealt(stored.withColumn(_SRC, F.lit(0)).unionByName(rows.withColumn(_SRC, F.lit(1))))
         per_key = Window.partitionBy(*self.partition_columns, *self.key)
         best_in = F.max(F.when(F.col(_SRC) == 1, F.col(ORDER))).over(per_key)
         both = both.withColumn("_best_in", best_in)
@@ -268,4 +280,4 @@ def seed_rows(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.select(*columns, stored_order().alias(ORDER))
 
 
-__all__ = ["BUCKET", "PERIOD", "KeyedTable", "seed_rows", "write_order"]
+__all__ = ["BUCKET", "PERIOD", "KeyedTable", "bucket_count", "seed_rows", "write_order"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from marquee.operators import search
 from marquee.operators.latest import ORDER, STAGE_MESSAGES, line_order, write_order
 from marquee.plans.loads import full_rating_store_refresh, movie_line_rows, rating_line_rows, rating_store_audit
 from marquee.schemas import MOVIES, RATING_BY_MOVIE
-from marquee.sources.keyed import KeyedTable
+from marquee.sources.keyed import KeyedTable, bucket_count
 
 LINES = "file string, line_no bigint, line string"
 
@@ -34,6 +35,22 @@ def _table(spark, scratch, spec=RATING_BY_MOVIE, buckets=4):
     return KeyedTable(spark, f"{scratch}/{spec.name}", spec, buckets)
 
 
+def test_a_task_never_writes_two_buckets(spark, scratch):
+    """Many buckets would otherwise share the few shuffle partitions, and a task would sort several of them."""
+    table = _table(spark, scratch, buckets=40)
+    rows = spark.range(2000).select(F.col("id").alias("movie_id"), F.lit(1).alias("user_id"), F.lit(2.0).alias("rating"),
+                                    F.lit(3).alias("timestamp"), write_order(STAGE_MESSAGES).alias(ORDER))
+    for _ in range(2):
+        table.upsert(rows)
+        files = table.read().inputFiles()
+        assert len(files) == len({re.search(r"part-(\d+)", f)[1] for f in files}) == 40
+    assert table.read().count() == 2000
+
+
+def test_buckets_follow_the_rows():
+    assert [bucket_count(n) for n in (0, 16_000_000, 200_000_001)] == [16, 16, 201]
+
+
 def test_small_catalogue_end_to_end(spark, scratch):
     movies = _table(spark, scratch, MOVIES)
     movies.upsert(movie_line_rows(_lines(spark, MOVIE_LINES)))
