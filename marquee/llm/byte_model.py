@@ -239,18 +239,19 @@ class Values:
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         order = np.argsort(keys)
         self.keys, self.values = keys[order], values[order]
-        bits = max(10, int(np.ceil(np.log2(len(keys) + 1))) + 2)
+        bits = max(10, int(np.ceil(np.log2(len(keys) + 1))) + 1)
         self.shift = np.uint64(64 - bits)
         place = (self.keys * self.SPREAD) >> self.shift
-        alone = np.bincount(place.astype(np.int64), minlength=1 << bits)[place] == 1
-        self.table = np.full(1 << bits, np.nan)
-        self.table[place] = np.where(alone, self.values, np.nan)
+        number = np.arange(len(keys), dtype=np.int32)
+        self.table = np.full(1 << bits, -1, np.int32)  # numbers take half the bytes of values
+        self.table[place] = number
+        self.table[place[self.table[place] != number]] = -1
 
     def of(self, keys: np.ndarray) -> np.ndarray:
-        found = self.table[(keys * self.SPREAD) >> self.shift]
-        shared = np.flatnonzero(np.isnan(found))
-        found[shared] = self.values[np.searchsorted(self.keys, keys[shared])]
-        return found
+        number = self.table[(keys * self.SPREAD) >> self.shift]
+        shared = np.flatnonzero(number < 0)
+        number[shared] = np.searchsorted(self.keys, keys[shared])
+        return self.values[number]
 
 
 def in_training(doc_id: Column) -> Column:
