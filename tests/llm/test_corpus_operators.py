@@ -259,7 +259,7 @@ def test_passages_travel_in_less_than_half_their_bytes(spark):
     docs = documents(spark, [f"{words(rng, 15)} {passage} {words(rng, 15)}" for _ in range(400)])
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     shared = repeated_passages.anchor_hashes(docs, 4).groupBy("bucket").applyInArrow(
-        repeated_passages.shared_anchors, "text_hash long, shared binary")
+        lambda table: repeated_passages.shared_anchors(table), "text_hash long, shared binary")
     docs = docs.join(shared.groupBy("text_hash").agg(F.collect_list("shared").alias("shared")), "text_hash").coalesce(1)
     plain, small = ([r["entries"] for r in repeated_passages.surroundings(docs, 4, *packed).where("entries is not null").orderBy(
         "bucket").collect()] for packed in ((), (repeated_passages.compressed,)))
