@@ -6,10 +6,13 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -427,6 +430,20 @@ def test_toxicity_on_documents_it_has_not_seen(spark):
     assert not got[900] and not got[901]
 
 
+def test_toxicity_holds_the_words_of_few_texts_at_once():
+    model = toxicity.Linear(np.array([9.0]), np.zeros(0), -5.0)
+    chain = toxicity.Chain(toxicity.WordHashes().array(["vile"]), (model,), 0.5)
+    table = SimpleNamespace(columns=["doc_id", "text"], schema=None, mapInArrow=lambda keep, schema: keep)
+    long = "some words that come again " * 1000
+    batch = pa.record_batch({"doc_id": range(303), "text": [long + "vile" * (i % 3 == 0) for i in range(300)] + [None, "", "vile"]})
+    tracemalloc.start()
+    kept = [i for part in toxicity.without_toxic(table, chain)(iter([batch])) for i in part.column(0).to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert kept == [i for i in range(302) if i % 3 or i >= 300]
+    assert peak < 3 * batch.nbytes
+
+
 @pytest.mark.parametrize("spread", [1.0, 0.1])
 def test_vector_search_finds_most_neighbours(spark, monkeypatch, spread):
     """Blocks are much smaller than the table, so what isn't in a window is never seen."""
