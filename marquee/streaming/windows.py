Sliding means: exchange slots between tasks, not windows

Symptom: stream_sliding_average_event_time spilled to disk while it added up windows. Every slot of 5 s was turned into its 12 windows before the shuffle, and two hash tables held them all.
Evidence: On 2.3 million messages (0.06 GB), 1.9 million slots became 21.5 million rows; that shuffle wrote 281 MB and a task held 419 MB. A session with a 2 GB heap and 4 cores spilled 482 MB in these two stages.
Fix: Slots are sorted by key and time, and each gives the windows in which it is the last slot, added up by range frames. A key's time is cut into stretches, so a popular movie is spread over many tasks.
Effect: at 1 GB of input CPU 1367 -> 1017 s, shuffle 4.74 -> 2.47 GB, spill 1.88 -> 0.00 GB, read 6.63 -> 6.59 GB, longest task 45 -> 15 s, peak JVM execution memory of a task 1007 -> 268 MB; at 6 GB of input CPU 3895 -> 3135 s, shuffle 17.44 -> 12.31 GB, spill 5.86 -> 1.02 GB, read 35.76 -> 35.50 GB, longest task 97 -> 33 s, peak JVM execution memory of a task 1678 -> 470 MB; with hot keys, at 1 GB of input CPU 1110 -> 967 s, shuffle 4.74 -> 2.47 GB, spill 1.88 -> 0.00 GB, read 6.63 -> 6.63 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 1007 -> 268 MB.

@@ -31,6 +31,9 @@ from marquee.streaming.runner import EVERY_SECOND, skip_empty, start_batches
 #: Sketches of users have 2 to this power of registers, for a standard error of about 1.1 %.
 SKETCH_BITS = 13
 
+#: How much of a key's time one task handles together, in lengths of a window.
+STRETCH = 100
+
 
 def exactly_once(decoded: DataFrame) -> DataFrame:
     """A decoded log without copies of a position."""
@@ -54,11 +57,35 @@ def slot_sums(rows: DataFrame, keys: Sequence[str], time_ms: Column, slide_s: in
 
 
 def means_from_slots(sums: DataFrame, keys: Sequence[str], length_s: int, slide_s: int) -> DataFrame:
-    """Mean rating and count per key and window. ``length_s`` is a multiple of ``slide_s``."""
-    slots = sums.groupBy("slot", *keys).agg(F.sum("rating_sum").alias("rating_sum"), F.sum("n").alias("n"))
-    return (slots.select(*keys, "rating_sum", "n", F.explode(window_ends(length_s, slide_s)).alias("timestamp")).where("timestamp is not null")
-            .groupBy("timestamp", *keys).agg((F.sum("rating_sum") / F.sum("n")).alias("average_rating"), F.sum("n").alias("n"))
-            .select(*keys, "timestamp", "average_rating", "n"))
+    """Mean rating and count per key and window. ``length_s`` is a multiple of ``slide_s``.
+
+    A key's slots are sorted by time, and each gives the windows in which it is
+    the last one. So tasks exchange and hold slots only, not the windows, of
+    which there may be ``length_s / slide_s`` for each slot. A key's time is cut
+    into stretches for different tasks; slots near a cut go to both sides.
+    """
+    slide_ms, slots = slide_s * 1000, length_s // slide_s
+    number = F.col("number")  # slots and ends of windows are counted in slides since the epoch
+
+    def stretch(end: Column) -> Column:
+        return F.call_function("div", end, F.lit(STRETCH * slots))
+
+    placed = sums.select(*keys, F.expr(f"slot div {slide_ms}").alias("number"), "rating_sum", "n").select(
+        "*", F.explode(F.array_distinct(F.array(stretch(number + 1), stretch(number + slots)))).alias("stretch"))
+    by_time = Window.partitionBy(*keys, "stretch").orderBy("number")
+    windows = {}
+    for i in range(1, slots + 1):
+        held = by_time.rangeBetween(i - slots, Window.currentRow)
+        windows[f"window_{i}"] = F.struct((number + i).alias("end"), F.sum("rating_sum").over(held).alias("rating_sum"),
+                                          F.sum("n").over(held).alias("n"))
+    following = F.coalesce(F.lead("number").over(by_time), number + slots)
+    made = (placed.select(*keys, "stretch", following.alias("following"), *(w.alias(name) for name, w in windows.items()))
+            .select(*keys, "stretch", "following", F.explode(F.array(*windows)).alias("window"))
+            .select(*keys, "stretch", "following", "window.*"))
+    return (made.where((F.col("end") <= F.col("following")) & (stretch(F.col("end")) == F.col("stretch")))
+            .select(*keys, F.try_multiply("end", F.lit(slide_ms)).alias("timestamp"),
+                    (F.col("rating_sum") / F.col("n")).alias("average_rating"), "n")
+            .where("timestamp is not null"))
 
 
 def mean_by_window(decoded: DataFrame, keys: Sequence[str] = ("movie_id",), time_ms: Column | None = None,

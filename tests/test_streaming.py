@@ -188,6 +188,28 @@ def test_window_edges(spark, scratch):
     assert all(got[(2, s)] == (1.0, 1) for s in range(65, 121, 5))
 
 
+def test_windows_are_added_up_without_exchanging_them(spark, monkeypatch):
+    monkeypatch.setattr(windows, "STRETCH", 2)  # many cuts in a short time
+    largest = (1 << 63) // 5000 * 5000
+    slots = [(i % 3 or None, 5000 * (i * i % 401 - 200), i / 4, 1 + i % 2) for i in range(150)]  # some in several batches
+    slots += [(1, largest - 10000, 2.0, 1), (1, largest, 4.0, 1), (1, -largest, 3.0, 1), (2, 5000, None, 1)]
+    rows = spark.createDataFrame(slots, "movie_id long, slot long, rating_sum double, n long")
+    expected = {}
+    for movie, slot, total, n in slots:
+        for end in range(slot + 5000, slot + 60001, 5000):
+            if end < 1 << 63:
+                before = expected.get((movie, end), (0, 0))
+                expected[movie, end] = (before[0] + (total or 0), before[1] + n)
+    means = windows.means_from_slots(rows, ["movie_id"], 60, 5)
+    got = means.where("average_rating is not null").collect()
+    assert len(got) == len({(r["movie_id"], r["timestamp"]) for r in got}) == len(expected)
+    assert all(expected[r["movie_id"], r["timestamp"]] == (pytest.approx(r["average_rating"] * r["n"]), r["n"]) for r in got)
+    plan = means._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
+    alone = windows.means_from_slots(rows.where("rating_sum is null"), ["movie_id"], 60, 5).collect()
+    assert len(alone) == 12 and {(r["average_rating"], r["n"]) for r in alone} == {(None, 1)}
+
+
 def test_stream_reads_chosen_topics_from_given_offsets(spark, small_dir, scratch):
     source = _split_log(spark, small_dir, scratch, parts=2, by_time=True)
     first = {r["partition"]: r["m"] for r in read_table(spark, small_dir, "rating_messages")
