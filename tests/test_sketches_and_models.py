@@ -60,6 +60,29 @@ def test_similarity_blocks_match_brute_force(spark, small_dir):
         assert rows_of(got) == expected
 
 
+def test_similarity_sends_ratings_only_where_their_user_has_others(spark):
+    rows = [(m, u, 1.0) for u in range(50) for m in (u, u + 1)] + [(m, 99, 2.0) for m in range(51)]
+    rated = spark.createDataFrame(rows, "movie_id long, user_id long, rating double").withColumn("norm", F.lit(1.0))
+    routed = similarity._route(rated, 20, 1)
+    assert routed.where("user_id <> 99").count() <= 200
+    assert routed.where("blk not in (bi, bj)").count() == 0
+    used = routed.withColumn("partition", F.spark_partition_id()).select("task", "partition", "bi", "bj").distinct().collect()
+    assert len({r["task"] for r in used}) == len({r["partition"] for r in used}) == len({(r["bi"], r["bj"]) for r in used}) == len(used)
+
+
+def test_similarity_of_odd_ratings(spark):
+    """Copies count as common ratings; movies without ratings above zero, or with too few, have no partners."""
+    rows = [(m, u, float(1 + (m * u) % 5)) for m in (1, 2, 3) for u in range(6)]
+    rows += [(4, u, 0.0) for u in range(6)] + [(5, u, None) for u in range(6)] + [(6, u, 3.0) for u in range(4)]
+    rows += [(7, 100, 2.0)] * 3 + [(8, 100, 4.0)] * 2
+    ratings = spark.createDataFrame(rows, "movie_id long, user_id long, rating float")
+    for rows_per_task in (1_000_000, 5):
+        found = similarity.similar_movies(ratings, block_size=2, rows_per_task=rows_per_task).collect()
+        partners = {(r["movie_id"], r["other_movie_id"]): r["n_common"] for r in found}
+        assert partners == {(a, b): 6 for a in (1, 2, 3) for b in (1, 2, 3) if a != b} | {(7, 8): 6, (8, 7): 6}
+        assert similarity.similar_movies(ratings.where("movie_id = 4"), rows_per_task=rows_per_task).collect() == []
+
+
 def test_similarity_needs_little_memory_for_many_common_ratings():
     rng = np.random.default_rng(3)
     movies, users = 60, 4000
