@@ -56,9 +56,11 @@ def write_preview(batch: DataFrame, n: int, path: str | None, batch_id: int) ->
         sample.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
 
 
-def decode_batch(batch: DataFrame, quarantine: str | None, batch_id: int) -> DataFrame:
-    """The decoded messages of a micro-batch; the others go to the quarantine table at ``quarantine``, if given."""
-    classified = parsing.classify_messages(batch)
+def decode_batch(classified: DataFrame, quarantine: str | None, batch_id: int) -> DataFrame:
+    """The decoded messages of a classified micro-batch; the others go to the quarantine table at ``quarantine``, if given.
+
+    Both come from ``classified``: pass it persisted to parse each message once.
+    """
     write_quarantine(parsing.rejected(classified, parsing.rejected_message_columns()), quarantine, batch_id)
     return parsing.valid(classified, parsing.decoded_columns())
 
@@ -74,16 +76,15 @@ def ingest_ratings(messages: DataFrame, table: KeyedTable | ChangeTable, checkpo
     table.ensure()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        classified = parsing.classify_messages(batch).persist()
         try:
-            write_preview(batch, preview, preview_path, batch_id)
-            decoded = decode_batch(batch, quarantine, batch_id).persist()
+            write_preview(classified.select(*batch.columns), preview, preview_path, batch_id)
+            decoded = decode_batch(classified, quarantine, batch_id)
             touched = table.upsert(decoded.select(*RATING_COLUMNS, message_order().alias(ORDER)))
             if summary is not None:
                 summary.refresh(touched, decoded.select("movie_id").distinct(), batch_id)
-            decoded.unpersist()
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
     return start_batches(messages, skip_empty(process), checkpoint, trigger, "append")
 
@@ -108,7 +109,7 @@ def ingest_enriched(spark: SparkSession, messages: DataFrame, movies: DataFrame,
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            decoded = decode_batch(batch, quarantine, batch_id).withColumn(ORDER, message_order()).persist()
+            decoded = decode_batch(parsing.classify_messages(batch), quarantine, batch_id).withColumn(ORDER, message_order()).persist()
             matched = decoded.join(catalogue_side, "movie_id", "inner")
             table.upsert(matched.select(*table.spec.columns, ORDER))
             missing = decoded.join(ids_side, "movie_id", "left_anti")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marquee.operators import parsing
 from marquee.operators.latest import batch_order
 from marquee.schemas import ARCHIVED_MESSAGES, DECODED_MESSAGES, DISTINCT_MESSAGES
 from marquee.sources.changes import ChangeTable
@@ -65,7 +66,7 @@ def start_archive(messages: DataFrame, path: str, checkpoint: str, quarantine: s
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with seen.unseen(batch, batch_id) as fresh:
-            rows = archive_rows(decode_batch(fresh, quarantine, batch_id))
+            rows = archive_rows(decode_batch(parsing.classify_messages(fresh), quarantine, batch_id))
             rows.repartition(*ARCHIVE_FOLDERS, F.pmod("offset", F.lit(FILES_PER_HOUR))).write.mode("append").partitionBy(
                 *ARCHIVE_FOLDERS).parquet(path)
 

@@ -233,6 +233,22 @@ def test_stream_quarantine_holds_every_undecodable_message(spark, small_dir, scr
     assert got == expected
 
 
+def test_ingest_parses_each_message_once(spark, small_dir, scratch, monkeypatch):
+    source, classify = _split_log(spark, small_dir, scratch, parts=2, by_time=False), parsing.classify_messages
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        parsed.add(1)
+        return value
+
+    monkeypatch.setattr(parsing, "classify_messages", lambda batch: classify(batch.withColumn("value", counted("value"))))
+    table = ChangeTable(spark, f"{scratch}/stream", RATING_BY_MOVIE)
+    run_to_end(ingest.ingest_ratings(stream_messages(spark, source), table, f"{scratch}/cp",
+                                     quarantine=f"{scratch}/quarantine", trigger=AVAILABLE_NOW))
+    assert parsed.value == read_table(spark, small_dir, "rating_messages").count()
+
+
 def test_folder_tables_and_one_partition_per_batch_lose_nothing(spark, small_dir, scratch):
     """The log is a folder of files, read one log partition after the other."""
     log = read_table(spark, small_dir, "rating_messages")
