@@ -157,7 +157,10 @@ def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 5, block_s
     blocks = max(1, math.ceil(sizes["movies"] / block_size))
     per_pair = 2 * sizes["ratings"] / blocks if blocks > 1 else sizes["ratings"]
     user_chunks = max(1, math.ceil(per_pair / rows_per_task))
-    tasks = _route(rated.join(norms.select("movie_id", "norm"), "movie_id"), blocks, user_chunks).groupBy("task")
+    # Tasks that copy ratings to up to all blocks write about as many rows as others read.
+    by_user = rated.join(norms.select("movie_id", "norm"), "movie_id").repartition(
+        math.ceil(sizes["ratings"] * blocks / rows_per_task), "user_id")
+    tasks = _route(by_user, blocks, user_chunks).groupBy("task")
     if user_chunks == 1:
         partial = tasks.applyInPandas(lambda pdf: _block_pair_best(pdf, k, min_common), SIMILAR_SCHEMA)
     else:
